@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -47,6 +48,10 @@ class DateRange:
         """The whole months that lead up to the month of ``day``, itself excluded."""
         return cls(month_start(day, -months), month_start(day) - ONE_DAY)
 
+    @classmethod
+    def spanning(cls, ranges: Collection[DateRange]) -> DateRange:
+        return cls(min(dates.start for dates in ranges), max(dates.end for dates in ranges))
+
     def __str__(self) -> str:
         return f"{self.start}..{self.end}"
 
@@ -55,6 +60,12 @@ class DateRange:
         """This range widened to the bounds of its first and last month."""
         return DateRange(month_start(self.start), DateRange.month_of(self.end).end)
 
+    def starting_earlier(self, days: int) -> DateRange:
+        return DateRange(self.start - timedelta(days=days), self.end)
+
+    def ending_later(self, days: int) -> DateRange:
+        return DateRange(self.start, self.end + timedelta(days=days))
+
     def overlap(self, other: DateRange) -> DateRange | None:
         start, end = max(self.start, other.start), min(self.end, other.end)
         return DateRange(start, end) if start <= end else None

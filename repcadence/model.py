@@ -15,10 +15,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repcadence.functions.numbers import or_zero
 from repcadence.functions.periods import MONTH, DateRange, Grain
-from repcadence.operators.joins import any_of
-from repcadence.operators.timeseries import densify, roll_up
-from repcadence.plans.activity import EVENT_KINDS, EventKind, events_within, kinds_feeding
+from repcadence.operators.timeseries import densify, for_each_period, roll_up
+from repcadence.plans.activity import EVENT_KINDS, events_within, had_event, kinds_feeding
 from repcadence.plans.calendar import build_calendar
 from repcadence.plans.dense import period_totals
 from repcadence.plans.refresh import published_settings
@@ -37,6 +37,7 @@ from repcadence.schemas import (
     REP_MONTH,
     SERIES_KEY,
     TIER_COLUMNS,
+    Comparison,
     DenseLayout,
 )
 from repcadence.settings import Settings
@@ -56,7 +57,6 @@ class SalesModel(ABC):
         self.settings = settings
         self.spark = sources.spark
 
-    @abstractmethod
     def activity(
         self,
         by: Sequence[str],
@@ -67,7 +67,52 @@ class SalesModel(ABC):
         """Sparse totals of ``metrics`` per period and the series ids ``by``, within ``dates``.
 
         A group has a row only where it has an event of a kind that feeds one of the metrics.
+        Without metrics, an event of any kind counts.
         """
+        rows = self._dated_rows(by, metrics, dates, by_day=not grain.months)
+        return roll_up(rows, [*by, grain.start("activity_date").alias(grain.column)], metrics)
+
+    def totals(
+        self, by: Sequence[str], metrics: Sequence[str], dates: DateRange | None = None
+    ) -> DataFrame:
+        """Like ``activity``, with all of ``dates`` as one period."""
+        return roll_up(self._dated_rows(by, metrics, dates, by_day=False), by, metrics)
+
+    def monthly(
+        self, by: Sequence[str], figures: Sequence[str], dates: DateRange | None = None
+    ) -> DataFrame:
+        return self.dense(MONTHLY_LAYOUT, by, figures, dates)
+
+    def rep_panel(
+        self,
+        reps: DataFrame,
+        metrics: Sequence[str],
+        comparisons: Sequence[Comparison] = (),
+        grain: Grain = MONTH,
+    ) -> DataFrame:
+        """Each row of ``reps`` in every period, with the rep's metrics, even if always idle."""
+        calendar = self.settings.calendar
+        first_period = grain.start(F.lit(calendar.start))
+        sparse = reps.join(self.activity(["rep_id"], metrics, grain), "rep_id", "left").withColumns(
+            {grain.column: F.coalesce(grain.column, first_period)}
+            | {metric: or_zero(metric) for metric in metrics}
+        )
+        return densify(sparse, reps.columns, grain, calendar, comparisons)
+
+    def budget_tiers(self, dates: DateRange | None = None) -> DataFrame:
+        """The rows of ``rep_tiers`` with only the month's bookings, goal and budget tier."""
+        return self.rep_tiers(dates).select(*_BUDGET_TIER_COLUMNS)
+
+    def calendar(self, holidays: DataFrame | None = None) -> DataFrame:
+        return build_calendar(self.spark, self.settings.calendar, holidays)
+
+    def months(self) -> DataFrame:
+        """The ``month_start_date`` of every month in the calendar."""
+        return for_each_period(self.spark.range(0, 1, 1, 1), MONTH, self.settings.calendar).drop("id")
+
+    def outside_only(self, rows: DataFrame) -> DataFrame:
+        """The rows of outside-sales reps; the house account and unknown reps drop out."""
+        return rows.join(self.sources.outside_reps(), "rep_id", "left_semi")
 
     @abstractmethod
     def dense(
@@ -86,21 +131,15 @@ class SalesModel(ABC):
     def rep_tiers(self, dates: DateRange | None = None) -> DataFrame:
         """The three tiers of each rostered, unrepressed rep and month, and what they rest on."""
 
-    def budget_tiers(self, dates: DateRange | None = None) -> DataFrame:
-        """The rows of ``rep_tiers`` with only the month's bookings, goal and budget tier."""
-        return self.rep_tiers(dates).select(*_BUDGET_TIER_COLUMNS)
+    @abstractmethod
+    def key_rows(self, id_column: str) -> DataFrame:
+        """A cheap frame of one series id, in which the ids that have many series are frequent."""
 
-    def monthly(
-        self, by: Sequence[str], figures: Sequence[str], dates: DateRange | None = None
+    @abstractmethod
+    def _dated_rows(
+        self, by: Sequence[str], metrics: Sequence[str], dates: DateRange | None, by_day: bool
     ) -> DataFrame:
-        return self.dense(MONTHLY_LAYOUT, by, figures, dates)
-
-    def calendar(self, holidays: DataFrame | None = None) -> DataFrame:
-        return build_calendar(self.spark, self.settings.calendar, holidays)
-
-    def outside_only(self, rows: DataFrame) -> DataFrame:
-        """The rows of outside-sales reps; the house account and unknown reps drop out."""
-        return rows.join(self.sources.outside_reps(), "rep_id", "left_semi")
+        """Rows that add up to the activity. Unless ``by_day``, they may be dated by month only."""
 
 
 class LiveModel(SalesModel):
@@ -111,22 +150,19 @@ class LiveModel(SalesModel):
         """The model of a folder of Parquet source tables, under the default settings."""
         return cls(ParquetFolder(spark, folder))
 
-    def activity(self, by, metrics=METRICS, grain=MONTH, dates=None):
-        return self._totals(kinds_feeding(metrics), by, metrics, grain, dates)
-
     def dense(self, layout, by, figures, dates=None):
-        grain = layout.grain
+        grain, calendar = layout.grain, self.settings.calendar
         if not set(by) <= set(SERIES_KEY):
             series = self.monthly(SERIES_KEY, list(dict.fromkeys([*figures, *_TIER_INPUTS])), dates)
-            rep_ids = self.sources.event_rep_ids()
+            rep_ids = self.key_rows("rep_id")
             tiered = with_rep_status(series, self.sources, self.settings.tiers, rep_ids)
             return roll_up(tiered, [*by, grain.column], figures)
 
         metrics = list(dict.fromkeys(layout.figures[name] for name in figures))
+        events = events_within(self.sources, calendar, EVENT_KINDS, by, metrics)
+        sparse = period_totals(events, grain, calendar, by, metrics)
         comparisons = [c for c in layout.comparisons if c.name in figures]
-        sparse = self._totals(EVENT_KINDS, by, metrics, grain, None)
-        rows = densify(sparse, by, grain, self.settings.calendar, comparisons)
-        rows = rows.select(*by, grain.column, *figures)
+        rows = densify(sparse, by, grain, calendar, comparisons).select(*by, grain.column, *figures)
         return rows.where(grain.touches(dates)) if dates else rows
 
     def rep_tiers(self, dates=None):
@@ -141,17 +177,13 @@ class LiveModel(SalesModel):
         tier = tier_columns(self.settings.tiers)["budget_tier"]
         return judged.withColumn("budget_tier", tier).select(*_BUDGET_TIER_COLUMNS)
 
-    def _totals(
-        self,
-        kinds: Sequence[EventKind],
-        by: Sequence[str],
-        metrics: Sequence[str],
-        grain: Grain,
-        dates: DateRange | None,
-    ) -> DataFrame:
-        calendar = self.settings.calendar
+    def key_rows(self, id_column):
+        return self.sources.event_ids(id_column)
+
+    def _dated_rows(self, by, metrics, dates, by_day):
+        calendar, kinds = self.settings.calendar, kinds_feeding(metrics) or EVENT_KINDS
         events = events_within(self.sources, dates or calendar, kinds, by, metrics)
-        return period_totals(events, grain, calendar, by, metrics)
+        return events.where(calendar.holds("activity_date"))
 
 
 class StoredModel(SalesModel):
@@ -171,20 +203,14 @@ class StoredModel(SalesModel):
         super().__init__(sources or warehouse, settings)
         self.warehouse = warehouse
 
-    def activity(self, by, metrics=METRICS, grain=MONTH, dates=None):
-        calendar = self.settings.calendar
-        had_event = any_of(F.col(kind.count) > 0 for kind in kinds_feeding(metrics))
-        if grain.months and (dates is None or dates == dates.whole_months):
-            monthly = self.warehouse.table(MONTHLY_FACT).read(dates).where(had_event)
-            return roll_up(monthly, [*by, grain.start(MONTH.column).alias(grain.column)], metrics)
-        dates = dates or calendar
-        daily = self.warehouse.table(DAILY_FACT).read(dates)
-        daily = daily.where(had_event & dates.holds("activity_date"))
-        return period_totals(daily, grain, calendar, by, metrics)
-
     def dense(self, layout, by, figures, dates=None):
-        spec = MONTHLY_FACT if layout == MONTHLY_LAYOUT else layout.table
-        return roll_up(self.warehouse.table(spec).read(dates), [*by, layout.grain.column], figures)
+        grain = layout.grain
+        table = self.warehouse.table(MONTHLY_FACT if layout == MONTHLY_LAYOUT else layout.table)
+        if dates:
+            rows = table.read(dates.starting_earlier(grain.days)).where(grain.touches(dates))
+        else:
+            rows = table.read()
+        return roll_up(rows, [*by, grain.column], figures)
 
     def rep_tiers(self, dates=None):
         table = self.warehouse.table(MONTHLY_FACT)
@@ -193,3 +219,15 @@ class StoredModel(SalesModel):
         tiered = table.read(dates).where(F.isnotnull("budget_tier"))
         totals = rep_month_totals(tiered, self.settings.tiers, carry=TIER_COLUMNS)
         return with_goal_and_tenure(totals, self.sources).select(*_REP_TIER_COLUMNS)
+
+    def key_rows(self, id_column):
+        return self.warehouse.table(MONTHLY_FACT).read().select(id_column)
+
+    def _dated_rows(self, by, metrics, dates, by_day):
+        calendar, kinds = self.settings.calendar, kinds_feeding(metrics) or EVENT_KINDS
+        if not by_day and (dates is None or dates == dates.whole_months):
+            monthly = self.warehouse.table(MONTHLY_FACT).read(dates)
+            return monthly.where(had_event(kinds)).withColumnRenamed(MONTH.column, "activity_date")
+        dates = dates or calendar
+        daily = self.warehouse.table(DAILY_FACT).read(dates)
+        return daily.where(had_event(kinds) & dates.holds("activity_date") & calendar.holds("activity_date"))

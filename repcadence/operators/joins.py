@@ -25,22 +25,27 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join of any kind on ``keys``, where null is a value like any other."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
-
-
-def _join_where(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, where: Column | None
+def _join_on(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    null_safe: bool,
+    where: Column | None = None,
 ) -> DataFrame:
+    """Join on columns of the same name, keeping the left side's columns in their order."""
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = F.expr(" AND ".join(f"`{key}` = `{other}`" for key, other in renamed.items()))
+    equals = "<=>" if null_safe else "="
+    equal = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
     condition = equal if where is None else equal & where
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join of any kind on ``keys``, where null is a value like any other."""
+    return _join_on(left, right, keys, how, null_safe=True)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -55,6 +60,7 @@ def lookup_join(
     how: str = "left",
     where: Column | None = None,
     key_rows: DataFrame | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Join detail rows, of which one key may hold any share, to a lookup with few rows per key.
 
@@ -66,7 +72,7 @@ def lookup_join(
     cheap frame of some of the key columns, in which the same keys are frequent.
     """
     if fits_broadcast(lookup):
-        return _join_where(rows, F.broadcast(lookup), keys, how, where)
+        return _join_on(rows, F.broadcast(lookup), keys, how, null_safe, where)
 
     key_rows = rows.select(*keys) if key_rows is None else key_rows
     counted = key_rows.columns
@@ -85,4 +91,4 @@ def lookup_join(
 
     left = salted(rows, F.pmod(F.xxhash64(*spread_by), tasks))
     right = salted(lookup, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return _join_where(left, right, [*keys, "_salt"], how, where).drop("_salt")
+    return _join_on(left, right, [*keys, "_salt"], how, null_safe, where).drop("_salt")

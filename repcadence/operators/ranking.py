@@ -34,9 +34,9 @@ def with_rows_ahead(
     order: Sequence[Column | str],
     weight: Column | str | None = None,
 ) -> DataFrame:
-    """Add ``rows_ahead``: how many rows of the same group, or what ``weight``, sort earlier.
+    """Add ``rows_ahead``, the rows of the same group that sort earlier, and all its ``group_rows``.
 
-    ``order`` must have no ties within a group. A plain window would sort a whole group in one
+    A row counts ``weight`` times. ``order`` must have no ties within a group. A plain window would sort a whole group in one
     task. Here the rows are cut into even, ordered slices; each slice counts on its own and adds
     the totals of the slices before it. The checkpoint pins the sampled slice bounds.
     """
@@ -52,7 +52,11 @@ def with_rows_ahead(
     offsets = (
         sliced.groupBy(*group_slice)
         .agg(F.sum(weight).alias("_weight"))
-        .select(*group_slice, ahead(F.col("_weight"), group, ["_slice"]).alias("_offset"))
+        .select(
+            *group_slice,
+            ahead(F.col("_weight"), group, ["_slice"]).alias("_offset"),
+            F.sum("_weight").over(Window.partitionBy(*group)).alias("group_rows"),
+        )
     )
     return (
         null_safe_join(sliced, offsets, group_slice, "inner")

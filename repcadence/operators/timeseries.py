@@ -97,3 +97,9 @@ def densify(
         *(shown(F.col(metric), metric, metric) for metric in metrics),
         *(shown(_earlier_sum(c.metric, c.periods, keys), c.metric, c.name) for c in comparisons),
     )
+
+
+def date_span(rows: DataFrame, date_column: str) -> DateRange | None:
+    """The range from the column's first date to its last; ``None`` if it holds none."""
+    first, last = rows.select(F.min(date_column), F.max(date_column)).first()
+    return first and DateRange(first, last)

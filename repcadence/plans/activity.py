@@ -77,6 +77,11 @@ def kinds_feeding(metrics: Sequence[str]) -> list[EventKind]:
     return [kind for kind in EVENT_KINDS if {kind.count, *kind.amounts} & set(metrics)]
 
 
+def had_event(kinds: Sequence[EventKind] = EVENT_KINDS) -> Column:
+    """Whether a fact row counts an event of one of these kinds."""
+    return any_of(F.col(kind.count) > 0 for kind in kinds)
+
+
 def events_of(
     rows: DataFrame,
     kinds: Sequence[EventKind],

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import or_zero
-from repcadence.functions.periods import DateRange, Grain
-from repcadence.operators.joins import lookup_join
+from repcadence.functions.periods import MONTH, DateRange, Grain
+from repcadence.operators.joins import lookup_join, union_all
 from repcadence.operators.timeseries import densify, roll_up
-from repcadence.schemas import METRICS, REP_MONTH, SERIES_KEY, DenseLayout
+from repcadence.schemas import METRICS, MONTHLY_LAYOUT, REP_MONTH, SERIES_KEY, DenseLayout
 
 
 def period_totals(
@@ -35,6 +35,28 @@ def build_dense_fact(daily: DataFrame, layout: DenseLayout, calendar: DateRange)
     return densify_series(period_totals(daily, layout.grain, calendar), layout, calendar)
 
 
+def overlay_totals(stored: DataFrame, fresh: DataFrame, calendar: DateRange) -> DataFrame:
+    """Rebuild the dense months of series from stored monthly rows and fresher sparse totals.
+
+    A fresh row replaces the stored one of its month. ``is_known`` marks the series in ``stored``.
+    """
+    key = [*SERIES_KEY, MONTH.column]
+    both = union_all(
+        rows.select(*key, *METRICS, F.lit(is_stored).alias("is_stored"))
+        for rows, is_stored in ((stored, True), (fresh, False))
+    )
+    series = Window.partitionBy(*SERIES_KEY).orderBy(MONTH.column, "is_stored")
+    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = both.withColumns(
+        {
+            "is_replaced": F.lag(MONTH.column).over(series).eqNullSafe(F.col(MONTH.column)),
+            "is_known": F.max("is_stored").over(whole_series),
+        }
+    )
+    sparse = marked.where(~F.col("is_replaced")).select(*key, "is_known", *METRICS)
+    return densify(sparse, [*SERIES_KEY, "is_known"], MONTH, calendar, MONTHLY_LAYOUT.comparisons)
+
+
 def with_goal_flag(
     monthly: DataFrame, goals: DataFrame, rep_ids: DataFrame | None = None
 ) -> DataFrame:

@@ -1,9 +1,25 @@
 """The reports, ready to run on a folder of Parquet source tables under the default settings."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from repcadence.measures.scorecards import series_rows
 from repcadence.model import LiveModel
-from repcadence.reports import kpis
+from repcadence.reports import (
+    access,
+    coaching,
+    customers,
+    follow_through,
+    goals,
+    kpis,
+    margins,
+    organisation,
+    quoting,
+    tiers,
+    workforce,
+)
+from repcadence.schemas import ACCESS_GRANTS
 
 
 def booked_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +50,164 @@ def tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def quote_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Quoted dollars per month and building type."""
     return kpis.quote_mix(LiveModel.from_folder(spark, folder))
+
+
+def rep_month_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """The three tiers of every active rep and month, with the figures they rest on."""
+    return LiveModel.from_folder(spark, folder).rep_tiers()
+
+
+def summed_trailing_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing tiers on each rep's whole book, flagged where the default rule differs."""
+    return tiers.summed_trailing_tiers(LiveModel.from_folder(spark, folder))
+
+
+def tier_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Months whose bookings, and perhaps budget tier, changed after they closed."""
+    return tiers.tier_restatement(LiveModel.from_folder(spark, folder))
+
+
+def tier_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-to-month moves of outside-sales reps between tiers."""
+    return tiers.tier_transitions(LiveModel.from_folder(spark, folder))
+
+
+def high_focus_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of two or more months in the lowest budget tier."""
+    return tiers.high_focus_streaks(LiveModel.from_folder(spark, folder))
+
+
+def tier_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance of moving between attainment tiers over the next twelve months."""
+    return tiers.tier_outlook(LiveModel.from_folder(spark, folder))
+
+
+def coaching_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Each branch manager's ranked list of reps to coach."""
+    return coaching.coaching_list(LiveModel.from_folder(spark, folder))
+
+
+def rep_peer_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Established reps ranked on trailing bookings within their region."""
+    return coaching.peer_ranking(LiveModel.from_folder(spark, folder))
+
+
+def approx_tier_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """The trailing thresholds against the real spread of rep bookings."""
+    return coaching.tier_cutoffs(LiveModel.from_folder(spark, folder))
+
+
+def goal_pacing(spark: SparkSession, folder: str, as_of: date = date(2026, 3, 17)) -> DataFrame:
+    """Reps tiered against the part of the month's goal that is due by ``as_of``."""
+    return goals.goal_pacing(LiveModel.from_folder(spark, folder), as_of)
+
+
+def daily_pacing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Pacing curves: month-to-date bookings against goal on every business day."""
+    return goals.pacing_history(LiveModel.from_folder(spark, folder))
+
+
+def branch_goal_attainment(spark: SparkSession, folder: str) -> DataFrame:
+    """Goals and their attainment per branch and month."""
+    return goals.branch_goal_attainment(LiveModel.from_folder(spark, folder))
+
+
+def active_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    """Active, new, leaving and idle outside-sales reps per month."""
+    return workforce.active_headcount(LiveModel.from_folder(spark, folder))
+
+
+def new_hire_ramp(spark: SparkSession, folder: str) -> DataFrame:
+    """How quoting and bookings build up after hire, per hiring quarter."""
+    return workforce.new_hire_ramp(LiveModel.from_folder(spark, folder))
+
+
+def holiday_quote_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing quotes per working day, net of holidays, per rep and month."""
+    return quoting.holiday_quote_velocity(LiveModel.from_folder(spark, folder))
+
+
+def quoting_slowdown_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which a rep's quoting has fallen below half its usual pace."""
+    return quoting.slowdown_alerts(LiveModel.from_folder(spark, folder))
+
+
+def quote_cohort_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion and time to acceptance of each month's issued quotes."""
+    return quoting.cohort_conversion(LiveModel.from_folder(spark, folder))
+
+
+def approx_quote_size_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and unusually large quotes per month and building type."""
+    return quoting.quote_size_percentiles(LiveModel.from_folder(spark, folder))
+
+
+def open_quote_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rep's open quotes at every month end, by age."""
+    return quoting.open_backlog(LiveModel.from_folder(spark, folder))
+
+
+def quote_booking_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted against booked dollars per rep, branch and month."""
+    return follow_through.quote_booking_reconciliation(LiveModel.from_folder(spark, folder))
+
+
+def booking_quote_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each booked line with the accepted quote that it most likely came from."""
+    return follow_through.booking_attribution(LiveModel.from_folder(spark, folder))
+
+
+def hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly metrics per branch, per region and for the company."""
+    return organisation.hierarchy_rollup(LiveModel.from_folder(spark, folder))
+
+
+def org_ladder_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly quotes and bookings of every unit on the reporting ladder."""
+    return organisation.ladder_rollup(LiveModel.from_folder(spark, folder))
+
+
+def house_account_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Branch bookings split between outside reps, the house account and other owners."""
+    return organisation.house_account_share(LiveModel.from_folder(spark, folder))
+
+
+def cross_branch_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings that each branch kept, sent to others and received from them."""
+    return organisation.cross_branch_bookings(LiveModel.from_folder(spark, folder))
+
+
+def entitled_rows(spark: SparkSession, folder: str, login: str = "analyst_01") -> DataFrame:
+    """The monthly fact rows of the branches that are granted to one login directly."""
+    model = LiveModel.from_folder(spark, folder)
+    return access.entitled_rows(series_rows(model), model.sources.delivered(ACCESS_GRANTS), login)
+
+
+def entitled_scorecards(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly totals that each login may see."""
+    return access.entitled_scorecards(LiveModel.from_folder(spark, folder))
+
+
+def tract_mix_margin_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in margin rate, split into mix and rate effects."""
+    return margins.tract_mix_margin_bridge(LiveModel.from_folder(spark, folder))
+
+
+def top_customers_per_rep(spark: SparkSession, folder: str) -> DataFrame:
+    """Each outside-sales rep's three largest customers over the trailing year."""
+    return customers.top_customers(LiveModel.from_folder(spark, folder))
+
+
+def departed_rep_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of the customers of reps who left."""
+    return customers.departed_rep_accounts(LiveModel.from_folder(spark, folder))
+
+
+def account_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Reps grouped by the customers that they share."""
+    return customers.account_teams(LiveModel.from_folder(spark, folder))
+
+
+def approx_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers quoted and booked, per scope and period."""
+    return customers.customer_reach(LiveModel.from_folder(spark, folder))

@@ -66,9 +66,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
 
 
 def materialized(rows: DataFrame) -> DataFrame:
@@ -77,15 +77,18 @@ def materialized(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the copy tells Spark its real size, so a small set of changes is
     broadcast and the large table that it is joined to is not shuffled.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+    return _written(rows, scratch_path(rows.sparkSession, "rows"), rows.sparkSession)
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialized``, but the copy is removed when the block ends."""
-    spark = rows.sparkSession
+def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``materialized``, but the copy is removed when the block ends.
+
+    The copy is read through ``spark``, by default the session of the rows.
+    """
+    spark = spark or rows.sparkSession
     with Folder.temporary(spark, _scratch_prefix(spark, "staged")) as folder:
-        yield _written(rows, f"{folder.path}/rows")
+        yield _written(rows, f"{folder.path}/rows", spark)
 
 
 @contextmanager

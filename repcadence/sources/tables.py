@@ -48,10 +48,10 @@ class SourceTables(ABC):
     def booked_lines(self, *columns: str) -> DataFrame:
         return self.once(BOOKED_LINES, *columns)
 
-    def event_rep_ids(self) -> DataFrame:
-        """The ``rep_id`` of every quote and booked line: a cheap way to see which reps are hot."""
+    def event_ids(self, id_column: str) -> DataFrame:
+        """One id of every quote and booked line: a cheap way to see which ids are hot."""
         quotes, lines = self.delivered(QUOTES), self.delivered(BOOKED_LINES)
-        return quotes.select("rep_id").union(lines.select("rep_id"))
+        return quotes.select(id_column).union(lines.select(id_column))
 
     def goals(self) -> DataFrame:
         """One row per rep and goal date, so that joining goals never multiplies rows."""

@@ -82,9 +82,9 @@ class StoredTable:
         """Publish ``rows`` as the whole table, forgetting earlier rows and marks."""
         self._publish(Version(self.version().number), rows, marks)
 
-    def clear(self) -> None:
+    def clear(self, marks: Marks | None = None) -> None:
         """Publish the table without rows."""
-        self._commit(Version(self.version().number + 1))
+        self._commit(Version(self.version().number + 1, marks=marks or {}))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add ``rows`` without rewriting any stored file, and return them as stored."""
