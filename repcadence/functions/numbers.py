@@ -65,6 +65,11 @@ def percent(numerator: Column | str, denominator: Column | str) -> Column:
     return rounded(ratio(numerator, denominator) * 100, 1)
 
 
+def damped(value: Column | str) -> Column:
+    """log(1 + value), which tames heavy tails; negative and null values give zero."""
+    return F.log1p(F.greatest(column(value).cast("double"), F.lit(0.0)))
+
+
 def correlation(left: Column | str, right: Column | str) -> Column:
     """Pearson's coefficient over pairs without nulls; null when either side is constant."""
     varies = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))

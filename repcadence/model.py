@@ -15,9 +15,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repcadence.functions.numbers import or_zero
 from repcadence.functions.periods import MONTH, DateRange, Grain
-from repcadence.operators.timeseries import densify, for_each_period, roll_up
+from repcadence.operators.timeseries import densify, for_each_period, panel, roll_up
 from repcadence.plans.activity import EVENT_KINDS, events_within, had_event, kinds_feeding
 from repcadence.plans.calendar import build_calendar
 from repcadence.plans.dense import period_totals
@@ -91,13 +90,8 @@ class SalesModel(ABC):
         grain: Grain = MONTH,
     ) -> DataFrame:
         """Each row of ``reps`` in every period, with the rep's metrics, even if always idle."""
-        calendar = self.settings.calendar
-        first_period = grain.start(F.lit(calendar.start))
-        sparse = reps.join(self.activity(["rep_id"], metrics, grain), "rep_id", "left").withColumns(
-            {grain.column: F.coalesce(grain.column, first_period)}
-            | {metric: or_zero(metric) for metric in metrics}
-        )
-        return densify(sparse, reps.columns, grain, calendar, comparisons)
+        sparse = self.activity(["rep_id"], metrics, grain)
+        return panel(reps, sparse, "rep_id", grain, self.settings.calendar, comparisons)
 
     def budget_tiers(self, dates: DateRange | None = None) -> DataFrame:
         """The rows of ``rep_tiers`` with only the month's bookings, goal and budget tier."""

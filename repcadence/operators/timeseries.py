@@ -99,6 +99,21 @@ def densify(
     )
 
 
+def panel(
+    members: DataFrame,
+    sparse: DataFrame,
+    key: str,
+    grain: Grain,
+    dates: DateRange,
+    comparisons: Sequence[Comparison] = (),
+) -> DataFrame:
+    """Like ``densify``, but for exactly the rows of ``members``, even those that are always idle."""
+    zeros = {name: or_zero(name) for name in sparse.columns if name not in (key, grain.column)}
+    some_period = F.coalesce(grain.column, grain.start(F.lit(dates.start)))
+    seeded = members.join(sparse, key, "left").withColumns({grain.column: some_period, **zeros})
+    return densify(seeded, members.columns, grain, dates, comparisons)
+
+
 def date_span(rows: DataFrame, date_column: str) -> DateRange | None:
     """The range from the column's first date to its last; ``None`` if it holds none."""
     first, last = rows.select(F.min(date_column), F.max(date_column)).first()

@@ -200,8 +200,17 @@ class Warehouse(SourceTables):
     def delivered(self, table: TableSpec) -> DataFrame:
         return self.table(table).read()
 
-    def save_result(self, namespace: str, name: str, rows: DataFrame) -> DataFrame:
+    def save_result(
+        self, namespace: str, name: str, rows: DataFrame, marks: Marks | None = None
+    ) -> DataFrame:
         """Replace a table that takes its columns from ``rows``, and return it as stored."""
         table = self.table(TableSpec(namespace, name, dict(rows.dtypes)))
-        table.replace(rows)
+        table.replace(rows, {**(marks or {}), "columns": table.spec.columns})
         return table.read()
+
+    def result_table(self, namespace: str, name: str) -> StoredTable:
+        """A table that ``save_result`` stored, such as a report, an audit or a model's quality."""
+        marks = self.table(TableSpec(namespace, name, {})).marks()
+        if "columns" not in marks:
+            raise FileNotFoundError(f"{self.root} holds no result {namespace}.{name}")
+        return self.table(TableSpec(namespace, name, marks["columns"]))
