@@ -1,4 +1,4 @@
-"""The ready-made queries by name, each a function of a session and a folder of source tables."""
+"""The ready-made queries and the reports, by name."""
 
 import inspect
 from collections.abc import Callable
@@ -6,10 +6,26 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repcadence.learning import indicators
 from repcadence.learning import queries as learning
-from repcadence.measures import queries as scorecards
+from repcadence.measures import queries as measures
+from repcadence.measures import scorecards
+from repcadence.model import SalesModel
 from repcadence.plans import queries as jobs
 from repcadence.quality import queries as audits
+from repcadence.reports import (
+    access,
+    coaching,
+    customers,
+    follow_through,
+    goals,
+    kpis,
+    margins,
+    organisation,
+    quoting,
+    tiers,
+    workforce,
+)
 from repcadence.reports import queries as reports
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -25,4 +41,48 @@ def queries_in(*modules: ModuleType) -> dict[str, Query]:
     }
 
 
-QUERIES = queries_in(jobs, audits, reports, scorecards, learning)
+# Functions of a session and a folder of Parquet source tables.
+QUERIES = queries_in(jobs, audits, reports, measures, learning)
+
+# Functions that need nothing but a model, stored or live.
+REPORTS: dict[str, Callable[[SalesModel], DataFrame]] = {
+    report.__name__: report
+    for report in (
+        *kpis.KPI_REPORTS,
+        access.entitled_scorecards,
+        coaching.coaching_list,
+        coaching.peer_ranking,
+        coaching.tier_cutoffs,
+        customers.account_teams,
+        customers.customer_reach,
+        customers.departed_rep_accounts,
+        customers.top_customers,
+        follow_through.booking_attribution,
+        follow_through.quote_booking_reconciliation,
+        goals.branch_goal_attainment,
+        goals.pacing_history,
+        indicators.booking_regression,
+        indicators.lead_correlations,
+        margins.tract_mix_margin_bridge,
+        organisation.cross_branch_bookings,
+        organisation.hierarchy_rollup,
+        organisation.house_account_share,
+        organisation.ladder_rollup,
+        quoting.cohort_conversion,
+        quoting.holiday_quote_velocity,
+        quoting.open_backlog,
+        quoting.quote_size_percentiles,
+        quoting.slowdown_alerts,
+        scorecards.period_scorecard,
+        scorecards.quotes_per_rep_per_day,
+        scorecards.ratio_cube,
+        scorecards.weekly_booked_per_day,
+        tiers.high_focus_streaks,
+        tiers.summed_trailing_tiers,
+        tiers.tier_outlook,
+        tiers.tier_restatement,
+        tiers.tier_transitions,
+        workforce.active_headcount,
+        workforce.new_hire_ramp,
+    )
+}

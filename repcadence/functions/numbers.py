@@ -1,12 +1,7 @@
 """Exact money totals, ratios and the rounding used on reports."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
-MONEY_TOTAL = DecimalType(18, 2)
 
 
 def column(value: Column | str) -> Column:
@@ -19,7 +14,9 @@ def to_cents(amount: Column | str) -> Column:
 
 
 def from_cents(cents: Column) -> Column:
-    return (cents.cast("decimal(18,0)") * Decimal("0.01")).cast(MONEY_TOTAL)
+    """Cents as dollars. Most cells of a fact are zero, and are spared the decimal arithmetic."""
+    dollars = (cents.cast("decimal(18,0)") * F.expr("0.01")).cast("decimal(18,2)")
+    return F.when(cents == 0, 0).otherwise(dollars)
 
 
 def money_sum(amount: Column | str) -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repcadence.functions.periods import DAY, MONTH, QUARTER, DateRange
+from repcadence.functions.periods import DAY, QUARTER, DateRange
 from repcadence.measures.library import (
     DAILY,
     DATES,
@@ -23,7 +23,7 @@ from repcadence.measures.star import Filters, condition, fact_columns, labelled,
 from repcadence.model import SalesModel
 from repcadence.operators.joins import all_of, union_all
 from repcadence.operators.timeseries import sums
-from repcadence.schemas import CALENDAR, MONTHLY_FACT, MONTHLY_LAYOUT, SERIES_KEY
+from repcadence.schemas import CALENDAR, METRICS, MONTHLY_FACT, MONTHLY_LAYOUT, SERIES_KEY
 
 SELECTION = "selection"
 DATE_ATTRIBUTES = (*CALENDAR.columns, QUARTER.column, SELECTION)
@@ -116,12 +116,12 @@ def _fact_rows(
     known = (*SERIES_KEY, *_REP_STATUS) if table == MONTHLY else SERIES_KEY
     if unknown := [name for name in keys if name not in known]:
         raise ValueError(f"the {table} fact cannot be grouped or filtered by {unknown}")
+    layout = model.settings.weekly_layout if table == WEEKLY else MONTHLY_LAYOUT
+    if unknown := sorted(set(figures) - set(METRICS if table == DAILY else layout.figures)):
+        raise ValueError(f"the {table} fact has no figure {unknown}")
     if table == DAILY:
         return model.activity(keys, figures, DAY, span), DAY.column
-    if table == WEEKLY:
-        layout = model.settings.weekly_layout
-        return model.dense(layout, keys, figures, span), layout.grain.column
-    return model.monthly(keys, figures, span), MONTH.column
+    return model.dense(layout, keys, figures, span), layout.grain.column
 
 
 def _aggregated(rows: DataFrame, cell: Sequence[str], aggregates: Sequence[Aggregate]) -> DataFrame:

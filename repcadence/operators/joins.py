@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 500_000
 # Bounds the list of split keys. Any key beyond it holds under 1 / 10,000 of the rows.
 MOST_SPLIT_KEYS = 10_000
+# Bounds the copies of a lookup row. That many tasks keep even a very large cluster busy.
+MOST_TASKS_PER_KEY = 10_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -66,10 +68,10 @@ def lookup_join(
 
     A lookup that is small enough is broadcast. Otherwise each hot key is split over as many tasks
     as its rows need, by a hash of the ``spread_by`` columns, and only the lookup rows of hot keys
-    are copied. The result equals a plain inner or left join on ``keys`` and ``where``.
+    are copied. The result equals a plain inner or left join, of any kind, on ``keys`` and ``where``.
 
     Hot keys are counted on ``rows``. Where those are costly to compute twice, pass ``key_rows``: a
-    cheap frame of some of the key columns, in which the same keys are frequent.
+    cheap frame of some of the key columns, for whose values the lookup still has few rows.
     """
     if fits_broadcast(lookup):
         return _join_on(rows, F.broadcast(lookup), keys, how, null_safe, where)
@@ -83,7 +85,7 @@ def lookup_join(
         .orderBy(F.desc("_tasks"), *counted)
         .limit(MOST_SPLIT_KEYS)
     )
-    tasks = F.coalesce("_tasks", F.lit(1))
+    tasks = F.least(F.coalesce("_tasks", F.lit(1)), F.lit(MOST_TASKS_PER_KEY))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         with_tasks = null_safe_join(side, hot_keys, counted, "left")

@@ -4,7 +4,7 @@ Inputs hold at most one row per key and period. A window partition is therefore
 the calendar, however many events its key has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,31 +40,36 @@ def for_each_period(rows: DataFrame, grain: Grain, dates: DateRange) -> DataFram
     return rows.withColumn(grain.column, F.explode(grain.starts(dates)))
 
 
-def _fill_gaps(numbered: DataFrame, keys: Sequence[str], first: Column, last: Column) -> DataFrame:
-    """Add a row of zeros for each ``_period`` from ``first`` to ``last`` that a key lacks.
+def _fill_gaps(
+    sparse: DataFrame,
+    keys: Sequence[str],
+    periods: tuple[Column, Column],
+    metrics: Sequence[str],
+    accumulated: Mapping[str, Column],
+) -> DataFrame:
+    """Add a row of zero metrics for each numbered ``_period`` within ``periods`` that a key lacks.
 
     Each row emits the idle periods before it, and a key's last row also those after it. So there
-    is no grid to join, and the rows stay in the partitions that later windows need.
+    is no grid to join, and the rows stay in the partitions that later windows need. Every
+    ``accumulated`` value becomes a column with its total over all earlier periods.
     """
     in_order = Window.partitionBy(*keys).orderBy("_period")
-    since = F.coalesce(F.lag("_period").over(in_order) + 1, first)
-    until = F.when(F.lead("_period").over(in_order).isNull(), last).otherwise(F.col("_period"))
-    spans = numbered.withColumns({"_since": since, "_until": until})
-    emitted = spans.withColumn("_emitted", F.explode(F.sequence("_since", "_until")))
-    figures = [
-        f"if(_emitted = _period, `{name}`, 0) AS `{name}`"
-        for name in numbered.columns
-        if name not in (*keys, "_period")
-    ]
-    return emitted.selectExpr(*keys, "_emitted AS _period", *figures)
-
-
-def _earlier_sum(figure: str, periods: int, keys: Sequence[str]) -> Column:
-    """The figure's sum over the ``periods`` rows before this one; zero on the first row."""
-    in_order = Window.partitionBy(*keys).orderBy("_period")
-    if periods == 1:
-        return or_zero(F.lag(figure).over(in_order))
-    return or_zero(F.sum(figure).over(in_order.rowsBetween(-periods, -1)))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first, last = periods
+    is_last_row = F.lead("_period").over(in_order).isNull()
+    spans = sparse.select(
+        "*",
+        F.coalesce(F.lag("_period").over(in_order) + 1, first).alias("_since"),
+        F.when(is_last_row, last).otherwise(F.col("_period")).alias("_until"),
+        *(value.alias(f"{name}_own") for name, value in accumulated.items()),
+        *(F.sum(value).over(so_far).alias(name) for name, value in accumulated.items()),
+    )
+    return spans.selectExpr("*", "explode(sequence(_since, _until)) AS _emitted").selectExpr(
+        *keys,
+        "_emitted AS _period",
+        *(f"if(_emitted = _period, {name}, 0) AS {name}" for name in metrics),
+        *(f"{name} - if(_emitted > _period, 0, {name}_own) AS {name}" for name in accumulated),
+    )
 
 
 def densify(
@@ -76,26 +81,30 @@ def densify(
 ) -> DataFrame:
     """Give each key a row for every period of ``dates``, and add the ``comparisons``.
 
-    ``sparse`` holds the keys, the grain's period column and non-null figures, for periods within
-    ``dates``. Idle periods and periods before the first count as zero.
+    ``sparse`` holds the keys, the grain's period column and non-null metrics, for periods within
+    ``dates``. Idle periods and periods before the first count as zero. A trailing sum is the
+    difference of two running totals, so it costs the same whatever its length.
     """
     metrics = [name for name in sparse.columns if name not in (*keys, grain.column)]
     money = _money_columns(sparse)
-    numbered = sparse.select(
-        *keys,
-        grain.number(grain.column).alias("_period"),
-        *(to_cents(name).alias(name) if name in money else name for name in metrics),
-    )
-    first, last = grain.number(F.lit(dates.start)), grain.number(F.lit(dates.end))
-
-    def shown(value: Column, metric: str, name: str) -> Column:
-        return (from_cents(value) if metric in money else value).alias(name)
+    accumulated = {
+        f"_all_{c.metric}": to_cents(c.metric) if c.metric in money else F.col(c.metric)
+        for c in comparisons
+        if c.periods > 1
+    }
+    in_order = Window.partitionBy(*keys).orderBy("_period")
 
-    return _fill_gaps(numbered, keys, first, last).select(
-        *keys,
-        grain.first_day("_period").alias(grain.column),
-        *(shown(F.col(metric), metric, metric) for metric in metrics),
-        *(shown(_earlier_sum(c.metric, c.periods, keys), c.metric, c.name) for c in comparisons),
+    def earlier(comparison: Comparison) -> Column:
+        name, metric, periods = comparison
+        if periods == 1:
+            return F.lag(metric, 1, 0).over(in_order).alias(name)
+        trailing = F.col(f"_all_{metric}") - F.lag(f"_all_{metric}", periods, 0).over(in_order)
+        return (from_cents(trailing) if metric in money else trailing).alias(name)
+
+    numbered = sparse.withColumn("_period", grain.number(grain.column))
+    periods = grain.number(F.lit(dates.start)), grain.number(F.lit(dates.end))
+    return _fill_gaps(numbered, keys, periods, metrics, accumulated).select(
+        *keys, grain.first_day("_period").alias(grain.column), *metrics, *map(earlier, comparisons)
     )
 
 

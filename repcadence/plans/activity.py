@@ -104,9 +104,9 @@ def all_events(
 def events_within(
     sources: SourceTables,
     dates: DateRange,
-    kinds: Sequence[EventKind],
-    keys: Sequence[str],
-    metrics: Sequence[str],
+    kinds: Sequence[EventKind] = EVENT_KINDS,
+    keys: Sequence[str] = SERIES_KEY,
+    metrics: Sequence[str] = METRICS,
 ) -> DataFrame:
     """The events of some kinds within ``dates``, reading no more of the sources than they need.
 

@@ -10,12 +10,13 @@ from repcadence.model import StoredModel
 from repcadence.operators.joins import union_all
 from repcadence.plans.loading import load_sources
 from repcadence.plans.refresh import refresh, refresh_calendar
-from repcadence.quality.audits import CONSTRAINT_AUDITS
+from repcadence.quality import audits
 from repcadence.reports.kpis import KPI_REPORTS
 from repcadence.schemas import DAILY_FACT
 from repcadence.session import side_by_side
 from repcadence.settings import Settings
 from repcadence.sources.csv_files import CsvFolder
+from repcadence.sources.tables import SourceTables
 from repcadence.sources.warehouse import Warehouse
 
 # The column by whose total each stored output is signed off.
@@ -40,9 +41,17 @@ def _store_all(
     return dict(zip(results, side_by_side(warehouse.spark, store, results)))
 
 
-def publish_audits(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Store the constraint violations of the loaded tables in the ``audit`` namespace."""
-    found = {audit.__name__: audit(warehouse) for audit in CONSTRAINT_AUDITS}
+def publish_audits(delivered: SourceTables, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Store the constraint violations of a load in the ``audit`` namespace.
+
+    Only repeated keys are looked for in the delivered tables, because loading drops the copies.
+    """
+    found = {
+        "duplicate_keys": audits.duplicate_keys(delivered),
+        "orphan_keys": audits.orphan_keys(warehouse),
+        "missing_values": audits.missing_values(warehouse),
+        "overlong_text": audits.overlong_text(warehouse),
+    }
     return _store_all(warehouse, "audit", found)
 
 
@@ -60,8 +69,9 @@ def build_warehouse(
     Rows that break a constraint are reported and stay in. Returns the row count and a control
     total of each fact and report, as stored.
     """
-    load_sources(CsvFolder(warehouse.spark, csv_folder), warehouse)
-    publish_audits(warehouse)
+    files = CsvFolder(warehouse.spark, csv_folder)
+    load_sources(files, warehouse)
+    publish_audits(files, warehouse)
     refresh_calendar(warehouse, settings.calendar)
     monthly = refresh(warehouse, warehouse, settings)
     outputs = {

@@ -33,7 +33,7 @@ from repcadence.schemas import (
     UNTIERED_MONTHLY_FACT,
 )
 from repcadence.settings import Settings
-from repcadence.sources.tables import ParquetFolder
+from repcadence.sources.tables import ParquetFolder, TablesAsOf
 from repcadence.sources.warehouse import Warehouse
 
 
@@ -148,13 +148,13 @@ def incremental_monthly_fact(
 ) -> DataFrame:
     """Store the monthly fact as of ``cutoff``, fold in later entries and list the rows changed."""
     sources, warehouse = _open(spark, folder)
-    incremental.start_monthly(sources, warehouse, entered_before=cutoff)
+    refresh_monthly(TablesAsOf(sources, cutoff), warehouse, from_daily=False)
     return incremental.fold_new_bookings(sources, warehouse)
 
 
 def month_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly fact without the latest month, then add it and list the rows added."""
     sources, warehouse = _open(spark, folder)
-    incremental.start_monthly(sources, warehouse, _a_month_ago(Settings()))
+    refresh_monthly(sources, warehouse, _a_month_ago(Settings()), from_daily=False)
     added = incremental.roll_forward(sources, warehouse, Settings().calendar.end)
     return added.select(*UNTIERED_MONTHLY_FACT.columns)

@@ -7,11 +7,12 @@ settings it was built from, so later jobs and reports need not be told them agai
 import logging
 import uuid
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from repcadence.functions.periods import DateRange
-from repcadence.plans.activity import build_daily_fact
+from repcadence.plans.activity import build_daily_fact, events_within
 from repcadence.plans.calendar import build_calendar
 from repcadence.plans.dense import build_dense_fact, with_goal_flag
 from repcadence.plans.tiering import with_rep_status, without_rep_status
@@ -46,6 +47,16 @@ def monthly_marks(settings: Settings, tiered: bool) -> Marks:
     return {"settings": settings.to_json(), "tiered": tiered}
 
 
+def published_cutoff(fact: StoredTable) -> datetime | None:
+    """The moment before which a stored fact's booked lines were keyed in, if it has a cutoff."""
+    cutoff = fact.marks().get("entered_before")
+    return cutoff and datetime.fromisoformat(cutoff)
+
+
+def cutoff_marks(cutoff: datetime | None) -> Marks:
+    return {"entered_before": cutoff and cutoff.isoformat()}
+
+
 def refresh_calendar(
     warehouse: Warehouse, dates: DateRange, holidays: DataFrame | None = None
 ) -> DataFrame:
@@ -58,7 +69,7 @@ def refresh_daily(sources: SourceTables, warehouse: Warehouse) -> DataFrame:
     """Step 1: rebuild the daily fact from the quotes and booked lines."""
     sources.check_schemas(QUOTES, BOOKED_LINES)
     table = warehouse.table(DAILY_FACT)
-    table.replace(build_daily_fact(sources))
+    table.replace(build_daily_fact(sources), cutoff_marks(sources.cutoff))
     return table.read()
 
 
@@ -66,14 +77,23 @@ def refresh_monthly(
     sources: SourceTables,
     warehouse: Warehouse,
     settings: Settings = Settings(),
-    marks: Marks | None = None,
+    from_daily: bool = True,
 ) -> DataFrame:
-    """Step 2: rebuild the monthly fact, as yet untiered, from the stored daily fact."""
-    daily = warehouse.table(DAILY_FACT).read(settings.calendar)
+    """Step 2: rebuild the monthly fact, as yet untiered, from the stored daily fact.
+
+    A warehouse that keeps no daily fact can build it straight from the raw tables instead.
+    """
+    if from_daily:
+        stored = warehouse.table(DAILY_FACT)
+        daily, cutoff = stored.read(settings.calendar), published_cutoff(stored)
+        rep_ids = daily.select("rep_id")
+    else:
+        daily, cutoff = events_within(sources, settings.calendar), sources.cutoff
+        rep_ids = sources.event_ids("rep_id")
     dense = build_dense_fact(daily, MONTHLY_LAYOUT, settings.calendar)
-    monthly = without_rep_status(with_goal_flag(dense, sources.goals(), daily.select("rep_id")))
+    monthly = without_rep_status(with_goal_flag(dense, sources.goals(), rep_ids))
     table = warehouse.table(MONTHLY_FACT)
-    table.replace(monthly, {**monthly_marks(settings, tiered=False), **(marks or {})})
+    table.replace(monthly, {**monthly_marks(settings, tiered=False), **cutoff_marks(cutoff)})
     return table.read()
 
 
@@ -115,11 +135,12 @@ def refresh(
     if stop_after not in STAGES:
         raise ValueError(f"stop_after must be one of {STAGES}: {stop_after!r}")
     sources.check_schemas(QUOTES, BOOKED_LINES, GOALS, ROSTER)
-    run = {"run_id": run_id or uuid.uuid4().hex, "settings": settings.to_json()}
+    run_id = run_id or uuid.uuid4().hex
+    run = {"run_id": run_id, "settings": settings.to_json(), **cutoff_marks(sources.cutoff)}
 
     def is_due(table: StoredTable) -> bool:
         done = run.items() <= table.marks().items()
-        log.info("run %s: %s %s", run["run_id"], "keeping" if done else "building", table.spec.name)
+        log.info("run %s: %s %s", run_id, "keeping" if done else "building", table.spec.name)
         return not done
 
     daily_table = warehouse.table(DAILY_FACT)

@@ -67,9 +67,6 @@ def overlong_text(sources: SourceTables) -> DataFrame:
     return _per_table(audit, DIMENSIONS)
 
 
-CONSTRAINT_AUDITS = (duplicate_keys, orphan_keys, missing_values, overlong_text)
-
-
 def _is_unknown(id_column: str) -> Column:
     return F.isnotnull(id_column) & F.isnull(f"found_{id_column}")
 

@@ -37,8 +37,8 @@ class TierRules:
             raise ValueError(f"trailing_rollup must be 'max' or 'sum': {self.trailing_rollup!r}")
         if not self.medium_focus_share <= self.low_focus_share <= self.exceeding_share:
             raise ValueError("goal shares must rise from medium focus to exceeding")
-        if not self.medium_focus_average <= self.low_focus_average:
-            raise ValueError("trailing averages must rise from medium to low focus")
+        if not 0 < self.medium_focus_average <= self.low_focus_average:
+            raise ValueError("trailing averages must be positive and rise from medium to low focus")
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,10 @@ class Settings:
     trailing_weeks: tuple[int, int] = (4, 13)
     tiers: TierRules = TierRules()
 
+    def __post_init__(self) -> None:
+        """Refuse a bad weekly layout now, and not halfway through a refresh."""
+        DenseLayout(weeks_from(self.week_start), *self.trailing_weeks)
+
     @property
     def latest_month(self) -> DateRange:
         """The calendar's last month, which is the latest one even when it has no activity."""

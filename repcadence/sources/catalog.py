@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 from repcadence.schemas import TableSpec
 
 MONTH_FOLDER = "stored_month"
+# What Spark calls the folder of the rows whose partition value is null.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _literal(text: str) -> str:

@@ -13,9 +13,8 @@ class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(self._path).toString()
 
@@ -30,23 +29,23 @@ class Folder:
         finally:
             folder._files.delete(folder._path, True)
 
-    def child(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.path}/{name}")
-
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, in ascending order."""
         if not self._files.exists(self._path):
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._path, name))
+
     def read_text(self, name: str) -> str:
-        with closing(self._files.open(self._hadoop.Path(self._path, name))) as stream:
+        with closing(self._files.open(self._new_path(self._path, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all; fail if the name is taken."""
-        draft = self._hadoop.Path(self._path, f"_draft-{uuid.uuid4().hex}")
-        target = self._hadoop.Path(self._path, name)
+        draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
+        target = self._new_path(self._path, name)
         with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
         if self._files.exists(target) or not self._files.rename(draft, target):

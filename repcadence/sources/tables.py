@@ -2,14 +2,15 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repcadence.functions.roster import is_outside_sales
 from repcadence.operators.conform import check_schema, conform
-from repcadence.schemas import BOOKED_LINES, GOALS, QUOTES, ROSTER, TableSpec
+from repcadence.schemas import BOOKED_LINES, ENTERED_LINES, GOALS, QUOTES, ROSTER, TableSpec
 
 
 class SourceTables(ABC):
@@ -19,6 +20,9 @@ class SourceTables(ABC):
     other. ``delivered`` keeps the copies; the other readers return each row once.
     """
 
+    # Where set, booked lines keyed in from this moment on are left out.
+    cutoff: datetime | None = None
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
@@ -95,3 +99,26 @@ class FrameTables(SourceTables):
 
     def _found_schema(self, table: TableSpec) -> StructType:
         return self._frames[table.name].schema
+
+
+def entered_before(cutoff: datetime) -> Column:
+    """Whether a booked line was keyed in before ``cutoff``, on the order system's own clock."""
+    return F.col("entered_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+
+
+class TablesAsOf(SourceTables):
+    """Other tables, without the booked lines that were keyed in at or after a cutoff."""
+
+    def __init__(self, tables: SourceTables, cutoff: datetime):
+        super().__init__(tables.spark)
+        self._tables = tables
+        self.cutoff = cutoff
+
+    def delivered(self, table: TableSpec) -> DataFrame:
+        if table.name != BOOKED_LINES.name:
+            return self._tables.delivered(table)
+        lines = self._tables.delivered(ENTERED_LINES).where(entered_before(self.cutoff))
+        return lines.select(*table.columns)
+
+    def check_schemas(self, *tables: TableSpec) -> None:
+        self._tables.check_schemas(*tables, ENTERED_LINES)

@@ -10,19 +10,19 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from repcadence.functions.periods import MONTH, DateRange, month_start
 from repcadence.operators.conform import conform
-from repcadence.operators.joins import null_safe_join
+from repcadence.operators.joins import lookup_join, null_safe_join
 from repcadence.schemas import TableSpec
 from repcadence.session import scratch_path, small_frame
-from repcadence.sources.catalog import MONTH_FOLDER, register_table
+from repcadence.sources.catalog import MONTH_FOLDER, UNDATED, register_table
 from repcadence.sources.folders import Folder
 from repcadence.sources.tables import SourceTables
 
@@ -42,6 +42,10 @@ class Version:
     marks: Marks = field(default_factory=dict)
 
 
+def _version_file(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 class StoredTable:
     """One table of a warehouse. It may have many readers, but one writer at a time."""
 
@@ -53,9 +57,21 @@ class StoredTable:
         self._versions = Folder(self._spark, f"{self._home}/_versions")
 
     def version(self) -> Version:
-        """The current version; number 0 if nothing has been published."""
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else Version()
+        """The current version; number 0 if nothing has been published.
+
+        Versions are numbered without gaps, so the last is found by bisection instead of by listing
+        the many thousands that a stream publishes.
+        """
+
+        def is_last(number: int) -> bool:
+            return not self._versions.has(_version_file(number + 1))
+
+        bound = 1
+        while not is_last(bound):
+            bound *= 2
+        number = bisect_left(range(bound), True, key=is_last)
+        text = self._versions.read_text(_version_file(number)) if number else "{}"
+        return Version(**json.loads(text))
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -78,6 +94,10 @@ class StoredTable:
         ]
         return self._scan(wanted)
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that equal a row of ``keys``, which has no repeats, in its columns."""
+        return self._join(self.read(), keys, "left_semi")
+
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Publish ``rows`` as the whole table, forgetting earlier rows and marks."""
         self._publish(Version(self.version().number), rows, marks)
@@ -93,15 +113,14 @@ class StoredTable:
     def merge(
         self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame], marks: Marks | None = None
     ) -> None:
-        """Replace the stored rows that match a row of ``keys`` with ``rewrite(those rows)``.
+        """Replace the stored rows ``matching(keys)`` with ``rewrite(those rows)``.
 
-        Nulls match each other. ``keys`` is read more than once, so pass it materialized.
+        ``keys`` is read more than once, so pass it materialized.
         """
         base = self.version()
         touched = self._folders_holding(keys, base)
         stored = self._scan(touched)
-        matched = null_safe_join(stored, keys, keys.columns, "left_semi")
-        others = null_safe_join(stored, keys, keys.columns, "left_anti")
+        matched, others = (self._join(stored, keys, how) for how in ("left_semi", "left_anti"))
         untouched = {name: month for name, month in base.folders.items() if name not in touched}
         rows = others.unionByName(conform(rewrite(matched), self.spec))
         self._publish(Version(base.number, untouched, base.marks), rows, marks)
@@ -114,9 +133,17 @@ class StoredTable:
         self.merge(changes.select(*self.spec.key), lambda _: rows, marks)
 
     def compact(self) -> None:
-        """Rewrite the many small files that appends leave into few large ones."""
+        """Gather each month's rows into few large files.
+
+        Writes save themselves that shuffle, so every task of theirs leaves a file in each month.
+        """
         base = self.version()
-        self._publish(Version(base.number, marks=base.marks), self._scan(list(base.folders)), None)
+        rows = self._scan(list(base.folders))
+        if self.spec.month_of:
+            rows = rows.withColumn(MONTH_FOLDER, self._month()).hint("rebalance", MONTH_FOLDER)
+        else:
+            rows = rows.hint("rebalance")
+        self._publish(Version(base.number, marks=base.marks), rows, None)
 
     def superseded_folders(self) -> list[str]:
         """Data folders outside the current version, for a retention job to remove.
@@ -138,8 +165,14 @@ class StoredTable:
             return small_frame(self._spark, [], self.spec.ddl)
         return self._spark.read.schema(self.spec.ddl).parquet(*map(self._path, folders))
 
+    def _join(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """Nulls match each other. Part of the key, unlike all of it, may match very many rows."""
+        if set(self.spec.key) <= set(keys.columns):
+            return null_safe_join(stored, keys, keys.columns, how)
+        return lookup_join(stored, keys, keys.columns, self.spec.key, how, null_safe=True)
+
     def _month(self) -> Column:
-        return F.coalesce(MONTH.start(self.spec.month_of).cast("string"), F.lit("undated"))
+        return MONTH.start(self.spec.month_of)
 
     def _month_folders(self, write: str) -> dict[str, str]:
         prefix = f"{MONTH_FOLDER}="
@@ -151,8 +184,9 @@ class StoredTable:
         if not (self.spec.month_of and base.folders):
             return list(base.folders)
         if self.spec.month_of not in keys.columns:
-            keys = null_safe_join(self._scan(list(base.folders)), keys, keys.columns, "left_semi")
-        months = {month for (month,) in keys.select(self._month()).distinct().collect()}
+            keys = self.matching(keys)
+        found = keys.select(self._month().cast("string")).distinct().collect()
+        months = {month or UNDATED for (month,) in found}
         return [folder for folder, month in base.folders.items() if month in months]
 
     def _publish(self, kept: Version, rows: DataFrame, marks: Marks | None) -> list[str]:
@@ -160,7 +194,7 @@ class StoredTable:
         write = f"v{kept.number + 1}-{uuid.uuid4().hex}"
         rows = conform(rows, self.spec)
         if self.spec.month_of:
-            by_month = rows.withColumn(MONTH_FOLDER, self._month()).hint("rebalance", MONTH_FOLDER)
+            by_month = rows.withColumn(MONTH_FOLDER, self._month())
             by_month.write.partitionBy(MONTH_FOLDER).parquet(self._path(write))
             written = self._month_folders(write)
         else:
@@ -171,7 +205,7 @@ class StoredTable:
         return list(written)
 
     def _commit(self, version: Version) -> None:
-        self._versions.create_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
+        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
         if self._catalog_prefix:
             folders = {self._path(folder): month for folder, month in version.folders.items()}
             register_table(self._spark, self._catalog_prefix, self.spec, self._home, folders)

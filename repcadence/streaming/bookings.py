@@ -144,7 +144,7 @@ def watch_unbooked_acceptances(
     def apply(batch: Batch) -> None:
         batch.append(booking_days, batch.rows.select(*DEAL_BOOKING_DAYS.columns).dropna().distinct())
         accepted = batch.rows.where(F.isnotnull("quote_id")).select(*UNBOOKED_ACCEPTANCES.columns)
-        deals = batch.rows.select(*deal)
+        deals = batch.rows.select(*deal).distinct()
 
         def still_open(stored: DataFrame) -> DataFrame:
             candidates = stored.unionByName(accepted)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repcadence.functions.periods import MONTH, DateRange
-from repcadence.operators.joins import null_safe_join
 from repcadence.operators.timeseries import date_span, for_each_period
 from repcadence.plans.activity import all_events, daily_totals, had_event
 from repcadence.plans.dense import overlay_totals, period_totals
@@ -63,7 +62,7 @@ def maintain_monthly_fact(
             return
         moved = DateRange(months.start, calendar.end)
         with staged(batch.rows.select("rep_id").distinct()) as reps:
-            stored = null_safe_join(table.read(), reps, ["rep_id"], "left_semi")
+            stored = table.matching(reps)
             rep_ids = stored.select("rep_id").union(batch.rows.select("rep_id"))
             dense = overlay_totals(stored.where(had_event()), batch.rows, calendar)
             rows = with_rep_status(dense, sources, settings.tiers, rep_ids)

@@ -57,3 +57,9 @@ def assert_same_rows(found: DataFrame, expected: DataFrame) -> None:
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str, ordered: bool = False) -> None:
     assert_same_table(result.toArrow(), run_sql(statement, folder), ordered)
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or these columns of them, as tuples in ascending order."""
+    rows = rows.select(*columns) if columns else rows
+    return [tuple(row) for row in rows.orderBy(*rows.columns).collect()]
