@@ -1,4 +1,4 @@
-"""The ready-made queries and the reports, by name."""
+"""The ready-made queries, the audits and the reports, by name."""
 
 import inspect
 from collections.abc import Callable
@@ -12,14 +12,17 @@ from repcadence.measures import queries as measures
 from repcadence.measures import scorecards
 from repcadence.model import SalesModel
 from repcadence.plans import queries as jobs
-from repcadence.quality import queries as audits
+from repcadence.quality import audits
+from repcadence.quality import queries as quality
 from repcadence.reports import (
+    acceptance,
     access,
     coaching,
     customers,
     follow_through,
     goals,
     kpis,
+    late_entries,
     margins,
     organisation,
     quoting,
@@ -27,6 +30,7 @@ from repcadence.reports import (
     workforce,
 )
 from repcadence.reports import queries as reports
+from repcadence.sources.tables import SourceTables
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -42,18 +46,33 @@ def queries_in(*modules: ModuleType) -> dict[str, Query]:
 
 
 # Functions of a session and a folder of Parquet source tables.
-QUERIES = queries_in(jobs, audits, reports, measures, learning)
+QUERIES = queries_in(jobs, quality, reports, measures, learning)
+
+# Functions of the source tables.
+AUDITS: dict[str, Callable[[SourceTables], DataFrame]] = {
+    audit.__name__: audit
+    for audit in (
+        audits.duplicate_keys,
+        audits.inconsistent_events,
+        audits.missing_values,
+        audits.orphan_keys,
+        audits.overlong_text,
+    )
+}
 
 # Functions that need nothing but a model, stored or live.
 REPORTS: dict[str, Callable[[SalesModel], DataFrame]] = {
     report.__name__: report
     for report in (
         *kpis.KPI_REPORTS,
+        acceptance.acceptance_curve,
+        acceptance.open_quote_outlook,
         access.entitled_scorecards,
         coaching.coaching_list,
         coaching.peer_ranking,
         coaching.tier_cutoffs,
         customers.account_teams,
+        customers.booking_bridge,
         customers.customer_reach,
         customers.departed_rep_accounts,
         customers.top_customers,
@@ -61,8 +80,11 @@ REPORTS: dict[str, Callable[[SalesModel], DataFrame]] = {
         follow_through.quote_booking_reconciliation,
         goals.branch_goal_attainment,
         goals.pacing_history,
+        goals.pacing_reliability,
         indicators.booking_regression,
         indicators.lead_correlations,
+        late_entries.close_completeness,
+        late_entries.tier_restatement,
         margins.tract_mix_margin_bridge,
         organisation.cross_branch_bookings,
         organisation.hierarchy_rollup,
@@ -80,9 +102,9 @@ REPORTS: dict[str, Callable[[SalesModel], DataFrame]] = {
         tiers.high_focus_streaks,
         tiers.summed_trailing_tiers,
         tiers.tier_outlook,
-        tiers.tier_restatement,
         tiers.tier_transitions,
         workforce.active_headcount,
+        workforce.branch_history,
         workforce.new_hire_ramp,
     )
 }

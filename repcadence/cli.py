@@ -1,242 +1,119 @@
 """The command line: ``python -m repcadence <command> --help``."""
 
-import argparse
-import inspect
-import json
 import logging
+from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from functools import cached_property
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
-from repcadence.catalogue import QUERIES, REPORTS
+from repcadence import commands
+from repcadence.catalogue import AUDITS, QUERIES, REPORTS
 from repcadence.functions.periods import DateRange
-from repcadence.learning import quote_acceptance, rep_models, segments
-from repcadence.measures.evaluation import evaluate
+from repcadence.learning.scoring import PREDICTORS
 from repcadence.measures.library import NAMED_MEASURES
-from repcadence.model import StoredModel
-from repcadence.plans import end_to_end, incremental, loading, merges
-from repcadence.plans import refresh as refreshing
-from repcadence.schemas import (
-    BOOKED_LINES,
-    DAILY_FACT,
-    ORDER_FILE_LINES,
-    QUOTE_CHANGES,
-    QUOTES,
-    TableSpec,
-)
-from repcadence.session import build_session
-from repcadence.settings import Settings
-from repcadence.sources.csv_files import CsvFolder
-from repcadence.sources.tables import ParquetFolder, SourceTables, TablesAsOf
-from repcadence.sources.warehouse import Warehouse
-from repcadence.streaming import bookings, facts, quoting
-from repcadence.streaming.runtime import CATCH_UP, landed_files
-
-_EVENT_FEEDS = (QUOTES, BOOKED_LINES)
-_MODELS = "goal_miss booking_forecast departure_risk quote_acceptance rep_segments".split()
-_STREAMS = "daily_fact monthly_fact quote_changes rolling_quotes order_files goals unbooked".split()
-
 
-class Options(argparse.Namespace):
-    """The parsed arguments, and the objects that they name."""
 
-    @cached_property
-    def spark(self) -> SparkSession:
-        return build_session()
+def _output_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--output", help="write the result to this new Parquet folder")
+    options.add_argument("--rows", type=int, default=50, help="rows to print without --output")
+    return options
 
-    @cached_property
-    def store(self) -> Warehouse:
-        return Warehouse(self.spark, self.warehouse, self.catalog)
 
-    @cached_property
-    def tables(self) -> SourceTables:
-        if self.csv:
-            return CsvFolder(self.spark, self.csv)
-        return ParquetFolder(self.spark, self.sources) if self.sources else self.store
+def _warehouse_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--warehouse", required=True, help="the warehouse's root folder")
+    options.add_argument("--catalog", metavar="PREFIX", help="also register tables for SQL users")
+    options.add_argument("--settings", dest="settings_file", type=Path, help="a JSON settings file")
+    origin = options.add_mutually_exclusive_group()
+    origin.add_argument("--sources", help="Parquet source tables; by default the warehouse's own")
+    origin.add_argument("--csv", help="CSV source tables")
+    return options
 
-    @cached_property
-    def settings(self) -> Settings:
-        values = json.loads(self.settings_file.read_text()) if self.settings_file else {}
-        return Settings.from_json(values)
 
+def _condition(text: str) -> tuple[str, str]:
+    attribute, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected ATTRIBUTE=VALUE, not {text!r}")
+    return attribute, value
 
-def queries(options: Options) -> None:
-    """List the ready-made queries."""
-    for name, function in QUERIES.items():
-        print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
 
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="repcadence", description="Sales analytics on Spark.")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    output, warehouse = _output_options(), _warehouse_options()
 
-def query(options: Options) -> DataFrame:
-    """Run a ready-made query on a folder of Parquet source tables."""
-    return QUERIES[options.name](options.spark, options.folder)
+    def add(run: Callable[..., object], *shared: ArgumentParser) -> ArgumentParser:
+        name, summary = run.__name__.replace("_", "-"), run.__doc__
+        command = subparsers.add_parser(name, parents=shared, help=summary, description=summary)
+        command.set_defaults(run=run)
+        return command
 
+    add(commands.queries)
 
-def build(options: Options) -> DataFrame:
-    """Load a folder of CSV files, audit them, and store the facts and headline reports."""
-    return end_to_end.build_warehouse(options.folder, options.store, options.settings)
+    query = add(commands.query, output)
+    query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("folder")
 
+    build = add(commands.build, warehouse, output)
+    build.add_argument("folder")
 
-def load(options: Options) -> DataFrame:
-    """Replace the warehouse's source tables."""
-    if options.enforce:
-        loading.load_with_constraints(options.tables, options.store)
-        return loading.load_outcomes(options.store)
-    loading.load_sources(options.tables, options.store)
-    return loading.load_totals(options.store)
+    load = add(commands.load, warehouse, output)
+    load.add_argument("--enforce", action="store_true", help="quarantine bad rows")
+    load.add_argument("--entry-times", action="store_true", help="keep booked lines' entered_at")
 
+    audit = add(commands.audit, warehouse, output)
+    audit.add_argument("name", choices=AUDITS)
 
-def refresh(options: Options) -> None:
-    """Rebuild the daily and the finished monthly fact."""
-    cutoff = options.entered_before
-    tables = TablesAsOf(options.tables, cutoff) if cutoff else options.tables
-    refreshing.refresh(tables, options.store, options.settings, options.run_id)
-    if options.weekly:
-        refreshing.refresh_weekly(options.store, options.settings)
+    refresh = add(commands.refresh, warehouse)
+    refresh.add_argument("--run-id", help="repeat a stopped run's id to skip its finished stages")
+    refresh.add_argument("--entered-before", type=datetime.fromisoformat, help="see fold-bookings")
+    refresh.add_argument("--weekly", action="store_true", help="also rebuild the weekly fact")
 
+    add(commands.retier, warehouse)
+    add(commands.fold_bookings, warehouse, output)
 
-def retier(options: Options) -> None:
-    """Repress and tier the stored monthly fact again, after the roster or thresholds change."""
-    rules = options.settings.tiers if options.settings_file else None
-    refreshing.refresh_tiers(options.tables, options.store, rules)
+    roll_forward = add(commands.roll_forward, warehouse, output)
+    roll_forward.add_argument("end", type=date.fromisoformat, help="the new last day")
 
+    correct = add(commands.correct, warehouse)
+    correct.add_argument("--quote-changes", metavar="PATH", help="a Parquet change log")
+    correct.add_argument("--order-lines", metavar="PATH", help="Parquet lines of order files")
 
-def fold_bookings(options: Options) -> DataFrame:
-    """Add the booked lines keyed in since the facts' cutoff."""
-    return incremental.fold_new_bookings(options.tables, options.store)
+    report = add(commands.report, warehouse, output)
+    report.add_argument("name", choices=REPORTS)
 
+    measure = add(commands.measure, warehouse, output)
+    measure.add_argument("names", nargs="+", choices=NAMED_MEASURES)
+    measure.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
+    measure.add_argument("--where", nargs="+", default=[], type=_condition, metavar="NAME=VALUE")
+    measure.add_argument("--dates", type=DateRange.parse, metavar="START..END")
 
-def roll_forward(options: Options) -> DataFrame:
-    """Extend the monthly fact's calendar."""
-    return incremental.roll_forward(options.tables, options.store, options.end)
+    train = add(commands.train, warehouse, output)
+    train.add_argument("model", choices=commands.MODELS)
+    train.add_argument("--held-out-from", type=date.fromisoformat, help="default: last 3 months")
 
+    score = add(commands.score, warehouse, output)
+    score.add_argument("model", choices=PREDICTORS)
+    score.add_argument("dates", type=DateRange.parse, metavar="START..END")
 
-def merge_quotes(options: Options) -> None:
-    """Apply a Parquet change log to the stored quotes, and to the daily fact if there is one."""
-    change_log = options.spark.read.schema(QUOTE_CHANGES.ddl).parquet(options.path)
-    if options.store.table(DAILY_FACT).exists():
-        booked_lines = options.tables.delivered(BOOKED_LINES)
-        incremental.apply_quote_changes_to_daily(change_log, booked_lines, options.store)
-    else:
-        merges.merge_quote_changes(change_log, options.store)
-
-
-def merge_orders(options: Options) -> None:
-    """Apply a Parquet table of order-file lines to the stored booked lines."""
-    file_lines = options.spark.read.schema(ORDER_FILE_LINES.ddl).parquet(options.path)
-    merges.upsert_order_files(file_lines, options.store)
-
-
-def report(options: Options) -> DataFrame:
-    """Answer a report from the stored facts."""
-    return REPORTS[options.name](StoredModel(options.store, options.tables))
-
-
-def measure(options: Options) -> DataFrame:
-    """Evaluate named measures over the stored facts."""
-    where = {}
-    for attribute, value in (condition.split("=", 1) for condition in options.where):
-        where.setdefault(attribute, []).append(value)
-    model = StoredModel(options.store, options.tables)
-    return evaluate(model, options.names, options.by, where, options.dates)
-
-
-def train(options: Options) -> DataFrame:
-    """Fit a model, publish it in the warehouse and score the held-out cases."""
-    tables, store, settings = options.tables, options.store, options.settings
-    start = options.held_out_from or DateRange.months_before(settings.calendar.end, 2).start
-    match options.model:
-        case "goal_miss":
-            return rep_models.train_goal_miss(tables, store, start, settings)
-        case "booking_forecast":
-            return rep_models.train_booking_forecast(tables, store, start, settings)
-        case "departure_risk":
-            return rep_models.train_departure_risk(tables, store, start, settings)
-        case "quote_acceptance":
-            held_out = DateRange(start, settings.calendar.end)
-            return quote_acceptance.train_quote_acceptance(tables, store, held_out, settings)
-        case _:
-            return segments.learn_segments(segments.quoting_habits(tables, settings), store)
-
-
-def stream(options: Options) -> None:
-    """Run a streaming job on the Parquet files that land in <landing>/<table name>/."""
-    tables, store, settings = options.tables, options.store, options.settings
-    trigger = {"processingTime": options.every} if options.every else CATCH_UP
-    job, feeds, arguments = {
-        "daily_fact": (facts.maintain_daily_fact, _EVENT_FEEDS, [store]),
-        "monthly_fact": (facts.maintain_monthly_fact, _EVENT_FEEDS, [tables, store, settings]),
-        "quote_changes": (quoting.follow_quote_changes, [QUOTE_CHANGES], [store, settings]),
-        "rolling_quotes": (quoting.maintain_rolling_quotes, [QUOTES], [tables, store, settings]),
-        "order_files": (bookings.load_order_files, [ORDER_FILE_LINES], [store]),
-        "goals": (bookings.track_goal_attainment, [BOOKED_LINES], [tables, store, settings]),
-        "unbooked": (bookings.watch_unbooked_acceptances, _EVENT_FEEDS, [store, settings]),
-    }[options.job]
-
-    def landed(table: TableSpec) -> DataFrame:
-        return landed_files(options.spark, f"{options.landing}/{table.name}", table)
-
-    job(*map(landed, feeds), *arguments, trigger=trigger).awaitTermination()
-
-
-def _parser() -> argparse.ArgumentParser:
-    shown = argparse.ArgumentParser(add_help=False)
-    shown.add_argument("--output", help="write the result to this new Parquet folder")
-    shown.add_argument("--rows", type=int, default=50, help="rows to print without --output")
-    stored = argparse.ArgumentParser(add_help=False)
-    stored.add_argument("--warehouse", required=True, help="the warehouse's root folder")
-    stored.add_argument("--catalog", metavar="PREFIX", help="also register tables for SQL users")
-    stored.add_argument("--settings", dest="settings_file", type=Path, help="a JSON settings file")
-    origin = stored.add_mutually_exclusive_group()
-    origin.add_argument("--sources", help="Parquet source tables; by default the warehouse's own")
-    origin.add_argument("--csv", help="CSV source tables")
+    stream = add(commands.stream, warehouse)
+    stream.add_argument("job", choices=commands.STREAMS)
+    stream.add_argument("landing")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '10 minutes'")
 
-    parser = argparse.ArgumentParser(prog="repcadence", description="Sales analytics on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    add(commands.status, warehouse)
+    add(commands.superseded, warehouse)
 
-    def add(run: Callable, *shared: argparse.ArgumentParser) -> Callable:
-        name = run.__name__.replace("_", "-")
-        command = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        return command.add_argument
-
-    add(queries)
-    argument = add(query, shown)
-    argument("name", choices=QUERIES, metavar="name")
-    argument("folder")
-    add(build, stored, shown)("folder")
-    add(load, stored, shown)("--enforce", action="store_true", help="quarantine bad rows")
-    argument = add(refresh, stored)
-    argument("--run-id", help="repeat a stopped run's id to skip its finished stages")
-    argument("--entered-before", type=datetime.fromisoformat, help="cutoff for fold-bookings")
-    argument("--weekly", action="store_true", help="also rebuild the weekly fact")
-    add(retier, stored)
-    add(fold_bookings, stored, shown)
-    add(roll_forward, stored, shown)("end", type=date.fromisoformat, help="the new last day")
-    add(merge_quotes, stored)("path")
-    add(merge_orders, stored)("path")
-    add(report, stored, shown)("name", choices=REPORTS)
-    argument = add(measure, stored, shown)
-    argument("names", nargs="+", choices=NAMED_MEASURES)
-    argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
-    argument("--where", nargs="+", default=[], metavar="ATTRIBUTE=VALUE")
-    argument("--dates", type=DateRange.parse, metavar="START..END")
-    argument = add(train, stored, shown)
-    argument("model", choices=_MODELS)
-    argument("--held-out-from", type=date.fromisoformat, help="by default the last three months")
-    argument = add(stream, stored)
-    argument("job", choices=_STREAMS)
-    argument("landing")
-    argument("--every", metavar="INTERVAL", help="keep running, with a batch e.g. every '10 minutes'")
+    compact = add(commands.compact, warehouse)
+    compact.add_argument("table", metavar="NAMESPACE.NAME")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("repcadence").setLevel(logging.INFO)
-    options = _parser().parse_args(arguments, Options())
+    options = _parser().parse_args(arguments, commands.Options())
     result = options.run(options)
     if result is None:
         return

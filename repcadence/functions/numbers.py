@@ -14,9 +14,7 @@ def to_cents(amount: Column | str) -> Column:
 
 
 def from_cents(cents: Column) -> Column:
-    """Cents as dollars. Most cells of a fact are zero, and are spared the decimal arithmetic."""
-    dollars = (cents.cast("decimal(18,0)") * F.expr("0.01")).cast("decimal(18,2)")
-    return F.when(cents == 0, 0).otherwise(dollars)
+    return (cents.cast("decimal(18,0)") * F.expr("0.01")).cast("decimal(18,2)")
 
 
 def money_sum(amount: Column | str) -> Column:

@@ -70,8 +70,9 @@ class DateRange:
         start, end = max(self.start, other.start), min(self.end, other.end)
         return DateRange(start, end) if start <= end else None
 
-    def holds(self, day: Column | str) -> Column:
-        return column(day).between(F.lit(self.start), F.lit(self.end))
+    def holds(self, day: str) -> Column:
+        """Whether the date column of that name lies in this range."""
+        return F.expr(f"`{day}` >= DATE '{self.start}' AND `{day}` <= DATE '{self.end}'")
 
 
 @dataclass(frozen=True)
@@ -108,12 +109,33 @@ class Grain:
 
     def starts(self, dates: DateRange) -> Column:
         """An array of the first days of all periods that ``dates`` touches."""
-        step = F.expr(f"INTERVAL {self.months} MONTHS" if self.months else f"INTERVAL {self.days} DAYS")
-        return F.sequence(self.start(F.lit(dates.start)), F.lit(dates.end), step)
+        step = f"INTERVAL {self.months} MONTHS" if self.months else f"INTERVAL {self.days} DAYS"
+        return F.sequence(F.lit(self.periods_of(dates).start), F.lit(dates.end), F.expr(step))
 
     def touches(self, dates: DateRange) -> Column:
         """Whether a row's period shares a day with ``dates``."""
-        return F.col(self.column).between(self.start(F.lit(dates.start)), F.lit(dates.end))
+        return self.periods_of(dates).holds(self.column)
+
+    def number_of(self, day: date) -> int:
+        """``number`` for a single day."""
+        if self.months:
+            elapsed = (day.year - self.origin.year) * 12 + day.month - self.origin.month
+            return elapsed // self.months
+        return (day - self.origin).days // self.days
+
+    def is_one_period(self, dates: DateRange) -> bool:
+        return self.number_of(dates.start) == self.number_of(dates.end)
+
+    def periods_of(self, dates: DateRange, earlier: int = 0) -> DateRange:
+        """The whole periods that ``dates`` touches, and as many ``earlier`` ones."""
+
+        def first_day(number: int) -> date:
+            if self.months:
+                return month_start(self.origin, number * self.months)
+            return self.origin + timedelta(days=number * self.days)
+
+        first, last = self.number_of(dates.start) - earlier, self.number_of(dates.end)
+        return DateRange(first_day(first), first_day(last + 1) - ONE_DAY)
 
 
 def weeks_from(weekday: str) -> Grain:

@@ -10,6 +10,7 @@ from repcadence.functions.periods import DAY, MONTH
 from repcadence.functions.roster import employed_throughout, is_outside_sales
 from repcadence.measures.star import labelled
 from repcadence.model import SalesModel
+from repcadence.operators.joins import union_all
 from repcadence.operators.timeseries import roll_up, sums
 from repcadence.reports.goals import goals_of_active_reps
 from repcadence.schemas import METRICS, REP_MONTH, TRACT
@@ -47,29 +48,53 @@ def _behaviours() -> dict[str, Column]:
     }
 
 
-def _each_span(spans: dict[str, tuple[int, int]]) -> Column:
+def _each_span() -> Column:
     records = [
         F.struct(F.lit(name).alias("span"), F.lit(first).alias("first"), F.lit(last).alias("last"))
-        for name, (first, last) in spans.items()
+        for name, (first, last) in (SPANS | _WHOLE_MONTH).items()
     ]
     return F.inline(F.array(*records))
 
 
-def _span_totals(model: SalesModel) -> DataFrame:
-    """Each rep's totals in every span of every month, and in the month as a whole."""
-    by_type = labelled(model, model.activity(["rep_id", "project_type_id"], grain=DAY), ["building_type"])
-    days = by_type.groupBy("rep_id", DAY.column).agg(
+def _rep_days(model: SalesModel) -> DataFrame:
+    """Each rep's totals on every day with an event."""
+    by_type = model.activity(["rep_id", "project_type_id"], grain=DAY)
+    by_type = labelled(model, by_type, ["building_type"])
+    return by_type.groupBy("rep_id", DAY.column).agg(
         *sums(by_type, METRICS),
         money_total("issued_quote_dollars", F.col("building_type") == TRACT).alias("tract_quoted"),
         F.bool_or(F.col("issued_quote_count") > 0).cast("int").alias("quoting_days"),
     )
+
+
+def _studied_goals(model: SalesModel) -> DataFrame:
+    """The goals of outside-sales reps who were on staff from the earliest span to the month end."""
+    return (
+        goals_of_active_reps(model)
+        .withColumn("observed_from", F.date_add(MONTH.column, _EARLIEST))
+        .where(is_outside_sales() & model.settings.calendar.holds("observed_from"))
+        .where(employed_throughout("observed_from", F.last_day(MONTH.column)))
+        .select(*REP_MONTH, "goal_amount")
+    )
+
+
+def _span_totals(model: SalesModel) -> DataFrame:
+    """Each studied goal with the rep's totals in every span, and in the month as a whole.
+
+    A rep has one row per day and goal at most. So the rows are brought together by rep before
+    they are repeated for the spans, and the repeated rows are never shuffled.
+    """
+    rows = union_all([_rep_days(model), _studied_goals(model)])
     foretold = F.add_months(MONTH.start(DAY.column), (F.col("first") < 0).cast("int"))
+    in_span = F.datediff(DAY.column, MONTH.column).between(F.col("first"), F.col("last"))
     in_spans = (
-        days.select("*", _each_span(SPANS | _WHOLE_MONTH))
-        .withColumn(MONTH.column, foretold)
-        .where(F.datediff(DAY.column, MONTH.column).between(F.col("first"), F.col("last")))
+        rows.repartition("rep_id")
+        .select("*", _each_span())
+        .withColumn(MONTH.column, F.coalesce(MONTH.column, foretold))
+        .where(F.isnull(DAY.column) | in_span)
     )
-    return roll_up(in_spans, [*REP_MONTH, "span"], _TOTALS)
+    totals = roll_up(in_spans, [*REP_MONTH, "span", "first", "last"], [*_TOTALS, "goal_amount"])
+    return totals.where(F.col("goal_amount") > 0)
 
 
 def _observations(model: SalesModel) -> DataFrame:
@@ -78,25 +103,17 @@ def _observations(model: SalesModel) -> DataFrame:
     For a span inside the month, attainment covers only the remaining days. Early bookings would
     otherwise seem to foretell the total that they are part of.
     """
-    month, totals = F.col(MONTH.column), _span_totals(model)
-    observed_from = F.date_add(month, _EARLIEST)
-    goals = goals_of_active_reps(model).where(
-        is_outside_sales()
-        & model.settings.calendar.holds(observed_from)
-        & employed_throughout(observed_from, F.last_day(month))
-    )
-    in_month = F.when(F.col("span").isin(*_WHOLE_MONTH), F.col("booked_sales_dollars"))
-    month_days = F.dayofmonth(F.last_day(month))
-    booked_after = F.col("month_booked") - F.when(F.col("first") < 0, 0).otherwise(F.col("booked_sales_dollars"))
-    days_after = month_days - F.greatest(F.col("last") + 1, F.lit(0))
-    behaviours = _behaviours()
+    booked, behaviours = F.col("booked_sales_dollars"), _behaviours()
+    in_month = F.when(F.col("span").isin(*_WHOLE_MONTH), booked)
+    month_days = F.dayofmonth(F.last_day(MONTH.column))
+    booked_after = F.col("month_booked") - F.when(F.col("first") < 0, 0).otherwise(booked)
+    goal_after = F.col("goal_per_day") * (month_days - F.greatest(F.col("last") + 1, F.lit(0)))
     return (
-        goals.select(*REP_MONTH, ratio("goal_amount", month_days).alias("goal_per_day"), _each_span(SPANS | _WHOLE_MONTH))
-        .join(totals, [*REP_MONTH, "span"], "left")
-        .withColumns({name: or_zero(name) for name in _TOTALS})
+        _span_totals(model)
+        .withColumn("goal_per_day", F.col("goal_amount") / month_days)
         .withColumn("month_booked", F.max(in_month).over(Window.partitionBy(*REP_MONTH)))
         .where(F.col("span").isin(*SPANS))
-        .withColumns({"attainment": ratio(booked_after, F.col("goal_per_day") * days_after), **behaviours})
+        .withColumns({"attainment": ratio(booked_after, goal_after), **behaviours})
         .unpivot([MONTH.column, "span", "attainment"], list(behaviours), "behaviour", "value")
         .where(F.isnotnull("value"))
     )
@@ -109,27 +126,34 @@ def discover_indicators(model: SalesModel, held_out_from: date) -> DataFrame:
     ``held_out_from``. Of so many candidates some look good by chance, so one is ``confirmed`` only
     if the later months show the same direction, by two standard errors.
     """
-    rules, attainment = model.settings.tiers, F.col("attainment")
-    searched = F.col(MONTH.column) < held_out_from
-
-    def correlation_where(months: Column) -> Column:
-        return correlation(F.when(months, damped("value")), F.when(months, damped(attainment)))
+    rules, attainment, value = model.settings.tiers, F.col("attainment"), F.col("value")
+    per_sample = (
+        _observations(model)
+        .withColumns({"cause": damped(value), "effect": damped(attainment)})
+        .groupBy("behaviour", "span", (F.col(MONTH.column) >= held_out_from).alias("held_out"))
+        .agg(
+            F.count("*").alias("cases"),
+            correlation("cause", "effect").alias("correlation"),
+            F.avg(F.when(attainment >= rules.exceeding_share, value)).alias("before_strong"),
+            F.avg(F.when(attainment < rules.medium_focus_share, value)).alias("before_weak"),
+        )
+    )
 
-    def mean_where(outcome: Column) -> Column:
-        return F.avg(F.when(searched & outcome, F.col("value")))
+    def figure(name: str, held_out: bool = False) -> Column:
+        return F.max(F.when(F.col("held_out") == held_out, F.col(name)))
 
     agreement = F.signum("correlation") * F.col("held_out_correlation") * F.sqrt("held_out_cases")
+    # Only one row per behaviour and span is ranked, however much data there is.
     by_strength = Window.orderBy(F.desc_nulls_last(F.abs("correlation")), "behaviour", "span")
     return (
-        _observations(model)
-        .groupBy("behaviour", "span")
+        per_sample.groupBy("behaviour", "span")
         .agg(
-            F.count_if(searched).alias("cases"),
-            correlation_where(searched).alias("correlation"),
-            mean_where(attainment >= rules.exceeding_share).alias("mean_before_strong"),
-            mean_where(attainment < rules.medium_focus_share).alias("mean_before_weak"),
-            F.count_if(~searched).alias("held_out_cases"),
-            correlation_where(~searched).alias("held_out_correlation"),
+            or_zero(figure("cases")).alias("cases"),
+            figure("correlation").alias("correlation"),
+            figure("before_strong").alias("mean_before_strong"),
+            figure("before_weak").alias("mean_before_weak"),
+            or_zero(figure("cases", held_out=True)).alias("held_out_cases"),
+            figure("correlation", held_out=True).alias("held_out_correlation"),
         )
         .withColumn("confirmed", or_zero(agreement) > 2)
         .select(F.row_number().over(by_strength).alias("indicator_rank"), "*")

@@ -32,7 +32,11 @@ class Cases:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, shown: Sequence[Column | str], features: Mapping[str, Column], label: str
+        cls,
+        rows: DataFrame,
+        shown: Sequence[Column | str],
+        features: Mapping[str, Column],
+        label: str,
     ) -> Cases:
         """Keep the ``shown`` columns, which include the label, and compute the features."""
         numbers = [value.cast("double").alias(name) for name, value in features.items()]
@@ -65,7 +69,7 @@ def fit(estimator: Estimator, cases: Cases, weight: Column | None = None) -> Pip
 
 
 def classifier_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
-    """One row: the number of cases, the observed and predicted rates, and the area under the ROC curve.
+    """One row: the cases, the observed and predicted rates, and the area under the ROC curve.
 
     Scores are counted in 10,000 levels first, so no more rows than that are ever put in order.
     """
@@ -95,12 +99,17 @@ def publish_model(warehouse: Warehouse, name: str, model: PipelineModel, report:
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
     """The current model of that name, for scoring later cases."""
-    marks = warehouse.result_table("model", name).marks()
+    marks = warehouse.stored_table("model", name).marks()
     return PipelineModel.load(f"{warehouse.root}/{marks['fitted']}")
 
 
 def train_classifier(
-    warehouse: Warehouse, name: str, cases: Cases, training: Column, held_out: Column, probability: str
+    warehouse: Warehouse,
+    name: str,
+    cases: Cases,
+    training: Column,
+    held_out: Column,
+    probability: str,
 ) -> DataFrame:
     """Fit a logistic regression, publish it with its quality, and return the scored held-out cases.
 

@@ -39,16 +39,21 @@ def _activity_and_later_bookings(model: SalesModel, leads: Sequence[int]) -> Dat
 
 def lead_correlations(model: SalesModel, leads: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """The correlation of each headline metric with the bookings that many months later."""
-    cell = ["indicator_name", "lead_months"]
+    cell, numbers = ["indicator_name", "lead_months"], (*HEADLINE_METRICS, "later_booked")
     measured = (
         _activity_and_later_bookings(model, leads)
-        .withColumns({name: F.col(name).cast("double") for name in (*HEADLINE_METRICS, "later_booked")})
+        .withColumns({name: F.col(name).cast("double") for name in numbers})
         .unpivot(["lead_months", "later_booked"], list(HEADLINE_METRICS), "indicator_name", "value")
         .groupBy(*cell)
-        .agg(F.count("*").alias("pair_count"), correlation("value", "later_booked").alias("correlation"))
+        .agg(
+            F.count("*").alias("pair_count"),
+            correlation("value", "later_booked").alias("correlation"),
+        )
+    )
+    all_cells = small_frame(
+        model.spark, product(HEADLINE_METRICS, leads), "indicator_name string, lead_months int"
     )
-    cells = small_frame(model.spark, product(HEADLINE_METRICS, leads), "indicator_name string, lead_months int")
-    return cells.join(measured, cell, "left").fillna({"pair_count": 0})
+    return all_cells.join(measured, cell, "left").fillna({"pair_count": 0})
 
 
 def _solve(equations: list[list[Fraction]]) -> list[Fraction] | None:
@@ -89,8 +94,8 @@ def booking_regression(model: SalesModel) -> DataFrame:
     if solution:
         coefficients = [float(value) for value in solution]
         spread = moment("later_booked") - moment("intercept") ** 2 / count
-        residual = moment("later_booked") - sum(c * moment(term) for c, term in zip(solution, terms))
-        r_squared = float(1 - residual / spread) if spread else None
+        fitted = sum(value * moment(term) for value, term in zip(solution, terms))
+        r_squared = float(1 - (moment("later_booked") - fitted) / spread) if spread else None
     return small_frame(
         model.spark,
         [(term, value, int(count), r_squared) for term, value in zip(terms, coefficients)],

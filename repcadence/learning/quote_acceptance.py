@@ -1,5 +1,7 @@
 """The chance that a new quote is accepted within thirty days."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from repcadence.learning.fitting import Cases, train_classifier
 from repcadence.operators.joins import lookup_join
 from repcadence.operators.timeseries import densify
 from repcadence.schemas import CUSTOMERS, QUOTES, Comparison
-from repcadence.session import materialized
+from repcadence.session import materialized, side_by_side
 from repcadence.settings import Settings
 from repcadence.sources.tables import SourceTables
 from repcadence.sources.warehouse import Warehouse
@@ -46,21 +48,27 @@ def _above_company_rate(record: Column) -> Column:
 
 
 def acceptance_cases(sources: SourceTables, settings: Settings = Settings()) -> Cases:
-    """Each quote issued in the calendar, with its size, its margin and its groups' track records."""
+    """Each quote issued in the calendar, with its size, margin and its groups' track records."""
     calendar = settings.calendar
     accepted = F.datediff("accepted_date", "issued_date").between(0, OUTCOME_DAYS)
     issued = (
         sources.quotes()
         .where(calendar.holds("issued_date"))
-        .withColumns({_LABEL: or_zero(accepted.cast("int")), MONTH.column: MONTH.start("issued_date")})
+        .withColumn(_LABEL, or_zero(accepted.cast("int")))
+        .withColumn(MONTH.column, MONTH.start("issued_date"))
     )
     segments = sources.delivered(CUSTOMERS).drop("customer_name")
     customer_ids = sources.delivered(QUOTES).select("customer_id")
     rows = quotes = materialized(
         lookup_join(issued, segments, CUSTOMERS.key, QUOTES.key, key_rows=customer_ids)
     )
-    for name, by in {"company": [], **{f"{group}_record": [group] for group in _GROUPS}}.items():
-        record, keys = _track_record(quotes, by, name, calendar), [*by, MONTH.column]
+    groupings = {"company": [], **{f"{group}_record": [group] for group in _GROUPS}}
+
+    def record_of(name: str) -> DataFrame:
+        return materialized(_track_record(quotes, groupings[name], name, calendar))
+
+    for by, record in zip(groupings.values(), side_by_side(sources.spark, record_of, groupings)):
+        keys = [*by, MONTH.column]
         rows = lookup_join(rows, record, keys, QUOTES.key, key_rows=quotes.select(*keys))
 
     margin_rate = or_zero(ratio("quote_direct_margin", "quote_amount"))
@@ -74,10 +82,18 @@ def acceptance_cases(sources: SourceTables, settings: Settings = Settings()) ->
     return Cases.of(rows, ["quote_id", "issued_date", _LABEL], features, _LABEL)
 
 
+def settled_since(start: date, settings: Settings) -> DateRange:
+    """The issue dates from ``start`` on whose outcome is known by the end of the calendar."""
+    return DateRange(start, settings.calendar.end - timedelta(days=OUTCOME_DAYS))
+
+
 def train_quote_acceptance(
-    sources: SourceTables, warehouse: Warehouse, held_out: DateRange, settings: Settings = Settings()
+    sources: SourceTables,
+    warehouse: Warehouse,
+    held_out: DateRange,
+    settings: Settings = Settings(),
 ) -> DataFrame:
-    """Learn from the quotes settled before ``held_out`` begins, and score those issued within it."""
+    """Learn from the quotes settled before ``held_out``, and score those issued within it."""
     scored = train_classifier(
         warehouse,
         "quote_acceptance",

@@ -62,11 +62,11 @@ def monthly_average(figure: str, months: int) -> Column:
     return F.col(f"{figure}_{months}").cast("double") / observed
 
 
-def pipeline_dollars() -> dict[str, Column]:
-    """The dollar figures that foretell a month's bookings: the rep's usual level and the pipeline."""
-    lengths = {"booked": (3, 12), "quoted": (1, 12), "left_open": (1,), "accepted": (1,), "accepted_late": (1,)}
+def leading_dollars() -> dict[str, Column]:
+    """The dollar figures that foretell a month's bookings: the usual level and recent quoting."""
+    usual = [("booked", 3), ("booked", 12), ("quoted", 12)]
+    recent = [(figure, 1) for figure in ("quoted", "left_open", "accepted", "accepted_late")]
     return {
         f"{figure}_per_month_{months}": monthly_average(figure, months)
-        for figure, spans in lengths.items()
-        for months in spans
+        for figure, months in (*usual, *recent)
     }

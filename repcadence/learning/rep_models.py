@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import damped, ratio
-from repcadence.functions.periods import MONTH, DateRange, month_start
+from repcadence.functions.periods import MONTH, month_start
 from repcadence.functions.roster import hired_after, is_new_hire, left_before
 from repcadence.learning.fitting import Cases, fit, publish_model, train_classifier
-from repcadence.learning.rep_history import monthly_average, pipeline_dollars, rep_history
+from repcadence.learning.rep_history import leading_dollars, monthly_average, rep_history
 from repcadence.reports.goals import attainable_goals
 from repcadence.schemas import REP_MONTH
 from repcadence.settings import Settings
@@ -41,8 +41,9 @@ def _learnable(settings: Settings, history: int, before: date) -> Column:
 def goal_miss_cases(sources: SourceTables, settings: Settings = Settings()) -> Cases:
     """Each attainable goal of an active rep, with recent dollars as multiples of that goal."""
     goals = attainable_goals(sources.goals(), settings.calendar)
+    dollars = leading_dollars()
     features = {
-        **{name: damped(ratio(dollars, "goal_amount")) for name, dollars in pipeline_dollars().items()},
+        **{name: damped(ratio(dollars[name], "goal_amount")) for name in dollars},
         "lines_per_month": damped(monthly_average("lines", 12)),
         "new_hire": is_new_hire(_month(), settings.tiers.new_hire_days),
         "outside_sales": F.col("is_outside"),
@@ -53,7 +54,10 @@ def goal_miss_cases(sources: SourceTables, settings: Settings = Settings()) -> C
 
 
 def train_goal_miss(
-    sources: SourceTables, warehouse: Warehouse, held_out_from: date, settings: Settings = Settings()
+    sources: SourceTables,
+    warehouse: Warehouse,
+    held_out_from: date,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Learn from earlier goals which will be missed, and score those from ``held_out_from`` on."""
     return train_classifier(
@@ -67,16 +71,20 @@ def train_goal_miss(
 
 
 def booking_forecast_cases(sources: SourceTables, settings: Settings = Settings()) -> Cases:
-    """Each month that an outside-sales rep starts on staff, with the trailing average as baseline."""
+    """Each month that an outside-sales rep starts on staff, beside the trailing average."""
     rows = rep_history(sources, settings.calendar).where(F.col("is_outside") & _already_hired())
-    shown = [F.col("booked").alias("actual_dollars"), ratio("booked_3", F.lit(3)).alias("baseline_dollars")]
-    return Cases.of(rows, [*REP_MONTH, *shown], pipeline_dollars(), label="actual_dollars")
+    actual = F.col("booked").alias("actual_dollars")
+    baseline = ratio("booked_3", F.lit(3)).alias("baseline_dollars")
+    return Cases.of(rows, [*REP_MONTH, actual, baseline], leading_dollars(), label="actual_dollars")
 
 
 def train_booking_forecast(
-    sources: SourceTables, warehouse: Warehouse, held_out_from: date, settings: Settings = Settings()
+    sources: SourceTables,
+    warehouse: Warehouse,
+    held_out_from: date,
+    settings: Settings = Settings(),
 ) -> DataFrame:
-    """Fit bookings as a mix of recent dollar figures, and forecast the months from ``held_out_from``.
+    """Fit bookings as a mix of recent dollar figures, and forecast from ``held_out_from`` on.
 
     Large books vary more, so each case is weighted down by its size; otherwise a few national
     accounts would decide the mix for everyone.
@@ -97,12 +105,13 @@ def train_booking_forecast(
         F.avg(F.abs(F.col(f"{name}_dollars") - F.col(cases.label))).alias(f"{name}_mean_error")
         for name in ("forecast", "baseline")
     ]
-    publish_model(warehouse, "booking_forecast", model, scored.select(F.count("*").alias("cases"), *errors))
+    quality = scored.select(F.count("*").alias("cases"), *errors)
+    publish_model(warehouse, "booking_forecast", model, quality)
     return scored
 
 
 def departure_cases(sources: SourceTables, settings: Settings = Settings()) -> Cases:
-    """Each month that a rep starts on staff, with how far activity has faded from its usual level."""
+    """Each month that a rep starts on staff, with how far activity is below its usual level."""
 
     def against_usual(figure: str, months: int) -> Column:
         return damped(monthly_average(figure, months)) - damped(monthly_average(figure, 12))

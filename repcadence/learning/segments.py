@@ -19,8 +19,9 @@ HABITS = ("quote_count", "accepted_share", "average_quote", "margin_rate")
 def quoting_habits(sources: SourceTables, settings: Settings = Settings()) -> DataFrame:
     """The ``HABITS`` of each outside-sales rep who quoted a positive sum within the calendar."""
     quoted, quotes = money_total("quote_amount"), F.count("*")
+    columns = "rep_id", "issued_date", "accepted_date", "quote_amount", "quote_direct_margin"
     return (
-        sources.quotes("rep_id", "issued_date", "accepted_date", "quote_amount", "quote_direct_margin")
+        sources.quotes(*columns)
         .where(settings.calendar.holds("issued_date"))
         .groupBy("rep_id")
         .agg(

@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT indicator_name, position, n::INT AS lead_months
-    FROM (VALUES ('issued_quote_count', 1), ('issued_quote_dollars', 2), ('accepted_quote_count', 3),
+    FROM (VALUES ('issued_quote_count', 1), ('issued_quote_dollars', 2),
+        ('accepted_quote_count', 3),
                  ('booked_sales_dollars', 4)) AS indicators(indicator_name, position),
          range(1, 4) AS leads(n)
 ),

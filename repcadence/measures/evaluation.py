@@ -95,7 +95,10 @@ def _within_calendar(
 
 
 def _selected_days(
-    model: SalesModel, selections: Mapping[str, DateRange], where: Filters, holidays: DataFrame | None
+    model: SalesModel,
+    selections: Mapping[str, DateRange],
+    where: Filters,
+    holidays: DataFrame | None,
 ) -> DataFrame:
     """The calendar's days, once for each selection that holds them: a bound fit to broadcast."""
     holding = F.array(*(F.when(dates.holds("date"), name) for name, dates in selections.items()))
@@ -140,4 +143,5 @@ def _side_by_side(per_fact: Sequence[DataFrame], cell: Sequence[str]) -> DataFra
     if len(per_fact) == 1:
         return per_fact[0]
     stacked = union_all(per_fact)
-    return stacked.groupBy(*cell).agg(*(F.max(n).alias(n) for n in stacked.columns if n not in cell))
+    values = [F.max(name).alias(name) for name in stacked.columns if name not in cell]
+    return stacked.groupBy(*cell).agg(*values)

@@ -110,7 +110,9 @@ BOOKED_IN_WEEK = total("booked_sales_dollars", WEEKLY).for_single("week_start_da
 BOOKED_WEEKLY_PER_DAY = BOOKED_IN_WEEK / WORKING_DAYS
 
 CLOSED_RATE = (total("accepted_quote_count") / total("issued_quote_count")).or_else(0)
-DIRECT_MARGIN_RATE = (total("booked_sales_direct_margin") / total("booked_sales_dollars")).or_else(0)
+DIRECT_MARGIN = total("booked_sales_direct_margin")
+DIRECT_MARGIN_RATE = (DIRECT_MARGIN / total("booked_sales_dollars")).or_else(0)
+AVERAGE_QUOTE = total("issued_quote_dollars") / total("issued_quote_count")
 QUOTES_PER_REP_PER_DAY = (total("issued_quote_count") / (REP_COUNT * WORKING_DAYS)).or_else(0)
 
 # One card for every scorecard page: name each date selection after the page it came from.
@@ -121,6 +123,7 @@ DRILL_THROUGH_BOOKED = switch(
 
 NAMED_MEASURES = {
     **{metric: total(metric) for metric in METRICS},
+    "average_quote": AVERAGE_QUOTE,
     "booked": BOOKED,
     "booked_prior_month": BOOKED_PRIOR_MONTH,
     "booked_vs_prior_month": BOOKED_VS_PRIOR_MONTH,

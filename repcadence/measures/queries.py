@@ -78,7 +78,7 @@ def period_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def ad_hoc_measures(spark: SparkSession, folder: str) -> DataFrame:
     """An analyst's question to the stored facts: how do the tiers differ in each region?
 
-    It mixes library measures with composed ones, for outside sales in the last three months.
+    It mixes library measures with a composed one, for outside sales in the last three months.
     """
     sources, warehouse = ParquetFolder(spark, folder), Warehouse.scratch(spark)
     refresh(sources, warehouse)
@@ -90,7 +90,7 @@ def ad_hoc_measures(spark: SparkSession, folder: str) -> DataFrame:
         "closed_rate": library.CLOSED_RATE,
         "direct_margin_rate": library.DIRECT_MARGIN_RATE,
         "quotes_per_rep_per_day": library.QUOTES_PER_REP_PER_DAY,
-        "average_quote": library.total("issued_quote_dollars") / library.total("issued_quote_count"),
+        "average_quote": library.AVERAGE_QUOTE,
         "booked_vs_trailing_average": library.BOOKED / library.BOOKED_LAST_3_MONTHS_AVERAGE - 1,
     }
     return evaluate(

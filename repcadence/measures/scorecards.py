@@ -40,12 +40,9 @@ _DETAIL_LABELS = (
 
 def _with_rates(totals: DataFrame) -> DataFrame:
     """Add the two scorecard ratios, each from its row's own sums and zero on a zero denominator."""
-    return totals.withColumns(
-        {
-            "closed_rate": or_zero(ratio("accepted_quote_count", "issued_quote_count")),
-            "direct_margin_rate": or_zero(ratio("booked_sales_direct_margin", "booked_sales_dollars")),
-        }
-    )
+    closed = or_zero(ratio("accepted_quote_count", "issued_quote_count"))
+    margin = or_zero(ratio("booked_sales_direct_margin", "booked_sales_dollars"))
+    return totals.withColumns({"closed_rate": closed, "direct_margin_rate": margin})
 
 
 def booked_measures(

@@ -1,6 +1,7 @@
 WITH totals AS (
     SELECT home_branch_id, month_start_date, sum(booked_sales_dollars) AS booked,
-           sum(booked_sales_dollars_prior_month) AS earlier, sum(booked_sales_dollars_last3months) AS last3
+           sum(booked_sales_dollars_prior_month) AS earlier,
+           sum(booked_sales_dollars_last3months) AS last3
     FROM monthly GROUP BY ALL
 )
 SELECT home_branch_id, month_start_date, booked::DECIMAL(18, 2) AS booked_sales_dollars,

@@ -13,6 +13,7 @@ totals AS (
     FROM in_periods GROUP BY ALL
 )
 SELECT *, if(issued_quote_count = 0, 0, accepted_quote_count / issued_quote_count) AS closed_rate,
-       if(booked_sales_dollars = 0, 0, booked_sales_direct_margin::DOUBLE / booked_sales_dollars::DOUBLE)
+       if(booked_sales_dollars = 0, 0,
+           booked_sales_direct_margin::DOUBLE / booked_sales_dollars::DOUBLE)
            AS direct_margin_rate
 FROM totals

@@ -11,5 +11,6 @@ SELECT b.home_branch_id, grain, period_start, count(quote_id) AS issued_quote_co
        issued_quote_count / (rep_count * working_days) AS quotes_per_rep_per_day
 FROM branches b
 JOIN period_days ON true
-LEFT JOIN quotes q ON issued_date = on_date AND q.home_branch_id IS NOT DISTINCT FROM b.home_branch_id
+LEFT JOIN quotes q ON issued_date = on_date
+    AND q.home_branch_id IS NOT DISTINCT FROM b.home_branch_id
 GROUP BY b.home_branch_id, grain, period_start, rep_count

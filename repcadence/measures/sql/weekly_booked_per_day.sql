@@ -4,5 +4,6 @@ SELECT b.home_branch_id, week_start_date,
        booked_sales_dollars::DOUBLE / business_days AS booked_per_day
 FROM (SELECT DISTINCT home_branch_id FROM active_series) b
 JOIN calendar ON true
-LEFT JOIN lines l ON booked_date = on_date AND l.home_branch_id IS NOT DISTINCT FROM b.home_branch_id
+LEFT JOIN lines l ON booked_date = on_date
+    AND l.home_branch_id IS NOT DISTINCT FROM b.home_branch_id
 GROUP BY b.home_branch_id, week_start_date

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repcadence.model import SalesModel
-from repcadence.operators.joins import lookup_join
+from repcadence.operators.joins import among, lookup_join
 from repcadence.schemas import BRANCHES, CUSTOMERS, PROJECT_TYPES, ROSTER, TableSpec
 
 # Per attribute: one allowed value, a list of them, or a function from its column to a condition.
@@ -77,12 +77,13 @@ def condition(name: str, allowed: Any) -> Column:
 def restricted(model: SalesModel, rows: DataFrame, where: Filters) -> DataFrame:
     """The rows that pass every filter.
 
-    A filter that no unknown id can pass becomes a semi join, which Spark moves down to the scans.
+    A filter that no unknown id can pass is turned into one on the ids, so it needs no labels.
     """
+    columns = rows.columns
     for name, allowed in where.items():
+        passes = condition(name, allowed)
         if name in ATTRIBUTES and not callable(allowed) and None not in _allowed_values(allowed):
-            members = _dimension(model, [name]).where(condition(name, allowed))
-            rows = rows.join(members, ATTRIBUTES[name].id_column, "left_semi").select(*rows.columns)
+            rows = among(rows, _dimension(model, [name]).where(passes).drop(name))
         else:
-            rows = labelled(model, rows, [name]).where(condition(name, allowed)).select(*rows.columns)
+            rows = labelled(model, rows, [name]).where(passes).select(*columns)
     return rows

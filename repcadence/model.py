@@ -16,11 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repcadence.functions.periods import MONTH, DateRange, Grain
-from repcadence.operators.timeseries import densify, for_each_period, panel, roll_up
-from repcadence.plans.activity import EVENT_KINDS, events_within, had_event, kinds_feeding
+from repcadence.operators.joins import union_all
+from repcadence.operators.timeseries import (
+    densify,
+    for_each_period,
+    panel,
+    period_snapshot,
+    roll_up,
+)
+from repcadence.plans.activity import (
+    EVENT_KINDS,
+    events_within,
+    had_event,
+    kinds_feeding,
+    otherwise_active,
+)
 from repcadence.plans.calendar import build_calendar
 from repcadence.plans.dense import period_totals
-from repcadence.plans.refresh import published_settings
+from repcadence.plans.marks import has_marks, is_tiered, published_settings, weekly_marks
 from repcadence.plans.tiering import (
     TRAILING_BOOKED,
     rep_month_totals,
@@ -80,6 +93,7 @@ class SalesModel(ABC):
     def monthly(
         self, by: Sequence[str], figures: Sequence[str], dates: DateRange | None = None
     ) -> DataFrame:
+        """``dense`` for the monthly fact."""
         return self.dense(MONTHLY_LAYOUT, by, figures, dates)
 
     def rep_panel(
@@ -98,11 +112,13 @@ class SalesModel(ABC):
         return self.rep_tiers(dates).select(*_BUDGET_TIER_COLUMNS)
 
     def calendar(self, holidays: DataFrame | None = None) -> DataFrame:
+        """The date dimension, whose working days omit ``holidays``."""
         return build_calendar(self.spark, self.settings.calendar, holidays)
 
     def months(self) -> DataFrame:
         """The ``month_start_date`` of every month in the calendar."""
-        return for_each_period(self.spark.range(0, 1, 1, 1), MONTH, self.settings.calendar).drop("id")
+        one_row = self.spark.range(1, numPartitions=1).drop("id")
+        return for_each_period(one_row, MONTH, self.settings.calendar)
 
     def outside_only(self, rows: DataFrame) -> DataFrame:
         """The rows of outside-sales reps; the house account and unknown reps drop out."""
@@ -144,50 +160,85 @@ class LiveModel(SalesModel):
         """The model of a folder of Parquet source tables, under the default settings."""
         return cls(ParquetFolder(spark, folder))
 
-    def dense(self, layout, by, figures, dates=None):
-        grain, calendar = layout.grain, self.settings.calendar
+    def dense(
+        self,
+        layout: DenseLayout,
+        by: Sequence[str],
+        figures: Sequence[str],
+        dates: DateRange | None = None,
+    ) -> DataFrame:
         if not set(by) <= set(SERIES_KEY):
-            series = self.monthly(SERIES_KEY, list(dict.fromkeys([*figures, *_TIER_INPUTS])), dates)
-            rep_ids = self.key_rows("rep_id")
-            tiered = with_rep_status(series, self.sources, self.settings.tiers, rep_ids)
-            return roll_up(tiered, [*by, grain.column], figures)
-
-        metrics = list(dict.fromkeys(layout.figures[name] for name in figures))
-        events = events_within(self.sources, calendar, EVENT_KINDS, by, metrics)
-        sparse = period_totals(events, grain, calendar, by, metrics)
-        comparisons = [c for c in layout.comparisons if c.name in figures]
-        rows = densify(sparse, by, grain, calendar, comparisons).select(*by, grain.column, *figures)
-        return rows.where(grain.touches(dates)) if dates else rows
-
-    def rep_tiers(self, dates=None):
+            return self._monthly_by_status(by, figures, dates)
+        grain, calendar = layout.grain, self.settings.calendar
+        shown = grain.periods_of(dates or calendar).overlap(calendar)
+        if shown is None:
+            return self.dense(layout, by, figures).where(F.lit(False))
+
+        metrics, comparisons = layout.metrics_behind(figures), layout.comparisons_in(figures)
+        history = max((comparison.periods for comparison in comparisons), default=0)
+        summed = grain.periods_of(shown, earlier=history).overlap(calendar)
+        events = self._events_of_all_groups(by, metrics, summed)
+        if grain.is_one_period(shown):
+            rows = period_snapshot(events, by, grain, shown.end, metrics, comparisons)
+        else:
+            sparse = period_totals(events, grain, summed, by, metrics)
+            rows = densify(sparse, by, grain, summed, comparisons).where(grain.touches(shown))
+        return rows.select(*by, grain.column, *figures)
+
+    def rep_tiers(self, dates: DateRange | None = None) -> DataFrame:
         rules = self.settings.tiers
         totals = rep_month_totals(self.monthly(SERIES_KEY, _TIER_INPUTS, dates), rules)
         judged = with_goal_and_tenure(totals, self.sources).where("is_tiered")
         return judged.withColumns(tier_columns(rules)).select(*_REP_TIER_COLUMNS)
 
-    def budget_tiers(self, dates=None):
+    def budget_tiers(self, dates: DateRange | None = None) -> DataFrame:
         totals = self.monthly(["rep_id"], ["booked_sales_dollars"], dates)
         judged = with_goal_and_tenure(totals, self.sources).where("is_tiered")
         tier = tier_columns(self.settings.tiers)["budget_tier"]
         return judged.withColumn("budget_tier", tier).select(*_BUDGET_TIER_COLUMNS)
 
-    def key_rows(self, id_column):
+    def key_rows(self, id_column: str) -> DataFrame:
         return self.sources.event_ids(id_column)
 
-    def _dated_rows(self, by, metrics, dates, by_day):
+    def _dated_rows(
+        self, by: Sequence[str], metrics: Sequence[str], dates: DateRange | None, by_day: bool
+    ) -> DataFrame:
         calendar, kinds = self.settings.calendar, kinds_feeding(metrics) or EVENT_KINDS
         events = events_within(self.sources, dates or calendar, kinds, by, metrics)
         return events.where(calendar.holds("activity_date"))
 
+    def _events_of_all_groups(
+        self, by: Sequence[str], metrics: Sequence[str], summed: DateRange
+    ) -> DataFrame:
+        """The events that feed ``metrics`` within ``summed``, and empty ones for other groups."""
+        kinds, calendar = kinds_feeding(metrics), self.settings.calendar
+        counted = [events_within(self.sources, summed, kinds, by, metrics)] if kinds else []
+        uncounted = [
+            groups.withColumn("activity_date", F.lit(summed.end))
+            for groups in otherwise_active(self.sources, calendar, kinds, summed, by)
+        ]
+        return union_all([*counted, *uncounted])
+
+    def _monthly_by_status(
+        self, by: Sequence[str], figures: Sequence[str], dates: DateRange | None
+    ) -> DataFrame:
+        """Grouping by a flag or a tier takes the whole grid of series, as a refresh builds it."""
+        series = self.monthly(SERIES_KEY, list(dict.fromkeys([*figures, *_TIER_INPUTS])), dates)
+        tiered = with_rep_status(series, self.sources, self.settings.tiers, self.key_rows("rep_id"))
+        return roll_up(tiered, [*by, MONTH.column], figures)
+
 
 class StoredModel(SalesModel):
     """Answers from a warehouse's published facts, under the settings they were built with.
 
-    Dimensions and raw rows come from ``sources``, by default the warehouse itself.
+    Dimensions and raw rows come from ``sources``, by default the warehouse itself. Weeks come from
+    the daily fact whenever the weekly one is missing or out of date.
     """
 
     def __init__(self, warehouse: Warehouse, sources: SourceTables | None = None):
-        settings = published_settings(warehouse.table(MONTHLY_FACT))
+        self.warehouse = warehouse
+        self._daily, self._monthly = warehouse.table(DAILY_FACT), warehouse.table(MONTHLY_FACT)
+        settings = published_settings(self._monthly)
         weekly = warehouse.table(settings.weekly_layout.table)
         if weekly.exists():
             built = published_settings(weekly)
@@ -195,33 +246,44 @@ class StoredModel(SalesModel):
                 settings, week_start=built.week_start, trailing_weeks=built.trailing_weeks
             )
         super().__init__(sources or warehouse, settings)
-        self.warehouse = warehouse
 
-    def dense(self, layout, by, figures, dates=None):
-        grain = layout.grain
-        table = self.warehouse.table(MONTHLY_FACT if layout == MONTHLY_LAYOUT else layout.table)
-        if dates:
-            rows = table.read(dates.starting_earlier(grain.days)).where(grain.touches(dates))
+    def dense(
+        self,
+        layout: DenseLayout,
+        by: Sequence[str],
+        figures: Sequence[str],
+        dates: DateRange | None = None,
+    ) -> DataFrame:
+        grain, calendar = layout.grain, self.settings.calendar
+        shown = grain.periods_of(dates or calendar)
+        weekly = self.warehouse.table(layout.table)
+        if layout == MONTHLY_LAYOUT:
+            rows = self._monthly.read(shown)
+        elif has_marks(weekly, weekly_marks(self.settings, self._daily)):
+            rows = weekly.read(shown)
         else:
-            rows = table.read()
-        return roll_up(rows, [*by, grain.column], figures)
+            metrics = layout.metrics_behind(figures)
+            sparse = period_totals(self._daily.read(calendar), grain, calendar, by, metrics)
+            rows = densify(sparse, by, grain, calendar, layout.comparisons_in(figures))
+        return roll_up(rows.where(grain.touches(shown)), [*by, grain.column], figures)
 
-    def rep_tiers(self, dates=None):
-        table = self.warehouse.table(MONTHLY_FACT)
-        if not table.marks()["tiered"]:
+    def rep_tiers(self, dates: DateRange | None = None) -> DataFrame:
+        if not is_tiered(self._monthly):
             raise ValueError("the stored monthly fact has not been tiered yet")
-        tiered = table.read(dates).where(F.isnotnull("budget_tier"))
+        tiered = self._monthly.read(dates).where(F.isnotnull("budget_tier"))
         totals = rep_month_totals(tiered, self.settings.tiers, carry=TIER_COLUMNS)
         return with_goal_and_tenure(totals, self.sources).select(*_REP_TIER_COLUMNS)
 
-    def key_rows(self, id_column):
-        return self.warehouse.table(MONTHLY_FACT).read().select(id_column)
+    def key_rows(self, id_column: str) -> DataFrame:
+        return self._monthly.read().select(id_column)
 
-    def _dated_rows(self, by, metrics, dates, by_day):
+    def _dated_rows(
+        self, by: Sequence[str], metrics: Sequence[str], dates: DateRange | None, by_day: bool
+    ) -> DataFrame:
         calendar, kinds = self.settings.calendar, kinds_feeding(metrics) or EVENT_KINDS
         if not by_day and (dates is None or dates == dates.whole_months):
-            monthly = self.warehouse.table(MONTHLY_FACT).read(dates)
+            monthly = self._monthly.read(dates)
             return monthly.where(had_event(kinds)).withColumnRenamed(MONTH.column, "activity_date")
         dates = dates or calendar
-        daily = self.warehouse.table(DAILY_FACT).read(dates)
-        return daily.where(had_event(kinds) & dates.holds("activity_date") & calendar.holds("activity_date"))
+        inside = dates.holds("activity_date") & calendar.holds("activity_date")
+        return self._daily.read(dates).where(had_event(kinds) & inside)

@@ -35,18 +35,23 @@ def check_schema(found: T.StructType, table: TableSpec) -> None:
         raise SchemaMismatch(f"{table.name}: {'; '.join(faults)}")
 
 
-def conform(rows: DataFrame, table: TableSpec) -> DataFrame:
-    """Select the table's columns in its order and types.
+def narrowed(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Give the columns that the table declares their declared types, and keep the others.
 
     A value that does not fit fails the job, whether or not the session runs in ANSI mode.
     """
-    found = dict(rows.dtypes)
 
-    def fitted(name: str, sql_type: str) -> str:
-        if found.get(name) == sql_type:
+    def fitted(name: str, found: str) -> str:
+        declared = table.columns.get(name, found)
+        if declared == found:
             return f"`{name}`"
-        refusal = f"raise_error('a value of {table.name}.{name} does not fit {sql_type}')"
-        cast = f"try_cast(`{name}` AS {sql_type})"
+        refusal = f"raise_error('a value of {table.name}.{name} does not fit {declared}')"
+        cast = f"try_cast(`{name}` AS {declared})"
         return f"coalesce({cast}, if(`{name}` IS NULL, NULL, {refusal})) AS `{name}`"
 
-    return rows.selectExpr(*(fitted(name, sql_type) for name, sql_type in table.columns.items()))
+    return rows.selectExpr(*(fitted(name, found) for name, found in rows.dtypes))
+
+
+def conform(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Exactly the table's columns, in its order and ``narrowed`` to its types."""
+    return narrowed(rows.selectExpr(*(f"`{name}`" for name in table.columns)), table)

@@ -7,11 +7,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 500_000
+# A key with more rows is split. Pieces are kept small so that they spread evenly over the tasks.
+ROWS_PER_TASK = 100_000
 # Bounds the list of split keys. Any key beyond it holds under 1 / 10,000 of the rows.
 MOST_SPLIT_KEYS = 10_000
 # Bounds the copies of a lookup row. That many tasks keep even a very large cluster busy.
 MOST_TASKS_PER_KEY = 10_000
+# The most ids that are written into a filter instead of being joined.
+MOST_LISTED_IDS = 1_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -48,6 +51,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return _join_on(left, right, keys, how, null_safe=True)
 
 
+def among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is one of ``ids``, a frame whose only column is named like the rows' own.
+
+    A few ids become a filter, which Spark moves through aggregations and windows down to the
+    scans. More than that take a semi join.
+    """
+    (name,) = ids.columns
+    listed = [value for (value,) in ids.take(MOST_LISTED_IDS + 1)]
+    if len(listed) <= MOST_LISTED_IDS:
+        return rows.where(F.col(name).isin(listed))
+    return rows.join(ids, name, "left_semi").select(*rows.columns)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -68,7 +84,7 @@ def lookup_join(
 
     A lookup that is small enough is broadcast. Otherwise each hot key is split over as many tasks
     as its rows need, by a hash of the ``spread_by`` columns, and only the lookup rows of hot keys
-    are copied. The result equals a plain inner or left join, of any kind, on ``keys`` and ``where``.
+    are copied. The result equals a plain inner or left join of any kind on ``keys`` and ``where``.
 
     Hot keys are counted on ``rows``. Where those are costly to compute twice, pass ``key_rows``: a
     cheap frame of some of the key columns, for whose values the lookup still has few rows.

@@ -36,9 +36,11 @@ def with_rows_ahead(
 ) -> DataFrame:
     """Add ``rows_ahead``, the rows of the same group that sort earlier, and all its ``group_rows``.
 
-    A row counts ``weight`` times. ``order`` must have no ties within a group. A plain window would sort a whole group in one
-    task. Here the rows are cut into even, ordered slices; each slice counts on its own and adds
-    the totals of the slices before it. The checkpoint pins the sampled slice bounds.
+    A row counts ``weight`` times. ``order`` must have no ties within a group.
+
+    A plain window would sort a whole group in one task. Here the rows are cut into even, ordered
+    slices; each slice counts on its own and adds the totals of the slices before it. The
+    checkpoint pins the sampled slice bounds.
     """
     weight = F.lit(1) if weight is None else column(weight)
     in_slices = rows.repartitionByRange(*group, *order)

@@ -5,12 +5,13 @@ the calendar, however many events its key has.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import from_cents, money_sum, or_zero, to_cents
-from repcadence.functions.periods import DateRange, Grain
+from repcadence.functions.periods import DAY, DateRange, Grain
 from repcadence.schemas import Comparison
 
 
@@ -43,7 +44,7 @@ def for_each_period(rows: DataFrame, grain: Grain, dates: DateRange) -> DataFram
 def _fill_gaps(
     sparse: DataFrame,
     keys: Sequence[str],
-    periods: tuple[Column, Column],
+    periods: tuple[int, int],
     metrics: Sequence[str],
     accumulated: Mapping[str, Column],
 ) -> DataFrame:
@@ -55,7 +56,7 @@ def _fill_gaps(
     """
     in_order = Window.partitionBy(*keys).orderBy("_period")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first, last = periods
+    first, last = map(F.lit, periods)
     is_last_row = F.lead("_period").over(in_order).isNull()
     spans = sparse.select(
         "*",
@@ -102,12 +103,48 @@ def densify(
         return (from_cents(trailing) if metric in money else trailing).alias(name)
 
     numbered = sparse.withColumn("_period", grain.number(grain.column))
-    periods = grain.number(F.lit(dates.start)), grain.number(F.lit(dates.end))
+    periods = grain.number_of(dates.start), grain.number_of(dates.end)
     return _fill_gaps(numbered, keys, periods, metrics, accumulated).select(
         *keys, grain.first_day("_period").alias(grain.column), *metrics, *map(earlier, comparisons)
     )
 
 
+def period_snapshot(
+    dated: DataFrame,
+    keys: Sequence[str],
+    grain: Grain,
+    day: date,
+    metrics: Sequence[str],
+    comparisons: Sequence[Comparison] = (),
+) -> DataFrame:
+    """The rows that ``densify`` gives for the period of ``day``, from one aggregation.
+
+    ``dated`` holds the keys, the metrics and an ``activity_date``, in any number of rows.
+    """
+    aged = dated.withColumn("_age", grain.number_of(day) - grain.number(DAY.column))
+    age = F.col("_age")
+    shares = {
+        **{name: F.when(age == 0, F.col(name)) for name in metrics},
+        **{c.name: F.when(age.between(1, c.periods), F.col(c.metric)) for c in comparisons},
+    }
+    period = grain.start(F.lit(day)).alias(grain.column)
+    return roll_up(aged.withColumns(shares), [*keys, period], list(shares))
+
+
+def beside_prior_period(
+    sparse: DataFrame, keys: Sequence[str], grain: Grain, metric: str, prior: str
+) -> DataFrame:
+    """Each key's ``metric`` and its ``prior`` value, in the periods where it has either."""
+    start, is_own = F.col(grain.column), F.col("_is_own")
+    shares = {
+        grain.column: F.when(is_own, start).otherwise(grain.first_day(grain.number(start) + 1)),
+        metric: F.when(is_own, F.col(metric)),
+        prior: F.when(~is_own, F.col(metric)),
+    }
+    twice = sparse.withColumn("_is_own", F.explode(F.lit([True, False])))
+    return roll_up(twice.withColumns(shares), [*keys, grain.column], [metric, prior])
+
+
 def panel(
     members: DataFrame,
     sparse: DataFrame,
@@ -116,7 +153,7 @@ def panel(
     dates: DateRange,
     comparisons: Sequence[Comparison] = (),
 ) -> DataFrame:
-    """Like ``densify``, but for exactly the rows of ``members``, even those that are always idle."""
+    """Like ``densify``, but for exactly the rows of ``members``, even if they are always idle."""
     zeros = {name: or_zero(name) for name in sparse.columns if name not in (key, grain.column)}
     some_period = F.coalesce(grain.column, grain.start(F.lit(dates.start)))
     seeded = members.join(sparse, key, "left").withColumns({grain.column: some_period, **zeros})
@@ -126,4 +163,4 @@ def panel(
 def date_span(rows: DataFrame, date_column: str) -> DateRange | None:
     """The range from the column's first date to its last; ``None`` if it holds none."""
     first, last = rows.select(F.min(date_column), F.max(date_column)).first()
-    return first and DateRange(first, last)
+    return DateRange(first, last) if first else None

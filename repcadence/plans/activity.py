@@ -4,7 +4,7 @@ The two sources share no key and are never joined. Each row becomes one or two d
 carry zero in the metrics of the other kinds, so a single aggregation merges them all.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -71,6 +71,7 @@ BOOKING = EventKind(
     {"booked_sales_dollars": "revenue_amt", "booked_sales_direct_margin": "direct_margin_amt"},
 )
 EVENT_KINDS = (ISSUE, ACCEPTANCE, BOOKING)
+KINDS_OF_TABLE = {QUOTES: (ISSUE, ACCEPTANCE), BOOKED_LINES: (BOOKING,)}
 
 
 def kinds_feeding(metrics: Sequence[str]) -> list[EventKind]:
@@ -93,12 +94,14 @@ def events_of(
     return rows.select(*keys, records).where("happened").drop("happened")
 
 
-def all_events(
-    quotes: DataFrame, booked_lines: DataFrame, keys: Sequence[str] = SERIES_KEY
-) -> DataFrame:
-    """Every event of these rows, which may be tables or streams."""
-    quote_events = events_of(quotes, (ISSUE, ACCEPTANCE), keys)
-    return quote_events.unionByName(events_of(booked_lines, (BOOKING,), keys))
+def all_events(quotes: DataFrame, booked_lines: DataFrame) -> DataFrame:
+    """Every event of these rows."""
+    quote_events = events_of(quotes, KINDS_OF_TABLE[QUOTES])
+    return quote_events.unionByName(events_of(booked_lines, KINDS_OF_TABLE[BOOKED_LINES]))
+
+
+def _dated_within(kinds: Sequence[EventKind], dates: DateRange) -> Column:
+    return any_of(dates.holds(kind.date) for kind in kinds)
 
 
 def events_within(
@@ -110,23 +113,40 @@ def events_within(
 ) -> DataFrame:
     """The events of some kinds within ``dates``, reading no more of the sources than they need.
 
-    A source that feeds none of the metrics only shows which keys are active. Its copies add
-    nothing, so it is spared the shuffle that removes them.
+    Without metrics, events only show which keys are active. Copies then do no harm, so the sources
+    are spared the shuffle that removes them.
     """
-    feeding = {kind.table for kind in kinds_feeding(metrics)}
 
     def from_table(table: TableSpec) -> DataFrame:
-        own = [kind for kind in kinds if kind.table is table]
+        own = [kind for kind in KINDS_OF_TABLE[table] if kind in kinds]
         amounts = [kind.amounts[m] for kind in own for m in metrics if m in kind.amounts]
         columns = [*keys, *(kind.date for kind in own), *amounts]
-        rows = sources.once(table, *columns) if table in feeding else sources.delivered(table)
-        rows = rows.where(any_of(dates.holds(kind.date) for kind in own))
-        return events_of(rows, own, keys, metrics)
+        rows = sources.once(table, *columns) if metrics else sources.delivered(table)
+        return events_of(rows.where(_dated_within(own, dates)), own, keys, metrics)
 
     tables = dict.fromkeys(kind.table for kind in kinds)
     return union_all(map(from_table, tables)).where(dates.holds("activity_date"))
 
 
+def otherwise_active(
+    sources: SourceTables,
+    calendar: DateRange,
+    kinds: Sequence[EventKind],
+    dates: DateRange,
+    keys: Sequence[str],
+) -> Iterator[DataFrame]:
+    """The ``keys`` of source rows with an event in the calendar but none of ``kinds`` in ``dates``.
+
+    These are the rows that ``events_within`` leaves out. Copies stay in, so nothing is shuffled.
+    """
+    for table, own in KINDS_OF_TABLE.items():
+        counted = tuple(kind for kind in own if kind in kinds)
+        if counted != own or dates != calendar:
+            uncounted = ~_dated_within(counted, dates).eqNullSafe(True)
+            rows = sources.delivered(table).where(_dated_within(own, calendar) & uncounted)
+            yield rows.select(*keys)
+
+
 def daily_totals(events: DataFrame) -> DataFrame:
     """One daily-fact row per series and date that has an event.
 

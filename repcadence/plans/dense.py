@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import or_zero
 from repcadence.functions.periods import MONTH, DateRange, Grain
+from repcadence.operators.conform import narrowed
 from repcadence.operators.joins import lookup_join, union_all
 from repcadence.operators.timeseries import densify, roll_up
 from repcadence.schemas import METRICS, MONTHLY_LAYOUT, REP_MONTH, SERIES_KEY, DenseLayout
@@ -24,10 +25,15 @@ def period_totals(
     return roll_up(daily.where(dates.holds("activity_date")), [*keys, period], metrics)
 
 
-def densify_series(totals: DataFrame, layout: DenseLayout, calendar: DateRange) -> DataFrame:
-    """Spread sparse period totals over the whole calendar, whenever the rep joined or left."""
-    sparse = totals.select(*SERIES_KEY, layout.grain.column, *METRICS)
-    return densify(sparse, SERIES_KEY, layout.grain, calendar, layout.comparisons)
+def densify_series(
+    totals: DataFrame, layout: DenseLayout, calendar: DateRange, keys: Sequence[str] = SERIES_KEY
+) -> DataFrame:
+    """Spread sparse period totals over the whole calendar, whenever the rep joined or left.
+
+    The totals get the fact's types first, while they are still few.
+    """
+    sparse = narrowed(totals.select(*keys, layout.grain.column, *METRICS), layout.table)
+    return narrowed(densify(sparse, keys, layout.grain, calendar, layout.comparisons), layout.table)
 
 
 def build_dense_fact(daily: DataFrame, layout: DenseLayout, calendar: DateRange) -> DataFrame:
@@ -35,26 +41,18 @@ def build_dense_fact(daily: DataFrame, layout: DenseLayout, calendar: DateRange)
     return densify_series(period_totals(daily, layout.grain, calendar), layout, calendar)
 
 
-def overlay_totals(stored: DataFrame, fresh: DataFrame, calendar: DateRange) -> DataFrame:
-    """Rebuild the dense months of series from stored monthly rows and fresher sparse totals.
+def with_totals_added(stored: DataFrame, added: DataFrame, calendar: DateRange) -> DataFrame:
+    """Rebuild the dense months of series from stored monthly rows and further sparse totals.
 
-    A fresh row replaces the stored one of its month. ``is_known`` marks the series in ``stored``.
+    ``is_known`` marks the series in ``stored``. A series has at most two rows per month here, so
+    one shuffle by series serves both the sums and the windows.
     """
     key = [*SERIES_KEY, MONTH.column]
-    both = union_all(
-        rows.select(*key, *METRICS, F.lit(is_stored).alias("is_stored"))
-        for rows, is_stored in ((stored, True), (fresh, False))
-    )
-    series = Window.partitionBy(*SERIES_KEY).orderBy(MONTH.column, "is_stored")
-    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = both.withColumns(
-        {
-            "is_replaced": F.lag(MONTH.column).over(series).eqNullSafe(F.col(MONTH.column)),
-            "is_known": F.max("is_stored").over(whole_series),
-        }
-    )
-    sparse = marked.where(~F.col("is_replaced")).select(*key, "is_known", *METRICS)
-    return densify(sparse, [*SERIES_KEY, "is_known"], MONTH, calendar, MONTHLY_LAYOUT.comparisons)
+    known = stored.select(*key, *METRICS, F.lit(1).alias("stored_rows"))
+    both = union_all([known, added]).repartition(*SERIES_KEY)
+    is_known = F.max("stored_rows").over(Window.partitionBy(*SERIES_KEY)) > 0
+    totals = roll_up(both, key, [*METRICS, "stored_rows"]).withColumn("is_known", is_known)
+    return densify_series(totals, MONTHLY_LAYOUT, calendar, [*SERIES_KEY, "is_known"])
 
 
 def with_goal_flag(

@@ -56,7 +56,7 @@ def publish_audits(delivered: SourceTables, warehouse: Warehouse) -> dict[str, D
 
 
 def publish_kpis(model: StoredModel) -> dict[str, DataFrame]:
-    """Answer the six headline reports from the stored monthly fact, into the ``report`` namespace."""
+    """Store the six headline reports, answered from the monthly fact, under ``report``."""
     reports = {report.__name__: report(model) for report in KPI_REPORTS}
     return _store_all(model.warehouse, "report", reports)
 

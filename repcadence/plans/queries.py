@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import money_total
 from repcadence.functions.periods import ONE_DAY, DateRange
-from repcadence.plans import incremental, loading, merges
+from repcadence.plans import corrections, incremental, loading, merges
 from repcadence.plans.refresh import (
     refresh,
     refresh_calendar,
@@ -21,14 +21,12 @@ from repcadence.plans.refresh import (
 )
 from repcadence.schemas import (
     BOOKED_LINES,
-    DIMENSIONS,
-    ENTERED_LINES,
-    GOALS,
     HOLIDAYS,
     MONTHLY_FACT,
     ORDER_FILE_LINES,
     QUOTE_CHANGES,
     QUOTES,
+    SOURCES_WITH_ENTRY_TIMES,
     TIER_COLUMNS,
     UNTIERED_MONTHLY_FACT,
 )
@@ -71,10 +69,9 @@ def weekly_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repress_and_tier(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the three refresh steps one by one and show the departure flag and tiers of the last."""
+    """Store the untiered monthly fact, then flag departures and stamp the tiers on it."""
     sources, warehouse = _open(spark, folder)
-    refresh_daily(sources, warehouse)
-    refresh_monthly(sources, warehouse)
+    refresh_monthly(sources, warehouse, from_daily=False)
     return refresh_tiers(sources, warehouse).select(
         *MONTHLY_FACT.key, "booked_sales_dollars", "termination_repress", *TIER_COLUMNS
     )
@@ -86,7 +83,7 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: what readers see while a refresh is stopped halfway, and after its restart."""
+    """A recovery drill: what readers see while a refresh is stopped, and after its restart."""
     sources, warehouse = _open(spark, folder)
 
     def published(phase: str) -> DataFrame:
@@ -109,7 +106,7 @@ def refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
 def constrained_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the sources under their constraints and count what was loaded and quarantined."""
     sources, warehouse = _open(spark, folder)
-    loading.load_with_constraints(sources, warehouse, (*DIMENSIONS, QUOTES, ENTERED_LINES, GOALS))
+    loading.load_with_constraints(sources, warehouse, SOURCES_WITH_ENTRY_TIMES)
     return loading.load_outcomes(warehouse)
 
 
@@ -136,11 +133,19 @@ def quote_change_merge(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_daily_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Store the daily fact, apply the quote change log to it and list the rows that changed."""
     sources, warehouse = _open(spark, folder)
-    warehouse.table(QUOTES).replace(sources.quotes())
     refresh_daily(sources, warehouse)
-    return incremental.apply_quote_changes_to_daily(
-        sources.delivered(QUOTE_CHANGES), sources.delivered(BOOKED_LINES), warehouse
-    )
+    change_log = sources.delivered(QUOTE_CHANGES)
+    return corrections.apply_quote_changes_to_daily(change_log, sources, warehouse)
+
+
+def corrected_monthly_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Load and refresh, then carry both correction feeds through to the tiered monthly fact."""
+    sources, warehouse = _open(spark, folder)
+    loading.load_sources(sources, warehouse)
+    refresh(warehouse, warehouse)
+    change_log, file_lines = sources.delivered(QUOTE_CHANGES), sources.delivered(ORDER_FILE_LINES)
+    corrections.apply_corrections(warehouse, change_log, file_lines)
+    return warehouse.delivered(MONTHLY_FACT)
 
 
 def incremental_monthly_fact(

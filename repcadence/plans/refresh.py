@@ -7,14 +7,21 @@ settings it was built from, so later jobs and reports need not be told them agai
 import logging
 import uuid
 from dataclasses import replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from repcadence.functions.periods import DateRange
+from repcadence.functions.periods import MONTH, DateRange
 from repcadence.plans.activity import build_daily_fact, events_within
 from repcadence.plans.calendar import build_calendar
-from repcadence.plans.dense import build_dense_fact, with_goal_flag
+from repcadence.plans.dense import build_dense_fact, densify_series, period_totals, with_goal_flag
+from repcadence.plans.marks import (
+    cutoff_marks,
+    has_marks,
+    monthly_marks,
+    published_cutoff,
+    published_settings,
+    weekly_marks,
+)
 from repcadence.plans.tiering import with_rep_status, without_rep_status
 from repcadence.schemas import (
     BOOKED_LINES,
@@ -26,40 +33,20 @@ from repcadence.schemas import (
     QUOTES,
     ROSTER,
 )
+from repcadence.session import cached
 from repcadence.settings import Settings, TierRules
 from repcadence.sources.tables import SourceTables
-from repcadence.sources.warehouse import Marks, StoredTable, Warehouse
+from repcadence.sources.warehouse import StoredTable, Warehouse
 
 log = logging.getLogger(__name__)
 
 STAGES = ("daily", "monthly")
 
 
-def published_settings(fact: StoredTable) -> Settings:
-    """The settings with which a stored weekly or monthly fact was built."""
-    marks = fact.marks()
-    if "settings" not in marks:
-        raise FileNotFoundError(f"{fact.spec.name} has not been built; run a refresh first")
-    return Settings.from_json(marks["settings"])
-
-
-def monthly_marks(settings: Settings, tiered: bool) -> Marks:
-    return {"settings": settings.to_json(), "tiered": tiered}
-
-
-def published_cutoff(fact: StoredTable) -> datetime | None:
-    """The moment before which a stored fact's booked lines were keyed in, if it has a cutoff."""
-    cutoff = fact.marks().get("entered_before")
-    return cutoff and datetime.fromisoformat(cutoff)
-
-
-def cutoff_marks(cutoff: datetime | None) -> Marks:
-    return {"entered_before": cutoff and cutoff.isoformat()}
-
-
 def refresh_calendar(
     warehouse: Warehouse, dates: DateRange, holidays: DataFrame | None = None
 ) -> DataFrame:
+    """Rebuild the date dimension."""
     table = warehouse.table(CALENDAR)
     table.replace(build_calendar(warehouse.spark, dates, holidays))
     return table.read()
@@ -112,10 +99,9 @@ def refresh_tiers(
 def refresh_weekly(warehouse: Warehouse, settings: Settings = Settings()) -> DataFrame:
     """Rebuild the weekly fact from the stored daily fact."""
     layout = settings.weekly_layout
-    daily = warehouse.table(DAILY_FACT).read(settings.calendar)
-    table = warehouse.table(layout.table)
-    weekly = build_dense_fact(daily, layout, settings.calendar)
-    table.replace(weekly, {"settings": settings.to_json()})
+    daily, table = warehouse.table(DAILY_FACT), warehouse.table(layout.table)
+    marks = weekly_marks(settings, daily)
+    table.replace(build_dense_fact(daily.read(settings.calendar), layout, settings.calendar), marks)
     return table.read()
 
 
@@ -139,7 +125,7 @@ def refresh(
     run = {"run_id": run_id, "settings": settings.to_json(), **cutoff_marks(sources.cutoff)}
 
     def is_due(table: StoredTable) -> bool:
-        done = run.items() <= table.marks().items()
+        done = has_marks(table, run)
         log.info("run %s: %s %s", run_id, "keeping" if done else "building", table.spec.name)
         return not done
 
@@ -152,7 +138,8 @@ def refresh(
     monthly_table = warehouse.table(MONTHLY_FACT)
     if is_due(monthly_table):
         daily = daily_table.read(settings.calendar)
-        dense = build_dense_fact(daily, MONTHLY_LAYOUT, settings.calendar)
-        finished = with_rep_status(dense, sources, settings.tiers, daily.select("rep_id"))
-        monthly_table.replace(finished, {**run, **monthly_marks(settings, tiered=True)})
+        with cached(period_totals(daily, MONTH, settings.calendar)) as totals:
+            dense = densify_series(totals, MONTHLY_LAYOUT, settings.calendar)
+            finished = with_rep_status(dense, sources, settings.tiers, totals.select("rep_id"))
+            monthly_table.replace(finished, {**run, **monthly_marks(settings, tiered=True)})
     return monthly_table.read()

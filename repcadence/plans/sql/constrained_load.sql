@@ -1,6 +1,7 @@
 WITH branches AS (
     SELECT *, CASE WHEN branch_name IS NULL OR region IS NULL THEN 'null_required'
-                   WHEN length(branch_name) > 100 OR length(region) > 50 THEN 'too_long' END AS fault
+                   WHEN length(branch_name) > 100 OR length(region) > 50 THEN 'too_long' END
+                       AS fault
     FROM dim_branch
 ),
 customers AS (
@@ -35,7 +36,8 @@ sales AS (
                '' || issued_date || quote_amount || quote_direct_margin AS rest
         FROM fact_quote_events
         UNION ALL BY NAME
-        SELECT *, 'fact_booked_sales_lines' AS table_name, order_line_id AS id, revenue_amt AS amount,
+        SELECT *, 'fact_booked_sales_lines' AS table_name, order_line_id AS id,
+               revenue_amt AS amount,
                '' || booked_date || revenue_amt || cost_amt || direct_margin_amt AS rest
         FROM fact_booked_sales_lines
     )

@@ -9,7 +9,8 @@ WITH events_after AS (
     SELECT * FROM events WHERE kind = 'booking'
 ),
 rows_after AS (
-    SELECT rep_id, home_branch_id, operational_branch_id, project_type_id, customer_id, activity_date,
+    SELECT rep_id, home_branch_id, operational_branch_id, project_type_id, customer_id,
+           activity_date,
            count_if(kind = 'issue')::INT AS issued_quote_count,
            sum(if(kind = 'issue', dollars, 0))::DECIMAL(14, 2) AS issued_quote_dollars,
            sum(if(kind = 'issue', margin, 0))::DECIMAL(14, 2) AS issued_quote_direct_margin,

@@ -15,6 +15,7 @@ changed AS (
 )
 SELECT COLUMNS('_id$'), month_start_date, merge_action, COLUMNS('^issued|^accepted|^booked|_flag$')
 FROM (
-    SELECT *, [rep_id, home_branch_id, operational_branch_id, project_type_id, customer_id] AS series
+    SELECT *, [rep_id, home_branch_id, operational_branch_id, project_type_id, customer_id]
+        AS series
     FROM monthly
 ) JOIN changed USING (series, month_start_date)

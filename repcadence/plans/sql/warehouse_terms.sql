@@ -48,7 +48,8 @@ events AS (
 ),
 calendar_events AS (SELECT * FROM events JOIN calendar ON on_date = activity_date),
 active_series AS (
-    SELECT DISTINCT rep_id, home_branch_id, operational_branch_id, project_type_id, customer_id, series
+    SELECT DISTINCT rep_id, home_branch_id, operational_branch_id, project_type_id, customer_id,
+           series
     FROM calendar_events
 ),
 
@@ -91,7 +92,8 @@ monthly AS (
            sum(if(age = 1, a.accepted_quote_count, 0))::INT AS accepted_quote_count_prior_month,
            sum(if(age = 1, a.booked_sales_dollars, 0))::DECIMAL(14, 2)
                AS booked_sales_dollars_prior_month,
-           sum(if(age IN (1, 2, 3), a.issued_quote_count, 0))::INT AS issued_quote_count_last3months,
+           sum(if(age IN (1, 2, 3), a.issued_quote_count, 0))::INT
+               AS issued_quote_count_last3months,
            sum(if(age IN (1, 2, 3), a.issued_quote_dollars, 0))::DECIMAL(14, 2)
                AS issued_quote_dollars_last3months,
            sum(if(age IN (1, 2, 3), a.accepted_quote_count, 0))::INT
@@ -167,6 +169,23 @@ roster_activity AS (
 ),
 outside_activity AS (SELECT * FROM roster_activity SEMI JOIN outside_reps USING (rep_id)),
 
+-- Quotes by the age at which they were accepted, or are open on the calendar's last day.
+aged_quotes AS (
+    SELECT quote_id, rep_id, quote_amount, building_type,
+           coalesce(accepted_date <= DATE '2026-03-31', false) AS is_accepted,
+           (if(is_accepted, accepted_date, DATE '2026-03-31') - issued_date)::INT AS age_days
+    FROM calendar_quotes LEFT JOIN dim_project_type USING (project_type_id)
+    WHERE age_days >= 0
+),
+life_table AS (
+    SELECT ages.building_type, ages.age_days, count(*) AS quotes_at_risk,
+           count(*) FILTER (q.is_accepted AND q.age_days = ages.age_days) AS accepted_quotes
+    FROM (SELECT DISTINCT building_type, age_days FROM aged_quotes) ages
+    JOIN aged_quotes q
+      ON q.building_type IS NOT DISTINCT FROM ages.building_type AND q.age_days >= ages.age_days
+    GROUP BY ALL
+),
+
 -- Each ladder unit with itself and every unit below it, and the branches that these cover.
 units_below AS (
     SELECT unit_id, unit_id AS below FROM dim_org_unit

@@ -62,10 +62,13 @@ def with_goal_and_tenure(rep_months: DataFrame, sources: SourceTables) -> DataFr
     ).drop("rostered", "has_goal")
 
 
-def tier_columns(rules: TierRules) -> dict[str, Column]:
-    """The three tiers, over rep-month totals that have their goal and tenure."""
+def tier_columns(rules: TierRules, trailing_prefix: str = "") -> dict[str, Column]:
+    """The three tiers, over rep-month totals that have their goal and tenure.
+
+    ``trailing_prefix`` goes before the names of the two trailing figures.
+    """
     trailing = {
-        tier: trailing_tier(figure, months, rules)
+        tier: trailing_tier(trailing_prefix + figure, months, rules)
         for tier, (figure, months) in TRAILING_TIERS.items()
     }
     return {"budget_tier": budget_tier("booked_sales_dollars", "goal_amount", rules), **trailing}

@@ -1,7 +1,9 @@
 WITH sales AS (
-    SELECT *, 'fact_quote_events' AS table_name, quote_id AS row_id, issued_date AS on_date FROM quotes
+    SELECT *, 'fact_quote_events' AS table_name, quote_id AS row_id, issued_date AS on_date
+    FROM quotes
     UNION ALL BY NAME
-    SELECT *, 'fact_booked_sales_lines' AS table_name, order_line_id AS row_id, booked_date AS on_date
+    SELECT *, 'fact_booked_sales_lines' AS table_name, order_line_id AS row_id,
+           booked_date AS on_date
     FROM lines
 ),
 checked AS (

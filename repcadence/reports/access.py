@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import or_zero
 from repcadence.model import SalesModel
-from repcadence.operators.joins import lookup_join
+from repcadence.operators.joins import among, lookup_join
 from repcadence.reports.organisation import covered_totals, unit_branches
 from repcadence.schemas import ACCESS_GRANTS, ORG_UNITS
 from repcadence.session import materialized
@@ -17,7 +17,7 @@ def entitled_rows(rows: DataFrame, grants: DataFrame, login: str) -> DataFrame:
     Pass the grants table for direct grants only, or ``granted_branches`` to include the ladder.
     """
     granted = grants.where(F.col("login_name") == login)
-    return rows.join(granted, F.col("home_branch_id") == F.col("branch_id"), "left_semi")
+    return among(rows, granted.select(F.col("branch_id").alias("home_branch_id")))
 
 
 def granted_branches(grants: DataFrame, units: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ def coaching_list(model: SalesModel) -> DataFrame:
     """
     latest = model.settings.latest_month
     reps = model.sources.outside_reps().select("rep_id", "home_branch_id")
-    quoting = model.totals(["rep_id"], ["issued_quote_count"], DateRange.months_before(latest.start, 3))
+    months_before = DateRange.months_before(latest.start, 3)
+    quoting = model.totals(["rep_id"], ["issued_quote_count"], months_before)
     signals = sum((F.col(tier) == HIGH_FOCUS).cast("int") for tier in TIER_COLUMNS)
     shortfall = F.greatest(F.col("goal_amount") - F.col("booked_sales_dollars"), F.lit(0))
     listed = (
@@ -74,7 +75,11 @@ def peer_ranking(model: SalesModel) -> DataFrame:
         F.avg(booked).cast("double").alias("peer_median")
     )
     standings = null_safe_join(levels, medians, group, "inner").select(
-        *group, booked, F.col("group_rows").alias("peer_count"), (ahead + 1).alias("peer_rank"), "peer_median"
+        *group,
+        booked,
+        F.col("group_rows").alias("peer_count"),
+        (ahead + 1).alias("peer_rank"),
+        "peer_median",
     )
     return lookup_join(peers, standings, [*group, booked], ["rep_id"], "inner", null_safe=True)
 
@@ -84,15 +89,15 @@ def tier_cutoffs(model: SalesModel, accuracy: int = 10_000) -> DataFrame:
 
     The cutoffs are approximate quantiles, off by at most 1 / ``accuracy`` in rank.
     """
-    rules, booked = model.settings.tiers, F.col(_TRAILING.name)
+    rules, booked, months = model.settings.tiers, F.col(_TRAILING.name), _TRAILING.periods
     thirds = F.percentile_approx(booked, [1 / 3, 2 / 3], accuracy)
     return (
         _established_reps(model)
         .groupBy("month_start_date")
         .agg(
             F.count("*").alias("rep_count"),
-            F.count_if(booked < rules.medium_focus_average * _TRAILING.periods).alias("reps_below_medium"),
-            F.count_if(booked < rules.low_focus_average * _TRAILING.periods).alias("reps_below_low"),
+            F.count_if(booked < rules.medium_focus_average * months).alias("reps_below_medium"),
+            F.count_if(booked < rules.low_focus_average * months).alias("reps_below_low"),
             thirds[0].alias("lower_cutoff"),
             thirds[1].alias("upper_cutoff"),
         )

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import money_total, or_zero, ratio
-from repcadence.functions.periods import MONTH, QUARTER, DateRange
+from repcadence.functions.periods import MONTH, ONE_DAY, QUARTER, DateRange, Grain
 from repcadence.model import SalesModel
 from repcadence.operators.graphs import connected_components
 from repcadence.operators.joins import lookup_join, union_all
 from repcadence.operators.ranking import top_per_group
+from repcadence.operators.timeseries import beside_prior_period
 from repcadence.plans.activity import BOOKING, ISSUE
 from repcadence.schemas import HOUSE_ACCOUNT, TOTAL_AMOUNT
 from repcadence.session import materialized
@@ -30,7 +31,8 @@ def top_customers(model: SalesModel, count: int = 3) -> DataFrame:
     books = accounts.groupBy("rep_id").agg(
         F.count("*").alias("customer_count"), money_total(_BOOKED).alias("book")
     )
-    largest = top_per_group(accounts, ["rep_id"], [F.desc(_BOOKED), "customer_id"], count, "customer_rank")
+    by_size = [F.desc(_BOOKED), "customer_id"]
+    largest = top_per_group(accounts, ["rep_id"], by_size, count, "customer_rank")
     outside_ids = model.sources.outside_reps().select("rep_id")
     return (
         largest.join(books, "rep_id")
@@ -40,6 +42,38 @@ def top_customers(model: SalesModel, count: int = 3) -> DataFrame:
     )
 
 
+def booking_bridge(model: SalesModel, grain: Grain = QUARTER) -> DataFrame:
+    """Why each outside-sales rep's bookings changed from one period to the next.
+
+    The change is split between customers won, lost, grown and shrunk. A customer is held while its
+    net bookings are positive, and lines without a customer count as one.
+    """
+    calendar = model.settings.calendar
+    accounts = model.activity(_ACCOUNT, [_BOOKED], grain)
+    before, now = F.col("prior_dollars"), F.col(_BOOKED)
+    movement = (
+        F.when((before <= 0) & (now > 0), "won")
+        .when((before > 0) & (now <= 0), "lost")
+        .when(now > before, "grown")
+        .otherwise("shrunk")
+    )
+    bridge = (
+        beside_prior_period(accounts, _ACCOUNT, grain, _BOOKED, "prior_dollars")
+        .where(F.col(grain.column).between(calendar.start + ONE_DAY, calendar.end))
+        .withColumns({"movement": movement, "change": now - before})
+        .groupBy("rep_id", grain.column)
+        .agg(
+            money_total(before).alias("prior_dollars"),
+            *(
+                money_total("change", F.col("movement") == name).alias(f"{name}_dollars")
+                for name in ("won", "grown", "shrunk", "lost")
+            ),
+            money_total(now).alias(_BOOKED),
+        )
+    )
+    return model.outside_only(bridge)
+
+
 def _later_business(daily: DataFrame, handovers: DataFrame, after: Column) -> DataFrame:
     """Per customer and leaving date: all reps' bookings afterwards, and the two largest reps."""
     per_rep = (
@@ -88,7 +122,7 @@ def departed_rep_accounts(model: SalesModel, days: int = 90) -> DataFrame:
         .where("was_customer")
     )
     later = _later_business(daily, accounts.select(*_HANDOVER).distinct(), after)
-    successor = F.when(F.col("leader") == F.col("rep_id"), F.col("runner_up")).otherwise(F.col("leader"))
+    successor = F.coalesce(F.nullif("leader", "rep_id"), "runner_up")
     return lookup_join(accounts, later, _HANDOVER, ["rep_id"]).select(
         *_ACCOUNT,
         "dollars_before",
@@ -147,6 +181,7 @@ def customer_reach(model: SalesModel, precision_bits: int = 14) -> DataFrame:
         *(F.hll_sketch_agg(role, precision_bits).alias(role) for role in ("quoted", "booked"))
     )
     scopes = F.create_map(F.lit("branch"), "home_branch_id", F.lit("company"), F.lit(None))
+    each_scope = F.explode(scopes).alias("org_level", "home_branch_id")
     periods = F.create_map(
         *(F.lit("month"), "month"),
         *(F.lit("quarter"), QUARTER.start("month")),
@@ -154,7 +189,7 @@ def customer_reach(model: SalesModel, precision_bits: int = 14) -> DataFrame:
     )
     quoted, booked = F.hll_union_agg("quoted"), F.hll_union_agg("booked")
     return (
-        sketches.select("month", "quoted", "booked", F.explode(scopes).alias("org_level", "home_branch_id"))
+        sketches.select("month", "quoted", "booked", each_scope)
         .select("*", F.explode(periods).alias("grain", "period_start"))
         .groupBy("org_level", "home_branch_id", "grain", "period_start")
         .agg(

@@ -15,7 +15,7 @@ DEAL_KEY = ("rep_id", "customer_id", "project_type_id")
 
 
 def quote_booking_reconciliation(model: SalesModel) -> DataFrame:
-    """Accepted against booked dollars per rep, branch and month, with the gap and its running sum."""
+    """Accepted against booked dollars per rep, branch and month, and the gap so far."""
     owner = ["rep_id", "home_branch_id"]
     booked = ["booked_sales_count", "booked_sales_dollars"]
     acceptances = (

@@ -14,10 +14,11 @@ from repcadence.functions.periods import (
     is_business_day,
     month_start,
 )
-from repcadence.functions.roster import left_before
+from repcadence.functions.roster import is_new_hire, is_outside_sales, left_before
 from repcadence.functions.tiers import budget_tier
 from repcadence.model import SalesModel
 from repcadence.schemas import REP_MONTH, TOTAL_AMOUNT
+from repcadence.settings import TierRules
 
 _BOOKED = "booked_sales_dollars"
 
@@ -34,16 +35,19 @@ def goals_of_active_reps(model: SalesModel) -> DataFrame:
     return goals.join(model.sources.roster(), "rep_id").where(~left_before("month_start_date"))
 
 
-def _days_in_month() -> Column:
-    return business_days("month_start_date", F.last_day("month_start_date"))
+def _with_pace(rows: DataFrame, rules: TierRules) -> DataFrame:
+    """Add the business days elapsed by ``as_of_date``, the goal due by then, the pace and its tier.
 
-
-def _with_pace(rows: DataFrame) -> DataFrame:
-    """Add the business days elapsed by ``as_of_date``, the goal due by then and the pace."""
+    The tier compares both sides scaled by whole days, which keeps it exact on a threshold.
+    """
+    days_in_month = business_days("month_start_date", F.last_day("month_start_date"))
+    booked, goal_days = F.col("booked_to_date"), F.col("goal_amount") * F.col("elapsed_days")
     return (
         rows.withColumn("elapsed_days", business_days("month_start_date", "as_of_date"))
-        .withColumn("paced_goal", ratio(F.col("goal_amount") * F.col("elapsed_days"), _days_in_month()))
-        .withColumn("pace", ratio("booked_to_date", "paced_goal"))
+        .withColumns({"booked_days": booked * days_in_month, "goal_days": goal_days})
+        .withColumn("paced_goal", ratio("goal_days", days_in_month))
+        .withColumn("pace", ratio(booked, "paced_goal"))
+        .withColumn("pacing_tier", budget_tier("booked_days", "goal_days", rules))
     )
 
 
@@ -61,19 +65,13 @@ def goal_pacing(model: SalesModel, as_of: date) -> DataFrame:
         .join(goals, "rep_id", "left")
         .withColumn("booked_to_date", or_zero(_BOOKED))
     )
-    # Scaling both sides by whole days keeps the comparison with the thresholds exact.
-    tier = budget_tier(
-        F.col("booked_to_date") * _days_in_month(),
-        F.col("goal_amount") * F.col("elapsed_days"),
-        model.settings.tiers,
-    )
-    return _with_pace(reps).select(
-        "rep_id", "booked_to_date", "goal_amount", "paced_goal", "pace", tier.alias("pacing_tier")
+    return _with_pace(reps, model.settings.tiers).select(
+        "rep_id", "booked_to_date", "goal_amount", "paced_goal", "pace", "pacing_tier"
     )
 
 
-def pacing_history(model: SalesModel) -> DataFrame:
-    """Month-to-date bookings against the pro-rated goal, for every goal and business day.
+def _pacing_days(model: SalesModel) -> DataFrame:
+    """Every goal on each business day of its month, with the pace then and ``booked_in_month``.
 
     Running totals are taken over the days that have bookings. Each then fills the days up to the
     next, so the full grid of days is never shuffled.
@@ -85,30 +83,56 @@ def pacing_history(model: SalesModel) -> DataFrame:
         _BOOKED,
     )
     in_order = Window.partitionBy(*REP_MONTH).orderBy("booked_on")
+    whole_month = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    day, booked_on = F.col("day"), F.col("booked_on")
     month_length = F.dayofmonth(F.last_day("month_start_date"))
-    spans = (
+    span = {
+        "running": F.sum(_BOOKED).over(in_order).cast(TOTAL_AMOUNT),
+        "booked_in_month": or_zero(F.sum(_BOOKED).over(whole_month)).cast(TOTAL_AMOUNT),
+        "since": F.when(F.row_number().over(in_order) == 1, 1).otherwise(booked_on),
+        "until": F.coalesce(F.lead(booked_on).over(in_order) - 1, month_length),
+    }
+    days = (
         goals_of_active_reps(model)
         .join(booking_days, list(REP_MONTH), "left")
-        .withColumns(
-            {
-                "running": F.sum(_BOOKED).over(in_order).cast(TOTAL_AMOUNT),
-                "since": F.when(F.row_number().over(in_order) == 1, 1).otherwise(F.col("booked_on")),
-                "until": F.coalesce(F.lead("booked_on").over(in_order) - 1, month_length),
-            }
-        )
-    )
-    day = F.col("day")
-    days = (
-        spans.withColumn("day", F.explode(F.sequence("since", "until")))
+        .withColumns(span)
+        .withColumn("day", F.explode(F.sequence("since", "until")))
         .withColumn("as_of_date", F.date_add("month_start_date", day - 1))
-        .withColumn("booked_to_date", or_zero(F.when(day >= F.col("booked_on"), F.col("running"))))
+        .withColumn("booked_to_date", or_zero(F.when(day >= booked_on, F.col("running"))))
         .where(is_business_day("as_of_date"))
     )
-    return _with_pace(days).select(
+    return _with_pace(days, model.settings.tiers)
+
+
+def pacing_history(model: SalesModel) -> DataFrame:
+    """Month-to-date bookings against the pro-rated goal, for every goal and business day."""
+    return _pacing_days(model).select(
         "rep_id", "as_of_date", "elapsed_days", "booked_to_date", "paced_goal", "pace"
     )
 
 
+def pacing_reliability(model: SalesModel) -> DataFrame:
+    """How early a pacing tier can be trusted: what became of the reps in it on each business day.
+
+    It covers established outside-sales reps, since a new hire's tier does not depend on pace.
+    """
+    final_tier = budget_tier("booked_in_month", "goal_amount", model.settings.tiers)
+
+    def share(outcome: Column) -> Column:
+        return ratio(F.count_if(outcome), F.count("*"))
+
+    return (
+        _pacing_days(model)
+        .where(is_outside_sales() & ~is_new_hire(MONTH.column, model.settings.tiers.new_hire_days))
+        .groupBy("elapsed_days", "pacing_tier")
+        .agg(
+            F.count("*").alias("rep_months"),
+            share(F.col("pacing_tier") == final_tier).alias("same_tier_share"),
+            share(F.col("booked_in_month") >= F.col("goal_amount")).alias("goal_reached_share"),
+        )
+    )
+
+
 def branch_goal_attainment(model: SalesModel) -> DataFrame:
     """Goal attainment per roster branch and month, counting reps with a goal and no activity."""
     return (

@@ -52,9 +52,8 @@ def quote_velocity(model: SalesModel) -> DataFrame:
     The branch is the one on the rep's events, so a transferred rep has a row under each.
     """
     quotes, days = "issued_quotes_last3months", "working_days_last3months"
-    recent = model.monthly(
-        ["rep_id", "home_branch_id"], ["issued_quote_count_last3months"], model.settings.latest_month
-    )
+    issued = "issued_quote_count_last3months"
+    recent = model.monthly(["rep_id", "home_branch_id"], [issued], model.settings.latest_month)
     reps = model.sources.outside_reps().select("rep_id", "rep_name", "termination_date")
     branches = model.sources.delivered(BRANCHES).withColumnRenamed("branch_id", "home_branch_id")
     return (
@@ -63,7 +62,7 @@ def quote_velocity(model: SalesModel) -> DataFrame:
         .join(branches, "home_branch_id")
         .join(trailing_working_days(model.calendar(), "is_business_day"), "month_start_date")
         .groupBy("rep_id", "branch_name", "rep_name")
-        .agg(F.sum("issued_quote_count_last3months").alias(quotes), F.max(days).alias(days))
+        .agg(F.sum(issued).alias(quotes), F.max(days).alias(days))
         .withColumn("quotes_per_working_day_last3mo", rounded(ratio(quotes, days), 2))
         .orderBy(F.desc_nulls_last("quotes_per_working_day_last3mo"), "rep_id", "branch_name")
     )

@@ -30,12 +30,13 @@ def tract_mix_margin_bridge(model: SalesModel) -> DataFrame:
         .toDF("month_start_date", *_RATES)
     )
     a_month_later = rates.select(
-        F.add_months("month_start_date", 1).alias("month_start_date"), F.struct(*_RATES).alias("prior")
+        F.add_months("month_start_date", 1).alias("month_start_date"),
+        F.struct(*_RATES).alias("prior"),
     )
-    share, tract_rate, other_rate = map(F.col, _RATES)
-    old_share, old_tract_rate, old_other_rate = (F.col("prior")[name] for name in _RATES)
-    mix_effect = (share - old_share) * (old_tract_rate - old_other_rate)
-    rate_effect = share * (tract_rate - old_tract_rate) + (1 - share) * (other_rate - old_other_rate)
+    share, prior = F.col("tract_share"), F.col("prior")
+    share_change, tract_change, other_change = (F.col(name) - prior[name] for name in _RATES)
+    mix_effect = share_change * (prior["tract_margin_rate"] - prior["other_margin_rate"])
+    rate_effect = share * tract_change + (1 - share) * other_change
     return rates.join(a_month_later, "month_start_date", "left").select(
         *rates.columns, mix_effect.alias("mix_effect"), rate_effect.alias("rate_effect")
     )

@@ -14,7 +14,7 @@ from repcadence.operators.graphs import ancestors
 from repcadence.operators.timeseries import for_each_period, roll_up, sums
 from repcadence.schemas import HOUSE_ACCOUNT, METRICS, ORG_UNITS, TOTAL_AMOUNT
 
-# The levels below the company, from the top down, each with the attribute that tells its members apart.
+# The levels below the company, from the top down, each with the attribute that names its members.
 BRANCH_HIERARCHY = {"region": "region", "branch": "home_branch_id"}
 
 
@@ -100,6 +100,7 @@ def cross_branch_bookings(model: SalesModel) -> DataFrame:
     def dollars(role: str) -> Column:
         return money_total("booked_sales_dollars", F.col("role") == role)
 
+    net_received = (dollars("received") - dollars("sent")).cast(TOTAL_AMOUNT)
     sides = F.when(home == serving, F.array(side(F.lit("own"), home, F.lit(None)))).otherwise(
         F.array(side(F.lit("sent"), home, serving), side(F.lit("received"), serving, home))
     )
@@ -110,7 +111,7 @@ def cross_branch_bookings(model: SalesModel) -> DataFrame:
         .groupBy("branch_id", "month_start_date")
         .agg(
             *(dollars(role).alias(f"{role}_dollars") for role in ("own", "sent", "received")),
-            (dollars("received") - dollars("sent")).cast(TOTAL_AMOUNT).alias("net_received_dollars"),
+            net_received.alias("net_received_dollars"),
             F.count_distinct("partner").alias("partner_branches"),
         )
     )

@@ -1,18 +1,21 @@
 """The reports, ready to run on a folder of Parquet source tables under the default settings."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repcadence.measures.scorecards import series_rows
 from repcadence.model import LiveModel
 from repcadence.reports import (
+    acceptance,
     access,
     coaching,
     customers,
     follow_through,
     goals,
     kpis,
+    late_entries,
     margins,
     organisation,
     quoting,
@@ -20,6 +23,21 @@ from repcadence.reports import (
     workforce,
 )
 from repcadence.schemas import ACCESS_GRANTS
+from repcadence.settings import TierRules
+
+# Changes to the tier rules that sales leadership might weigh.
+TIER_SCENARIOS = {
+    "current": TierRules(),
+    "whole_book": TierRules(trailing_rollup="sum"),
+    "year_to_ramp": TierRules(new_hire_days=365),
+    "stricter": TierRules(
+        exceeding_share=Decimal("1.10"),
+        low_focus_share=Decimal("0.85"),
+        medium_focus_share=Decimal("0.60"),
+        low_focus_average=Decimal("40000"),
+        medium_focus_average=Decimal("20000"),
+    ),
+}
 
 
 def booked_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,9 +80,19 @@ def summed_trailing_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return tiers.summed_trailing_tiers(LiveModel.from_folder(spark, folder))
 
 
+def tier_rule_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """How many reps each tier would hold, and gain, under other rules."""
+    return tiers.tier_scenarios(LiveModel.from_folder(spark, folder), TIER_SCENARIOS)
+
+
+def month_close_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each month's bookings was keyed in by some days after its end."""
+    return late_entries.close_completeness(LiveModel.from_folder(spark, folder))
+
+
 def tier_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Months whose bookings, and perhaps budget tier, changed after they closed."""
-    return tiers.tier_restatement(LiveModel.from_folder(spark, folder))
+    return late_entries.tier_restatement(LiveModel.from_folder(spark, folder))
 
 
 def tier_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +135,11 @@ def daily_pacing_history(spark: SparkSession, folder: str) -> DataFrame:
     return goals.pacing_history(LiveModel.from_folder(spark, folder))
 
 
+def pacing_tier_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the pacing tier on each business day turned out to be the month's budget tier."""
+    return goals.pacing_reliability(LiveModel.from_folder(spark, folder))
+
+
 def branch_goal_attainment(spark: SparkSession, folder: str) -> DataFrame:
     """Goals and their attainment per branch and month."""
     return goals.branch_goal_attainment(LiveModel.from_folder(spark, folder))
@@ -122,6 +155,11 @@ def new_hire_ramp(spark: SparkSession, folder: str) -> DataFrame:
     return workforce.new_hire_ramp(LiveModel.from_folder(spark, folder))
 
 
+def rep_branch_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which branch each rep belonged to when, recovered from the events."""
+    return workforce.branch_history(LiveModel.from_folder(spark, folder))
+
+
 def holiday_quote_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing quotes per working day, net of holidays, per rep and month."""
     return quoting.holiday_quote_velocity(LiveModel.from_folder(spark, folder))
@@ -147,6 +185,16 @@ def open_quote_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return quoting.open_backlog(LiveModel.from_folder(spark, folder))
 
 
+def quote_acceptance_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of quotes accepted by each age, allowing for those still too young to tell."""
+    return acceptance.acceptance_curve(LiveModel.from_folder(spark, folder))
+
+
+def open_quote_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """The acceptances and dollars that each rep's open quotes should bring within 30 days."""
+    return acceptance.open_quote_outlook(LiveModel.from_folder(spark, folder))
+
+
 def quote_booking_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted against booked dollars per rep, branch and month."""
     return follow_through.quote_booking_reconciliation(LiveModel.from_folder(spark, folder))
@@ -198,6 +246,11 @@ def top_customers_per_rep(spark: SparkSession, folder: str) -> DataFrame:
     return customers.top_customers(LiveModel.from_folder(spark, folder))
 
 
+def customer_booking_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rep's quarterly change in bookings, by customers won, lost, grown and shrunk."""
+    return customers.booking_bridge(LiveModel.from_folder(spark, folder))
+
+
 def departed_rep_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """What became of the customers of reps who left."""
     return customers.departed_rep_accounts(LiveModel.from_folder(spark, folder))

@@ -17,14 +17,15 @@ RECENT_WEEKS, BASELINE_WEEKS = 4, 13
 
 
 def holiday_quote_velocity(model: SalesModel) -> DataFrame:
-    """Each outside-sales rep's quotes per working day, net of holidays, over the prior three months."""
+    """Each outside-sales rep's quotes per working day, net of holidays, in the prior 3 months."""
     quotes, days = "issued_quotes_last3months", "working_days_last3months"
     reps = model.sources.outside_reps().select("rep_id", "hire_date", "termination_date")
     calendar = model.calendar(model.sources.delivered(HOLIDAYS))
+    one_row_per_month = trailing_working_days(calendar, "is_working_day")
     return (
         model.rep_panel(reps, ["issued_quote_count"], [Comparison(quotes, "issued_quote_count", 3)])
         .where(employed_in_month("month_start_date"))
-        .join(F.broadcast(trailing_working_days(calendar, "is_working_day")), "month_start_date")
+        .join(F.broadcast(one_row_per_month), "month_start_date")
         .select("rep_id", "month_start_date", quotes, days)
         .withColumn("quotes_per_working_day", ratio(quotes, days))
     )
@@ -49,13 +50,14 @@ def slowdown_alerts(
     return (
         model.rep_panel(reps, ["issued_quote_count"], windows, grain)
         .withColumn("baseline_quotes", F.col("all_quotes") - recent)
-        .where(model.settings.calendar.holds(F.date_sub(week, 7 * history)) & ~left_before(week))
+        .where(F.date_sub(week, 7 * history) >= model.settings.calendar.start)
+        .where(~left_before(week))
         .where((baseline >= min_baseline) & (actual < usual * Decimal(str(below_pace))))
         .select("rep_id", week, recent, baseline, ratio(actual, usual).alias("pace_ratio"))
     )
 
 
-def _issued_by_building_type(model: SalesModel, *columns: str) -> DataFrame:
+def issued_by_building_type(model: SalesModel, *columns: str) -> DataFrame:
     """The quotes issued in the calendar, each with its ``building_type`` or null."""
     quotes = model.sources.quotes("project_type_id", "issued_date", *columns)
     quotes = quotes.where(model.settings.calendar.holds("issued_date"))
@@ -71,7 +73,7 @@ def cohort_conversion(model: SalesModel) -> DataFrame:
     wait = F.datediff("accepted_date", "issued_date")
     won = wait >= 0
     return (
-        _issued_by_building_type(model, "accepted_date", "quote_amount")
+        issued_by_building_type(model, "accepted_date", "quote_amount")
         .groupBy(MONTH.start("issued_date").alias("issue_month"), "building_type")
         .agg(
             F.count("*").alias("quote_count"),
@@ -85,10 +87,10 @@ def cohort_conversion(model: SalesModel) -> DataFrame:
 
 
 def quote_size_percentiles(model: SalesModel, accuracy: int = 2_000) -> DataFrame:
-    """Approximate quote sizes per issue month and building type, within 1 / ``accuracy`` in rank."""
+    """Quote sizes per issue month and building type, off by at most 1 / ``accuracy`` in rank."""
     sizes = F.percentile_approx("quote_amount", [0.5, 0.9, 0.99], accuracy)
     return (
-        _issued_by_building_type(model, "quote_amount")
+        issued_by_building_type(model, "quote_amount")
         .where(F.isnotnull("quote_amount"))
         .groupBy(MONTH.start("issued_date").alias("month_start_date"), "building_type")
         .agg(

@@ -4,7 +4,8 @@ WITH RECURSIVE accounts AS (
     GROUP BY ALL
 ),
 links AS (
-    SELECT DISTINCT a.rep_id, b.rep_id AS colleague FROM accounts a JOIN accounts b USING (customer_id)
+    SELECT DISTINCT a.rep_id, b.rep_id AS colleague
+    FROM accounts a JOIN accounts b USING (customer_id)
 ),
 reachable AS (
     SELECT rep_id, rep_id AS colleague FROM accounts

@@ -8,5 +8,6 @@ SELECT branch_id, month_start_date,
        sum(if(serving <> branch_id, dollars, 0))::DECIMAL(18, 2) AS sent_dollars,
        sum(if(home <> branch_id, dollars, 0))::DECIMAL(18, 2) AS received_dollars,
        (received_dollars - sent_dollars)::DECIMAL(18, 2) AS net_received_dollars,
-       count(DISTINCT if(home = branch_id, serving, home)) FILTER (home <> serving) AS partner_branches
+       count(DISTINCT if(home = branch_id, serving, home)) FILTER (home <> serving)
+           AS partner_branches
 FROM sides GROUP BY branch_id, month_start_date

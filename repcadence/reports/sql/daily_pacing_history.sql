@@ -1,9 +1,11 @@
-WITH per_day AS (SELECT rep_id, on_date, sum(revenue_amt) AS dollars FROM calendar_lines GROUP BY ALL),
+WITH per_day AS (SELECT rep_id, on_date, sum(revenue_amt) AS dollars
+    FROM calendar_lines GROUP BY ALL),
 running AS (
     SELECT *, count_if(is_weekday) OVER so_far AS elapsed,
            coalesce(sum(dollars) OVER so_far, 0) AS booked,
            count_if(is_weekday) OVER (PARTITION BY rep_id, month_start_date) AS in_month
-    FROM roster_months JOIN calendar USING (month_start_date) LEFT JOIN per_day USING (rep_id, on_date)
+    FROM roster_months JOIN calendar USING (month_start_date)
+    LEFT JOIN per_day USING (rep_id, on_date)
     WHERE goal_amount > 0 AND NOT has_left
     WINDOW so_far AS (PARTITION BY rep_id, month_start_date ORDER BY on_date)
 )

@@ -9,5 +9,6 @@ SELECT login_name, m.month_start_date, count(DISTINCT branch_id) AS branch_count
        count(DISTINCT customer_id) FILTER (kind = 'booking') AS booking_customers
 FROM granted
 JOIN calendar_months m ON login_name IS NOT NULL
-LEFT JOIN calendar_events e ON home_branch_id = branch_id AND e.month_start_date = m.month_start_date
+LEFT JOIN calendar_events e ON home_branch_id = branch_id
+    AND e.month_start_date = m.month_start_date
 GROUP BY ALL

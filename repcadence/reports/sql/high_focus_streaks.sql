@@ -1,6 +1,7 @@
 WITH struggling AS (
     SELECT *, month_start_date
-              - to_months(row_number() OVER (PARTITION BY rep_id ORDER BY month_start_date)::INT) AS run
+              - to_months(row_number() OVER (PARTITION BY rep_id ORDER BY month_start_date)::INT)
+                  AS run
     FROM outside_tiers WHERE budget_tier = '2-High Focus'
 ),
 streaks AS (

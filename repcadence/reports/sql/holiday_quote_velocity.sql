@@ -7,6 +7,7 @@ WITH open_days AS (
     GROUP BY ALL
 )
 SELECT rep_id, month_start_date, issued_last3::BIGINT AS issued_quotes_last3months,
-       n::INT AS working_days_last3months, if(n = 0, NULL, issued_last3 / n) AS quotes_per_working_day
+       n::INT AS working_days_last3months,
+       if(n = 0, NULL, issued_last3 / n) AS quotes_per_working_day
 FROM outside_activity JOIN open_days USING (month_start_date)
 WHERE NOT has_left AND fixed_tier IS DISTINCT FROM 'NA'

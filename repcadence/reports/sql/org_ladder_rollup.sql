@@ -5,5 +5,6 @@ SELECT u.unit_id, m.month_start_date, count(DISTINCT b.branch_id) AS branch_coun
 FROM dim_org_unit u
 JOIN calendar_months m ON true
 LEFT JOIN unit_branches b ON b.unit_id = u.unit_id
-LEFT JOIN calendar_daily d ON home_branch_id = b.branch_id AND d.month_start_date = m.month_start_date
+LEFT JOIN calendar_daily d ON home_branch_id = b.branch_id
+    AND d.month_start_date = m.month_start_date
 GROUP BY ALL

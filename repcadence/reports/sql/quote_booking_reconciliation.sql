@@ -13,6 +13,7 @@ totals AS (
 SELECT *, (booked_sales_dollars - accepted_dollars)::DECIMAL(18, 2) AS gap_dollars,
        sum(gap_dollars) OVER (PARTITION BY rep_id, home_branch_id ORDER BY month_start_date)
            ::DECIMAL(18, 2) AS running_gap_dollars,
-       if(accepted_quote_count > 0, if(booked_sales_count > 0, 'both', 'quotes_only'), 'bookings_only')
+       if(accepted_quote_count > 0, if(booked_sales_count > 0, 'both', 'quotes_only'),
+           'bookings_only')
            AS match_status
 FROM totals

@@ -7,7 +7,8 @@ WITH books AS (
 judged AS (
     SELECT books.*,
            coalesce(fixed_tier, earned[1 + (book3 >= 45000)::INT + (book3 >= 90000)::INT]) AS tier3,
-           coalesce(fixed_tier, earned[1 + (book12 >= 180000)::INT + (book12 >= 360000)::INT]) AS tier12
+           coalesce(fixed_tier, earned[1 + (book12 >= 180000)::INT + (book12 >= 360000)::INT])
+               AS tier12
     FROM books JOIN roster_months USING (rep_id, month_start_date), tier_scale
 )
 SELECT rep_id, month_start_date,

@@ -1,5 +1,6 @@
 WITH late AS (
-    SELECT rep_id, month_start_date, count(*) AS late_lines, coalesce(sum(revenue_amt), 0) AS dollars
+    SELECT rep_id, month_start_date, count(*) AS late_lines,
+           coalesce(sum(revenue_amt), 0) AS dollars
     FROM calendar_lines WHERE entered_at >= month_start_date + INTERVAL 1 MONTH
     GROUP BY ALL
 ),

@@ -12,5 +12,6 @@ moves AS (
     WHERE a.month_start_date < DATE '2026-03-01'
     GROUP BY ALL
 )
-SELECT *, rep_count / sum(rep_count) OVER (PARTITION BY tier_kind, month_start_date, from_tier) AS share
+SELECT *, rep_count / sum(rep_count) OVER (PARTITION BY tier_kind, month_start_date, from_tier)
+    AS share
 FROM moves

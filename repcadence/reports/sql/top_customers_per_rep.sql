@@ -5,7 +5,8 @@ WITH accounts AS (
     GROUP BY ALL HAVING dollars > 0
 )
 SELECT rep_id,
-       row_number() OVER (PARTITION BY rep_id ORDER BY dollars DESC, customer_id)::INT AS customer_rank,
+       row_number() OVER (PARTITION BY rep_id ORDER BY dollars DESC, customer_id)::INT
+           AS customer_rank,
        customer_id, dollars::DECIMAL(18, 2) AS booked_sales_dollars,
        count(*) OVER (PARTITION BY rep_id) AS customer_count,
        dollars::DOUBLE / sum(dollars) OVER (PARTITION BY rep_id)::DOUBLE AS share

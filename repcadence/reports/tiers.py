@@ -1,22 +1,27 @@
-"""How reps move through the tiers, and how far the tiers can be trusted."""
+"""How reps move through the tiers, and how the tiers depend on their rules."""
+
+from collections.abc import Mapping
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import money_total, ratio
-from repcadence.functions.periods import MONTH
-from repcadence.functions.tiers import ATTAINMENT_TIERS, HIGH_FOCUS, budget_tier, trailing_tier
+from repcadence.functions.periods import DateRange
+from repcadence.functions.tiers import ATTAINMENT_TIERS, HIGH_FOCUS
 from repcadence.model import SalesModel
 from repcadence.operators.joins import any_of
 from repcadence.plans.tiering import (
     TRAILING_BOOKED,
     TRAILING_TIERS,
+    tier_columns,
     trailing_rollup,
     with_goal_and_tenure,
 )
-from repcadence.schemas import ENTERED_LINES, REP_MONTH, SERIES_KEY
+from repcadence.schemas import REP_MONTH, SERIES_KEY
 from repcadence.session import small_frame
+from repcadence.settings import TRAILING_ROLLUPS, TierRules
 
 DEPARTED = "Departed"
 _TIER_KINDS = {
@@ -31,52 +36,57 @@ def _next_month(tier: str) -> Column:
     return F.lead(tier).over(Window.partitionBy("rep_id").orderBy("month_start_date"))
 
 
-def summed_trailing_tiers(model: SalesModel) -> DataFrame:
-    """The trailing tiers on each rep's whole book, and whether the largest series gives others."""
-    rules = model.settings.tiers
+def _under_both_rollups(model: SalesModel, dates: DateRange | None = None) -> DataFrame:
+    """The tiered rep-months, with each trailing figure as ``max_<figure>`` and ``sum_<figure>``."""
+    trailing = [
+        trailing_rollup(name, how).alias(f"{how}_{name}")
+        for name in TRAILING_BOOKED
+        for how in TRAILING_ROLLUPS
+    ]
     totals = (
-        model.monthly(SERIES_KEY, TRAILING_BOOKED)
+        model.monthly(SERIES_KEY, ["booked_sales_dollars", *TRAILING_BOOKED], dates)
         .groupBy(*REP_MONTH)
-        .agg(
-            *(trailing_rollup(name, "sum").alias(name) for name in TRAILING_BOOKED),
-            *(trailing_rollup(name, "max").alias(f"largest_{name}") for name in TRAILING_BOOKED),
-        )
-    )
-    summed = {tier: trailing_tier(name, n, rules) for tier, (name, n) in TRAILING_TIERS.items()}
-    differs = any_of(
-        F.col(tier) != trailing_tier(f"largest_{name}", n, rules)
-        for tier, (name, n) in TRAILING_TIERS.items()
-    )
-    return (
-        with_goal_and_tenure(totals, model.sources)
-        .where("is_tiered")
-        .withColumns(summed)
-        .select(*REP_MONTH, *TRAILING_BOOKED, *summed, differs.alias("differs_from_default"))
+        .agg(money_total("booked_sales_dollars").alias("booked_sales_dollars"), *trailing)
     )
+    return with_goal_and_tenure(totals, model.sources).where("is_tiered")
 
 
-def tier_restatement(model: SalesModel) -> DataFrame:
-    """Rep-months with lines keyed in after the month ended, and the budget tier before and after."""
-    rules = model.settings.tiers
-    late = F.col("entered_at").cast("date") > F.last_day("booked_date")
-    restated = (
-        model.sources.once(ENTERED_LINES, "rep_id", "booked_date", "revenue_amt", "entered_at")
-        .where(model.settings.calendar.holds("booked_date"))
-        .groupBy("rep_id", MONTH.start("booked_date").alias("month_start_date"))
-        .agg(
-            F.count_if(late).alias("late_lines"),
-            money_total("revenue_amt", ~late).alias("booked_at_close"),
-            money_total("revenue_amt").alias("booked_final"),
-        )
-        .where(F.col("late_lines") > 0)
+def _tiers_under(rules: TierRules) -> dict[str, Column]:
+    return tier_columns(rules, trailing_prefix=f"{rules.trailing_rollup}_")
+
+
+def summed_trailing_tiers(model: SalesModel) -> DataFrame:
+    """The trailing tiers on each rep's whole book, and whether the largest series gives others."""
+    largest = _tiers_under(replace(model.settings.tiers, trailing_rollup="max"))
+    summed = _tiers_under(replace(model.settings.tiers, trailing_rollup="sum"))
+    differs = any_of(summed[tier] != largest[tier] for tier in TRAILING_TIERS)
+    return _under_both_rollups(model).select(
+        *REP_MONTH,
+        *(F.col(f"sum_{name}").alias(name) for name in TRAILING_BOOKED),
+        *(summed[tier].alias(tier) for tier in TRAILING_TIERS),
+        differs.alias("differs_from_default"),
     )
+
+
+def tier_scenarios(model: SalesModel, scenarios: Mapping[str, TierRules]) -> DataFrame:
+    """The latest month's outside-sales reps per tier under each set of rules, from one pass.
+
+    ``moved_in`` counts the reps whom the model's own rules put in another tier.
+    """
+    current = _tiers_under(model.settings.tiers)
+
+    def by_kind(tiers: Mapping[str, Column]) -> Column:
+        return F.map_from_arrays(F.lit(list(_TIER_KINDS)), F.array(*tiers.values()))
+
+    outcomes = [by_kind(_tiers_under(rules)).alias(name) for name, rules in scenarios.items()]
     return (
-        with_goal_and_tenure(restated, model.sources)
-        .where("is_tiered")
-        .select(
-            *restated.columns,
-            budget_tier("booked_at_close", "goal_amount", rules).alias("tier_at_close"),
-            budget_tier("booked_final", "goal_amount", rules).alias("tier_final"),
+        model.outside_only(_under_both_rollups(model, model.settings.latest_month))
+        .unpivot([by_kind(current).alias("now")], outcomes, "scenario", "tiers")
+        .select("scenario", "now", F.explode("tiers").alias("tier_kind", "tier"))
+        .groupBy("scenario", "tier_kind", "tier")
+        .agg(
+            F.count("*").alias("rep_count"),
+            F.count_if(F.col("tier") != F.col("now")[F.col("tier_kind")]).alias("moved_in"),
         )
     )
 
@@ -84,6 +94,7 @@ def tier_restatement(model: SalesModel) -> DataFrame:
 def tier_transitions(model: SalesModel) -> DataFrame:
     """Outside-sales reps' moves between tiers, dated by the month they arrive in."""
     origin = ["tier_kind", "month_start_date", "from_tier"]
+    all_moves = F.sum("rep_count").over(Window.partitionBy(*origin))
     moves = [
         F.struct(
             F.lit(kind).alias("tier_kind"),
@@ -99,7 +110,7 @@ def tier_transitions(model: SalesModel) -> DataFrame:
         .select(F.add_months("month_start_date", 1).alias("month_start_date"), F.inline("moves"))
         .groupBy(*origin, "to_tier")
         .agg(F.count("*").alias("rep_count"))
-        .withColumn("share", ratio("rep_count", F.sum("rep_count").over(Window.partitionBy(*origin))))
+        .withColumn("share", ratio("rep_count", all_moves))
     )
 
 

@@ -1,13 +1,15 @@
-"""The size of the outside-sales force, and how fast new hires become productive."""
+"""The size of the sales force, how fast new hires become productive, and who moved where."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import ratio
 from repcadence.functions.periods import MONTH, QUARTER
 from repcadence.functions.roster import employed_in_month, is_new_hire
 from repcadence.model import SalesModel
+from repcadence.operators.ranking import top_per_group
 from repcadence.operators.timeseries import for_each_period, sums
+from repcadence.schemas import REP_MONTH
 
 
 def active_headcount(model: SalesModel) -> DataFrame:
@@ -15,7 +17,7 @@ def active_headcount(model: SalesModel) -> DataFrame:
 
     Like the monthly fact, it knows only the reps who have an event somewhere in the calendar.
     """
-    month = F.col("month_start_date")
+    month, new_hire_days = F.col("month_start_date"), model.settings.tiers.new_hire_days
     busy_months = (
         model.activity(["rep_id"], metrics=())
         .groupBy("rep_id")
@@ -28,7 +30,7 @@ def active_headcount(model: SalesModel) -> DataFrame:
         .groupBy(month)
         .agg(
             F.count("*").alias("active_reps"),
-            F.count_if(is_new_hire(month, model.settings.tiers.new_hire_days)).alias("new_hire_reps"),
+            F.count_if(is_new_hire(month, new_hire_days)).alias("new_hire_reps"),
             F.count_if(MONTH.start("termination_date") == month).alias("leaving_reps"),
             F.count_if(~F.array_contains("busy_months", month)).alias("idle_reps"),
         )
@@ -37,17 +39,43 @@ def active_headcount(model: SalesModel) -> DataFrame:
 
 
 def new_hire_ramp(model: SalesModel) -> DataFrame:
-    """Quotes and bookings per rep by months since hire, for each quarter's hires in the calendar."""
+    """Quotes and bookings per rep by months since hire, for each calendar quarter's hires."""
     metrics = ["issued_quote_count", "booked_sales_dollars"]
     hires = model.sources.outside_reps().where(model.settings.calendar.holds("hire_date"))
     panel = model.rep_panel(hires.select("rep_id", "hire_date", "termination_date"), metrics)
+    cohort = QUARTER.start("hire_date")
+    tenure = MONTH.number("month_start_date") - MONTH.number("hire_date")
     return (
         panel.where(employed_in_month("month_start_date"))
-        .groupBy(
-            QUARTER.start("hire_date").alias("hire_quarter"),
-            (MONTH.number("month_start_date") - MONTH.number("hire_date")).alias("months_since_hire"),
-        )
+        .groupBy(cohort.alias("hire_quarter"), tenure.alias("months_since_hire"))
         .agg(F.count("*").alias("rep_count"), *sums(panel, metrics))
         .withColumn("quotes_per_rep", ratio("issued_quote_count", "rep_count"))
         .withColumn("booked_per_rep", ratio("booked_sales_dollars", "rep_count"))
     )
+
+
+def branch_history(model: SalesModel) -> DataFrame:
+    """Each rostered rep's spells at a branch, recovered from events since the roster has no past.
+
+    A month belongs to the branch on most of the rep's quotes and booked lines in it. A spell lasts
+    until the next one begins, and the last is open-ended.
+    """
+    counts, branch = ["issued_quote_count", "booked_sales_count"], F.col("home_branch_id")
+    in_order = Window.partitionBy("rep_id").orderBy("month_start_date")
+    busiest_first = [sum(map(F.col, counts)).desc(), branch]
+    per_branch = model.activity(["rep_id", "home_branch_id"], counts).where(branch.isNotNull())
+    roster = model.sources.roster().select("rep_id", branch.alias("roster_branch_id"))
+    return (
+        top_per_group(per_branch, REP_MONTH, busiest_first, 1, "place")
+        .withColumn("stayed", F.lag(branch).over(in_order).eqNullSafe(branch))
+        .where(~F.col("stayed"))
+        .withColumn("valid_to", F.date_sub(F.lead("month_start_date").over(in_order), 1))
+        .join(roster, "rep_id")
+        .select(
+            "rep_id",
+            branch,
+            F.col("month_start_date").alias("valid_from"),
+            "valid_to",
+            branch.eqNullSafe(F.col("roster_branch_id")).alias("is_roster_branch"),
+        )
+    )

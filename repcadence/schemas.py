@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -35,6 +35,10 @@ class TableSpec:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     parents: Mapping[str, TableSpec] = field(default_factory=dict)
 
+    @property
+    def full_name(self) -> str:
+        return f"{self.namespace}.{self.name}"
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
@@ -44,10 +48,9 @@ class TableSpec:
         return [name for name in self.columns if name not in self.optional]
 
     def extended(self, **columns: str) -> TableSpec:
-        """The same table with further, optional columns."""
-        return replace(
-            self, columns={**self.columns, **columns}, optional=(*self.optional, *columns)
-        )
+        """The same table with further, optional columns. Those that it has stay as they are."""
+        added = {name: kind for name, kind in columns.items() if name not in self.columns}
+        return replace(self, columns={**self.columns, **added}, optional=(*self.optional, *added))
 
 
 # One combination of these five ids is a series: the finest slice that the facts keep.
@@ -132,11 +135,11 @@ GOALS = TableSpec(
 )
 
 DIMENSIONS = (BRANCHES, ROSTER, CUSTOMERS, PROJECT_TYPES)
-RAW_FACTS = (QUOTES, BOOKED_LINES, GOALS)
-SOURCE_TABLES = (*DIMENSIONS, *RAW_FACTS)
+SOURCE_TABLES = (*DIMENSIONS, QUOTES, BOOKED_LINES, GOALS)
 
 # Booked lines as the order system lands them, with the time each was keyed in.
 ENTERED_LINES = BOOKED_LINES.extended(entered_at="timestamp_ntz")
+SOURCES_WITH_ENTRY_TIMES = (*DIMENSIONS, QUOTES, ENTERED_LINES, GOALS)
 
 QUOTE_CHANGES = TableSpec(
     "feed",
@@ -232,6 +235,12 @@ class DenseLayout:
         """Every additive column, with the metric that it derives from."""
         return {metric: metric for metric in METRICS} | {c.name: c.metric for c in self.comparisons}
 
+    def metrics_behind(self, figures: Collection[str]) -> list[str]:
+        return list(dict.fromkeys(self.figures[name] for name in figures))
+
+    def comparisons_in(self, figures: Collection[str]) -> list[Comparison]:
+        return [comparison for comparison in self.comparisons if comparison.name in figures]
+
     @property
     def table(self) -> TableSpec:
         figures = {name: METRIC_TYPES[metric] for name, metric in self.figures.items()}

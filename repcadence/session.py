@@ -28,7 +28,9 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, extra: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session suited to these jobs. Leave out ``master`` under ``spark-submit``."""
     builder = SparkSession.builder.appName("repcadence")
     builder = builder.config(map={**SESSION_SETTINGS, **(extra or {})})
@@ -75,9 +77,12 @@ def materialized(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     Unlike a checkpoint, the copy tells Spark its real size, so a small set of changes is
-    broadcast and the large table that it is joined to is not shuffled.
+    broadcast and the large table that it is joined to is not shuffled. The copy is removed when
+    the application ends.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "rows"), rows.sparkSession)
+    spark = rows.sparkSession
+    folder = Folder.until_exit(spark, _scratch_prefix(spark, "rows"))
+    return _written(rows, f"{folder.path}/rows", spark)
 
 
 @contextmanager
@@ -107,7 +112,7 @@ def side_by_side(
     """Run independent Spark jobs at once, so that a small one leaves no executor idle."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [job.result() for job in running]
+        return [future.result() for future in running]
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:

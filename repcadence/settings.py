@@ -11,6 +11,8 @@ from typing import Any
 from repcadence.functions.periods import DateRange, Grain, weeks_from
 from repcadence.schemas import DenseLayout
 
+TRAILING_ROLLUPS = ("max", "sum")
+
 
 @dataclass(frozen=True)
 class TierRules:
@@ -33,7 +35,7 @@ class TierRules:
         for field in fields(self):
             if isinstance(field.default, Decimal):
                 object.__setattr__(self, field.name, Decimal(str(getattr(self, field.name))))
-        if self.trailing_rollup not in ("max", "sum"):
+        if self.trailing_rollup not in TRAILING_ROLLUPS:
             raise ValueError(f"trailing_rollup must be 'max' or 'sum': {self.trailing_rollup!r}")
         if not self.medium_focus_share <= self.low_focus_share <= self.exceeding_share:
             raise ValueError("goal shares must rise from medium focus to exceeding")

@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 from repcadence.schemas import TableSpec
 
 MONTH_FOLDER = "stored_month"
-# What Spark calls the folder of the rows whose partition value is null.
-UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _literal(text: str) -> str:
@@ -16,7 +14,7 @@ def _literal(text: str) -> str:
 
 
 def register_table(
-    spark: SparkSession, prefix: str, table: TableSpec, home: str, folders: Mapping[str, str | None]
+    spark: SparkSession, prefix: str, table: TableSpec, home: str, folders: Mapping[str, str]
 ) -> None:
     """Drop and recreate ``<prefix>_<namespace>.<name>`` as an external table over ``folders``.
 
@@ -42,7 +40,7 @@ def register_table(
     layout = f"PARTITIONED BY ({MONTH_FOLDER} string, stored_part int)"
     spark.sql(f"{create} {layout} LOCATION {_literal(nothing)}")
     partitions = [
-        f"PARTITION ({MONTH_FOLDER} = {_literal(month or 'all')}, stored_part = {part})"
+        f"PARTITION ({MONTH_FOLDER} = {_literal(month)}, stored_part = {part})"
         f" LOCATION {_literal(path)}"
         for part, (path, month) in enumerate(folders.items())
     ]

@@ -1,5 +1,7 @@
 """Headed, comma-separated UTF-8 files, with quotes doubled inside quoted fields."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ _DIALECT = {
 
 
 def _exact_amount(table: TableSpec, name: str) -> Column:
-    """An amount from its text. Spark's reader would take 1,5 for 15 and round away a third decimal."""
+    """An amount from its text. Spark's reader would take 1,5 for 15 and round 0.125."""
     amount = F.col(name).try_cast(AMOUNT)
     fits = F.isnull(name) | (amount == F.col(name).try_cast("decimal(38,20)"))
     refusal = F.concat(F.lit(f"{table.name}.{name}: "), name, F.lit(f" does not fit {AMOUNT}"))
@@ -25,14 +27,14 @@ def _exact_amount(table: TableSpec, name: str) -> Column:
 
 
 def read_csv(spark: SparkSession, path: str, table: TableSpec) -> DataFrame:
-    """Read fields by position, whatever the header says; fail on a value that does not fit its type.
+    """Read fields by position, whatever the header says; fail on a value unfit for its type.
 
     An empty field is null. Only text can hold a line break, so the files of a table without text
     columns, which are the large ones, are split between tasks.
     """
     texts = [name for name, sql_type in table.columns.items() if sql_type == "string"]
     amounts = [name for name, sql_type in table.columns.items() if sql_type == AMOUNT]
-    as_read = table.extended(**dict.fromkeys(amounts, "string"))
+    as_read = replace(table, columns={**table.columns, **dict.fromkeys(amounts, "string")})
     return (
         spark.read.csv(path, schema=as_read.ddl, mode="FAILFAST", multiLine=bool(texts), **_DIALECT)
         .withColumns({name: F.nullif(name, F.lit("")) for name in (*texts, *amounts)})

@@ -18,12 +18,24 @@ class Folder:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(self._path).toString()
 
+    @classmethod
+    def _new(cls, spark: SparkSession, prefix: str) -> Folder:
+        folder = cls(spark, f"{prefix}-{uuid.uuid4().hex}")
+        folder._files.mkdirs(folder._path)
+        return folder
+
+    @classmethod
+    def until_exit(cls, spark: SparkSession, prefix: str) -> Folder:
+        """Make a new folder whose path starts with ``prefix``, which ends with the application."""
+        folder = cls._new(spark, prefix)
+        folder._files.deleteOnExit(folder._path)
+        return folder
+
     @classmethod
     @contextmanager
     def temporary(cls, spark: SparkSession, prefix: str) -> Iterator[Folder]:
         """Make a new folder whose path starts with ``prefix``, and remove it afterwards."""
-        folder = cls(spark, f"{prefix}-{uuid.uuid4().hex}")
-        folder._files.mkdirs(folder._path)
+        folder = cls._new(spark, prefix)
         try:
             yield folder
         finally:

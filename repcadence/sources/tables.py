@@ -44,7 +44,10 @@ class SourceTables(ABC):
         Only these columns are shuffled, and later filters on them still reach the scan.
         """
         names = dict.fromkeys((*table.key, *columns) if columns else table.columns)
-        return self.delivered(table).select(*names).distinct()
+        return self._without_copies(self.delivered(table).select(*names))
+
+    def _without_copies(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
 
     def quotes(self, *columns: str) -> DataFrame:
         return self.once(QUOTES, *columns)
@@ -102,8 +105,12 @@ class FrameTables(SourceTables):
 
 
 def entered_before(cutoff: datetime) -> Column:
-    """Whether a booked line was keyed in before ``cutoff``, on the order system's own clock."""
-    return F.col("entered_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+    """Whether a booked line was keyed in before ``cutoff``, on the order system's own clock.
+
+    A line without an entry time, such as one from an order file, precedes every cutoff.
+    """
+    entered = F.col("entered_at")
+    return entered.isNull() | (entered < F.lit(cutoff.isoformat()).cast("timestamp_ntz"))
 
 
 class TablesAsOf(SourceTables):
@@ -122,3 +129,40 @@ class TablesAsOf(SourceTables):
 
     def check_schemas(self, *tables: TableSpec) -> None:
         self._tables.check_schemas(*tables, ENTERED_LINES)
+
+    def _without_copies(self, rows: DataFrame) -> DataFrame:
+        return self._tables._without_copies(rows)
+
+
+class RevisedTables(SourceTables):
+    """Other tables as they will stand once some changes are applied.
+
+    ``changes`` gives a table one row per changed key, with the table's columns and ``is_delete``.
+    """
+
+    def __init__(self, tables: SourceTables, changes: Mapping[TableSpec, DataFrame]):
+        super().__init__(tables.spark)
+        self._tables = tables
+        self._changes = changes
+
+    @property
+    def changed_tables(self) -> list[TableSpec]:
+        return list(self._changes)
+
+    def withdrawn(self, table: TableSpec) -> DataFrame:
+        """The rows that the changes delete or replace."""
+        return self._tables.delivered(table).join(self._keys(table), list(table.key), "left_semi")
+
+    def replacements(self, table: TableSpec) -> DataFrame:
+        """The rows that the changes insert, or put in the place of withdrawn ones."""
+        return self._changes[table].where(~F.col("is_delete")).select(*table.columns)
+
+    def delivered(self, table: TableSpec) -> DataFrame:
+        rows = self._tables.delivered(table)
+        if table not in self._changes:
+            return rows
+        unchanged = rows.join(self._keys(table), list(table.key), "left_anti")
+        return unchanged.unionByName(self.replacements(table))
+
+    def _keys(self, table: TableSpec) -> DataFrame:
+        return self._changes[table].select(*table.key)

@@ -9,37 +9,57 @@ rewrites only the months that it touches.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from repcadence.functions.periods import MONTH, DateRange, month_start
+from repcadence.functions.periods import MONTH, DateRange
 from repcadence.operators.conform import conform
-from repcadence.operators.joins import lookup_join, null_safe_join
+from repcadence.operators.joins import lookup_join, null_safe_join, union_all
 from repcadence.schemas import TableSpec
 from repcadence.session import scratch_path, small_frame
-from repcadence.sources.catalog import MONTH_FOLDER, UNDATED, register_table
+from repcadence.sources.catalog import MONTH_FOLDER, register_table
 from repcadence.sources.folders import Folder
 from repcadence.sources.tables import SourceTables
 
+log = logging.getLogger(__name__)
+
+# A job's notes on its progress, published together with the rows that they account for.
 Marks = Mapping[str, Any]
+Rewrite = Callable[[DataFrame], DataFrame]
+
+# Typing errors date a few rows decades away. Those share one folder with the undated rows, or
+# every task would leave a tiny file in each of their months.
+PLAUSIBLE_DATES = DateRange(date(2000, 1, 1), date(2049, 12, 31))
+# What Spark calls the folder of the rows whose partition value is null.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+# The most changed rows whose keys are broadcast, which spares the stored rows a shuffle.
+SMALL_CHANGE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table.
-
-    ``folders`` maps each data folder to the month it holds, or to ``None`` in a table that is not
-    kept by month. ``marks`` are a job's notes on its progress, published together with the rows.
-    """
+    """One published state of a table. ``folders`` maps each data folder to the month it holds."""
 
     number: int = 0
-    folders: Mapping[str, str | None] = field(default_factory=dict)
+    folders: Mapping[str, str] = field(default_factory=dict)
     marks: Marks = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
+    month_of: str | None = None
+
+    def only(self, months: Collection[str]) -> Version:
+        return replace(self, folders={f: m for f, m in self.folders.items() if m in months})
+
+    def without(self, months: Collection[str]) -> Version:
+        return self.only(set(self.folders.values()) - set(months))
 
 
 def _version_file(number: int) -> str:
@@ -47,7 +67,11 @@ def _version_file(number: int) -> str:
 
 
 class StoredTable:
-    """One table of a warehouse. It may have many readers, but one writer at a time."""
+    """One table of a warehouse. It may have many readers, but one writer at a time.
+
+    A declared column that was never stored reads as null, and updates keep stored columns that the
+    declaration leaves out.
+    """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.spec = spec
@@ -74,7 +98,7 @@ class StoredTable:
         return Version(**json.loads(text))
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._versions.has(_version_file(1))
 
     def marks(self) -> Marks:
         return self.version().marks
@@ -82,21 +106,35 @@ class StoredTable:
     def read(self, months: DateRange | None = None) -> DataFrame:
         """The rows of the current version, which later writes leave readable.
 
-        With ``months``, only the folders of the months that this range touches are read.
+        With ``months``, only the whole months that this range touches are read.
         """
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"{self._home} has not been published")
-        wanted = [
-            folder
-            for folder, month in version.folders.items()
-            if not (months and month) or str(month_start(months.start)) <= month <= str(months.end)
-        ]
-        return self._scan(wanted)
-
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that equal a row of ``keys``, which has no repeats, in its columns."""
-        return self._join(self.read(), keys, "left_semi")
+        if months is None:
+            return self._scan(version).select(*self.spec.columns)
+        months = months.whole_months
+        wanted = {m for m in version.folders.values() if str(months.start) <= m <= str(months.end)}
+        if months.overlap(PLAUSIBLE_DATES) != months:
+            wanted.add(NO_MONTH)
+        rows = self._scan(version.only(wanted)).select(*self.spec.columns)
+        return rows.where(months.holds(self.spec.month_of))
+
+    def matching(self, keys: DataFrame, months: DateRange | None = None) -> DataFrame:
+        """The rows of ``read(months)`` that equal a row of ``keys``, which has no repeats."""
+        return self._join(self.read(months), keys, "left_semi")
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """Each of ``rows`` once, unless the table already holds a copy of it."""
+        key = list(self.spec.key)
+        unique, version = rows.dropDuplicates(key), self.version()
+        if not version.folders:
+            return unique
+        counts = self._rows_per_month(rows)
+        known = self._scan(version.only(counts)).select(*key)
+        if sum(counts.values()) <= SMALL_CHANGE_ROWS:
+            known = known.join(F.broadcast(rows.select(*key)), key, "left_semi")
+        return unique.join(known, key, "left_anti")
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Publish ``rows`` as the whole table, forgetting earlier rows and marks."""
@@ -104,26 +142,23 @@ class StoredTable:
 
     def clear(self, marks: Marks | None = None) -> None:
         """Publish the table without rows."""
-        self._commit(Version(self.version().number + 1, marks=marks or {}))
+        number = self.version().number + 1
+        self._commit(Version(number, {}, marks or {}, self.spec.columns, self.spec.month_of))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add ``rows`` without rewriting any stored file, and return them as stored."""
-        return self._scan(self._publish(self.version(), rows, marks))
+        added = self._publish(self.version(), rows, marks, gather=True)
+        return self._scan(added).select(*self.spec.columns)
 
-    def merge(
-        self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame], marks: Marks | None = None
-    ) -> None:
+    def merge(self, keys: DataFrame, rewrite: Rewrite, marks: Marks | None = None) -> None:
         """Replace the stored rows ``matching(keys)`` with ``rewrite(those rows)``.
 
-        ``keys`` is read more than once, so pass it materialized.
+        ``keys`` is read more than once, so pass it staged or materialized.
         """
         base = self.version()
-        touched = self._folders_holding(keys, base)
-        stored = self._scan(touched)
-        matched, others = (self._join(stored, keys, how) for how in ("left_semi", "left_anti"))
-        untouched = {name: month for name, month in base.folders.items() if name not in touched}
-        rows = others.unionByName(conform(rewrite(matched), self.spec))
-        self._publish(Version(base.number, untouched, base.marks), rows, marks)
+        months = self._months_holding(keys, base)
+        stored = self._scan(base.only(months))
+        self._publish(base.without(months), self._rewritten(stored, keys, rewrite), marks)
 
     def upsert(
         self, changes: DataFrame, deleted: Column | None = None, marks: Marks | None = None
@@ -132,38 +167,51 @@ class StoredTable:
         rows = changes if deleted is None else changes.where(~deleted)
         self.merge(changes.select(*self.spec.key), lambda _: rows, marks)
 
+    def accumulate(self, rows: DataFrame, total: Rewrite, marks: Marks | None = None) -> None:
+        """Add ``rows`` into the table. ``total`` reduces stored and new rows to one per key.
+
+        A large change totals its months whole, which takes one shuffle and no join.
+        """
+
+        def with_new_rows(stored: DataFrame) -> DataFrame:
+            return total(union_all([stored, rows]))
+
+        base = self.version()
+        counts = self._rows_per_month(rows) if base.folders else {}
+        stored = self._scan(base.only(counts))
+        if 0 < sum(counts.values()) <= SMALL_CHANGE_ROWS:
+            keys = F.broadcast(rows.select(*self.spec.key))
+            totals = self._rewritten(stored, keys, with_new_rows)
+        else:
+            totals = with_new_rows(stored)
+        self._publish(base.without(counts), totals, marks)
+
     def compact(self) -> None:
         """Gather each month's rows into few large files.
 
-        Writes save themselves that shuffle, so every task of theirs leaves a file in each month.
+        Rewrites save themselves that shuffle, so every task of theirs leaves a file in each month.
         """
         base = self.version()
-        rows = self._scan(list(base.folders))
-        if self.spec.month_of:
-            rows = rows.withColumn(MONTH_FOLDER, self._month()).hint("rebalance", MONTH_FOLDER)
-        else:
-            rows = rows.hint("rebalance")
-        self._publish(Version(base.number, marks=base.marks), rows, None)
+        self._publish(replace(base, folders={}), self._scan(base), None, gather=True)
 
     def superseded_folders(self) -> list[str]:
         """Data folders outside the current version, for a retention job to remove.
 
         Ask while no job writes the table, because an unpublished write looks the same.
         """
-        data = Folder(self._spark, f"{self._home}/data")
-        found = data.names()
-        if self.spec.month_of:
-            found = [folder for write in found for folder in self._month_folders(write)]
+        writes = Folder(self._spark, f"{self._home}/data").names()
+        found = [folder for write in writes for folder in self._folders_of(write)]
         current = self.version().folders
         return [self._path(folder) for folder in found if folder not in current]
 
     def _path(self, folder: str) -> str:
         return f"{self._home}/data/{folder}"
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return small_frame(self._spark, [], self.spec.ddl)
-        return self._spark.read.schema(self.spec.ddl).parquet(*map(self._path, folders))
+    def _scan(self, version: Version) -> DataFrame:
+        ddl = self.spec.extended(**version.columns).ddl
+        if not version.folders:
+            return small_frame(self._spark, [], ddl)
+        return self._spark.read.schema(ddl).parquet(*map(self._path, version.folders))
 
     def _join(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         """Nulls match each other. Part of the key, unlike all of it, may match very many rows."""
@@ -171,41 +219,59 @@ class StoredTable:
             return null_safe_join(stored, keys, keys.columns, how)
         return lookup_join(stored, keys, keys.columns, self.spec.key, how, null_safe=True)
 
+    def _rewritten(self, stored: DataFrame, keys: DataFrame, rewrite: Rewrite) -> DataFrame:
+        matched = self._join(stored, keys, "left_semi").select(*self.spec.columns)
+        others = self._join(stored, keys, "left_anti")
+        return union_all([others, conform(rewrite(matched), self.spec)])
+
     def _month(self) -> Column:
-        return MONTH.start(self.spec.month_of)
+        """The month of a row's folder, or null for the folder of the rows without one."""
+        day = self.spec.month_of
+        return F.when(PLAUSIBLE_DATES.holds(day), MONTH.start(day)) if day else F.lit(None)
+
+    def _rows_per_month(self, rows: DataFrame) -> dict[str, int]:
+        """Collects one row per plausible month at most."""
+        counted = rows.groupBy(self._month()).count().collect()
+        return {str(month or NO_MONTH): count for month, count in counted}
+
+    def _months_holding(self, keys: DataFrame, base: Version) -> Collection[str]:
+        """The months in which rows that match ``keys`` may lie."""
+        if not (self.spec.month_of and base.folders):
+            return set(base.folders.values())
+        dated = keys if self.spec.month_of in keys.columns else self.matching(keys)
+        return self._rows_per_month(dated)
 
-    def _month_folders(self, write: str) -> dict[str, str]:
+    def _folders_of(self, write: str) -> dict[str, str]:
+        if not self.spec.month_of:
+            return {write: NO_MONTH}
         prefix = f"{MONTH_FOLDER}="
         names = Folder(self._spark, self._path(write)).names()
         return {f"{write}/{n}": n.removeprefix(prefix) for n in names if n.startswith(prefix)}
 
-    def _folders_holding(self, keys: DataFrame, base: Version) -> list[str]:
-        """The folders in which rows that match ``keys`` may lie."""
-        if not (self.spec.month_of and base.folders):
-            return list(base.folders)
-        if self.spec.month_of not in keys.columns:
-            keys = self.matching(keys)
-        found = keys.select(self._month().cast("string")).distinct().collect()
-        months = {month or UNDATED for (month,) in found}
-        return [folder for folder, month in base.folders.items() if month in months]
-
-    def _publish(self, kept: Version, rows: DataFrame, marks: Marks | None) -> list[str]:
-        """Publish ``rows`` and what is ``kept`` as the next version; return the new folders."""
-        write = f"v{kept.number + 1}-{uuid.uuid4().hex}"
-        rows = conform(rows, self.spec)
-        if self.spec.month_of:
-            by_month = rows.withColumn(MONTH_FOLDER, self._month())
-            by_month.write.partitionBy(MONTH_FOLDER).parquet(self._path(write))
-            written = self._month_folders(write)
-        else:
-            rows.write.parquet(self._path(write))
-            written = {write: None}
-        folders = {**kept.folders, **written}
-        self._commit(Version(kept.number + 1, folders, {**kept.marks, **(marks or {})}))
-        return list(written)
+    def _publish(
+        self, kept: Version, rows: DataFrame, marks: Marks | None, gather: bool = False
+    ) -> Version:
+        """Publish ``rows`` and what is ``kept`` as the next version; return its new part."""
+        number, spec = kept.number + 1, self.spec.extended(**kept.columns)
+        undeclared = [name for name in kept.columns if name not in self.spec.columns]
+        blanks = {name: F.lit(None) for name in undeclared if name not in rows.columns}
+        rows = conform(rows.withColumns(blanks), spec)
+
+        by_month = {MONTH_FOLDER: self._month()} if spec.month_of else {}
+        rows = rows.withColumns(by_month)
+        if gather:
+            rows = rows.hint("rebalance", *by_month)
+        write = f"v{number}-{uuid.uuid4().hex}"
+        rows.write.parquet(self._path(write), partitionBy=list(by_month))
+
+        marks = {**kept.marks, **(marks or {})}
+        added = Version(number, self._folders_of(write), marks, spec.columns, spec.month_of)
+        self._commit(replace(added, folders={**kept.folders, **added.folders}))
+        return added
 
     def _commit(self, version: Version) -> None:
         self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        log.info("published version %d of %s", version.number, self.spec.full_name)
         if self._catalog_prefix:
             folders = {self._path(folder): month for folder, month in version.folders.items()}
             register_table(self._spark, self._catalog_prefix, self.spec, self._home, folders)
@@ -234,17 +300,34 @@ class Warehouse(SourceTables):
     def delivered(self, table: TableSpec) -> DataFrame:
         return self.table(table).read()
 
+    def _without_copies(self, rows: DataFrame) -> DataFrame:
+        """Loading has dropped the copies, so stored rows need no shuffle."""
+        return rows
+
+    def _found_schema(self, table: TableSpec) -> StructType:
+        stored = self.table(table)
+        written = stored.version().columns
+        return StructType([column for column in stored.read().schema if column.name in written])
+
     def save_result(
         self, namespace: str, name: str, rows: DataFrame, marks: Marks | None = None
     ) -> DataFrame:
         """Replace a table that takes its columns from ``rows``, and return it as stored."""
         table = self.table(TableSpec(namespace, name, dict(rows.dtypes)))
-        table.replace(rows, {**(marks or {}), "columns": table.spec.columns})
+        table.replace(rows, marks)
         return table.read()
 
-    def result_table(self, namespace: str, name: str) -> StoredTable:
-        """A table that ``save_result`` stored, such as a report, an audit or a model's quality."""
-        marks = self.table(TableSpec(namespace, name, {})).marks()
-        if "columns" not in marks:
-            raise FileNotFoundError(f"{self.root} holds no result {namespace}.{name}")
-        return self.table(TableSpec(namespace, name, marks["columns"]))
+    def stored_table(self, namespace: str, name: str) -> StoredTable:
+        """Any published table by name, such as a report, an audit or a model's quality."""
+        version = self.table(TableSpec(namespace, name, {})).version()
+        if not version.number:
+            raise FileNotFoundError(f"{self.root} holds no table {namespace}.{name}")
+        return self.table(TableSpec(namespace, name, version.columns, month_of=version.month_of))
+
+    def stored_tables(self) -> list[StoredTable]:
+        return [
+            self.stored_table(namespace, name)
+            for namespace in Folder(self.spark, self.root).names()
+            for name in Folder(self.spark, f"{self.root}/{namespace}").names()
+            if self.table(TableSpec(namespace, name, {})).exists()
+        ]

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from repcadence.functions.numbers import from_cents, money_total, or_zero, ratio, to_cents
-from repcadence.functions.periods import MONTH, DateRange
+from repcadence.functions.numbers import from_cents, or_zero, ratio, to_cents
+from repcadence.functions.periods import MONTH
 from repcadence.operators.asof import asof_join
 from repcadence.operators.joins import union_all
 from repcadence.operators.timeseries import sums
@@ -28,7 +28,10 @@ from repcadence.sources.warehouse import Warehouse
 from repcadence.streaming.runtime import CATCH_UP, Batch, Trigger, opened, start, without_copies
 
 _STATUSES = (LOADED, MALFORMED, MISSING_KEY)
-_LEDGER_TOTALS = {**{f"{status}_lines": "bigint" for status in _STATUSES}, "loaded_revenue": TOTAL_AMOUNT}
+_LEDGER_TOTALS = {
+    **{f"{status}_lines": "bigint" for status in _STATUSES},
+    "loaded_revenue": TOTAL_AMOUNT,
+}
 _DEAL_COLUMNS = dict.fromkeys(DEAL_KEY, "bigint")
 
 FILE_LEDGER = TableSpec(
@@ -40,45 +43,65 @@ FILE_LEDGER = TableSpec(
 GOAL_PROGRESS = TableSpec(
     "report",
     "goal_progress",
-    {**GOALS.columns, "booked_sales_dollars": TOTAL_AMOUNT, "attainment": "double", "reached_on": "date"},
+    {
+        **GOALS.columns,
+        "booked_sales_dollars": TOTAL_AMOUNT,
+        "attainment": "double",
+        "reached_on": "date",
+    },
     key=REP_MONTH,
     month_of="month_start_date",
 )
 DEAL_BOOKING_DAYS = TableSpec(
-    "fact", "deal_booking_days", {**_DEAL_COLUMNS, "booked_date": "date"}, month_of="booked_date"
+    "fact",
+    "deal_booking_days",
+    {**_DEAL_COLUMNS, "booked_date": "date"},
+    key=(*DEAL_KEY, "booked_date"),
+    month_of="booked_date",
 )
 UNBOOKED_ACCEPTANCES = TableSpec(
     "report",
     "unbooked_acceptances",
-    {"quote_id": "bigint", **_DEAL_COLUMNS, "accepted_date": "date", "due_date": "date", "quote_amount": AMOUNT},
+    {
+        "quote_id": "bigint",
+        **_DEAL_COLUMNS,
+        "accepted_date": "date",
+        "due_date": "date",
+        "quote_amount": AMOUNT,
+    },
     key=("quote_id",),
     month_of="accepted_date",
 )
 
 
+def _ledger_entries(parsed: DataFrame) -> DataFrame:
+    """What each parsed line, headers included, adds to the ledger row of its file."""
+    status = F.col("status")
+    return parsed.select(
+        "file_name",
+        *((status == name).cast("int").alias(f"{name}_lines") for name in _STATUSES),
+        F.col("revenue_amt").alias("loaded_revenue"),
+        F.when(status != LOADED, F.col("line_no")).alias("first_bad_line_no"),
+    )
+
+
+def _ledger_totals(entries: DataFrame) -> DataFrame:
+    first_bad_line = F.min("first_bad_line_no").alias("first_bad_line_no")
+    return entries.groupBy("file_name").agg(*sums(entries, list(_LEDGER_TOTALS)), first_bad_line)
+
+
 def load_order_files(
     file_lines: DataFrame, warehouse: Warehouse, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Append good lines, quarantine bad ones, and keep a ledger of what each file has brought."""
-    loaded, rejected = opened(warehouse, LOADED_ORDER_LINES), opened(warehouse, REJECTED_ORDER_LINES)
-    ledger, status = opened(warehouse, FILE_LEDGER), F.col("status")
+    specs = LOADED_ORDER_LINES, REJECTED_ORDER_LINES, FILE_LEDGER
+    loaded, rejected, ledger = (opened(warehouse, spec) for spec in specs)
 
     def apply(batch: Batch) -> None:
         batch.append(loaded, loaded_lines(batch.rows))
         batch.append(rejected, rejected_lines(batch.rows))
-        entries = batch.rows.groupBy("file_name").agg(
-            *(F.count_if(status == name).alias(f"{name}_lines") for name in _STATUSES),
-            money_total("revenue_amt").alias("loaded_revenue"),
-            F.min(F.when(status != LOADED, F.col("line_no"))).alias("first_bad_line_no"),
-        )
-
-        def added_to(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(entries).groupBy("file_name").agg(
-                *sums(stored, list(_LEDGER_TOTALS)), F.min("first_bad_line_no").alias("first_bad_line_no")
-            )
-
         if batch.is_new_to(ledger):
-            ledger.merge(entries.select("file_name"), added_to, batch.marks)
+            ledger.accumulate(_ledger_entries(batch.rows), _ledger_totals, batch.marks)
 
     return start("order_files", parse_order_lines(file_lines), warehouse, apply, trigger)
 
@@ -116,8 +139,9 @@ def track_goal_attainment(
         table.merge(batch.rows.select(*REP_MONTH), lambda _: progress)
 
     running = [F.sum(F.when(F.col("day") <= day, F.col("cents"))) for day in range(1, 32)]
+    counted = booked_lines.where(settings.calendar.holds("booked_date"))
     totals = (
-        without_copies(booked_lines.where(settings.calendar.holds("booked_date")), BOOKED_LINES)
+        without_copies(counted, BOOKED_LINES, "rep_id", "booked_date", "revenue_amt")
         .withColumns({"day": F.dayofmonth("booked_date"), "cents": to_cents("revenue_amt")})
         .groupBy("rep_id", MONTH.start("booked_date").alias("month_start_date"))
         .agg(F.array(*running).alias("running"))
@@ -138,12 +162,12 @@ def watch_unbooked_acceptances(
     It covers the quotes that are accepted and fall due within the calendar. The days on which each
     deal booked are stored as well, since a line may arrive before its quote or long after it.
     """
-    booking_days, alerts = opened(warehouse, DEAL_BOOKING_DAYS), opened(warehouse, UNBOOKED_ACCEPTANCES)
-    deal = list(DEAL_KEY)
+    booking_days = opened(warehouse, DEAL_BOOKING_DAYS)
+    alerts, deal = opened(warehouse, UNBOOKED_ACCEPTANCES), list(DEAL_KEY)
 
     def apply(batch: Batch) -> None:
-        batch.append(booking_days, batch.rows.select(*DEAL_BOOKING_DAYS.columns).dropna().distinct())
-        accepted = batch.rows.where(F.isnotnull("quote_id")).select(*UNBOOKED_ACCEPTANCES.columns)
+        batch.append(booking_days, batch.rows_of(DEAL_BOOKING_DAYS).distinct())
+        accepted = batch.rows_of(UNBOOKED_ACCEPTANCES)
         deals = batch.rows.select(*deal).distinct()
 
         def still_open(stored: DataFrame) -> DataFrame:

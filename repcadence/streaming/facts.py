@@ -1,73 +1,78 @@
 """Keeping the daily and the finished monthly fact current as quotes and booked lines arrive.
 
-The state holds running totals, and each batch stores those that it changed. The streams must
-therefore cover the whole history; in return, a job may be stopped for a refresh of the same table
-and resumed without counting anything twice.
+The job holds no streaming state. It appends what arrives to the warehouse's raw tables, and those
+tell it which rows it has counted. So it can take over from a load and refresh without replaying
+history, and may be stopped for the next refresh and resumed without counting anything twice.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from repcadence.functions.periods import MONTH, DateRange
-from repcadence.operators.timeseries import date_span, for_each_period
-from repcadence.plans.activity import all_events, daily_totals, had_event
-from repcadence.plans.dense import overlay_totals, period_totals
-from repcadence.plans.refresh import monthly_marks, published_settings
-from repcadence.plans.tiering import with_rep_status
-from repcadence.schemas import BOOKED_LINES, DAILY_FACT, MONTHLY_FACT, QUOTES
-from repcadence.session import staged
+from repcadence.operators.joins import union_all
+from repcadence.plans.activity import all_events, daily_totals
+from repcadence.plans.incremental import add_to_monthly_fact
+from repcadence.plans.marks import cutoff_marks, has_marks, monthly_marks, published_cutoff
+from repcadence.schemas import BOOKED_LINES, DAILY_FACT, MONTHLY_FACT, QUOTES, TableSpec
+from repcadence.session import cached, side_by_side
 from repcadence.settings import Settings
 from repcadence.sources.tables import SourceTables
-from repcadence.sources.warehouse import Warehouse
-from repcadence.streaming.runtime import CATCH_UP, Batch, Trigger, opened, start, without_copies
-
+from repcadence.sources.warehouse import StoredTable, Warehouse
+from repcadence.streaming.runtime import CATCH_UP, Batch, Trigger, opened, start
 
-def _events(quotes: DataFrame, booked_lines: DataFrame) -> DataFrame:
-    return all_events(without_copies(quotes, QUOTES), without_copies(booked_lines, BOOKED_LINES))
+_FEEDS = (QUOTES, BOOKED_LINES)
 
 
-def maintain_daily_fact(
-    quotes: DataFrame, booked_lines: DataFrame, warehouse: Warehouse, trigger: Trigger = CATCH_UP
-) -> StreamingQuery:
-    """Upsert the daily rows that each batch adds to."""
-    table = opened(warehouse, DAILY_FACT)
-    totals = daily_totals(_events(quotes, booked_lines))
-    return start("daily_fact", totals, warehouse, lambda batch: table.upsert(batch.rows), trigger)
+def _open_fact(warehouse: Warehouse, spec: TableSpec, settings: Settings | None) -> StoredTable:
+    """The stored fact, or a new and empty one. It must hold what the raw tables hold."""
+    fact, raw = warehouse.table(spec), [warehouse.table(feed) for feed in _FEEDS]
+    if not fact.marks():
+        if any(table.version().folders for table in raw):
+            raise ValueError(f"{spec.name} lacks the rows loaded so far; run a refresh first")
+        built_with = monthly_marks(settings or Settings(), True) if spec is MONTHLY_FACT else {}
+        fact.clear({**cutoff_marks(None), **built_with})
+    elif published_cutoff(fact):
+        raise ValueError(f"{spec.name} stops at a cutoff; refresh it without one first")
+    elif fact.version().folders and not all(table.exists() for table in raw):
+        raise ValueError(f"the rows behind {spec.name} are not in the warehouse; load them first")
+    elif spec is MONTHLY_FACT and settings and not has_marks(fact, monthly_marks(settings, True)):
+        raise ValueError(f"{spec.name} is untiered or has other settings; run a refresh first")
+    return fact
 
 
-def maintain_monthly_fact(
+def maintain_facts(
     quotes: DataFrame,
     booked_lines: DataFrame,
     sources: SourceTables,
     warehouse: Warehouse,
-    settings: Settings = Settings(),
+    settings: Settings | None = None,
+    facts: Sequence[TableSpec] = (DAILY_FACT, MONTHLY_FACT),
     trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
-    """Leave a gap-free, tiered monthly fact after every batch; ``sources`` gives roster and goals.
+    """Add each batch's new rows to ``facts``, leaving them as a refresh would.
 
-    Only the reps in a batch are worked out again. Months before the batch's earliest event are
-    not rewritten: they only gain the rows of new series.
+    ``sources`` gives the roster and goals. Without ``settings``, a stored monthly fact keeps its
+    own. The raw tables are written last, so a repeated batch still knows which rows were new.
     """
-    table, calendar = warehouse.table(MONTHLY_FACT), settings.calendar
-    marks = monthly_marks(settings, tiered=True)
-    if not table.version().folders:
-        table.clear(marks)
-    elif not marks.items() <= table.marks().items():
-        raise ValueError(f"the stored monthly fact is untiered or has {published_settings(table)}")
+    tables = [_open_fact(warehouse, spec, settings) for spec in facts]
+    stored_quotes, stored_lines = (opened(warehouse, feed) for feed in _FEEDS)
+
+    def add_to(fact: StoredTable, events: DataFrame, batch: Batch) -> None:
+        if fact.spec is DAILY_FACT:
+            fact.accumulate(events, daily_totals, batch.marks)
+        else:
+            add_to_monthly_fact(events, fact, sources, batch.marks)
 
     def apply(batch: Batch) -> None:
-        months = date_span(batch.rows, MONTH.column)
-        if months is None:
-            return
-        moved = DateRange(months.start, calendar.end)
-        with staged(batch.rows.select("rep_id").distinct()) as reps:
-            stored = table.matching(reps)
-            rep_ids = stored.select("rep_id").union(batch.rows.select("rep_id"))
-            dense = overlay_totals(stored.where(had_event()), batch.rows, calendar)
-            rows = with_rep_status(dense, sources, settings.tiers, rep_ids)
-            changed = rows.where(MONTH.touches(moved) | ~F.col("is_known"))
-            table.merge(for_each_period(reps, MONTH, moved), lambda _: changed)
+        with (
+            cached(stored_quotes.lacking(batch.rows_of(QUOTES))) as new_quotes,
+            cached(stored_lines.lacking(batch.rows_of(BOOKED_LINES))) as new_lines,
+        ):
+            for fact in filter(batch.is_new_to, tables):
+                add_to(fact, all_events(new_quotes, new_lines), batch)
+            new_rows = {stored_quotes: new_quotes, stored_lines: new_lines}
+            side_by_side(warehouse.spark, lambda table: table.append(new_rows[table]), new_rows)
 
-    totals = period_totals(_events(quotes, booked_lines), MONTH, calendar)
-    return start("monthly_fact", totals, warehouse, apply, trigger)
+    feeds = [quotes.select(*QUOTES.columns), booked_lines.select(*BOOKED_LINES.columns)]
+    return start("facts", union_all(feeds), warehouse, apply, trigger)

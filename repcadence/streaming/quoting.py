@@ -6,15 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from repcadence.functions.numbers import or_zero, ratio
 from repcadence.functions.periods import MONTH, DateRange
-from repcadence.operators.joins import union_all
 from repcadence.operators.timeseries import date_span, roll_up, sums
 from repcadence.plans.activity import ACCEPTANCE, ISSUE, events_of
 from repcadence.plans.dense import period_totals
-from repcadence.plans.merges import apply_quote_changes, pending_quote_changes, quote_versions
+from repcadence.plans.merges import apply_quote_changes, pending_quote_changes
 from repcadence.schemas import QUOTES, REP_MONTH, TOTAL_AMOUNT, TableSpec
 from repcadence.session import staged
 from repcadence.settings import Settings
-from repcadence.sources.tables import SourceTables
+from repcadence.sources.tables import RevisedTables, SourceTables
 from repcadence.sources.warehouse import Warehouse
 from repcadence.streaming.runtime import CATCH_UP, Batch, Trigger, opened, start, without_copies
 
@@ -59,11 +58,13 @@ def _monthly_figures(quotes: DataFrame, calendar: DateRange) -> DataFrame:
     return period_totals(signed, MONTH, calendar, ["rep_id"], list(_QUOTE_FIGURES))
 
 
-def _with_closed_rate(figures: DataFrame) -> DataFrame:
+def _net_figures(figures: DataFrame) -> DataFrame:
     """The rep-months that still have an issue or an acceptance, with their closed rate."""
     issued, accepted = F.col("issued_quote_count"), F.col("accepted_quote_count")
-    return figures.where(issued + accepted > 0).withColumn(
-        "closed_rate", or_zero(ratio(accepted, issued))
+    return (
+        roll_up(figures, REP_MONTH, list(_QUOTE_FIGURES))
+        .where(issued + accepted > 0)
+        .withColumn("closed_rate", or_zero(ratio(accepted, issued)))
     )
 
 
@@ -81,18 +82,14 @@ def follow_quote_changes(
     table, calendar = warehouse.table(REP_QUOTE_FIGURES), settings.calendar
     if not table.exists():
         stored_quotes = warehouse.delivered(QUOTES).withColumn("sign", F.lit(1))
-        table.replace(_with_closed_rate(_monthly_figures(stored_quotes, calendar)))
+        table.replace(_net_figures(_monthly_figures(stored_quotes, calendar)))
 
     def adjust_figures(pending: DataFrame, batch: Batch) -> None:
-        versions = zip(quote_versions(pending, warehouse), (-1, 1))
-        signed = union_all(quotes.withColumn("sign", F.lit(sign)) for quotes, sign in versions)
-        with staged(_monthly_figures(signed, calendar)) as differences:
-
-            def adjusted(stored: DataFrame) -> DataFrame:
-                both = union_all([stored, differences])
-                return _with_closed_rate(roll_up(both, REP_MONTH, list(_QUOTE_FIGURES)))
-
-            table.merge(differences.select(*REP_MONTH), adjusted, batch.marks)
+        revised = RevisedTables(warehouse, {QUOTES: pending})
+        withdrawn = revised.withdrawn(QUOTES).withColumn("sign", F.lit(-1))
+        replacements = revised.replacements(QUOTES).withColumn("sign", F.lit(1))
+        with staged(_monthly_figures(withdrawn.unionByName(replacements), calendar)) as differences:
+            table.accumulate(differences, _net_figures, batch.marks)
 
     def apply(batch: Batch) -> None:
         with staged(pending_quote_changes(batch.rows, warehouse)) as pending:
@@ -123,6 +120,7 @@ def maintain_rolling_quotes(
     """
     accounts, windows = opened(warehouse, WEEKLY_ACCOUNT_QUOTES), opened(warehouse, ROLLING_QUOTES)
     window_days, key = 7 * WINDOW_WEEKS, list(ROLLING_QUOTES.key)
+    customers = F.count_distinct("customer_id").alias("quoted_customers")
 
     def apply(batch: Batch) -> None:
         weeks = date_span(batch.rows, "week_start_date")
@@ -132,15 +130,17 @@ def maintain_rolling_quotes(
         changed = _in_windows(batch.rows).select(*key).distinct()
         with staged(changed.join(sources.outside_reps(), "rep_id", "left_semi")) as changed:
             nearby = accounts.read(weeks.starting_earlier(window_days).ending_later(window_days))
-            counted = (
+            recounted = (
                 _in_windows(nearby)
                 .join(changed, key, "left_semi")
                 .groupBy(*key, F.date_add("window_start", window_days - 1).alias("window_last_day"))
-                .agg(*sums(nearby, list(_ISSUES)), F.count_distinct("customer_id").alias("quoted_customers"))
+                .agg(*sums(nearby, list(_ISSUES)), customers)
             )
-            windows.merge(changed, lambda _: counted)
+            windows.merge(changed, lambda _: recounted)
 
     account = ["rep_id", "customer_id"]
-    issues = events_of(without_copies(quotes, QUOTES), [ISSUE], account, list(_ISSUES))
+    counted = quotes.where(settings.calendar.holds("issued_date"))
+    counted = without_copies(counted, QUOTES, *account, "issued_date", "quote_amount")
+    issues = events_of(counted, [ISSUE], account, list(_ISSUES))
     weekly = period_totals(issues, settings.week, settings.calendar, account, list(_ISSUES))
     return start("rolling_quotes", weekly, warehouse, apply, trigger)

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from repcadence.plans.marks import has_marks
 from repcadence.schemas import TableSpec
 from repcadence.session import staged
 from repcadence.sources.warehouse import Marks, StoredTable, Warehouse
@@ -33,9 +34,9 @@ def landed_files(
     return reader.parquet(str(folder))
 
 
-def without_copies(stream: DataFrame, table: TableSpec) -> DataFrame:
-    """Pass each row once, however many batches later its copies arrive."""
-    return stream.dropDuplicates(list(table.key))
+def without_copies(stream: DataFrame, table: TableSpec, *columns: str) -> DataFrame:
+    """Pass each row's ``columns`` once, however many batches later its copies arrive."""
+    return stream.select(*table.key, *columns).dropDuplicates(list(table.key))
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,11 @@ class Batch:
         return {f"last_batch_of_{self.job}": self.number}
 
     def is_new_to(self, table: StoredTable) -> bool:
-        return not self.marks.items() <= table.marks().items()
+        return not has_marks(table, self.marks)
+
+    def rows_of(self, table: TableSpec) -> DataFrame:
+        """One table's rows, in a batch from the union of several feeds."""
+        return self.rows.dropna(subset=list(table.key)).select(*table.columns)
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
         if self.is_new_to(table):

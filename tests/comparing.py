@@ -55,7 +55,9 @@ def assert_same_rows(found: DataFrame, expected: DataFrame) -> None:
     assert_same_table(found.toArrow(), expected.toArrow())
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str, ordered: bool = False) -> None:
+def assert_matches_sql(
+    result: DataFrame, statement: str, folder: str, ordered: bool = False
+) -> None:
     assert_same_table(result.toArrow(), run_sql(statement, folder), ordered)
 
 

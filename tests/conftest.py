@@ -102,3 +102,5 @@ def at_scale(set_conf, monkeypatch):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr("repcadence.operators.joins.ROWS_PER_TASK", 5)
+    monkeypatch.setattr("repcadence.operators.joins.MOST_LISTED_IDS", 0)
+    monkeypatch.setattr("repcadence.sources.warehouse.SMALL_CHANGE_ROWS", 0)

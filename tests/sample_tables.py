@@ -54,9 +54,10 @@ _TYPES = {
 def parse(table: TableSpec, text: str) -> list[tuple]:
     """Rows from comma-separated lines. An empty field is null."""
     readers = [_TYPES[sql_type][1] for sql_type in table.columns.values()]
+    lines = [line.strip().split(",") for line in text.strip().splitlines()]
     return [
-        tuple(read(field) if field else None for read, field in zip(readers, line.strip().split(",")))
-        for line in text.strip().splitlines()
+        tuple(read(field) if field else None for read, field in zip(readers, fields))
+        for fields in lines
     ]
 
 
@@ -130,7 +131,10 @@ class _Awkward:
         *(date(2026, 2, 28), date(2026, 3, 1), date(2026, 3, 31), date(2026, 4, 1)),
         date(2052, 2, 29),
     )
-    ODD_TEXT = (None, "", " padded ", 'comma, "quote" \\', "two\nlines", "é\U0001f3e0" * 60, "x" * 100)
+    ODD_TEXT = (
+        *(None, "", " padded ", 'comma, "quote" \\', "two\nlines"),
+        *("é\U0001f3e0" * 60, "x" * 100),
+    )
 
     def __init__(self, seed: int):
         self.random = random.Random(seed)
@@ -223,7 +227,12 @@ def awkward(seed: int = 1) -> dict[TableSpec, list[tuple]]:
             (4, "", None),
             (5, "Summit", "y" * 51),
         ],
-        PROJECT_TYPES: [(1, "Phase", TRACT), (2, "z" * 101, TRACT), (3, "Deck", "Refit"), (4, "Odd")],
+        PROJECT_TYPES: [
+            (1, "Phase", TRACT),
+            (2, "z" * 101, TRACT),
+            (3, "Deck", "Refit"),
+            (4, "Odd"),
+        ],
         HOLIDAYS: parse(HOLIDAYS, "2025-07-04,A\n2025-07-04,B\n2025-07-05,C\n2024-01-01,\n,D"),
         ORG_UNITS: parse(
             ORG_UNITS,

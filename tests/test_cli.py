@@ -7,6 +7,7 @@ import pytest
 
 from repcadence.catalogue import QUERIES
 from repcadence.cli import main
+from repcadence.plans.refresh import refresh_daily
 from repcadence.schemas import BOOKED_LINES, DAILY_FACT, ORDER_FILE_LINES, QUOTE_CHANGES, QUOTES
 from repcadence.streaming.bookings import GOAL_PROGRESS
 from tests.comparing import tuples
@@ -53,17 +54,32 @@ def test_feeds_are_merged_into_the_stored_tables(run, warehouse, tables_of):
             ORDER_FILE_LINES: [(1, "orders.csv", 2, "9,1,1,1,1,1,2025-01-03,7,4,3")],
         }
     )
-    for table in (QUOTES, BOOKED_LINES, DAILY_FACT):
+    for table in (QUOTES, BOOKED_LINES):
         warehouse.table(table).clear()
-    run("merge-quotes", tables.path(QUOTE_CHANGES))
-    run("merge-orders", tables.path(ORDER_FILE_LINES))
-    assert tuples(warehouse.delivered(DAILY_FACT), "issued_quote_dollars") == [(5,)]
+    refresh_daily(warehouse, warehouse)
+    run("correct", "--quote-changes", tables.path(QUOTE_CHANGES))
+    run("correct", "--order-lines", tables.path(ORDER_FILE_LINES))
+    figures = "issued_quote_dollars", "booked_sales_dollars"
+    assert tuples(warehouse.delivered(DAILY_FACT), *figures) == [(0, 7), (5, 0)]
     assert tuples(warehouse.delivered(BOOKED_LINES), "order_line_id") == [(9,)]
 
 
 def test_streams_and_models_run_from_the_command_line(run, warehouse, worked_example, tmp_path):
+    sources = "--sources", worked_example.folder
     (tmp_path / BOOKED_LINES.name).mkdir()
     shutil.copy(worked_example.path(BOOKED_LINES), tmp_path / BOOKED_LINES.name)
-    run("stream", "goals", str(tmp_path), "--sources", worked_example.folder)
+    run("stream", "goals", str(tmp_path), *sources)
     assert warehouse.delivered(GOAL_PROGRESS).where("reached_on IS NOT NULL").count() == 2
-    assert run("train", "goal_miss", "--sources", worked_example.folder, output=True).count() == 1
+    assert run("train", "goal_miss", *sources, output=True).count() == 1
+    assert run("score", "goal_miss", "2025-06-01..2025-06-30", *sources, output=True).count() == 1
+
+
+def test_stored_tables_can_be_listed_and_tidied(run, awkward, capsys):
+    findings = run("audit", "overlong_text", "--sources", awkward.folder, output=True)
+    assert not findings.isEmpty()
+    run("compact", "audit.overlong_text")
+    run("status")
+    run("superseded")
+    status, superseded = capsys.readouterr().out.splitlines()
+    assert status.split() == ["audit.overlong_text", "v2", "{}"]
+    assert "/audit/overlong_text/data/v1-" in superseded

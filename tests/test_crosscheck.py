@@ -22,6 +22,9 @@ SIZE_DEPENDENT = [
     "entitled_scorecards",
     "departed_rep_accounts",
     "account_teams",
+    "entitled_rows",
+    "incremental_daily_fact",
+    "open_quote_outlook",
 ]
 # The queries that must return rows, or take care to return none, when there is no data.
 SENSITIVE_TO_EMPTINESS = [
@@ -35,6 +38,9 @@ SENSITIVE_TO_EMPTINESS = [
     "tier_outlook",
     "account_teams",
     "leading_indicator_correlation",
+    "tier_distribution",
+    "drill_through_rows",
+    "entitled_rows",
 ]
 
 

@@ -4,10 +4,24 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
-from repcadence.functions.numbers import correlation, money_sum, money_total, percent, ratio, rounded
-from repcadence.functions.periods import DAY, MONTH, QUARTER, WEEK, DateRange, business_days, weeks_from
+from repcadence.functions.numbers import (
+    correlation,
+    money_sum,
+    money_total,
+    percent,
+    ratio,
+    rounded,
+)
+from repcadence.functions.periods import (
+    DAY,
+    MONTH,
+    QUARTER,
+    WEEK,
+    DateRange,
+    business_days,
+    weeks_from,
+)
 from repcadence.plans.calendar import build_calendar, trailing_working_days
 from repcadence.session import small_frame
 from repcadence.settings import Settings, TierRules
@@ -51,9 +65,14 @@ def test_correlation_is_null_when_a_side_is_constant(spark):
     ],
 )
 def test_periods_on_both_sides_of_their_origin(spark, grain, expected_start):
-    days = spark.range(800).select(F.date_add(F.lit(date(2000, 1, 1)), F.col("id").cast("int")).alias("day"))
+    days = spark.range(800).selectExpr("DATE '2000-01-01' + int(id) AS day")
     rows = days.select("day", grain.start("day"), grain.first_day(grain.number("day"))).collect()
     assert all(start == renumbered == expected_start(day) for day, start, renumbered in rows)
+    for day, start, _ in rows:
+        period = grain.periods_of(DateRange(day, day))
+        assert period.start == start == expected_start(period.end)
+        assert not grain.is_one_period(period.ending_later(1))
+        assert grain.periods_of(period, earlier=1).start == expected_start(start - timedelta(1))
 
 
 def test_business_days_between_any_two_weekdays(spark):

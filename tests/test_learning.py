@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from repcadence.functions.periods import DateRange, month_start
 from repcadence.learning import queries, rep_models
 from repcadence.learning.discovery import discover_indicators
-from repcadence.learning.fitting import load_model
 from repcadence.learning.quote_acceptance import train_quote_acceptance
+from repcadence.learning.scoring import score
 from repcadence.learning.segments import HABITS, learn_segments, quoting_habits
 from repcadence.model import LiveModel
 from repcadence.schemas import (
@@ -53,7 +53,7 @@ def assert_classifies(scored, warehouse, name, least_auc):
     labels, scores = rows.iloc[:, -2], rows.iloc[:, -1]
     assert scores.between(0, 1).all()
     assert roc_auc(labels, scores) >= least_auc
-    reported = warehouse.result_table("model", name).read().first()
+    reported = warehouse.stored_table("model", name).read().first()
     assert reported.cases == len(labels)
     assert reported.roc_auc == pytest.approx(roc_auc(labels, scores), abs=1e-3)
     assert reported.predicted_rate == pytest.approx(scores.mean())
@@ -63,14 +63,16 @@ def assert_classifies(scored, warehouse, name, least_auc):
 def test_goal_miss(largest, warehouse):
     scored = rep_models.train_goal_miss(largest, warehouse, NEW_YEAR)
     cases = """
-        SELECT rep_id, month_start_date, goal_amount, (booked < goal_amount)::INT FROM roster_activity
+        SELECT rep_id, month_start_date, goal_amount, (booked < goal_amount)::INT
+        FROM roster_activity
         WHERE goal_amount > 0 AND NOT has_left AND year(month_start_date) = 2026
     """
     assert_cases(scored, cases, largest)
     assert_classifies(scored, warehouse, "goal_miss", 0.66)
 
-    later = rep_models.goal_miss_cases(largest).where(F.col("month_start_date") >= NEW_YEAR)
-    assert tuples(later.scored(load_model(warehouse, "goal_miss"))) == tuples(scored)
+    later = tuples(score("goal_miss", largest, warehouse, DateRange(NEW_YEAR, date(2026, 4, 1))))
+    assert [case for case in later if case[1].month < 4] == tuples(scored.drop("missed"))
+    assert {case[1].month for case in later} == {1, 2, 3, 4}
 
 
 def test_departure_risk(largest, warehouse):
@@ -103,10 +105,11 @@ def test_booking_forecast(generated, warehouse):
     assert_cases(scored, cases, generated)
     rows = scored.toPandas().astype({"actual_dollars": float})
     forecast, baseline = (
-        (rows[name] - rows.actual_dollars).abs().mean() for name in ("forecast_dollars", "baseline_dollars")
+        (rows[name] - rows.actual_dollars).abs().mean()
+        for name in ("forecast_dollars", "baseline_dollars")
     )
     assert np.isfinite(rows.forecast_dollars).all() and forecast <= 0.95 * baseline
-    reported = warehouse.result_table("model", "booking_forecast").read().first()
+    reported = warehouse.stored_table("model", "booking_forecast").read().first()
     assert reported[1:] == pytest.approx((forecast, baseline))
 
 
@@ -156,7 +159,8 @@ def test_predictions_do_not_depend_on_the_future(generated, warehouse, train, he
     ],
 )
 def test_scant_or_dirty_history_still_gives_every_case_a_prediction(request, spark, query, tables):
-    predictions = [row[-1] for row in query(spark, request.getfixturevalue(tables).folder).collect()]
+    folder = request.getfixturevalue(tables).folder
+    predictions = [row[-1] for row in query(spark, folder).collect()]
     assert np.isfinite(predictions).all()
     assert bool(predictions) == (tables == "awkward")
 
@@ -164,7 +168,8 @@ def test_scant_or_dirty_history_still_gives_every_case_a_prediction(request, spa
 def test_segments_are_compact_and_stored(generated, warehouse):
     segmented = learn_segments(quoting_habits(generated), warehouse)
     habits = """
-        SELECT rep_id, count(*), count(accepted_date) / count(*), sum(quote_amount)::DOUBLE / count(*),
+        SELECT rep_id, count(*), count(accepted_date) / count(*),
+               sum(quote_amount)::DOUBLE / count(*),
                coalesce(sum(quote_direct_margin), 0)::DOUBLE / sum(quote_amount)::DOUBLE
         FROM calendar_quotes SEMI JOIN outside_reps USING (rep_id)
         GROUP BY ALL HAVING sum(quote_amount) > 0
@@ -174,12 +179,12 @@ def test_segments_are_compact_and_stored(generated, warehouse):
     reps = segmented.toPandas()
     points = reps[list(HABITS)].pipe(lambda values: (values - values.mean()) / values.std(ddof=0))
     centres = points.groupby(reps.segment).mean()
-    distances = pd.DataFrame({n: ((points - centre) ** 2).sum(axis=1) for n, centre in centres.iterrows()})
+    distances = centres.T.apply(lambda centre: ((points - centre) ** 2).sum(axis=1))
     assert list(centres.index) == [0, 1, 2, 3]
     assert (distances.idxmin(axis=1) == reps.segment).mean() >= 0.97
     assert distances.to_numpy()[reps.index, reps.segment].sum() <= 0.65 * (points**2).sum().sum()
 
-    sizes = tuples(warehouse.result_table("model", "rep_segments").read(), "segment", "rep_count")
+    sizes = tuples(warehouse.stored_table("model", "rep_segments").read(), "segment", "rep_count")
     assert dict(sizes) == reps.segment.value_counts().to_dict()
 
 
@@ -190,7 +195,8 @@ def test_regression_equals_least_squares_on_all_rows(request, spark, tables):
         SELECT 1, a.issued, a.quoted, a.accepted, a.booked, b.booked AS target
         FROM outside_activity a JOIN outside_activity b USING (rep_id)
         WHERE b.month_start_date = a.month_start_date + INTERVAL 1 MONTH
-          AND (a.days_since_hire < 0 OR a.termination_date < last_day(b.month_start_date)) IS NOT TRUE
+          AND (a.days_since_hire < 0 OR a.termination_date < last_day(b.month_start_date))
+              IS NOT TRUE
     """
     rows = pd.DataFrame(sql_rows(statement, folder)).to_numpy(float)
     terms, target = rows[:, :-1], rows[:, -1]
@@ -210,7 +216,7 @@ def test_regression_has_no_answer_when_terms_are_collinear(spark, tables_of):
 
 
 def test_discovery_finds_a_planted_indicator(tables_of):
-    """Reps here book well exactly after quoting a high margin in the third week before the month."""
+    """Reps here book well exactly after quoting a high margin three weeks before the month."""
     draw = np.random.default_rng(5)
     quotes, lines, goals = [], [], []
     for rep in range(12):
@@ -225,7 +231,8 @@ def test_discovery_finds_a_planted_indicator(tables_of):
     tables = tables_of({QUOTES: quotes, ENTERED_LINES: lines, GOALS: goals, ROSTER: roster})
 
     best, *others = discover_indicators(LiveModel(tables), NEW_YEAR).collect()
-    assert (best.behaviour, best.span, best.confirmed) == ("quoted_margin_rate", "third_week_before", True)
+    assert (best.behaviour, best.span) == ("quoted_margin_rate", "third_week_before")
+    assert best.confirmed
     assert (best.cases, best.held_out_cases) == (12 * 11, 12 * 3)
     assert best.correlation > 0.99 and best.mean_before_strong > best.mean_before_weak
     assert not any(row.confirmed for row in others if row.span.startswith("first"))

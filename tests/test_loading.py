@@ -98,7 +98,8 @@ def test_creating_the_warehouse_twice_gives_the_same_tables(spark, csv_files, aw
     first = load_totals(warehouse)
     create_warehouse(csv_files, warehouse)
     assert_same_rows(load_totals(warehouse), first)
-    assert_same_rows(spark.table("fresh_fact.fact_quote_events")[list(QUOTES.columns)], awkward.quotes())
+    in_catalog = spark.table("fresh_fact.fact_quote_events")
+    assert_same_rows(in_catalog.select(*QUOTES.columns), awkward.quotes())
     assert spark.table("fresh_dim.dim_branch").count() == 5
     for fact in (DAILY_FACT, MONTHLY_FACT):
         stored = warehouse.delivered(fact)
@@ -106,14 +107,15 @@ def test_creating_the_warehouse_twice_gives_the_same_tables(spark, csv_files, aw
 
 
 def test_one_call_builds_everything_from_csv(csv_files, warehouse, rebuilt):
-    totals = {row.output_name: row for row in build_warehouse(csv_files.folder, warehouse).collect()}
+    outputs = build_warehouse(csv_files.folder, warehouse)
+    totals = {row.output_name: row for row in outputs.collect()}
     assert len(totals) == 8
     assert_same_rows(warehouse.delivered(MONTHLY_FACT), rebuilt.delivered(MONTHLY_FACT))
     assert warehouse.delivered(CALENDAR).count() == 455
-    trend = warehouse.result_table("report", "booked_trend").read().collect()
+    trend = warehouse.stored_table("report", "booked_trend").read().collect()
     assert totals["booked_trend"][1:] == (15, sum(row.booked_sales_dollars for row in trend))
     for audit in ("duplicate_keys", "orphan_keys", "missing_values", "overlong_text"):
-        assert not warehouse.result_table("audit", audit).read().isEmpty()
+        assert not warehouse.stored_table("audit", audit).read().isEmpty()
 
 
 def test_every_rejected_copy_is_quarantined_whole(tables_of, warehouse, monkeypatch):
@@ -130,8 +132,9 @@ def test_every_rejected_copy_is_quarantined_whole(tables_of, warehouse, monkeypa
 
 
 def test_different_rows_under_one_key_stop_the_load(tables_of, warehouse):
+    tables = tables_of({GOALS: "1,2025-01-01,5\n1,2025-01-01,6"})
     with pytest.raises(KeyConflict):
-        load_with_constraints(tables_of({GOALS: "1,2025-01-01,5\n1,2025-01-01,6"}), warehouse, [GOALS])
+        load_with_constraints(tables, warehouse, [GOALS])
     assert not warehouse.table(GOALS).exists()
 
 
@@ -164,7 +167,8 @@ def test_order_lines_are_judged_strictly(spark, warehouse):
     stored = tuples(ingest_order_files(small_frame(spark, lines, ORDER_FILE_LINES.ddl), warehouse))
 
     assert [row[1] for row in stored] == list(statuses.values())
-    assert stored[0][2:] == (1, -3, 2, 2, 4, 5, date(2024, 2, 29), Decimal("-10.5"), 7, Decimal("3.25"))
+    assert stored[0][2:9] == (1, -3, 2, 2, 4, 5, date(2024, 2, 29))
+    assert stored[0][9:] == (Decimal("-10.5"), 7, Decimal("3.25"))
     assert stored[1][2:] == (2, None, 2, None, None, None, date.min, Decimal("9999999999.99"), 0, 7)
     assert all(set(row[2:]) == {None} for row in stored[3:])
     quarantined = tuples(warehouse.delivered(REJECTED_ORDER_LINES))

@@ -67,7 +67,8 @@ def test_composed_measures_mix_facts_and_dimensions(example_model):
     ],
 )
 def test_filters(example_model, where, dollars):
-    assert tuples(evaluate(example_model, ["booked_sales_dollars"], where=where)) == [(Decimal(dollars),)]
+    total = evaluate(example_model, ["booked_sales_dollars"], where=where)
+    assert tuples(total) == [(Decimal(dollars),)]
 
 
 def test_grouping_by_tier_agrees_between_the_models(awkward, rebuilt):

@@ -63,7 +63,8 @@ def test_a_panel_keeps_idle_members_and_drops_strangers(spark):
 def skewed(spark):
     """Rows of which half have key 0 and a tenth no key, and a lookup that lacks some keys."""
     rows = spark.range(400).selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 10, 9)) AS key")
-    lookup = small_frame(spark, [(0, 10), (0, 300), (1, 0), (None, 0), (8, 0)], "key long, low long")
+    bounds = [(0, 10), (0, 300), (1, 0), (None, 0), (8, 0)]
+    lookup = small_frame(spark, bounds, "key long, low long")
     return rows, lookup
 
 
@@ -116,7 +117,8 @@ def test_asof_join_finds_the_latest_recent_event(spark, at_scale, within_days):
 
 def test_rows_ahead_are_counted_across_slices(spark, at_scale):
     draw = random.Random(3)
-    rows = [(n, draw.choice([1, 1, 1, 2, None]), draw.randrange(4), draw.randrange(3)) for n in range(200)]
+    groups = [1, 1, 1, 2, None]
+    rows = [(n, draw.choice(groups), draw.randrange(4), draw.randrange(3)) for n in range(200)]
     frame = small_frame(spark, rows, "id int, team int, score int, weight int")
     counted = with_rows_ahead(frame, ["team"], [F.desc("score"), "id"], "weight")
 
@@ -129,7 +131,8 @@ def test_rows_ahead_are_counted_across_slices(spark, at_scale):
 
 
 def test_the_latest_row_wins_with_its_nulls(spark):
-    rows = small_frame(spark, [(1, 1, "old"), (1, 2, None), (2, 1, "only")], "id int, at int, v string")
+    versions = [(1, 1, "old"), (1, 2, None), (2, 1, "only")]
+    rows = small_frame(spark, versions, "id int, at int, v string")
     assert tuples(latest_per_key(rows, ["id"], "at")) == [(1, 2, None), (2, 1, "only")]
 
 
@@ -141,7 +144,8 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 
 
 def test_ancestors_on_a_deep_chain_with_cycles_and_unknown_parents(spark):
-    parents = {n: n + 1 for n in range(40)} | {40: None, 50: 51, 51: 52, 52: 50, 53: 50, 60: 99, 70: 70}
+    parents = {n: n + 1 for n in range(40)}
+    parents |= {40: None, 50: 51, 51: 52, 52: 50, 53: 50, 60: 99, 70: 70}
 
     def above(node):
         seen = []
@@ -176,6 +180,7 @@ def test_schema_check_allows_lossless_types_and_names_every_fault(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_conform_fails_on_overflow(spark, set_conf, ansi):
     set_conf("spark.sql.ansi.enabled", ansi)
-    rows = spark.range(1).selectExpr("id rep_id", "NULL month_start_date", "id + 1e10bd goal_amount")
+    values = "id AS rep_id", "NULL AS month_start_date", "id + 1e10bd AS goal_amount"
+    rows = spark.range(1).selectExpr(*values)
     with pytest.raises(Exception, match="fact_rep_goals.goal_amount does not fit"):
         conform(rows, GOALS).collect()

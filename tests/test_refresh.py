@@ -34,7 +34,7 @@ def test_the_result_depends_on_neither_input_order_nor_what_was_stored(
     worked_example, awkward, warehouse, rebuilt
 ):
     jobs.refresh(worked_example, warehouse, Settings(DateRange.parse("2024-12-01..2026-06-30")))
-    shuffled = altered(awkward, QUOTES, lambda quotes: quotes.repartition(5).sortWithinPartitions("rep_id"))
+    shuffled = altered(awkward, QUOTES, lambda q: q.repartition(5).sortWithinPartitions("rep_id"))
     jobs.refresh(shuffled, warehouse)
     for fact in (DAILY_FACT, MONTHLY_FACT):
         assert_same_rows(warehouse.delivered(fact), rebuilt.delivered(fact))
@@ -84,10 +84,10 @@ def test_tiering_alone_follows_a_roster_change(worked_example, warehouse):
     assert_same_rows(jobs.refresh_tiers(worked_example, warehouse), before)
 
     leaves = F.when(F.col("rep_id") == 1, date(2026, 2, 28))
-    changed = altered(worked_example, ROSTER, lambda reps: reps.withColumn("termination_date", leaves))
+    changed = altered(worked_example, ROSTER, lambda r: r.withColumn("termination_date", leaves))
     after = jobs.refresh_tiers(changed, warehouse)
-    repressed = tuples(after.where("termination_repress = 1"), "rep_id", "month_start_date", "budget_tier")
-    assert repressed == [(1, date(2026, 3, 1), None)]
+    repressed = after.where("termination_repress = 1")["rep_id", "month_start_date", "budget_tier"]
+    assert tuples(repressed) == [(1, date(2026, 3, 1), None)]
     assert after.where("rep_id = 2 AND budget_tier IS NULL").isEmpty()
     figures = list(UNTIERED_MONTHLY_FACT.columns)
     assert_same_rows(after[figures], before[figures])
@@ -97,7 +97,8 @@ def test_weeks_follow_the_settings(tables_of, warehouse):
     saturday_and_sunday = "1,1,1,1,1,1,2025-01-04,10.00\n2,1,1,1,1,1,2025-01-05,1.00"
     settings = Settings(DateRange.parse("2025-01-01..2025-01-31"), "sunday", trailing_weeks=(2, 3))
     jobs.refresh_daily(tables_of({ENTERED_LINES: saturday_and_sunday}), warehouse)
-    figures = [f"booked_sales_dollars{end}" for end in ("", "_prior_week", "_last2weeks", "_last3weeks")]
+    suffixes = "", "_prior_week", "_last2weeks", "_last3weeks"
+    figures = [f"booked_sales_dollars{suffix}" for suffix in suffixes]
     assert tuples(jobs.refresh_weekly(warehouse, settings), "week_start_date", *figures) == [
         (date(2024, 12, 29), 10, 0, 0, 0),
         (date(2025, 1, 5), 1, 10, 10, 10),

@@ -1,6 +1,7 @@
 """Reports give the same answers from the stored facts as from the raw tables."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -8,14 +9,17 @@ from repcadence.catalogue import REPORTS
 from repcadence.functions.periods import DateRange
 from repcadence.measures import scorecards
 from repcadence.model import LiveModel, StoredModel
-from repcadence.plans.refresh import refresh_monthly
+from repcadence.plans.refresh import refresh, refresh_monthly, refresh_weekly
 from repcadence.reports.goals import goal_pacing
 from repcadence.reports.kpis import KPI_REPORTS
-from repcadence.schemas import BOOKED_LINES, MONTHLY_FACT, QUOTES
+from repcadence.schemas import BOOKED_LINES, METRICS, MONTHLY_FACT, MONTHLY_LAYOUT, QUOTES
+from repcadence.settings import Settings
 from tests.comparing import assert_same_rows
 
 # A week that starts in one month and ends in the next.
 SPLIT_WEEK = DateRange.parse("2025-10-01..2025-10-03")
+SPRING = DateRange.parse("2025-04-20..2025-06-02")
+WEEKLY = Settings().weekly_layout
 CASES = {
     **{report.__name__: report for report in KPI_REPORTS},
     **{
@@ -24,7 +28,10 @@ CASES = {
     },
     "rep_tiers": lambda model: model.rep_tiers(),
     "goal_pacing": lambda model: goal_pacing(model, date(2025, 7, 12)),
-    "drill_through_card": lambda model: scorecards.drill_through_card(model, SPLIT_WEEK, SPLIT_WEEK),
+    "drill_through_card": partial(scorecards.drill_through_card, month=SPLIT_WEEK, week=SPLIT_WEEK),
+    "some_months": lambda model: model.monthly(["rep_id"], list(MONTHLY_LAYOUT.figures), SPRING),
+    "one_week": lambda model: model.dense(WEEKLY, ["rep_id"], list(WEEKLY.figures), SPLIT_WEEK),
+    "no_month": lambda model: model.monthly([], METRICS, DateRange.parse("2030-01-01..2030-01-31")),
 }
 
 
@@ -59,3 +66,14 @@ def test_missing_or_untiered_facts_are_reported(worked_example, warehouse):
     refresh_monthly(worked_example, warehouse, from_daily=False)
     with pytest.raises(ValueError, match="not been tiered"):
         StoredModel(warehouse, worked_example).rep_tiers()
+
+
+def test_a_weekly_fact_is_used_only_while_it_is_current(worked_example, awkward, warehouse):
+    refresh(worked_example, warehouse)
+    refresh_weekly(warehouse)
+    current = scorecards.weekly_booked_per_day(StoredModel(warehouse))
+    assert all(WEEKLY.table.name in file for file in current.inputFiles())
+
+    refresh(awkward, warehouse)
+    stored, live = StoredModel(warehouse), LiveModel(awkward)
+    assert_same_rows(*map(scorecards.weekly_booked_per_day, (stored, live)))

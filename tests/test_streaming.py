@@ -1,14 +1,15 @@
-"""Each stream ends where a batch job would, whatever the batches, restarts and crashes on the way."""
+"""Each stream ends where a batch job would, whatever its batches, restarts and crashes."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from repcadence.functions.periods import DateRange
+from repcadence.plans.loading import load_sources
 from repcadence.plans.merges import TRACKED_QUOTES
-from repcadence.plans.refresh import refresh
+from repcadence.plans.refresh import refresh, refresh_daily
 from repcadence.schemas import (
     DAILY_FACT,
     ENTERED_LINES,
@@ -20,6 +21,7 @@ from repcadence.schemas import (
     ROSTER,
 )
 from repcadence.sources.order_files import LOADED_ORDER_LINES, REJECTED_ORDER_LINES
+from repcadence.sources.tables import TablesAsOf
 from repcadence.sources.warehouse import StoredTable
 from repcadence.streaming import bookings, facts, quoting
 from repcadence.streaming.runtime import landed_files
@@ -40,9 +42,13 @@ class Landing:
     def stream(self, table):
         return landed_files(self.spark, self._folder_of(table), table, files_per_batch=1)
 
+    def event_streams(self):
+        return self.stream(QUOTES), self.stream(ENTERED_LINES)
+
     def land(self, table, rows):
         self.files += 1
-        pq.write_table(sample_tables.arrow_table(table, rows), self._folder_of(table) / f"{self.files}.parquet")
+        path = self._folder_of(table) / f"{self.files}.parquet"
+        pq.write_table(sample_tables.arrow_table(table, rows), path)
 
 
 @pytest.fixture
@@ -53,31 +59,30 @@ def landing(spark, tmp_path, set_conf):
 
 @pytest.fixture
 def crash_and_resume(monkeypatch):
-    """Runs a job that dies just after publishing a table, so that its batch is handed over again."""
-
-    def run(start, spec):
-        commit = StoredTable._commit
+    """Runs a job that dies just after publishing each table, so that its batch is repeated."""
+    commit = StoredTable._commit
 
+    def crash(start, spec):
         def commit_and_die(table, version):
             commit(table, version)
             if table.spec.name == spec.name:
                 raise ConnectionError("cluster lost")
 
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost"):
             patched.setattr(StoredTable, "_commit", commit_and_die)
             start().awaitTermination()
+
+    def run(start, *specs):
+        for spec in specs:
+            crash(start, spec)
         start().awaitTermination()
 
     return run
 
 
-@pytest.mark.parametrize("fact", [DAILY_FACT, MONTHLY_FACT], ids=["daily", "monthly"])
-def test_streamed_facts_equal_a_refresh(fact, landing, warehouse, rebuilt, crash_and_resume, awkward):
+def test_streamed_facts_equal_a_refresh(landing, warehouse, rebuilt, crash_and_resume, awkward):
     def start():
-        streams = landing.stream(QUOTES), landing.stream(ENTERED_LINES)
-        if fact is DAILY_FACT:
-            return facts.maintain_daily_fact(*streams, warehouse)
-        return facts.maintain_monthly_fact(*streams, awkward, warehouse)
+        return facts.maintain_facts(*landing.event_streams(), awkward, warehouse)
 
     rows = sample_tables.awkward()
     landing.land(QUOTES, rows[QUOTES][:300])
@@ -85,8 +90,35 @@ def test_streamed_facts_equal_a_refresh(fact, landing, warehouse, rebuilt, crash
     start().awaitTermination()
     landing.land(QUOTES, rows[QUOTES][300:])
     landing.land(ENTERED_LINES, rows[ENTERED_LINES])
-    crash_and_resume(start, fact)
-    assert_same_rows(warehouse.delivered(fact), rebuilt.delivered(fact))
+    crash_and_resume(start, DAILY_FACT, MONTHLY_FACT, QUOTES)
+    for fact in (DAILY_FACT, MONTHLY_FACT):
+        assert_same_rows(warehouse.delivered(fact), rebuilt.delivered(fact))
+    assert_same_rows(warehouse.quotes(), awkward.quotes())
+    assert_same_rows(warehouse.booked_lines(), awkward.booked_lines())
+
+
+def test_the_stream_takes_over_from_a_refresh_and_survives_the_next(landing, warehouse, tables_of):
+    lines = [f"{line},1,1,1,1,1,2025-02-03,{10**line}" for line in range(3)]
+    load_sources(tables_of({ENTERED_LINES: lines[0]}), warehouse, [QUOTES, ENTERED_LINES])
+    for count, total in ((2, 11), (3, 111)):
+        refresh_daily(warehouse, warehouse)
+        landing.land(ENTERED_LINES, "\n".join(lines[:count]))
+        streams = landing.event_streams()
+        facts.maintain_facts(*streams, warehouse, warehouse, facts=[DAILY_FACT]).awaitTermination()
+        assert tuples(warehouse.delivered(DAILY_FACT), "booked_sales_dollars") == [(total,)]
+
+
+def test_facts_that_disagree_with_the_raw_tables_are_refused(landing, warehouse, worked_example):
+    def assert_refused(reason):
+        with pytest.raises(ValueError, match=reason):
+            facts.maintain_facts(*landing.event_streams(), worked_example, warehouse)
+
+    refresh_daily(TablesAsOf(worked_example, datetime(2026, 1, 1)), warehouse)
+    assert_refused("stops at a cutoff")
+    refresh_daily(worked_example, warehouse)
+    assert_refused("load them first")
+    load_sources(worked_example, warehouse, [QUOTES, ENTERED_LINES])
+    assert_refused("monthly lacks the rows loaded so far")
 
 
 def test_a_batch_in_the_latest_month_rewrites_no_earlier_month(landing, warehouse, tables_of):
@@ -96,16 +128,21 @@ def test_a_batch_in_the_latest_month_rewrites_no_earlier_month(landing, warehous
     stored_files = []
     for line in (old, new):
         landing.land(ENTERED_LINES, line)
-        streams = landing.stream(QUOTES), landing.stream(ENTERED_LINES)
-        facts.maintain_monthly_fact(*streams, tables, warehouse).awaitTermination()
+        facts.maintain_facts(*landing.event_streams(), tables, warehouse).awaitTermination()
         earlier = warehouse.table(MONTHLY_FACT).read(DateRange.parse("2025-01-01..2026-02-28"))
         stored_files.append(set(earlier.inputFiles()))
     assert stored_files[0] < stored_files[1]
     assert_same_rows(warehouse.delivered(MONTHLY_FACT), refresh(tables, warehouse))
 
 
-def test_quote_changes_are_taken_back_and_late_ones_ignored(landing, warehouse, tables_of, crash_and_resume):
-    quotes = "1,1,1,1,1,1,2025-01-10,,100.00\n2,1,1,1,1,1,2025-01-11,2025-02-01,50.00\n3,,1,1,1,1,2025-03-01"
+def test_quote_changes_are_taken_back_and_late_ones_ignored(
+    landing, warehouse, tables_of, crash_and_resume
+):
+    quotes = """
+        1,1,1,1,1,1,2025-01-10,,100.00
+        2,1,1,1,1,1,2025-01-11,2025-02-01,50.00
+        3,,1,1,1,1,2025-03-01
+    """
     warehouse.table(QUOTES).replace(tables_of({QUOTES: quotes}).quotes())
 
     def start():
@@ -131,7 +168,9 @@ def test_quote_changes_are_taken_back_and_late_ones_ignored(landing, warehouse,
     assert stored == [(1, 5), (3, None), (4, 7)]
 
 
-def test_rolling_windows_count_each_customer_once(landing, warehouse, worked_example, crash_and_resume):
+def test_rolling_windows_count_each_customer_once(
+    landing, warehouse, worked_example, crash_and_resume
+):
     def start():
         return quoting.maintain_rolling_quotes(landing.stream(QUOTES), worked_example, warehouse)
 
@@ -149,8 +188,7 @@ def test_rolling_windows_count_each_customer_once(landing, warehouse, worked_exa
     ]
 
 
-@pytest.mark.parametrize("dies_after", [LOADED_ORDER_LINES, bookings.FILE_LEDGER], ids=["first", "last"])
-def test_a_file_may_span_batches(landing, warehouse, crash_and_resume, dies_after):
+def test_a_file_may_span_batches(landing, warehouse, crash_and_resume):
     def start():
         return bookings.load_order_files(landing.stream(ORDER_FILE_LINES), warehouse)
 
@@ -158,49 +196,61 @@ def test_a_file_may_span_batches(landing, warehouse, crash_and_resume, dies_afte
     good = "7,1,1,1,1,1,2026-04-13,10.50,,"
     landing.land(ORDER_FILE_LINES, [(5, "a", 5, good), (4, "a", 4, "torn"), (6, "b", 1, "header")])
     start().awaitTermination()
-    landing.land(ORDER_FILE_LINES, [(1, "a", 1, "header"), (2, "a", 2, good), (3, "a", 3, good[1:])])
-    crash_and_resume(start, dies_after)
+    earlier_lines = [(1, "a", 1, "header"), (2, "a", 2, good), (3, "a", 3, good[1:])]
+    landing.land(ORDER_FILE_LINES, earlier_lines)
+    crash_and_resume(start, LOADED_ORDER_LINES, bookings.FILE_LEDGER)
     ledger = tuples(warehouse.delivered(bookings.FILE_LEDGER))
     assert ledger == [("a", 2, 1, 1, 21, 3), ("b", 0, 0, 0, 0, None)]
     assert tuples(warehouse.delivered(LOADED_ORDER_LINES), "file_line_id") == [(2,), (5,)]
     assert tuples(warehouse.delivered(REJECTED_ORDER_LINES), "file_line_id") == [(3,), (4,)]
 
 
-def test_late_lines_move_the_day_a_goal_was_reached(landing, warehouse, tables_of, crash_and_resume):
-    tables = tables_of({GOALS: "1,2025-01-01,100\n2,2025-01-01,100\n3,2025-01-01,100\n4,2025-01-01,0"})
+def test_late_lines_move_the_day_a_goal_was_reached(
+    landing, warehouse, tables_of, crash_and_resume
+):
+    goals = "1,2025-01-01,100\n2,2025-01-01,100\n3,2025-01-01,100\n4,2025-01-01,0"
+    tables = tables_of({GOALS: goals})
 
     def start():
         return bookings.track_goal_attainment(landing.stream(ENTERED_LINES), tables, warehouse)
 
     def progress():
-        return tuples(warehouse.delivered(bookings.GOAL_PROGRESS), "rep_id", "attainment", "reached_on")
+        stored = warehouse.delivered(bookings.GOAL_PROGRESS)
+        return tuples(stored, "rep_id", "attainment", "reached_on")
 
     first = "1,1,1,1,1,1,2025-01-31,100.00\n2,2,1,1,1,1,2025-01-10,100.00"
     landing.land(ENTERED_LINES, first)
     start().awaitTermination()
     assert progress() == [(1, 1.0, date(2025, 1, 31)), (2, 1.0, date(2025, 1, 10)), (3, 0.0, None)]
-    later = "3,1,1,1,1,1,2025-01-01,150.00\n4,1,1,1,1,1,2025-01-20,-200.00\n5,2,1,1,1,1,2025-01-10,-1.00"
+    later = """3,1,1,1,1,1,2025-01-01,150.00
+        4,1,1,1,1,1,2025-01-20,-200.00
+        5,2,1,1,1,1,2025-01-10,-1.00
+    """
     landing.land(ENTERED_LINES, f"{first}\n{later}")
     crash_and_resume(start, bookings.GOAL_PROGRESS)
     assert progress() == [(1, 0.5, date(2025, 1, 1)), (2, 0.99, None), (3, 0.0, None)]
 
 
-def test_alerts_respect_early_bookings_and_are_withdrawn_by_late_ones(landing, warehouse, crash_and_resume):
+def test_alerts_respect_early_bookings_and_are_withdrawn_by_late_ones(
+    landing, warehouse, crash_and_resume
+):
     def start():
-        streams = landing.stream(QUOTES), landing.stream(ENTERED_LINES)
-        return bookings.watch_unbooked_acceptances(*streams, warehouse)
+        return bookings.watch_unbooked_acceptances(*landing.event_streams(), warehouse)
 
     def alerts():
-        return [quote for (quote,) in tuples(warehouse.delivered(bookings.UNBOOKED_ACCEPTANCES), "quote_id")]
+        stored = warehouse.delivered(bookings.UNBOOKED_ACCEPTANCES)
+        return [quote for (quote,) in tuples(stored, "quote_id")]
 
     def accepted(*customers):
-        return [(customer or 0, 1, 1, 1, 1, customer, None, date(2025, 3, 1)) for customer in customers]
+        day = date(2025, 3, 1)
+        return [(customer or 0, 1, 1, 1, 1, customer, None, day) for customer in customers]
 
     landing.land(QUOTES, accepted(None, 1, 2, 3))
     landing.land(ENTERED_LINES, "1,1,9,9,1,4,2025-03-01\n2,1,1,1,1,,2025-03-02")
     start().awaitTermination()
     assert alerts() == [0, 1, 2, 3]
     landing.land(QUOTES, accepted(None, 1, 4, 5))
-    landing.land(ENTERED_LINES, "3,1,1,1,1,1,2025-03-31\n4,1,1,1,1,2,2025-04-01\n5,1,1,1,1,3,2025-02-28")
+    late_lines = "3,1,1,1,1,1,2025-03-31\n4,1,1,1,1,2,2025-04-01\n5,1,1,1,1,3,2025-02-28"
+    landing.land(ENTERED_LINES, late_lines)
     crash_and_resume(start, bookings.DEAL_BOOKING_DAYS)
     assert alerts() == [0, 2, 3, 5]

@@ -62,6 +62,37 @@ def test_an_upsert_rewrites_only_the_months_that_hold_its_keys(table, notes):
     assert table.marks() == {"loaded_by": "test", "step": 2}
 
 
+@pytest.mark.parametrize("size", ["small", "large"])
+def test_rows_are_accumulated_into_their_months_only(request, size, table, notes):
+    def joined_texts(rows):
+        return rows.groupBy("id", "day").agg(F.concat(F.min("text"), F.max("text")).alias("text"))
+
+    if size == "large":
+        request.getfixturevalue("at_scale")
+    february = DateRange.month_of(FEBRUARY)
+    files_before = table.read(february).inputFiles()
+    arrived = notes((1, JANUARY, "z"), (4, None, "y"), (5, MARCH, "e"), (5, MARCH, "e"))
+    assert tuples(table.lacking(arrived)) == [(5, MARCH, "e")]
+    table.accumulate(arrived, joined_texts)
+    assert tuples(table.read(), "text") == [("az",), ("b",), ("c",), ("dy",), ("ee",)]
+    assert table.read(february).inputFiles() == files_before
+
+
+def test_wild_dates_share_one_folder_and_are_still_found(table, notes):
+    wild = [(5, date(1970, 1, 1), "e"), (6, date(2052, 2, 29), "f")]
+    table.replace(notes(*ROWS, *wild))
+    assert len(table.version().folders) == 3
+    assert tuples(table.read(DateRange(FEBRUARY, date(2052, 2, 1)))) == [*ROWS[1:3], wild[1]]
+
+
+def test_updates_keep_the_columns_that_their_declaration_lacks(warehouse, notes):
+    signed = warehouse.table(NOTES.extended(author="string"))
+    signed.replace(notes(*ROWS[1:3]).withColumn("author", F.lit("someone")))
+    warehouse.table(NOTES).upsert(notes((2, FEBRUARY, "changed")))
+    warehouse.table(NOTES).compact()
+    assert tuples(signed.read(), "id", "author") == [(2, None), (3, "someone")]
+
+
 def test_the_slower_of_two_writers_fails(table, notes):
     def rewrite_while_another_writer_commits(stored):
         table.append(notes((7, MARCH, "first")))

@@ -59,7 +59,8 @@ def test_every_series_with_an_event_gets_every_month(stored, fact):
 )
 def test_tiers(fact, rep_id, in_month, tier_initials):
     rows = [row for row in fact if (row.rep_id, row.month_start_date) == (rep_id, month(in_month))]
-    assert {"".join((row[tier] or "-")[0] for tier in TIER_COLUMNS) for row in rows} == {tier_initials}
+    found = {"".join((row[tier] or "-")[0] for tier in TIER_COLUMNS) for row in rows}
+    assert found == {tier_initials}
 
 
 def test_only_months_after_termination_are_repressed(fact):
@@ -136,7 +137,9 @@ def test_boundaries_that_doubles_would_miss(tables_of):
     )
     model = LiveModel(tables)
     tiers = model.rep_tiers().collect()
-    january = {row.rep_id: row.budget_tier for row in tiers if row.month_start_date == month("2025-01")}
+    january = {
+        row.rep_id: row.budget_tier for row in tiers if row.month_start_date == month("2025-01")
+    }
     assert january == {1: "4-Low Focus", 2: "6-No Monthly Goal", 3: "4-Low Focus"}
     assert sum(row.twelve_month_booked_tier == "4-Low Focus" for row in tiers) == 12
     paced = goal_pacing(model, date(2026, 3, 17)).where("rep_id = 1").first()
