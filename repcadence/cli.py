@@ -70,6 +70,7 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--entered-before", type=datetime.fromisoformat, help="see fold-bookings")
     refresh.add_argument("--weekly", action="store_true", help="also rebuild the weekly fact")
 
+    add(commands.reconcile, warehouse, output)
     add(commands.retier, warehouse)
     add(commands.fold_bookings, warehouse, output)
 

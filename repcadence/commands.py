@@ -15,6 +15,7 @@ from repcadence.measures.evaluation import evaluate
 from repcadence.model import StoredModel
 from repcadence.plans import corrections, end_to_end, incremental, loading
 from repcadence.plans import refresh as refreshing
+from repcadence.quality.reconciliation import reconcile_warehouse
 from repcadence.schemas import (
     BOOKED_LINES,
     ORDER_FILE_LINES,
@@ -104,6 +105,11 @@ def refresh(options: Options) -> None:
         refreshing.refresh_weekly(options.store, options.settings)
 
 
+def reconcile(options: Options) -> DataFrame:
+    """Prove that the stored facts add up to the raw tables, and fail if they do not."""
+    return reconcile_warehouse(options.tables, options.store)
+
+
 def retier(options: Options) -> None:
     """Repress and tier the stored monthly fact again, after the roster or thresholds change."""
     rules = options.given_settings.tiers if options.given_settings else None

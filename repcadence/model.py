@@ -54,7 +54,7 @@ from repcadence.schemas import (
 )
 from repcadence.settings import Settings
 from repcadence.sources.tables import ParquetFolder, SourceTables
-from repcadence.sources.warehouse import Warehouse
+from repcadence.sources.warehouse import StoredTable, Warehouse
 
 _TIER_INPUTS = ("booked_sales_dollars", *TRAILING_BOOKED)
 _REP_TIER_COLUMNS = (*REP_MONTH, *_TIER_INPUTS, "goal_amount", "days_since_hire", *TIER_COLUMNS)
@@ -247,6 +247,14 @@ class StoredModel(SalesModel):
             )
         super().__init__(sources or warehouse, settings)
 
+    def current_fact(self, layout: DenseLayout) -> StoredTable | None:
+        """The stored fact of that layout, unless it is missing or out of date."""
+        if layout == MONTHLY_LAYOUT:
+            return self._monthly
+        weekly = self.warehouse.table(layout.table)
+        is_current = has_marks(weekly, weekly_marks(self.settings, self._daily))
+        return weekly if is_current and layout == self.settings.weekly_layout else None
+
     def dense(
         self,
         layout: DenseLayout,
@@ -256,11 +264,8 @@ class StoredModel(SalesModel):
     ) -> DataFrame:
         grain, calendar = layout.grain, self.settings.calendar
         shown = grain.periods_of(dates or calendar)
-        weekly = self.warehouse.table(layout.table)
-        if layout == MONTHLY_LAYOUT:
-            rows = self._monthly.read(shown)
-        elif has_marks(weekly, weekly_marks(self.settings, self._daily)):
-            rows = weekly.read(shown)
+        if fact := self.current_fact(layout):
+            rows = fact.read(shown)
         else:
             metrics = layout.metrics_behind(figures)
             sparse = period_totals(self._daily.read(calendar), grain, calendar, by, metrics)

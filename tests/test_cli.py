@@ -38,6 +38,7 @@ def test_from_loading_to_reporting(run, worked_example, tmp_path):
     run("load", "--sources", worked_example.folder)
     run("refresh", "--settings", str(settings))
     run("roll-forward", "2025-03-31")
+    assert run("reconcile", output=True).count() == 4
     assert tuples(run("report", "tier_distribution", output=True)) == [("3-Medium Focus", 1)]
 
     settings.write_text(json.dumps({"tiers": {"medium_focus_share": "0.6"}}))
