@@ -89,6 +89,7 @@ def _parser() -> ArgumentParser:
     measure.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
     measure.add_argument("--where", nargs="+", default=[], type=_condition, metavar="NAME=VALUE")
     measure.add_argument("--dates", type=DateRange.parse, metavar="START..END")
+    measure.add_argument("--login", help="keep only the branches granted to this login")
 
     train = add(commands.train, warehouse, output)
     train.add_argument("model", choices=commands.MODELS)

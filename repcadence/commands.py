@@ -16,6 +16,7 @@ from repcadence.model import StoredModel
 from repcadence.plans import corrections, end_to_end, incremental, loading
 from repcadence.plans import refresh as refreshing
 from repcadence.quality.reconciliation import reconcile_warehouse
+from repcadence.reports.access import login_filter
 from repcadence.schemas import (
     BOOKED_LINES,
     ORDER_FILE_LINES,
@@ -149,6 +150,11 @@ def measure(options: Options) -> DataFrame:
     where = defaultdict(list)
     for attribute, value in options.where:
         where[attribute].append(value)
+    if options.login is not None:
+        granted = login_filter(options.tables, options.login)
+        if overlap := sorted(granted.keys() & where.keys()):
+            raise ValueError(f"--login already filters {overlap}")
+        where |= granted
     model = StoredModel(options.store, options.tables)
     return evaluate(model, options.names, options.by, where, options.dates)
 

@@ -11,6 +11,7 @@ from repcadence.operators.joins import among, lookup_join
 from repcadence.schemas import BRANCHES, CUSTOMERS, PROJECT_TYPES, ROSTER, TableSpec
 
 # Per attribute: one allowed value, a list of them, or a function from its column to a condition.
+# A series id may also be given a one-column DataFrame of the allowed ids.
 Filters = Mapping[str, Any]
 
 
@@ -81,9 +82,10 @@ def restricted(model: SalesModel, rows: DataFrame, where: Filters) -> DataFrame:
     """
     columns = rows.columns
     for name, allowed in where.items():
-        passes = condition(name, allowed)
-        if name in ATTRIBUTES and not callable(allowed) and None not in _allowed_values(allowed):
-            rows = among(rows, _dimension(model, [name]).where(passes).drop(name))
+        if isinstance(allowed, DataFrame):
+            rows = among(rows, allowed.toDF(name))
+        elif name in ATTRIBUTES and not callable(allowed) and None not in _allowed_values(allowed):
+            rows = among(rows, _dimension(model, [name]).where(condition(name, allowed)).drop(name))
         else:
-            rows = labelled(model, rows, [name]).where(passes).select(*columns)
+            rows = labelled(model, rows, [name]).where(condition(name, allowed)).select(*columns)
     return rows

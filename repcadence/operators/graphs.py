@@ -1,13 +1,14 @@
 """Following links to any depth, in a number of passes that grows with the logarithm of it."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repcadence.functions.numbers import column
 from repcadence.operators.joins import lookup_join
 from repcadence.session import materialized
 
+_PASSES_BY_ID = 3
+
 
 def ancestors(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Pair each node with itself and every node above it, as ``node`` and ``ancestor``.
@@ -39,23 +40,29 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialized(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
+def _leaders(edges: DataFrame, number: int) -> DataFrame:
+    """Each ``node`` with the ``component`` that it merges into in the pass of that number."""
+
+    def rank(node: Column | str) -> Column:
+        return column(node) if number < _PASSES_BY_ID else F.xxhash64(F.lit(number), node)
+
+    candidate = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+    return ends.groupBy("node").agg(F.min_by(candidate, rank(candidate)).alias("component"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each linked ``node`` with a ``component``: one node that stands for all it can reach.
 
     ``links`` has two columns of node ids. In each pass every node merges into the neighbour, or
-    itself, with the lowest hash. That shrinks even a long chain by a steady share and never adds a
-    link (randomised contraction; Boegeholz, Brand and Todor, ICDE 2020).
+    itself, of the lowest rank, which never adds a link. The first passes rank by id, and collapse
+    at once a group that is linked to its smallest member. Later ones rank by a hash, which shrinks
+    even a long chain by a steady share (Boegeholz, Brand and Todor, ICDE 2020).
     """
     edges = _simple(links.toDF("a", "b"))
     passes = []
-    for seed in count():
-        if passes and edges.isEmpty():
-            break
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        a_leads = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-        candidate = F.when(a_leads, F.col("a")).otherwise(F.col("b"))
-        leader = F.min_by(candidate, F.xxhash64(F.lit(seed), candidate))
-        leaders = materialized(ends.groupBy("node").agg(leader.alias("component")))
+    while not (passes and edges.isEmpty()):
+        leaders = materialized(_leaders(edges, len(passes)))
         passes.append(leaders)
         edges = _simple(_relabel(_relabel(edges, "a", leaders, "b"), "b", leaders, "a"))
 

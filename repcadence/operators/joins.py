@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repcadence.session import small_frame
+
 # A key with more rows is split. Pieces are kept small so that they spread evenly over the tasks.
 ROWS_PER_TASK = 100_000
 # Bounds the list of split keys. Any key beyond it holds under 1 / 10,000 of the rows.
@@ -70,6 +72,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def _hot_keys(key_rows: DataFrame) -> DataFrame | None:
+    """The keys with too many rows for one task, if any, and the ``_tasks`` that each needs.
+
+    They are counted right away, so that both sides of a join are sure to split the same keys.
+    """
+    hot = (
+        key_rows.groupBy(*key_rows.columns)
+        .agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_tasks"))
+        .where(F.col("_tasks") > 1)
+    )
+    hottest = hot.orderBy(F.desc("_tasks")).take(MOST_SPLIT_KEYS)
+    return small_frame(hot.sparkSession, hottest, hot.schema.toDDL()) if hottest else None
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -92,19 +108,15 @@ def lookup_join(
     if fits_broadcast(lookup):
         return _join_on(rows, F.broadcast(lookup), keys, how, null_safe, where)
 
-    key_rows = rows.select(*keys) if key_rows is None else key_rows
-    counted = key_rows.columns
-    hot_keys = F.broadcast(
-        key_rows.groupBy(*counted)
-        .agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_tasks"))
-        .where(F.col("_tasks") > 1)
-        .orderBy(F.desc("_tasks"), *counted)
-        .limit(MOST_SPLIT_KEYS)
-    )
+    hot_keys = _hot_keys(rows.select(*keys) if key_rows is None else key_rows)
+    if hot_keys is None:
+        return _join_on(rows, lookup, keys, how, null_safe, where)
+
+    counted = hot_keys.drop("_tasks").columns
     tasks = F.least(F.coalesce("_tasks", F.lit(1)), F.lit(MOST_TASKS_PER_KEY))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        with_tasks = null_safe_join(side, hot_keys, counted, "left")
+        with_tasks = null_safe_join(side, F.broadcast(hot_keys), counted, "left")
         return with_tasks.withColumn("_salt", salt).drop("_tasks")
 
     left = salted(rows, F.pmod(F.xxhash64(*spread_by), tasks))

@@ -127,8 +127,11 @@ def period_snapshot(
         **{name: F.when(age == 0, F.col(name)) for name in metrics},
         **{c.name: F.when(age.between(1, c.periods), F.col(c.metric)) for c in comparisons},
     }
-    period = grain.start(F.lit(day)).alias(grain.column)
-    return roll_up(aged.withColumns(shares), [*keys, period], list(shares))
+    shared_out = aged.withColumns(shares)
+    # As a plain constant, the period would turn later joins on it into nested loops.
+    period = F.max(grain.start(F.lit(day))).alias(grain.column)
+    totals = shared_out.groupBy(*keys).agg(period, *sums(shared_out, list(shares)))
+    return totals.where(grain.touches(DateRange(day, day)))
 
 
 def beside_prior_period(

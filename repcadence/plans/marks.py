@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from repcadence.settings import Settings
+from repcadence.sources.tables import SourceTables, TablesAsOf
 from repcadence.sources.warehouse import Marks, StoredTable
 
 
@@ -20,6 +21,11 @@ def cutoff_marks(cutoff: datetime | None) -> Marks:
     return {"entered_before": cutoff.isoformat() if cutoff else None}
 
 
+def is_built(fact: StoredTable) -> bool:
+    """Whether a job has filled the fact. A new warehouse's empty ones carry no marks."""
+    return bool(fact.marks())
+
+
 def has_marks(table: StoredTable, marks: Marks) -> bool:
     return marks.items() <= table.marks().items()
 
@@ -38,5 +44,11 @@ def published_cutoff(fact: StoredTable) -> datetime | None:
     return datetime.fromisoformat(cutoff) if cutoff else None
 
 
+def tables_behind(fact: StoredTable, sources: SourceTables) -> SourceTables:
+    """The part of ``sources`` that a stored fact accounts for."""
+    cutoff = published_cutoff(fact)
+    return TablesAsOf(sources, cutoff) if cutoff else sources
+
+
 def is_tiered(monthly: StoredTable) -> bool:
     return has_marks(monthly, {"tiered": True})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repcadence.operators import constraints
-from repcadence.operators.joins import any_of, lookup_join, union_all
+from repcadence.operators.joins import any_of, fits_broadcast, lookup_join, union_all
 from repcadence.schemas import (
     BOOKED_LINES,
     BRANCHES,
@@ -84,7 +84,8 @@ def _event_rules(event_date: str, **own_rules: Column) -> Mapping[str, Column]:
 def inconsistent_events(sources: SourceTables) -> DataFrame:
     """Quotes and booked lines that pass every constraint yet distort a rep's figures.
 
-    One row per event and broken rule. Copies are removed last, so only violations are shuffled.
+    One row per event and broken rule. Where the lookups can be broadcast, copies are removed last
+    and only violations are shuffled. Otherwise they go first, since salting cannot spread them.
     """
     stated_margin, margin = F.col("direct_margin_amt"), F.col("revenue_amt") - F.col("cost_amt")
     too_early = F.col("accepted_date") < F.col("issued_date")
@@ -93,16 +94,17 @@ def inconsistent_events(sources: SourceTables) -> DataFrame:
         BOOKED_LINES: _event_rules("booked_date", margin_mismatch=stated_margin != margin),
     }
     branch_ids = sources.delivered(BRANCHES).select("branch_id")
-    lookups = {
+    dimensions = {
         "rep_id": sources.roster().select("rep_id", "hire_date", "termination_date"),
         **{role: branch_ids.toDF(role) for role in _BRANCH_ROLES},
     }
+    lookups = {key: ids.withColumn(f"found_{key}", F.lit(True)) for key, ids in dimensions.items()}
 
     def audit(table: TableSpec) -> DataFrame:
-        rows = delivered = sources.delivered(table)
+        delivered = sources.delivered(table)
+        rows = delivered if all(map(fits_broadcast, lookups.values())) else sources.once(table)
         for key, lookup in lookups.items():
-            found = lookup.withColumn(f"found_{key}", F.lit(True))
-            rows = lookup_join(rows, found, [key], table.key, key_rows=delivered.select(key))
+            rows = lookup_join(rows, lookup, [key], table.key, key_rows=delivered.select(key))
         broken = F.array(*(F.when(breaks, name) for name, breaks in rules[table].items()))
         violations = rows.select(*table.key, F.explode(broken)).toDF("row_id", "rule_name")
         return violations.where(F.isnotnull("rule_name")).distinct()

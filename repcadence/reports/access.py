@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import or_zero
+from repcadence.measures.star import Filters
 from repcadence.model import SalesModel
 from repcadence.operators.joins import among, lookup_join
 from repcadence.reports.organisation import covered_totals, unit_branches
 from repcadence.schemas import ACCESS_GRANTS, ORG_UNITS
 from repcadence.session import materialized
+from repcadence.sources.tables import SourceTables
 
 
 def entitled_rows(rows: DataFrame, grants: DataFrame, login: str) -> DataFrame:
@@ -27,6 +29,12 @@ def granted_branches(grants: DataFrame, units: DataFrame) -> DataFrame:
     return grants.select(*columns).union(inherited.select(*columns)).dropna().distinct()
 
 
+def login_filter(sources: SourceTables, login: str) -> Filters:
+    """The filter under which any measure shows only what a login may see, ladder included."""
+    granted = granted_branches(sources.delivered(ACCESS_GRANTS), sources.delivered(ORG_UNITS))
+    return {"home_branch_id": granted.where(F.col("login_name") == login).select("branch_id")}
+
+
 def _booking_customers(model: SalesModel, granted: DataFrame) -> DataFrame:
     """The exact number of customers that book each month at any branch a login sees.
 

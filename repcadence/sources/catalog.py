@@ -14,7 +14,7 @@ def _literal(text: str) -> str:
 
 
 def register_table(
-    spark: SparkSession, prefix: str, table: TableSpec, home: str, folders: Mapping[str, str]
+    spark: SparkSession, prefix: str, table: TableSpec, root: str, folders: Mapping[str, str]
 ) -> None:
     """Drop and recreate ``<prefix>_<namespace>.<name>`` as an external table over ``folders``.
 
@@ -26,19 +26,19 @@ def register_table(
         raise ValueError(f"not a valid catalog prefix: {prefix!r}")
     namespace = f"{prefix}_{table.namespace}"
     name = f"{namespace}.{table.name}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    nothing = _literal(f"{root}/_catalog/{namespace}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {nothing}")
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
 
     create = f"CREATE TABLE {name} ({table.ddl}) USING parquet"
-    nothing = f"{home}/no-rows"
     if len(folders) <= 1 and not table.month_of:
-        spark.sql(f"{create} LOCATION {_literal(next(iter(folders), nothing))}")
+        spark.sql(f"{create} LOCATION {next(map(_literal, folders), nothing)}")
         return
     layout = f"PARTITIONED BY ({MONTH_FOLDER} string, stored_part int)"
-    spark.sql(f"{create} {layout} LOCATION {_literal(nothing)}")
+    spark.sql(f"{create} {layout} LOCATION {nothing}")
     partitions = [
         f"PARTITION ({MONTH_FOLDER} = {_literal(month)}, stored_part = {part})"
         f" LOCATION {_literal(path)}"

@@ -75,8 +75,8 @@ class StoredTable:
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.spec = spec
+        self._warehouse = warehouse
         self._spark = warehouse.spark
-        self._catalog_prefix = warehouse.catalog_prefix
         self._home = f"{warehouse.root}/{spec.namespace}/{spec.name}"
         self._versions = Folder(self._spark, f"{self._home}/_versions")
 
@@ -125,15 +125,18 @@ class StoredTable:
         return self._join(self.read(months), keys, "left_semi")
 
     def lacking(self, rows: DataFrame) -> DataFrame:
-        """Each of ``rows`` once, unless the table already holds a copy of it."""
-        key = list(self.spec.key)
-        unique, version = rows.dropDuplicates(key), self.version()
+        """Each of ``rows`` once, unless its id is stored, in whichever month.
+
+        Ids rise over time, so their range lets the scan skip most old files.
+        """
+        (key,) = self.spec.key
+        unique, version = rows.dropDuplicates([key]), self.version()
         if not version.folders:
             return unique
-        counts = self._rows_per_month(rows)
-        known = self._scan(version.only(counts)).select(*key)
-        if sum(counts.values()) <= SMALL_CHANGE_ROWS:
-            known = known.join(F.broadcast(rows.select(*key)), key, "left_semi")
+        count, lowest, highest = rows.select(F.count("*"), F.min(key), F.max(key)).first()
+        known = self._scan(version).select(key).where(F.col(key).between(lowest, highest))
+        if count <= SMALL_CHANGE_ROWS:
+            known = known.join(F.broadcast(rows.select(key)), key, "left_semi")
         return unique.join(known, key, "left_anti")
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
@@ -272,9 +275,9 @@ class StoredTable:
     def _commit(self, version: Version) -> None:
         self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
         log.info("published version %d of %s", version.number, self.spec.full_name)
-        if self._catalog_prefix:
+        if prefix := self._warehouse.catalog_prefix:
             folders = {self._path(folder): month for folder, month in version.folders.items()}
-            register_table(self._spark, self._catalog_prefix, self.spec, self._home, folders)
+            register_table(self._spark, prefix, self.spec, self._warehouse.root, folders)
 
 
 class Warehouse(SourceTables):

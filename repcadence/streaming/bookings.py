@@ -8,7 +8,7 @@ from repcadence.functions.numbers import from_cents, or_zero, ratio, to_cents
 from repcadence.functions.periods import MONTH
 from repcadence.operators.asof import asof_join
 from repcadence.operators.joins import union_all
-from repcadence.operators.timeseries import sums
+from repcadence.operators.timeseries import date_span, sums
 from repcadence.reports.follow_through import DEAL_KEY
 from repcadence.reports.goals import attainable_goals
 from repcadence.schemas import AMOUNT, BOOKED_LINES, GOALS, REP_MONTH, TOTAL_AMOUNT, TableSpec
@@ -149,6 +149,21 @@ def track_goal_attainment(
     return start("goal_attainment", totals, warehouse, apply, trigger)
 
 
+def _unbooked(acceptances: DataFrame, booking_days: DataFrame, within_days: int) -> DataFrame:
+    """The acceptances, each once, whose deal did not book in the days up to their due date."""
+    last_booking = asof_join(
+        acceptances.distinct(),
+        booking_days.distinct(),
+        DEAL_KEY,
+        row_date="due_date",
+        event_date="booked_date",
+        within_days=within_days,
+        spread_by=["quote_id"],
+        key_rows=acceptances.select(*DEAL_KEY),
+    )
+    return last_booking.where(F.isnull("booked_date"))
+
+
 def watch_unbooked_acceptances(
     quotes: DataFrame,
     booked_lines: DataFrame,
@@ -166,25 +181,17 @@ def watch_unbooked_acceptances(
     alerts, deal = opened(warehouse, UNBOOKED_ACCEPTANCES), list(DEAL_KEY)
 
     def apply(batch: Batch) -> None:
-        batch.append(booking_days, batch.rows_of(DEAL_BOOKING_DAYS).distinct())
-        accepted = batch.rows_of(UNBOOKED_ACCEPTANCES)
-        deals = batch.rows.select(*deal).distinct()
+        booked, accepted = batch.rows_of(DEAL_BOOKING_DAYS), batch.rows_of(UNBOOKED_ACCEPTANCES)
+        batch.append(booking_days, booked.distinct())
+        # Open alerts can only be met by new bookings, but new quotes also by earlier ones.
+        if span := date_span(accepted, "accepted_date"):
+            earlier = booking_days.read(span.ending_later(within_days))
+            booked = booked.unionByName(earlier.join(accepted[deal].distinct(), deal, "left_semi"))
 
         def still_open(stored: DataFrame) -> DataFrame:
-            candidates = stored.unionByName(accepted)
-            last_booking = asof_join(
-                candidates.distinct(),
-                booking_days.read().join(deals, deal, "left_semi").distinct(),
-                deal,
-                row_date="due_date",
-                event_date="booked_date",
-                within_days=within_days,
-                spread_by=["quote_id"],
-                key_rows=candidates.select(*deal),
-            )
-            return last_booking.where(F.isnull("booked_date"))
-
-        alerts.merge(deals, still_open)
+            return _unbooked(stored.unionByName(accepted), booked, within_days)
+
+        alerts.merge(batch.rows.select(*deal).distinct(), still_open)
 
     acceptances = (
         quotes.withColumn("due_date", F.date_add("accepted_date", within_days))

@@ -13,7 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from repcadence.operators.joins import union_all
 from repcadence.plans.activity import all_events, daily_totals
 from repcadence.plans.incremental import add_to_monthly_fact
-from repcadence.plans.marks import cutoff_marks, has_marks, monthly_marks, published_cutoff
+from repcadence.plans.marks import (
+    cutoff_marks,
+    has_marks,
+    is_built,
+    monthly_marks,
+    published_cutoff,
+)
+from repcadence.plans.merges import without_deleted
 from repcadence.schemas import BOOKED_LINES, DAILY_FACT, MONTHLY_FACT, QUOTES, TableSpec
 from repcadence.session import cached, side_by_side
 from repcadence.settings import Settings
@@ -27,7 +34,7 @@ _FEEDS = (QUOTES, BOOKED_LINES)
 def _open_fact(warehouse: Warehouse, spec: TableSpec, settings: Settings | None) -> StoredTable:
     """The stored fact, or a new and empty one. It must hold what the raw tables hold."""
     fact, raw = warehouse.table(spec), [warehouse.table(feed) for feed in _FEEDS]
-    if not fact.marks():
+    if not is_built(fact):
         if any(table.version().folders for table in raw):
             raise ValueError(f"{spec.name} lacks the rows loaded so far; run a refresh first")
         built_with = monthly_marks(settings or Settings(), True) if spec is MONTHLY_FACT else {}
@@ -65,10 +72,9 @@ def maintain_facts(
             add_to_monthly_fact(events, fact, sources, batch.marks)
 
     def apply(batch: Batch) -> None:
-        with (
-            cached(stored_quotes.lacking(batch.rows_of(QUOTES))) as new_quotes,
-            cached(stored_lines.lacking(batch.rows_of(BOOKED_LINES))) as new_lines,
-        ):
+        new_quotes = without_deleted(stored_quotes.lacking(batch.rows_of(QUOTES)), warehouse)
+        new_lines = stored_lines.lacking(batch.rows_of(BOOKED_LINES))
+        with cached(new_quotes), cached(new_lines):
             for fact in filter(batch.is_new_to, tables):
                 add_to(fact, all_events(new_quotes, new_lines), batch)
             new_rows = {stored_quotes: new_quotes, stored_lines: new_lines}

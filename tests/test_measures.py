@@ -10,6 +10,7 @@ from repcadence.measures import library
 from repcadence.measures.evaluation import evaluate
 from repcadence.measures.library import DAILY, distinct, total
 from repcadence.model import LiveModel, StoredModel
+from repcadence.reports.access import login_filter
 from repcadence.schemas import TRACT
 from repcadence.session import small_frame
 from tests.comparing import assert_same_rows, tuples
@@ -67,8 +68,8 @@ def test_composed_measures_mix_facts_and_dimensions(example_model):
     ],
 )
 def test_filters(example_model, where, dollars):
-    total = evaluate(example_model, ["booked_sales_dollars"], where=where)
-    assert tuples(total) == [(Decimal(dollars),)]
+    booked = evaluate(example_model, ["booked_sales_dollars"], where=where)
+    assert tuples(booked) == [(Decimal(dollars),)]
 
 
 def test_grouping_by_tier_agrees_between_the_models(awkward, rebuilt):
@@ -90,3 +91,13 @@ def test_grouping_by_tier_agrees_between_the_models(awkward, rebuilt):
 def test_mistakes_are_named(example_model, measures, by, complaint):
     with pytest.raises(ValueError, match=complaint):
         evaluate(example_model, measures, by)
+
+
+@pytest.mark.parametrize(
+    ("login", "branches"), [("analyst_01", [1, 4, 99]), ("director", [1, 2]), ("nobody", [])]
+)
+def test_a_login_sees_only_its_branches(awkward, login, branches):
+    model, by = LiveModel(awkward), ["home_branch_id"]
+    everything = tuples(evaluate(model, ["booked_sales_dollars"], by))
+    visible = evaluate(model, ["booked_sales_dollars"], by, login_filter(awkward, login))
+    assert tuples(visible) == [row for row in everything if row[0] in branches]

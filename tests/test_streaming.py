@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from repcadence.functions.periods import DateRange
+from repcadence.plans.corrections import apply_corrections
 from repcadence.plans.loading import load_sources
 from repcadence.plans.merges import TRACKED_QUOTES
 from repcadence.plans.refresh import refresh, refresh_daily
@@ -108,6 +109,19 @@ def test_the_stream_takes_over_from_a_refresh_and_survives_the_next(landing, war
         assert tuples(warehouse.delivered(DAILY_FACT), "booked_sales_dollars") == [(total,)]
 
 
+def test_late_copies_of_corrected_quotes_are_not_counted_again(landing, warehouse, tables_of):
+    quotes = "1,1,1,1,1,1,2025-01-10\n2,1,1,1,1,1,2025-01-11"
+    changes = "1,1,update,2026-04-20,1,1,1,1,1,2025-06-10\n2,2,delete,2026-04-20"
+    tables = tables_of({QUOTES: quotes, QUOTE_CHANGES: changes})
+    load_sources(tables, warehouse, [QUOTES, ENTERED_LINES])
+    refresh_daily(warehouse, warehouse)
+    apply_corrections(warehouse, tables.delivered(QUOTE_CHANGES))
+    landing.land(QUOTES, quotes)
+    streams = landing.event_streams()
+    facts.maintain_facts(*streams, tables, warehouse, facts=[DAILY_FACT]).awaitTermination()
+    assert tuples(warehouse.delivered(DAILY_FACT), "activity_date") == [(date(2025, 6, 10),)]
+
+
 def test_facts_that_disagree_with_the_raw_tables_are_refused(landing, warehouse, worked_example):
     def assert_refused(reason):
         with pytest.raises(ValueError, match=reason):
