@@ -58,6 +58,8 @@ def _parser() -> ArgumentParser:
     build = add(commands.build, warehouse, output)
     build.add_argument("folder")
 
+    add(commands.create, warehouse, output)
+
     load = add(commands.load, warehouse, output)
     load.add_argument("--enforce", action="store_true", help="quarantine bad rows")
     load.add_argument("--entry-times", action="store_true", help="keep booked lines' entered_at")
@@ -72,7 +74,9 @@ def _parser() -> ArgumentParser:
 
     add(commands.reconcile, warehouse, output)
     add(commands.retier, warehouse)
-    add(commands.fold_bookings, warehouse, output)
+
+    fold = add(commands.fold_bookings, warehouse, output)
+    fold.add_argument("--entered-before", type=datetime.fromisoformat, help="the new cutoff")
 
     roll_forward = add(commands.roll_forward, warehouse, output)
     roll_forward.add_argument("end", type=date.fromisoformat, help="the new last day")

@@ -55,6 +55,10 @@ class Options(argparse.Namespace):
             return CsvFolder(self.spark, self.csv)
         return ParquetFolder(self.spark, self.sources) if self.sources else self.store
 
+    @property
+    def tables_as_of(self) -> SourceTables:
+        return TablesAsOf(self.tables, self.entered_before) if self.entered_before else self.tables
+
     @cached_property
     def given_settings(self) -> Settings | None:
         if self.settings_file is None:
@@ -82,6 +86,12 @@ def build(options: Options) -> DataFrame:
     return end_to_end.build_warehouse(options.folder, options.store, options.settings)
 
 
+def create(options: Options) -> DataFrame:
+    """Start a warehouse afresh, with its source tables loaded and both facts empty."""
+    loading.create_warehouse(options.tables, options.store)
+    return loading.load_totals(options.store)
+
+
 def load(options: Options) -> DataFrame:
     """Replace the warehouse's source tables."""
     specs = SOURCES_WITH_ENTRY_TIMES if options.entry_times else SOURCE_TABLES
@@ -99,9 +109,7 @@ def audit(options: Options) -> DataFrame:
 
 def refresh(options: Options) -> None:
     """Rebuild the daily and the finished monthly fact."""
-    cutoff = options.entered_before
-    tables = TablesAsOf(options.tables, cutoff) if cutoff else options.tables
-    refreshing.refresh(tables, options.store, options.settings, options.run_id)
+    refreshing.refresh(options.tables_as_of, options.store, options.settings, options.run_id)
     if options.weekly:
         refreshing.refresh_weekly(options.store, options.settings)
 
@@ -119,7 +127,7 @@ def retier(options: Options) -> None:
 
 def fold_bookings(options: Options) -> DataFrame:
     """Add the booked lines keyed in since the facts' cutoff."""
-    return incremental.fold_new_bookings(options.tables, options.store)
+    return incremental.fold_new_bookings(options.tables_as_of, options.store)
 
 
 def roll_forward(options: Options) -> DataFrame:

@@ -67,6 +67,7 @@ class DateRange:
         return DateRange(self.start, self.end + timedelta(days=days))
 
     def overlap(self, other: DateRange) -> DateRange | None:
+        """The days in both ranges, or ``None`` if they share none."""
         start, end = max(self.start, other.start), min(self.end, other.end)
         return DateRange(start, end) if start <= end else None
 

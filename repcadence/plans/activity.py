@@ -75,6 +75,7 @@ KINDS_OF_TABLE = {QUOTES: (ISSUE, ACCEPTANCE), BOOKED_LINES: (BOOKING,)}
 
 
 def kinds_feeding(metrics: Sequence[str]) -> list[EventKind]:
+    """The kinds of event that add to any of the metrics."""
     return [kind for kind in EVENT_KINDS if {kind.count, *kind.amounts} & set(metrics)]
 
 

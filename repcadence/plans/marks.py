@@ -8,6 +8,7 @@ from repcadence.sources.warehouse import Marks, StoredTable
 
 
 def monthly_marks(settings: Settings, tiered: bool) -> Marks:
+    """What a monthly fact was built with, and whether its tiers have been set."""
     return {"settings": settings.to_json(), "tiered": tiered}
 
 
@@ -18,6 +19,7 @@ def weekly_marks(settings: Settings, daily: StoredTable) -> Marks:
 
 
 def cutoff_marks(cutoff: datetime | None) -> Marks:
+    """How far a fact has taken in booked lines; without a cutoff, it has all there were."""
     return {"entered_before": cutoff.isoformat() if cutoff else None}
 
 
@@ -27,6 +29,7 @@ def is_built(fact: StoredTable) -> bool:
 
 
 def has_marks(table: StoredTable, marks: Marks) -> bool:
+    """Whether the table's current version carries all of these marks."""
     return marks.items() <= table.marks().items()
 
 

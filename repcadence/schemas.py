@@ -219,6 +219,7 @@ class DenseLayout:
 
     @property
     def comparisons(self) -> list[Comparison]:
+        """Prior and short trailing sums of the headline metrics, and the long one of bookings."""
         unit = self.grain.name
 
         def trailing(metric: str, periods: int) -> Comparison:
@@ -236,6 +237,7 @@ class DenseLayout:
         return {metric: metric for metric in METRICS} | {c.name: c.metric for c in self.comparisons}
 
     def metrics_behind(self, figures: Collection[str]) -> list[str]:
+        """The metrics from which these columns are worked out."""
         return list(dict.fromkeys(self.figures[name] for name in figures))
 
     def comparisons_in(self, figures: Collection[str]) -> list[Comparison]:

@@ -107,8 +107,11 @@ class FrameTables(SourceTables):
 def entered_before(cutoff: datetime) -> Column:
     """Whether a booked line was keyed in before ``cutoff``, on the order system's own clock.
 
-    A line without an entry time, such as one from an order file, precedes every cutoff.
+    A line without an entry time, such as one from an order file, precedes every cutoff, and every
+    line precedes ``datetime.max``.
     """
+    if cutoff == datetime.max:
+        return F.lit(True)
     entered = F.col("entered_at")
     return entered.isNull() | (entered < F.lit(cutoff.isoformat()).cast("timestamp_ntz"))
 

@@ -124,13 +124,14 @@ class StoredTable:
         """The rows of ``read(months)`` that equal a row of ``keys``, which has no repeats."""
         return self._join(self.read(months), keys, "left_semi")
 
-    def lacking(self, rows: DataFrame) -> DataFrame:
+    def lacking(self, rows: DataFrame, may_repeat: bool = True) -> DataFrame:
         """Each of ``rows`` once, unless its id is stored, in whichever month.
 
         Ids rise over time, so their range lets the scan skip most old files.
         """
         (key,) = self.spec.key
-        unique, version = rows.dropDuplicates([key]), self.version()
+        unique = rows.dropDuplicates([key]) if may_repeat else rows
+        version = self.version()
         if not version.folders:
             return unique
         count, lowest, highest = rows.select(F.count("*"), F.min(key), F.max(key)).first()
@@ -150,7 +151,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add ``rows`` without rewriting any stored file, and return them as stored."""
-        added = self._publish(self.version(), rows, marks, gather=True)
+        added = self._publish(self.version(), rows, marks, gather=bool(self.spec.month_of))
         return self._scan(added).select(*self.spec.columns)
 
     def merge(self, keys: DataFrame, rewrite: Rewrite, marks: Marks | None = None) -> None:

@@ -9,12 +9,13 @@ from repcadence.functions.periods import MONTH, DateRange
 from repcadence.operators.timeseries import date_span, roll_up, sums
 from repcadence.plans.activity import ACCEPTANCE, ISSUE, events_of
 from repcadence.plans.dense import period_totals
+from repcadence.plans.marks import has_marks
 from repcadence.plans.merges import apply_quote_changes, pending_quote_changes
 from repcadence.schemas import QUOTES, REP_MONTH, TOTAL_AMOUNT, TableSpec
 from repcadence.session import staged
 from repcadence.settings import Settings
 from repcadence.sources.tables import RevisedTables, SourceTables
-from repcadence.sources.warehouse import Warehouse
+from repcadence.sources.warehouse import Marks, Warehouse
 from repcadence.streaming.runtime import CATCH_UP, Batch, Trigger, opened, start, without_copies
 
 WINDOW_WEEKS = 4
@@ -78,18 +79,25 @@ def follow_quote_changes(
 
     A change takes back the stored quote's share and adds its new one. The figures are written
     before the quotes, so a batch that is repeated still finds the old quotes if it needs them.
+    If another job has changed the quotes since the last batch, the figures are first rebuilt.
     """
-    table, calendar = warehouse.table(REP_QUOTE_FIGURES), settings.calendar
-    if not table.exists():
-        stored_quotes = warehouse.delivered(QUOTES).withColumn("sign", F.lit(1))
-        table.replace(_net_figures(_monthly_figures(stored_quotes, calendar)))
+    table, quotes = warehouse.table(REP_QUOTE_FIGURES), warehouse.table(QUOTES)
+    calendar = settings.calendar
+
+    def basis(versions_ahead: int = 0) -> Marks:
+        version = quotes.version().number + versions_ahead
+        return {"quotes_version": version, "calendar": str(calendar)}
+
+    if not has_marks(table, basis()):
+        all_quotes = quotes.read().withColumn("sign", F.lit(1))
+        table.replace(_net_figures(_monthly_figures(all_quotes, calendar)), basis())
 
     def adjust_figures(pending: DataFrame, batch: Batch) -> None:
         revised = RevisedTables(warehouse, {QUOTES: pending})
         withdrawn = revised.withdrawn(QUOTES).withColumn("sign", F.lit(-1))
         replacements = revised.replacements(QUOTES).withColumn("sign", F.lit(1))
         with staged(_monthly_figures(withdrawn.unionByName(replacements), calendar)) as differences:
-            table.accumulate(differences, _net_figures, batch.marks)
+            table.accumulate(differences, _net_figures, {**batch.marks, **basis(versions_ahead=1)})
 
     def apply(batch: Batch) -> None:
         with staged(pending_quote_changes(batch.rows, warehouse)) as pending:

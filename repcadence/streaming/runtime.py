@@ -63,6 +63,7 @@ class Batch:
         return self.rows.dropna(subset=list(table.key)).select(*table.columns)
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
+        """Append the rows, unless an earlier attempt at this batch has."""
         if self.is_new_to(table):
             table.append(rows, self.marks)
 

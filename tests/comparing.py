@@ -1,10 +1,13 @@
 """Comparing a query's result with that of its SQL statement on DuckDB."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from repcadence.crosscheck import with_shared_terms
@@ -65,3 +68,14 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or these columns of them, as tuples in ascending order."""
     rows = rows.select(*columns) if columns else rows
     return [tuple(row) for row in rows.orderBy(*rows.columns).collect()]
+
+
+def checked_at_once(request: pytest.FixtureRequest, check: Callable) -> dict[str, Future]:
+    """Run ``check(name)`` for every selected test that uses the requesting fixture.
+
+    One small query leaves most cores idle. Each test then asks its own future for the outcome.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        return {name: pool.submit(check, name) for name in names}

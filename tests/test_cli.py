@@ -35,7 +35,8 @@ def test_queries_are_listed_and_printed(worked_example, capsys):
 def test_from_loading_to_reporting(run, worked_example, tmp_path):
     settings = tmp_path / "settings.json"
     settings.write_text(json.dumps({"calendar": "2025-01-01..2025-02-28"}))
-    run("load", "--sources", worked_example.folder)
+    assert run("create", "--sources", worked_example.folder, output=True).count() == 38
+    run("load", "--sources", worked_example.folder, "--entry-times")
     run("refresh", "--settings", str(settings))
     run("roll-forward", "2025-03-31")
     assert run("reconcile", output=True).count() == 4

@@ -1,11 +1,13 @@
 """Every query that SQL can state agrees with that statement."""
 
+from functools import partial
+
 import pytest
 
 from repcadence.catalogue import QUERIES
 from repcadence.crosscheck import crosscheck_sql
 from repcadence.reports.kpis import KPI_REPORTS
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, checked_at_once
 
 WITH_SQL = [name for name, query in QUERIES.items() if crosscheck_sql(query)]
 SORTED = {report.__name__ for report in KPI_REPORTS}
@@ -26,22 +28,6 @@ SIZE_DEPENDENT = [
     "incremental_daily_fact",
     "open_quote_outlook",
 ]
-# The queries that must return rows, or take care to return none, when there is no data.
-SENSITIVE_TO_EMPTINESS = [
-    "full_refresh",
-    "booked_trend",
-    "closed_rate_by_month",
-    "active_headcount",
-    "required_column_audit",
-    "grain_reconciliation",
-    "ratio_measure_cube",
-    "tier_outlook",
-    "account_teams",
-    "leading_indicator_correlation",
-    "tier_distribution",
-    "drill_through_rows",
-    "entitled_rows",
-]
 
 
 def check(name, tables):
@@ -53,21 +39,36 @@ def check(name, tables):
         assert slow_step not in plan
 
 
+@pytest.fixture(scope="module")
+def on_generated(request, generated):
+    return checked_at_once(request, partial(check, tables=generated))
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, awkward):
+    return checked_at_once(request, partial(check, tables=awkward))
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, empty):
+    return checked_at_once(request, partial(check, tables=empty))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_generated_tables(name, generated):
-    check(name, generated)
+def test_on_generated_tables(name, on_generated):
+    on_generated[name].result()
 
 
-@pytest.mark.parametrize("name", [name for name in WITH_SQL if name not in SIZE_DEPENDENT])
-def test_on_awkward_tables(name, awkward):
-    check(name, awkward)
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_awkward_tables(name, on_awkward):
+    on_awkward[name].result()
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_empty_tables(name, on_empty):
+    on_empty[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_on_awkward_tables_with_the_plans_for_huge_ones(name, awkward, at_scale):
     check(name, awkward)
-
-
-@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTINESS)
-def test_on_empty_tables(name, empty):
-    check(name, empty)

@@ -14,18 +14,14 @@ from repcadence.reports.goals import goal_pacing
 from repcadence.reports.kpis import KPI_REPORTS
 from repcadence.schemas import BOOKED_LINES, METRICS, MONTHLY_FACT, MONTHLY_LAYOUT, QUOTES
 from repcadence.settings import Settings
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, checked_at_once
 
 # A week that starts in one month and ends in the next.
 SPLIT_WEEK = DateRange.parse("2025-10-01..2025-10-03")
 SPRING = DateRange.parse("2025-04-20..2025-06-02")
 WEEKLY = Settings().weekly_layout
 CASES = {
-    **{report.__name__: report for report in KPI_REPORTS},
-    **{
-        name: REPORTS[name]
-        for name in ("active_headcount", "period_scorecard", "slowdown_alerts", "top_customers")
-    },
+    **REPORTS,
     "rep_tiers": lambda model: model.rep_tiers(),
     "goal_pacing": lambda model: goal_pacing(model, date(2025, 7, 12)),
     "drill_through_card": partial(scorecards.drill_through_card, month=SPLIT_WEEK, week=SPLIT_WEEK),
@@ -35,9 +31,15 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module")
+def on_both_models(request, awkward, rebuilt):
+    models = StoredModel(rebuilt, awkward), LiveModel(awkward)
+    return checked_at_once(request, lambda name: assert_same_rows(*map(CASES[name], models)))
+
+
 @pytest.mark.parametrize("name", CASES)
-def test_both_models_agree(name, awkward, rebuilt):
-    assert_same_rows(CASES[name](StoredModel(rebuilt, awkward)), CASES[name](LiveModel(awkward)))
+def test_both_models_agree(name, on_both_models):
+    on_both_models[name].result()
 
 
 @pytest.mark.parametrize("report", KPI_REPORTS)

@@ -181,6 +181,10 @@ def test_quote_changes_are_taken_back_and_late_ones_ignored(
     stored = tuples(warehouse.delivered(TRACKED_QUOTES), "quote_id", "last_change_id")
     assert stored == [(1, 5), (3, None), (4, 7)]
 
+    warehouse.table(QUOTES).replace(warehouse.quotes().where("rep_id IS NULL"))
+    start().awaitTermination()
+    assert tuples(warehouse.delivered(quoting.REP_QUOTE_FIGURES), "rep_id") == [(None,)]
+
 
 def test_rolling_windows_count_each_customer_once(
     landing, warehouse, worked_example, crash_and_resume
