@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from repcadence.functions.roster import is_outside_sales
 from repcadence.operators.conform import check_schema, conform
+from repcadence.operators.joins import fits_broadcast
 from repcadence.schemas import BOOKED_LINES, ENTERED_LINES, GOALS, QUOTES, ROSTER, TableSpec
 
 
@@ -154,18 +155,22 @@ class RevisedTables(SourceTables):
 
     def withdrawn(self, table: TableSpec) -> DataFrame:
         """The rows that the changes delete or replace."""
-        return self._tables.delivered(table).join(self._keys(table), list(table.key), "left_semi")
+        return self._joined_to_changes(table, "left_semi")
 
     def replacements(self, table: TableSpec) -> DataFrame:
         """The rows that the changes insert, or put in the place of withdrawn ones."""
         return self._changes[table].where(~F.col("is_delete")).select(*table.columns)
 
     def delivered(self, table: TableSpec) -> DataFrame:
-        rows = self._tables.delivered(table)
         if table not in self._changes:
-            return rows
-        unchanged = rows.join(self._keys(table), list(table.key), "left_anti")
-        return unchanged.unionByName(self.replacements(table))
+            return self._tables.delivered(table)
+        return self._joined_to_changes(table, "left_anti").unionByName(self.replacements(table))
+
+    def _without_copies(self, rows: DataFrame) -> DataFrame:
+        return self._tables._without_copies(rows)
 
-    def _keys(self, table: TableSpec) -> DataFrame:
-        return self._changes[table].select(*table.key)
+    def _joined_to_changes(self, table: TableSpec, how: str) -> DataFrame:
+        """A join that shuffles would send all copies of a row to one task, so those go first."""
+        keys = self._changes[table].select(*table.key)
+        rows = self._tables.delivered(table) if fits_broadcast(keys) else self._tables.once(table)
+        return rows.join(keys, keys.columns, how)

@@ -1,6 +1,10 @@
 """Structured Streaming jobs that keep warehouse tables current between refreshes.
 
-Each job takes streaming DataFrames and a warehouse, and returns the running query. None uses a
-watermark: entries arrive months late and must still count. The stored result depends neither on
-arrival order nor on batch sizes, and a restarted job goes on from its checkpoint.
+Each job takes streaming DataFrames and a warehouse, and returns the running query. The stored
+result depends neither on arrival order nor on batch sizes, and a restarted job goes on from its
+checkpoint.
+
+Entries arrive months late and must still count, so no watermark could ever clear Spark's state
+store. What a job has to remember is therefore kept in warehouse tables, where it stays compact and
+can be inspected, and where each batch is totalled before it is shuffled.
 """

@@ -25,7 +25,15 @@ from repcadence.sources.order_files import (
 )
 from repcadence.sources.tables import SourceTables
 from repcadence.sources.warehouse import Warehouse
-from repcadence.streaming.runtime import CATCH_UP, Batch, Trigger, opened, start, without_copies
+from repcadence.streaming.runtime import (
+    CATCH_UP,
+    Batch,
+    Trigger,
+    counted_ids,
+    first_seen,
+    opened,
+    start,
+)
 
 _STATUSES = (LOADED, MALFORMED, MISSING_KEY)
 _LEDGER_TOTALS = {
@@ -48,6 +56,7 @@ GOAL_PROGRESS = TableSpec(
         "booked_sales_dollars": TOTAL_AMOUNT,
         "attainment": "double",
         "reached_on": "date",
+        "cents_by_day": "array<bigint>",
     },
     key=REP_MONTH,
     month_of="month_start_date",
@@ -100,18 +109,23 @@ def load_order_files(
     def apply(batch: Batch) -> None:
         batch.append(loaded, loaded_lines(batch.rows))
         batch.append(rejected, rejected_lines(batch.rows))
-        if batch.is_new_to(ledger):
-            ledger.accumulate(_ledger_entries(batch.rows), _ledger_totals, batch.marks)
+        batch.accumulate(ledger, _ledger_entries(batch.rows), _ledger_totals)
 
     return start("order_files", parse_order_lines(file_lines), warehouse, apply, trigger)
 
 
-def _progress(goals: DataFrame) -> DataFrame:
-    """Progress from ``running``: the month's total in cents at the end of each of its 31 days."""
-    reached = F.transform("running", lambda cents: cents >= to_cents("goal_amount"))
+def _progress(rows: DataFrame) -> DataFrame:
+    """Total goals, stored progress and booked lines into one ``GOAL_PROGRESS`` row per key."""
+    by_day = [f"sum(coalesce(cents_by_day[{n}], if(day <= {n + 1}, cents, 0)))" for n in range(31)]
+    reached = F.transform("cents_by_day", lambda cents: cents >= to_cents("goal_amount"))
     day_reached = F.nullif(F.array_position(reached, True), F.lit(0)).cast("int")
     return (
-        goals.withColumn("booked_sales_dollars", from_cents(or_zero(F.element_at("running", -1))))
+        rows.groupBy(*REP_MONTH)
+        .agg(
+            F.max("goal_amount").alias("goal_amount"),
+            F.array(*map(F.expr, by_day)).alias("cents_by_day"),
+        )
+        .withColumn("booked_sales_dollars", from_cents(or_zero(F.element_at("cents_by_day", -1))))
         .withColumn("attainment", ratio("booked_sales_dollars", "goal_amount"))
         .withColumn("reached_on", F.date_add("month_start_date", day_reached - 1))
     )
@@ -126,27 +140,33 @@ def track_goal_attainment(
 ) -> StreamingQuery:
     """Keep each goal's bookings, attainment and the day it was first reached.
 
-    The state holds a running total for each day of the month, because a back-dated line or credit
-    can move that day either way.
+    A back-dated line or credit can move that day either way, so the month's running total is kept
+    for each of its days. It is kept for months without a goal too: goals are read at every start.
     """
+    job, table = "goal_attainment", opened(warehouse, GOAL_PROGRESS)
+    counted = counted_ids(warehouse, job, BOOKED_LINES)
     goals = attainable_goals(sources.goals(), settings.calendar)
-    table = warehouse.table(GOAL_PROGRESS)
-    if not table.exists():
-        table.replace(_progress(goals.withColumn("running", F.lit(None).cast("array<bigint>"))))
+    no_line = {"day": F.lit(1), "cents": F.lit(0)}
+    so_far = union_all([table.read().drop("goal_amount"), goals.withColumns(no_line)])
+    table.replace(_progress(so_far), table.marks())
 
     def apply(batch: Batch) -> None:
-        progress = _progress(goals.join(batch.rows, list(REP_MONTH)))
-        table.merge(batch.rows.select(*REP_MONTH), lambda _: progress)
-
-    running = [F.sum(F.when(F.col("day") <= day, F.col("cents"))) for day in range(1, 32)]
-    counted = booked_lines.where(settings.calendar.holds("booked_date"))
-    totals = (
-        without_copies(counted, BOOKED_LINES, "rep_id", "booked_date", "revenue_amt")
-        .withColumns({"day": F.dayofmonth("booked_date"), "cents": to_cents("revenue_amt")})
-        .groupBy("rep_id", MONTH.start("booked_date").alias("month_start_date"))
-        .agg(F.array(*running).alias("running"))
+        with first_seen(batch.rows, counted) as new_lines:
+            batch.accumulate(table, new_lines, _progress)
+
+    lines = booked_lines.where(settings.calendar.holds("booked_date")).select(
+        "order_line_id",
+        "rep_id",
+        MONTH.start("booked_date").alias("month_start_date"),
+        F.dayofmonth("booked_date").alias("day"),
+        to_cents("revenue_amt").alias("cents"),
     )
-    return start("goal_attainment", totals, warehouse, apply, trigger)
+    return start(job, lines, warehouse, apply, trigger)
+
+
+def goal_progress(warehouse: Warehouse) -> DataFrame:
+    """The progress toward every attainable goal, as ``track_goal_attainment`` last stored it."""
+    return warehouse.delivered(GOAL_PROGRESS).where(F.isnotnull("goal_amount")).drop("cents_by_day")
 
 
 def _unbooked(acceptances: DataFrame, booking_days: DataFrame, within_days: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Keeping the daily and the finished monthly fact current as quotes and booked lines arrive.
 
-The job holds no streaming state. It appends what arrives to the warehouse's raw tables, and those
-tell it which rows it has counted. So it can take over from a load and refresh without replaying
-history, and may be stopped for the next refresh and resumed without counting anything twice.
+The job appends what arrives to the warehouse's raw tables, and those tell it which rows it has
+counted. So it can take over from a load and refresh without replaying history, and may be stopped
+for the next refresh and resumed without counting anything twice.
 """
 
 from collections.abc import Sequence
@@ -22,11 +22,10 @@ from repcadence.plans.marks import (
 )
 from repcadence.plans.merges import without_deleted
 from repcadence.schemas import BOOKED_LINES, DAILY_FACT, MONTHLY_FACT, QUOTES, TableSpec
-from repcadence.session import cached, side_by_side
 from repcadence.settings import Settings
 from repcadence.sources.tables import SourceTables
 from repcadence.sources.warehouse import StoredTable, Warehouse
-from repcadence.streaming.runtime import CATCH_UP, Batch, Trigger, opened, start
+from repcadence.streaming.runtime import CATCH_UP, Batch, Trigger, first_seen, opened, start
 
 _FEEDS = (QUOTES, BOOKED_LINES)
 
@@ -65,20 +64,18 @@ def maintain_facts(
     tables = [_open_fact(warehouse, spec, settings) for spec in facts]
     stored_quotes, stored_lines = (opened(warehouse, feed) for feed in _FEEDS)
 
-    def add_to(fact: StoredTable, events: DataFrame, batch: Batch) -> None:
-        if fact.spec is DAILY_FACT:
-            fact.accumulate(events, daily_totals, batch.marks)
-        else:
-            add_to_monthly_fact(events, fact, sources, batch.marks)
-
     def apply(batch: Batch) -> None:
-        new_quotes = without_deleted(stored_quotes.lacking(batch.rows_of(QUOTES)), warehouse)
-        new_lines = stored_lines.lacking(batch.rows_of(BOOKED_LINES))
-        with cached(new_quotes), cached(new_lines):
+        live_quotes = without_deleted(batch.rows_of(QUOTES), warehouse)
+        with (
+            first_seen(batch.rows_of(BOOKED_LINES), stored_lines) as new_lines,
+            first_seen(live_quotes, stored_quotes) as new_quotes,
+        ):
+            events = all_events(new_quotes, new_lines)
             for fact in filter(batch.is_new_to, tables):
-                add_to(fact, all_events(new_quotes, new_lines), batch)
-            new_rows = {stored_quotes: new_quotes, stored_lines: new_lines}
-            side_by_side(warehouse.spark, lambda table: table.append(new_rows[table]), new_rows)
+                if fact.spec is DAILY_FACT:
+                    fact.accumulate(events, daily_totals, batch.marks)
+                else:
+                    add_to_monthly_fact(events, fact, sources, batch.marks)
 
     feeds = [quotes.select(*QUOTES.columns), booked_lines.select(*BOOKED_LINES.columns)]
     return start("facts", union_all(feeds), warehouse, apply, trigger)

@@ -15,8 +15,16 @@ from repcadence.schemas import QUOTES, REP_MONTH, TOTAL_AMOUNT, TableSpec
 from repcadence.session import staged
 from repcadence.settings import Settings
 from repcadence.sources.tables import RevisedTables, SourceTables
-from repcadence.sources.warehouse import Marks, Warehouse
-from repcadence.streaming.runtime import CATCH_UP, Batch, Trigger, opened, start, without_copies
+from repcadence.sources.warehouse import Marks, StoredTable, Warehouse
+from repcadence.streaming.runtime import (
+    CATCH_UP,
+    Batch,
+    Trigger,
+    counted_ids,
+    first_seen,
+    opened,
+    start,
+)
 
 WINDOW_WEEKS = 4
 
@@ -114,6 +122,32 @@ def _in_windows(weekly: DataFrame) -> DataFrame:
     return weekly.withColumn("window_start", F.explode(F.array(*starts)))
 
 
+def _weekly_totals(rows: DataFrame) -> DataFrame:
+    return roll_up(rows, WEEKLY_ACCOUNT_QUOTES.key, list(_ISSUES))
+
+
+def _recount_windows(
+    new_quotes: DataFrame, reps: DataFrame, accounts: StoredTable, windows: StoredTable
+) -> None:
+    """Count again, from the weekly totals, the windows of ``reps`` that new quotes fall in."""
+    window_days, key = 7 * WINDOW_WEEKS, list(ROLLING_QUOTES.key)
+    weeks = date_span(new_quotes, "week_start_date")
+    if weeks is None:
+        return
+    nearby = accounts.read(weeks.starting_earlier(window_days).ending_later(window_days))
+    customers = F.count_distinct("customer_id").alias("quoted_customers")
+    touched = _in_windows(new_quotes).select(*key).distinct()
+    with staged(touched.join(reps, "rep_id", "left_semi")) as changed:
+        recounted = (
+            _in_windows(nearby)
+            .groupBy(*key)
+            .agg(*sums(nearby, list(_ISSUES)), customers)
+            .join(changed, key, "left_semi")
+            .withColumn("window_last_day", F.date_add("window_start", window_days - 1))
+        )
+        windows.merge(changed, lambda _: recounted)
+
+
 def maintain_rolling_quotes(
     quotes: DataFrame,
     sources: SourceTables,
@@ -126,29 +160,19 @@ def maintain_rolling_quotes(
     Distinct customers cannot be added up, so totals per rep, customer and week are stored too,
     and the windows that a batch falls in are counted again from those.
     """
+    job = "rolling_quotes"
+    counted = counted_ids(warehouse, job, QUOTES)
     accounts, windows = opened(warehouse, WEEKLY_ACCOUNT_QUOTES), opened(warehouse, ROLLING_QUOTES)
-    window_days, key = 7 * WINDOW_WEEKS, list(ROLLING_QUOTES.key)
-    customers = F.count_distinct("customer_id").alias("quoted_customers")
 
     def apply(batch: Batch) -> None:
-        weeks = date_span(batch.rows, "week_start_date")
-        if weeks is None:
-            return
-        accounts.upsert(batch.rows)
-        changed = _in_windows(batch.rows).select(*key).distinct()
-        with staged(changed.join(sources.outside_reps(), "rep_id", "left_semi")) as changed:
-            nearby = accounts.read(weeks.starting_earlier(window_days).ending_later(window_days))
-            recounted = (
-                _in_windows(nearby)
-                .join(changed, key, "left_semi")
-                .groupBy(*key, F.date_add("window_start", window_days - 1).alias("window_last_day"))
-                .agg(*sums(nearby, list(_ISSUES)), customers)
-            )
-            windows.merge(changed, lambda _: recounted)
-
-    account = ["rep_id", "customer_id"]
-    counted = quotes.where(settings.calendar.holds("issued_date"))
-    counted = without_copies(counted, QUOTES, *account, "issued_date", "quote_amount")
-    issues = events_of(counted, [ISSUE], account, list(_ISSUES))
-    weekly = period_totals(issues, settings.week, settings.calendar, account, list(_ISSUES))
-    return start("rolling_quotes", weekly, warehouse, apply, trigger)
+        with first_seen(batch.rows, counted) as new_quotes:
+            batch.accumulate(accounts, new_quotes, _weekly_totals)
+            _recount_windows(new_quotes, sources.outside_reps(), accounts, windows)
+
+    issues = (
+        events_of(quotes, [ISSUE], ["quote_id", "rep_id", "customer_id"], list(_ISSUES))
+        .where(settings.calendar.holds("activity_date"))
+        .withColumn("week_start_date", settings.week.start("activity_date"))
+        .drop("activity_date")
+    )
+    return start(job, issues, warehouse, apply, trigger)

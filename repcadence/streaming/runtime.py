@@ -10,21 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from repcadence.plans.marks import has_marks
 from repcadence.schemas import TableSpec
-from repcadence.session import staged
-from repcadence.sources.warehouse import Marks, StoredTable, Warehouse
+from repcadence.session import cached, staged
+from repcadence.sources.warehouse import Marks, Rewrite, StoredTable, Warehouse
 
 # The arguments of ``DataStreamWriter.trigger``, such as ``{"processingTime": "10 minutes"}``.
 Trigger = Mapping[str, Any]
 CATCH_UP: Trigger = {"availableNow": True}
 
-# Without a watermark the state only grows, so it is kept on disk and checkpointed by its changes.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def landed_files(
     spark: SparkSession, folder: str, table: TableSpec, files_per_batch: int = 1000
@@ -34,17 +26,12 @@ def landed_files(
     return reader.parquet(str(folder))
 
 
-def without_copies(stream: DataFrame, table: TableSpec, *columns: str) -> DataFrame:
-    """Pass each row's ``columns`` once, however many batches later its copies arrive."""
-    return stream.select(*table.key, *columns).dropDuplicates(list(table.key))
-
-
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch, which Spark hands over again if the job stops before it is done.
 
     Upserting totals is safe to repeat. A write that adds to a table must check ``is_new_to`` and
-    publish the batch's ``marks`` with its rows.
+    publish the batch's ``marks`` with its rows, as ``append`` and ``accumulate`` do.
     """
 
     job: str
@@ -63,10 +50,13 @@ class Batch:
         return self.rows.dropna(subset=list(table.key)).select(*table.columns)
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
-        """Append the rows, unless an earlier attempt at this batch has."""
         if self.is_new_to(table):
             table.append(rows, self.marks)
 
+    def accumulate(self, table: StoredTable, rows: DataFrame, total: Rewrite) -> None:
+        if self.is_new_to(table):
+            table.accumulate(rows, total, self.marks)
+
 
 def opened(warehouse: Warehouse, spec: TableSpec) -> StoredTable:
     """The stored table, published without rows if it does not exist yet."""
@@ -76,17 +66,21 @@ def opened(warehouse: Warehouse, spec: TableSpec) -> StoredTable:
     return table
 
 
+def counted_ids(warehouse: Warehouse, job: str, feed: TableSpec) -> StoredTable:
+    """The table in which a job notes which rows of a feed it has counted."""
+    ids = {name: feed.columns[name] for name in feed.key}
+    return warehouse.table(TableSpec("feed", f"counted_by_{job}", ids, feed.key))
+
+
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the length of a block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def first_seen(rows: DataFrame, seen: StoredTable) -> Iterator[DataFrame]:
+    """Each of the rows that ``seen`` lacks, once, however many batches later its copies arrive.
+
+    They are added to ``seen`` only when the block succeeds, so a repeated batch finds them again.
+    """
+    with cached(seen.lacking(rows)) as new_rows:
+        yield new_rows
+        seen.append(new_rows)
 
 
 def start(
@@ -96,16 +90,15 @@ def start(
     apply: Callable[[Batch], None],
     trigger: Trigger,
 ) -> StreamingQuery:
-    """Start calling ``apply`` with each batch's new or updated rows.
+    """Start calling ``apply`` with each batch of the stream.
 
     The checkpoint lies in the warehouse, beside the tables that it accounts for. Each batch is
-    staged first, so stateful operators run once however often ``apply`` reads the rows.
+    staged first, so that Spark knows its size and ``apply`` can cheaply read it several times.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         with staged(rows, warehouse.spark) as copy:
             apply(Batch(job, number, copy))
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
-        return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{job}")
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{job}")

@@ -1,5 +1,6 @@
 """Each stream ends where a batch job would, whatever its batches, restarts and crashes."""
 
+import threading
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -66,7 +67,8 @@ def crash_and_resume(monkeypatch):
     def crash(start, spec):
         def commit_and_die(table, version):
             commit(table, version)
-            if table.spec.name == spec.name:
+            within_a_batch = threading.current_thread() is not threading.main_thread()
+            if within_a_batch and table.spec.name == spec.name:
                 raise ConnectionError("cluster lost")
 
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost"):
@@ -233,7 +235,7 @@ def test_late_lines_move_the_day_a_goal_was_reached(
         return bookings.track_goal_attainment(landing.stream(ENTERED_LINES), tables, warehouse)
 
     def progress():
-        stored = warehouse.delivered(bookings.GOAL_PROGRESS)
+        stored = bookings.goal_progress(warehouse)
         return tuples(stored, "rep_id", "attainment", "reached_on")
 
     first = "1,1,1,1,1,1,2025-01-31,100.00\n2,2,1,1,1,1,2025-01-10,100.00"
@@ -248,6 +250,10 @@ def test_late_lines_move_the_day_a_goal_was_reached(
     crash_and_resume(start, bookings.GOAL_PROGRESS)
     assert progress() == [(1, 0.5, date(2025, 1, 1)), (2, 0.99, None), (3, 0.0, None)]
 
+    tables = tables_of({GOALS: "2,2025-01-01,99"})
+    start().awaitTermination()
+    assert progress() == [(2, 1.0, date(2025, 1, 10))]
+
 
 def test_alerts_respect_early_bookings_and_are_withdrawn_by_late_ones(
     landing, warehouse, crash_and_resume
