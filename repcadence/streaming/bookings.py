@@ -9,6 +9,7 @@ from repcadence.functions.periods import MONTH
 from repcadence.operators.asof import asof_join
 from repcadence.operators.joins import union_all
 from repcadence.operators.timeseries import date_span, sums
+from repcadence.plans.marks import has_marks
 from repcadence.reports.follow_through import DEAL_KEY
 from repcadence.reports.goals import attainable_goals
 from repcadence.schemas import AMOUNT, BOOKED_LINES, GOALS, REP_MONTH, TOTAL_AMOUNT, TableSpec
@@ -24,7 +25,7 @@ from repcadence.sources.order_files import (
     rejected_lines,
 )
 from repcadence.sources.tables import SourceTables
-from repcadence.sources.warehouse import Warehouse
+from repcadence.sources.warehouse import StoredTable, Warehouse
 from repcadence.streaming.runtime import (
     CATCH_UP,
     Batch,
@@ -131,6 +132,15 @@ def _progress(rows: DataFrame) -> DataFrame:
     )
 
 
+def _set_goals(progress: StoredTable, goals: DataFrame) -> None:
+    """Measure the stored progress against these goals, unless it already is."""
+    marks = {"goals_digest": goals.select(F.bit_xor(F.xxhash64(*goals.columns))).first()[0]}
+    if not has_marks(progress, marks):
+        as_empty_lines = goals.withColumns({"day": F.lit(1), "cents": F.lit(0)})
+        rows = union_all([progress.read().drop("goal_amount"), as_empty_lines])
+        progress.replace(_progress(rows), {**progress.marks(), **marks})
+
+
 def track_goal_attainment(
     booked_lines: DataFrame,
     sources: SourceTables,
@@ -145,10 +155,7 @@ def track_goal_attainment(
     """
     job, table = "goal_attainment", opened(warehouse, GOAL_PROGRESS)
     counted = counted_ids(warehouse, job, BOOKED_LINES)
-    goals = attainable_goals(sources.goals(), settings.calendar)
-    no_line = {"day": F.lit(1), "cents": F.lit(0)}
-    so_far = union_all([table.read().drop("goal_amount"), goals.withColumns(no_line)])
-    table.replace(_progress(so_far), table.marks())
+    _set_goals(table, attainable_goals(sources.goals(), settings.calendar))
 
     def apply(batch: Batch) -> None:
         with first_seen(batch.rows, counted) as new_lines:
