@@ -8,19 +8,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import count_total, ratio
+from repcadence.operators.ranking import with_rows_ahead
 from repcadence.session import materialized
 from repcadence.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_SCORE_LEVELS = 10_000
-
 
 @dataclass(frozen=True)
 class Cases:
@@ -53,39 +52,44 @@ class Cases:
         return model.transform(self.rows).drop("features", *self.features)
 
 
-def fit(estimator: Estimator, cases: Cases, weight: Column | None = None) -> PipelineModel:
-    """Fit an estimator to the cases, offering it a ``weight`` column if one is given.
+def fit(
+    estimator: Estimator, cases: Cases, fallback: Column, weight: Column | None = None
+) -> PipelineModel:
+    """Fit an estimator to exactly these cases, offering it a ``weight`` column if one is given.
 
-    Two neutral cases, labelled 0 and 1, join the real ones. They are lost among real history, but
-    yield a usable model where there is none, or only one outcome.
+    Where there are no cases, or all have one outcome, nothing can be fitted. The model then always
+    predicts ``fallback``, an aggregate of the cases.
     """
-    neutral = cases.rows.sparkSession.range(0, 2, 1, 1).select(
-        F.col("id").alias(cases.label), *(F.lit(0.0).alias(name) for name in cases.features)
-    )
-    rows = cases.rows.select(*neutral.columns).union(neutral)
-    rows = rows if weight is None else rows.withColumn("weight", weight)
-    assembler = VectorAssembler(inputCols=list(cases.features), outputCol="features")
-    return Pipeline(stages=[assembler, estimator]).fit(rows)
+    varies = F.min(cases.label) < F.max(cases.label)
+    can_learn, constant = cases.rows.agg(varies, fallback.cast("double")).first()
+    stages = [VectorAssembler(inputCols=list(cases.features), outputCol="features"), estimator]
+    if not can_learn:
+        prediction = f"double({constant!r}) AS {estimator.getPredictionCol()}"
+        stages[-1] = SQLTransformer(statement=f"SELECT *, {prediction} FROM __THIS__")
+    rows = cases.rows if weight is None else cases.rows.withColumn("weight", weight)
+    return Pipeline(stages=stages).fit(rows)
 
 
 def classifier_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
-    """One row: the cases, the observed and predicted rates, and the area under the ROC curve.
+    """One row: the cases, the observed and predicted rates, and the exact area under the ROC curve.
 
-    Scores are counted in 10,000 levels first, so no more rows than that are ever put in order.
+    The area is the share of pairs of a positive and a negative case that are in the right order,
+    where a tie counts half.
     """
-    levels = scored.groupBy(F.floor(F.col(probability) * _SCORE_LEVELS).alias("level")).agg(
+    levels = scored.groupBy(probability).agg(
         F.sum(label).alias("positives"),
         F.sum(1 - F.col(label)).alias("negatives"),
         F.sum(probability).alias("expected"),
     )
-    negatives_below = F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2
+    levels = with_rows_ahead(levels, [], [probability], weight="negatives")
+    negatives_below = F.col("rows_ahead") + F.col("negatives") / 2
     cases = count_total(F.col("positives") + F.col("negatives"))
     all_pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return levels.withColumn("right_pairs", F.col("positives") * negatives_below).select(
+    return levels.select(
         cases.alias("cases"),
         ratio(F.sum("positives"), cases).alias("observed_rate"),
         ratio(F.sum("expected"), cases).alias("predicted_rate"),
-        ratio(F.sum("right_pairs"), all_pairs).alias("roc_auc"),
+        ratio(F.sum(F.col("positives") * negatives_below), all_pairs).alias("roc_auc"),
     )
 
 
@@ -119,7 +123,8 @@ def train_classifier(
     estimator = GeneralizedLinearRegression(
         family="binomial", labelCol=cases.label, predictionCol=probability, regParam=1e-4, tol=1e-3
     )
-    model = fit(estimator, cases.where(training))
+    smoothed_rate = (count_total(cases.label) + 1) / (F.count("*") + 2)
+    model = fit(estimator, cases.where(training), fallback=smoothed_rate)
     scored = cases.where(held_out).scored(model)
     publish_model(warehouse, name, model, classifier_quality(scored, cases.label, probability))
     return scored

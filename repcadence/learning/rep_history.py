@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repcadence.functions.periods import MONTH, DateRange
+from repcadence.functions.periods import MONTH, DateRange, month_start
 from repcadence.functions.roster import is_outside_sales, left_before
 from repcadence.operators.joins import union_all
-from repcadence.operators.timeseries import panel, roll_up
+from repcadence.operators.timeseries import date_span, panel, roll_up
 from repcadence.schemas import Comparison
+from repcadence.session import materialized
 from repcadence.sources.tables import SourceTables
 
 _FIGURES = ("quotes", "quoted", "left_open", "accepted", "accepted_late", "lines", "booked")
@@ -41,17 +42,21 @@ def rep_history(sources: SourceTables, dates: DateRange) -> DataFrame:
     """Every rostered rep in each month of ``dates`` up to the termination month.
 
     ``<figure>_<n>`` sums a figure over the 1, 3 or 12 months before, and is safe to predict from.
-    The plain figures, such as ``booked``, and ``termination_date`` are outcomes.
+    The plain figures, such as ``booked``, and ``termination_date`` are outcomes. Events from before
+    ``dates`` supply the history of the first months, as far back as there are any.
     """
-    events = _dated_figures(sources).where(dates.holds("day"))
-    sparse = roll_up(events, ["rep_id", MONTH.start("day").alias(MONTH.column)], _FIGURES)
+    with_history = DateRange(month_start(dates.start, -max(_LENGTHS)), dates.end)
+    events = _dated_figures(sources).where(with_history.holds("day"))
+    rep_month = ["rep_id", MONTH.start("day").alias(MONTH.column)]
+    sparse = materialized(roll_up(events, rep_month, _FIGURES))
+    recorded = DateRange.spanning([date_span(sparse, MONTH.column) or dates, dates])
     outside = is_outside_sales().eqNullSafe(True).alias("is_outside")
     reps = sources.roster().select("rep_id", "hire_date", "termination_date", outside)
     earlier = [Comparison(f"{name}_{n}", name, n) for name in _FIGURES for n in _LENGTHS]
-    observed_since = F.greatest("hire_date", F.lit(dates.start))
+    observed_since = F.greatest("hire_date", F.lit(recorded.start))
     return (
-        panel(reps, sparse, "rep_id", MONTH, dates, earlier)
-        .where(~left_before(MONTH.column))
+        panel(reps, sparse, "rep_id", MONTH, recorded, earlier)
+        .where(MONTH.touches(dates) & ~left_before(MONTH.column))
         .withColumn("months_observed", F.datediff(MONTH.column, observed_since) / _DAYS_PER_MONTH)
     )
 

@@ -2,6 +2,9 @@
 
 Each model has a function that builds its cases for any months, so that a published model can score
 later ones, and a job that trains on earlier months and scores the held-out ones.
+
+Every earlier month of the calendar is trained on. Where the records begin only with the calendar,
+``warm_up_months`` leaves the first months, which lack a history, out of a classifier's training.
 """
 
 from datetime import date
@@ -10,7 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repcadence.functions.numbers import damped, ratio
+from repcadence.functions.numbers import damped, or_zero, ratio
 from repcadence.functions.periods import MONTH, month_start
 from repcadence.functions.roster import hired_after, is_new_hire, left_before
 from repcadence.learning.fitting import Cases, fit, publish_model, train_classifier
@@ -33,9 +36,8 @@ def _already_hired() -> Column:
     return ~hired_after(F.date_sub(_month(), 1))
 
 
-def _learnable(settings: Settings, history: int, before: date) -> Column:
-    """The months before a date that have ``history`` months of the calendar behind them."""
-    return (_month() >= month_start(settings.calendar.start, history)) & (_month() < before)
+def _learnable(settings: Settings, warm_up_months: int, before: date) -> Column:
+    return (_month() >= month_start(settings.calendar.start, warm_up_months)) & (_month() < before)
 
 
 def goal_miss_cases(sources: SourceTables, settings: Settings = Settings()) -> Cases:
@@ -58,13 +60,14 @@ def train_goal_miss(
     warehouse: Warehouse,
     held_out_from: date,
     settings: Settings = Settings(),
+    warm_up_months: int = 0,
 ) -> DataFrame:
     """Learn from earlier goals which will be missed, and score those from ``held_out_from`` on."""
     return train_classifier(
         warehouse,
         "goal_miss",
         goal_miss_cases(sources, settings),
-        training=_learnable(settings, 1, month_start(held_out_from)),
+        training=_learnable(settings, warm_up_months, month_start(held_out_from)),
         held_out=_month() >= held_out_from,
         probability="miss_probability",
     )
@@ -98,8 +101,8 @@ def train_booking_forecast(
         fitIntercept=False,
         regParam=1e-3,
     )
-    training = cases.where(_learnable(settings, 1, month_start(held_out_from)))
-    model = fit(least_squares, training, weight=1 / (size + _SMALL_BOOK_DOLLARS))
+    training, usual = cases.where(_month() < month_start(held_out_from)), F.avg(cases.label)
+    model = fit(least_squares, training, or_zero(usual), weight=1 / (size + _SMALL_BOOK_DOLLARS))
     scored = cases.where(_month() >= held_out_from).scored(model)
     errors = [
         F.avg(F.abs(F.col(f"{name}_dollars") - F.col(cases.label))).alias(f"{name}_mean_error")
@@ -130,7 +133,11 @@ def departure_cases(sources: SourceTables, settings: Settings = Settings()) -> C
 
 
 def train_departure_risk(
-    sources: SourceTables, warehouse: Warehouse, as_of: date, settings: Settings = Settings()
+    sources: SourceTables,
+    warehouse: Warehouse,
+    as_of: date,
+    settings: Settings = Settings(),
+    warm_up_months: int = 0,
 ) -> DataFrame:
     """Score each rep's chance of leaving in the quarter that starts with the month of ``as_of``.
 
@@ -140,7 +147,7 @@ def train_departure_risk(
         warehouse,
         "departure_risk",
         departure_cases(sources, settings),
-        training=_learnable(settings, 2, month_start(as_of, 1 - DEPARTURE_MONTHS)),
+        training=_learnable(settings, warm_up_months, month_start(as_of, 1 - DEPARTURE_MONTHS)),
         held_out=_month() == month_start(as_of),
         probability="departure_probability",
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repcadence.functions.periods import DateRange, month_start
-from repcadence.learning import queries, rep_models
+from repcadence.learning import fitting, queries, rep_models
 from repcadence.learning.discovery import discover_indicators
 from repcadence.learning.quote_acceptance import train_quote_acceptance
 from repcadence.learning.scoring import score
@@ -165,6 +165,41 @@ def test_scant_or_dirty_history_still_gives_every_case_a_prediction(request, spa
     assert bool(predictions) == (tables == "awkward")
 
 
+@pytest.mark.parametrize(
+    ("train", "options", "months", "cases"),
+    [
+        (rep_models.train_goal_miss, {}, (1, 6), 6),
+        (rep_models.train_goal_miss, {"warm_up_months": 2}, (3, 6), 4),
+        (rep_models.train_booking_forecast, {}, (1, 12), 12 * 3 + 6 + 9),
+        (rep_models.train_departure_risk, {}, (1, 10), 10 * 4 + 6 + 7),
+    ],
+)
+def test_a_model_learns_from_exactly_its_real_cases(
+    worked_example, warehouse, monkeypatch, train, options, months, cases
+):
+    learned = []
+
+    def note_and_stop(_, rows):
+        learned.extend(month for (month,) in tuples(rows, "month_start_date"))
+        raise InterruptedError
+
+    monkeypatch.setattr(fitting.Pipeline, "fit", note_and_stop)
+    with pytest.raises(InterruptedError):
+        train(worked_example, warehouse, date(2026, 1, 1), **options)
+    assert [learned[0], learned[-1]] == [date(2025, month, 1) for month in months]
+    assert len(learned) == cases
+
+
+def test_the_first_month_takes_its_history_from_before_the_calendar(worked_example):
+    cases = rep_models.booking_forecast_cases(worked_example).rows
+    assert tuples(cases, "rep_id", "month_start_date", "baseline_dollars")[0][-1] == 33000
+
+
+def test_the_roc_area_is_exact_for_close_scores_and_ties(spark):
+    scored = spark.sql("VALUES (0, 0.5D), (1, 0.50000001D), (0, 0.7D), (1, 0.7D) t(label, score)")
+    assert fitting.classifier_quality(scored, "label", "score").first().roc_auc == 2.5 / 4
+
+
 def test_segments_are_compact_and_stored(generated, warehouse):
     segmented = learn_segments(quoting_habits(generated), warehouse)
     habits = """
