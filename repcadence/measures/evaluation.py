@@ -6,27 +6,37 @@ joining days to a monthly fact would multiply its sums.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repcadence.functions.periods import DAY, QUARTER, DateRange
+from repcadence.functions.numbers import or_zero
+from repcadence.functions.periods import DAY, MONTH, QUARTER, DateRange
 from repcadence.measures.library import (
     DAILY,
     DATES,
     MONTHLY,
     NAMED_MEASURES,
+    SELECTED,
     WEEKLY,
     Aggregate,
     Measure,
 )
 from repcadence.measures.star import Filters, condition, fact_columns, labelled, restricted
 from repcadence.model import SalesModel
-from repcadence.operators.joins import all_of, union_all
+from repcadence.operators.joins import all_of, lookup_join, union_all
 from repcadence.operators.timeseries import sums
-from repcadence.schemas import CALENDAR, METRICS, MONTHLY_FACT, MONTHLY_LAYOUT, SERIES_KEY
+from repcadence.schemas import (
+    CALENDAR,
+    METRICS,
+    MONTHLY_FACT,
+    MONTHLY_LAYOUT,
+    REP_MONTH,
+    SERIES_KEY,
+)
 
 SELECTION = "selection"
 DATE_ATTRIBUTES = (*CALENDAR.columns, QUARTER.column, SELECTION)
+_SAME_ALL_MONTH = {MONTH.column, "month_end_date", "year_month", QUARTER.column, SELECTION}
 _REP_STATUS = [name for name in MONTHLY_FACT.columns if name not in MONTHLY_LAYOUT.table.columns]
 
 
@@ -44,6 +54,9 @@ def evaluate(
     ``where`` take series ids, dimension attributes, calendar columns and the monthly fact's flags
     and tiers. ``dates`` selects days; several named selections are evaluated in one pass and add a
     ``selection`` column. ``holidays`` are taken off the working days.
+
+    Metrics and rates cover exactly the selected days. Grouped by days or weeks, they have a cell
+    only where there was an event.
     """
     if not isinstance(measures, Mapping):
         if unknown := sorted(set(measures) - set(NAMED_MEASURES)):
@@ -60,18 +73,28 @@ def evaluate(
     days = _selected_days(model, selections, date_filters, holidays)
     span = DateRange.spanning(selections.values())
 
+    splits_months = not set(date_cell) <= _SAME_ALL_MONTH
+    by_day = splits_months or _selects_part_of_a_month(selections, date_filters, model)
+
+    def fact_of(part: Aggregate) -> str:
+        return (DAILY if by_day else MONTHLY) if part.table == SELECTED else part.table
+
     def fact_cells(table: str) -> DataFrame:
-        own = [part for part in aggregates if part.table == table]
+        own = [part for part in aggregates if fact_of(part) == table]
         labels = [name for name in cell if name not in date_cell]
         labels += [part.column for part in own if part.distinct]
-        figures = [part.column for part in own if not part.distinct]
+        figures = list(dict.fromkeys(part.column for part in own if not part.distinct))
         rows, period = _fact_rows(model, table, [*labels, *fact_filters], figures, span)
         rows = labelled(model, restricted(model, rows, fact_filters), labels)
         selected_periods = days.select(*dict.fromkeys([period, *date_cell])).distinct()
         return _aggregated(rows.join(F.broadcast(selected_periods), period), cell, own)
 
-    facts = sorted({part.table for part in aggregates} - {DATES}) or [MONTHLY]
-    cells = _side_by_side([fact_cells(table) for table in facts], cell)
+    facts = set(map(fact_of, aggregates)) - {DATES}
+    zero_if_idle = {part.name: or_zero(part.name) for part in aggregates if part.table == SELECTED}
+    if not facts or zero_if_idle and not splits_months:
+        facts.add(MONTHLY)
+    cells = _side_by_side([fact_cells(table) for table in sorted(facts)], cell)
+    cells = cells.withColumns(zero_if_idle)
     if of_dates := [part for part in aggregates if part.table == DATES]:
         cells = cells.join(F.broadcast(_aggregated(days, date_cell, of_dates)), date_cell)
     if blank:
@@ -94,6 +117,14 @@ def _within_calendar(
     return inside | dict.fromkeys(blank, DateRange(borrowed, borrowed)), blank
 
 
+def _selects_part_of_a_month(
+    selections: Mapping[str, DateRange], where: Filters, model: SalesModel
+) -> bool:
+    calendar = model.settings.calendar
+    whole = all(dates == dates.whole_months.overlap(calendar) for dates in selections.values())
+    return not (whole and set(where) <= _SAME_ALL_MONTH)
+
+
 def _selected_days(
     model: SalesModel,
     selections: Mapping[str, DateRange],
@@ -103,9 +134,11 @@ def _selected_days(
     """The calendar's days, once for each selection that holds them: a bound fit to broadcast."""
     holding = F.array(*(F.when(dates.holds("date"), name) for name, dates in selections.items()))
     grains = (DAY, model.settings.week, QUARTER)
+    whole_week = Window.partitionBy(model.settings.week.column)
     return (
         model.calendar(holidays)
         .withColumns({grain.column: grain.start("date") for grain in grains})
+        .withColumn("working_days_of_week", F.sum("is_working_day").over(whole_week))
         .withColumn(SELECTION, F.explode(holding))
         .where(F.isnotnull(SELECTION) & all_of(map(condition, where, where.values())))
     )
@@ -116,17 +149,32 @@ def _fact_rows(
 ) -> tuple[DataFrame, str]:
     """A fact at the coarsest level that still tells ``names`` apart, and its period column."""
     keys = fact_columns(names)
-    known = (*SERIES_KEY, *_REP_STATUS) if table == MONTHLY else SERIES_KEY
+    known = SERIES_KEY if table == WEEKLY else (*SERIES_KEY, *_REP_STATUS)
     if unknown := [name for name in keys if name not in known]:
         raise ValueError(f"the {table} fact cannot be grouped or filtered by {unknown}")
     layout = model.settings.weekly_layout if table == WEEKLY else MONTHLY_LAYOUT
     if unknown := sorted(set(figures) - set(METRICS if table == DAILY else layout.figures)):
         raise ValueError(f"the {table} fact has no figure {unknown}")
     if table == DAILY:
-        return model.activity(keys, figures, DAY, span), DAY.column
+        return _daily_rows(model, keys, figures, span), DAY.column
     return model.dense(layout, keys, figures, span), layout.grain.column
 
 
+def _daily_rows(
+    model: SalesModel, keys: Sequence[str], metrics: Sequence[str], span: DateRange
+) -> DataFrame:
+    """Each day takes the flags and tiers among ``keys`` from its rep's month."""
+    status = [name for name in keys if name in _REP_STATUS]
+    if not status:
+        return model.activity(keys, metrics, DAY, span)
+    ids = [name for name in SERIES_KEY if name in ("rep_id", *keys)]
+    days, rep_ids = model.activity(ids, metrics, DAY, span), model.key_rows("rep_id")
+    days = days.withColumn(MONTH.column, MONTH.start(DAY.column))
+    months = model.monthly(["rep_id", *status], [], span)
+    joined = lookup_join(days, months, REP_MONTH, ids, key_rows=rep_ids, null_safe=True)
+    return joined.drop(MONTH.column)
+
+
 def _aggregated(rows: DataFrame, cell: Sequence[str], aggregates: Sequence[Aggregate]) -> DataFrame:
     def value(part: Aggregate) -> Column:
         if part.distinct:

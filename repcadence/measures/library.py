@@ -20,6 +20,8 @@ from repcadence.schemas import METRICS
 
 # The tables that a measure can draw on.
 DAILY, WEEKLY, MONTHLY, DATES = "daily", "weekly", "monthly", "dates"
+# The events of exactly the selected days, read from the coarsest fact that tells those days apart.
+SELECTED = "selected"
 
 
 class Aggregate(NamedTuple):
@@ -79,9 +81,12 @@ def _measure_of(aggregate: Aggregate) -> Measure:
     return Measure(frozenset([aggregate]), lambda: F.col(aggregate.name))
 
 
-def total(column: str, table: str = MONTHLY) -> Measure:
-    """The sum of a column. A week or month counts whole if any of its days is selected."""
-    return _measure_of(Aggregate(table, column))
+def total(column: str, table: str | None = None) -> Measure:
+    """The sum of a metric over the selected days, or of any column of one ``table``.
+
+    In the weekly and monthly facts, a period counts whole if any of its days is selected.
+    """
+    return _measure_of(Aggregate(table or (SELECTED if column in METRICS else MONTHLY), column))
 
 
 def distinct(column: str, table: str = MONTHLY) -> Measure:
@@ -101,13 +106,14 @@ def switch(attribute: str, cases: Mapping[str, Measure]) -> Measure:
 WORKING_DAYS = combine(lambda days: days.cast("int"), total("is_working_day", DATES))
 REP_COUNT = distinct("rep_id")
 
-BOOKED = total("booked_sales_dollars").for_single("month_start_date")
+BOOKED = total("booked_sales_dollars", MONTHLY).for_single("month_start_date")
 BOOKED_PRIOR_MONTH = total("booked_sales_dollars_prior_month").for_single("month_start_date")
 BOOKED_VS_PRIOR_MONTH = (BOOKED - BOOKED_PRIOR_MONTH) / BOOKED_PRIOR_MONTH
 BOOKED_LAST_3_MONTHS = total("booked_sales_dollars_last3months").for_single("month_start_date")
 BOOKED_LAST_3_MONTHS_AVERAGE = BOOKED_LAST_3_MONTHS / 3
 BOOKED_IN_WEEK = total("booked_sales_dollars", WEEKLY).for_single("week_start_date")
-BOOKED_WEEKLY_PER_DAY = BOOKED_IN_WEEK / WORKING_DAYS
+WORKING_DAYS_OF_WEEK = total("working_days_of_week", DATES) / distinct("date", DATES)
+BOOKED_WEEKLY_PER_DAY = BOOKED_IN_WEEK / WORKING_DAYS_OF_WEEK
 
 CLOSED_RATE = (total("accepted_quote_count") / total("issued_quote_count")).or_else(0)
 DIRECT_MARGIN = total("booked_sales_direct_margin")

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import or_zero, ratio
@@ -12,7 +12,6 @@ from repcadence.measures import library
 from repcadence.measures.evaluation import SELECTION, evaluate
 from repcadence.measures.star import Filters, fact_columns, labelled, restricted
 from repcadence.model import SalesModel
-from repcadence.operators.joins import union_all
 from repcadence.operators.timeseries import roll_up, sums
 from repcadence.schemas import METRIC_TYPES, METRICS, SERIES_KEY
 
@@ -45,6 +44,15 @@ def _with_rates(totals: DataFrame) -> DataFrame:
     return totals.withColumns({"closed_rate": closed, "direct_margin_rate": margin})
 
 
+def _in_periods(day: str, *grains: Grain) -> Column:
+    """Repeat a row with the ``grain`` and ``period_start`` of each period that holds its day."""
+    periods = (
+        F.struct(F.lit(grain.name).alias("grain"), grain.start(day).alias("period_start"))
+        for grain in grains
+    )
+    return F.inline(F.array(*periods))
+
+
 def booked_measures(
     model: SalesModel,
     by: Sequence[str],
@@ -56,19 +64,23 @@ def booked_measures(
 
 
 def quotes_per_rep_per_day(model: SalesModel, by: Sequence[str] = ("home_branch_id",)) -> DataFrame:
-    """Quoting pace per month and quarter. Every rep id that the group ever had counts as a rep."""
-    measures = {
-        "issued_quote_count": library.total("issued_quote_count"),
-        "rep_count": library.REP_COUNT,
-        "working_days": library.WORKING_DAYS,
-        "quotes_per_rep_per_day": library.QUOTES_PER_REP_PER_DAY,
-    }
-
-    def per(grain: Grain) -> DataFrame:
-        period = F.lit(grain.name).alias("grain"), F.col(grain.column).alias("period_start")
-        return evaluate(model, measures, [*by, grain.column]).select(*by, *period, *measures)
+    """Quoting pace per month and quarter. Every rep id that the group ever had counts as a rep.
 
-    return union_all(map(per, (MONTH, QUARTER)))
+    That count is the same in all months, so the quarters follow from the months.
+    """
+    measures = ["issued_quote_count", "rep_count", "working_days"]
+    rep_days = F.col("rep_count") * F.col("working_days")
+    return (
+        evaluate(model, measures, [*by, MONTH.column])
+        .select("*", _in_periods(MONTH.column, MONTH, QUARTER))
+        .groupBy(*by, "grain", "period_start")
+        .agg(
+            F.sum("issued_quote_count").alias("issued_quote_count"),
+            F.max("rep_count").alias("rep_count"),
+            F.sum("working_days").cast("int").alias("working_days"),
+        )
+        .withColumn("quotes_per_rep_per_day", or_zero(ratio("issued_quote_count", rep_days)))
+    )
 
 
 def weekly_booked_per_day(model: SalesModel, by: Sequence[str] = ("home_branch_id",)) -> DataFrame:
@@ -104,12 +116,9 @@ def drill_through_rows(model: SalesModel, month: date, where: Filters) -> DataFr
 
 def period_scorecard(model: SalesModel, by: Sequence[str] = ("home_branch_id",)) -> DataFrame:
     """The metrics and both ratios per day, week, month and quarter, from one pass over the days."""
-    periods = [
-        F.struct(F.lit(grain.name).alias("grain"), grain.start(DAY.column).alias("period_start"))
-        for grain in (DAY, model.settings.week, MONTH, QUARTER)
-    ]
+    grains = DAY, model.settings.week, MONTH, QUARTER
     daily = labelled(model, model.activity(fact_columns(by), METRICS, DAY), by)
-    in_periods = daily.select("*", F.inline(F.array(*periods)))
+    in_periods = daily.select("*", _in_periods(DAY.column, *grains))
     return _with_rates(roll_up(in_periods, ["grain", "period_start", *by], METRICS))
 
 

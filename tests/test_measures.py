@@ -6,12 +6,12 @@ from decimal import Decimal
 import pytest
 
 from repcadence.functions.periods import DateRange
-from repcadence.measures import library
+from repcadence.measures import library, scorecards
 from repcadence.measures.evaluation import evaluate
 from repcadence.measures.library import DAILY, distinct, total
 from repcadence.model import LiveModel, StoredModel
 from repcadence.reports.access import login_filter
-from repcadence.schemas import TRACT
+from repcadence.schemas import METRICS, TRACT
 from repcadence.session import small_frame
 from tests.comparing import assert_same_rows, tuples
 
@@ -26,12 +26,44 @@ def test_booked_measures_need_exactly_one_month(example_model):
     }
     names = ["booked", "booked_prior_month", "booked_vs_prior_month", "booked_last3months_avg"]
     assert tuples(evaluate(example_model, [*names, "booked_sales_dollars"], dates=selections)) == [
-        ("a few days", 20000, 50000, -0.6, 30000, 20000),
+        ("a few days", 20000, 50000, -0.6, 30000, 0),
         ("before the calendar", None, None, None, None, None),
-        ("two months", None, None, None, None, 70000),
+        ("two months", None, None, None, None, 0),
     ]
 
 
+@pytest.fixture(params=["live", "stored"])
+def model(request, awkward, rebuilt):
+    return LiveModel(awkward) if request.param == "live" else StoredModel(rebuilt, awkward)
+
+
+@pytest.mark.parametrize(("grain", "column"), [("day", "date"), ("week", "week_start_date")])
+def test_days_and_weeks_equal_the_scorecard(model, grain, column):
+    cells = evaluate(model, [*METRICS, "closed_rate", "direct_margin_rate"], [column, "region"])
+    scorecard = scorecards.period_scorecard(model, ["region"]).where(f"grain = '{grain}'")
+    assert_same_rows(cells.withColumnRenamed(column, "period_start"), scorecard.drop("grain"))
+
+
+def test_days_add_up_to_their_month_in_every_tier(model):
+    dollars, by = "booked_sales_dollars", ["budget_tier", "month_start_date"]
+    months = evaluate(model, [dollars], by)
+    days = evaluate(model, [dollars], [*by, "date"]).groupBy(*by).sum(dollars)
+    assert [row for row in tuples(days) if row[-1]] == [row for row in tuples(months) if row[-1]]
+
+
+def test_only_the_selected_days_count(example_model):
+    dollars = ["booked_sales_dollars"]
+    across_months = DateRange.parse("2025-02-15..2025-03-14")
+    assert tuples(evaluate(example_model, dollars, dates=across_months)) == [(40000,)]
+    assert tuples(evaluate(example_model, dollars, where={"day_of_week_num": 5})) == [(90000,)]
+
+
+def test_part_of_a_week_gives_that_week_s_figure_per_day(example_model):
+    days = {text: DateRange.parse(f"2026-02-09..2026-02-{text}") for text in ("09", "15", "16")}
+    per_day = evaluate(example_model, ["booked_weekly_per_day"], dates=days)
+    assert tuples(per_day) == [("09", 20000), ("15", 20000), ("16", None)]
+
+
 def test_ratios_count_every_rep_and_are_zero_without_a_denominator(example_model):
     names = ["closed_rate", "direct_margin_rate", "rep_count", "quotes_per_rep_per_day"]
     assert tuples(evaluate(example_model, names, dates=JANUARY_2026)) == [(1, 0, 6, 2 / (6 * 22))]
