@@ -47,6 +47,7 @@ def _fill_gaps(
     periods: tuple[int, int],
     metrics: Sequence[str],
     accumulated: Mapping[str, Column],
+    per_period: Sequence[str],
 ) -> DataFrame:
     """Add a row of zero metrics for each numbered ``_period`` within ``periods`` that a key lacks.
 
@@ -68,6 +69,7 @@ def _fill_gaps(
     return spans.selectExpr("*", "explode(sequence(_since, _until)) AS _emitted").selectExpr(
         *keys,
         "_emitted AS _period",
+        *(f"try_element_at({name}, _emitted) AS {name}" for name in per_period),
         *(f"if(_emitted = _period, {name}, 0) AS {name}" for name in metrics),
         *(f"{name} - if(_emitted > _period, 0, {name}_own) AS {name}" for name in accumulated),
     )
@@ -79,14 +81,18 @@ def densify(
     grain: Grain,
     dates: DateRange,
     comparisons: Sequence[Comparison] = (),
+    per_period: Sequence[str] = (),
 ) -> DataFrame:
     """Give each key a row for every period of ``dates``, and add the ``comparisons``.
 
     ``sparse`` holds the keys, the grain's period column and non-null metrics, for periods within
     ``dates``. Idle periods and periods before the first count as zero. A trailing sum is the
     difference of two running totals, so it costs the same whatever its length.
+
+    ``per_period`` names columns that map period numbers to values, of which each row gets its own.
+    Joining those to the sparse rows spares the far more numerous dense ones a shuffle.
     """
-    metrics = [name for name in sparse.columns if name not in (*keys, grain.column)]
+    metrics = [name for name in sparse.columns if name not in (*keys, grain.column, *per_period)]
     money = _money_columns(sparse)
     accumulated = {
         f"_all_{c.metric}": to_cents(c.metric) if c.metric in money else F.col(c.metric)
@@ -104,9 +110,9 @@ def densify(
 
     numbered = sparse.withColumn("_period", grain.number(grain.column))
     periods = grain.number_of(dates.start), grain.number_of(dates.end)
-    return _fill_gaps(numbered, keys, periods, metrics, accumulated).select(
-        *keys, grain.first_day("_period").alias(grain.column), *metrics, *map(earlier, comparisons)
-    )
+    filled = _fill_gaps(numbered, keys, periods, metrics, accumulated, per_period)
+    start = grain.first_day("_period").alias(grain.column)
+    return filled.select(*keys, start, *metrics, *map(earlier, comparisons), *per_period)
 
 
 def period_snapshot(

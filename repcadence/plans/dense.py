@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import or_zero
-from repcadence.functions.periods import MONTH, DateRange, Grain
+from repcadence.functions.periods import DateRange, Grain
 from repcadence.operators.conform import narrowed
-from repcadence.operators.joins import lookup_join, union_all
+from repcadence.operators.joins import lookup_join
 from repcadence.operators.timeseries import densify, roll_up
-from repcadence.schemas import METRICS, MONTHLY_LAYOUT, REP_MONTH, SERIES_KEY, DenseLayout
+from repcadence.schemas import METRICS, REP_MONTH, SERIES_KEY, DenseLayout
 
 
 def period_totals(
@@ -26,14 +26,17 @@ def period_totals(
 
 
 def densify_series(
-    totals: DataFrame, layout: DenseLayout, calendar: DateRange, keys: Sequence[str] = SERIES_KEY
+    totals: DataFrame, layout: DenseLayout, calendar: DateRange, per_period: Sequence[str] = ()
 ) -> DataFrame:
     """Spread sparse period totals over the whole calendar, whenever the rep joined or left.
 
-    The totals get the fact's types first, while they are still few.
+    Further columns must be the same on all rows of a series, and are kept; ``per_period`` is as in
+    ``densify``. The totals get the fact's types first, while they are still few.
     """
-    sparse = narrowed(totals.select(*keys, layout.grain.column, *METRICS), layout.table)
-    return narrowed(densify(sparse, keys, layout.grain, calendar, layout.comparisons), layout.table)
+    keys = totals.drop(layout.grain.column, *METRICS, *per_period).columns
+    sparse = narrowed(totals, layout.table)
+    dense = densify(sparse, keys, layout.grain, calendar, layout.comparisons, per_period)
+    return narrowed(dense, layout.table)
 
 
 def build_dense_fact(daily: DataFrame, layout: DenseLayout, calendar: DateRange) -> DataFrame:
@@ -41,20 +44,6 @@ def build_dense_fact(daily: DataFrame, layout: DenseLayout, calendar: DateRange)
     return densify_series(period_totals(daily, layout.grain, calendar), layout, calendar)
 
 
-def with_totals_added(stored: DataFrame, added: DataFrame, calendar: DateRange) -> DataFrame:
-    """Rebuild the dense months of series from stored monthly rows and further sparse totals.
-
-    ``is_known`` marks the series in ``stored``. A series has at most two rows per month here, so
-    one shuffle by series serves both the sums and the windows.
-    """
-    key = [*SERIES_KEY, MONTH.column]
-    known = stored.select(*key, *METRICS, F.lit(1).alias("stored_rows"))
-    both = union_all([known, added]).repartition(*SERIES_KEY)
-    is_known = F.max("stored_rows").over(Window.partitionBy(*SERIES_KEY)) > 0
-    totals = roll_up(both, key, [*METRICS, "stored_rows"]).withColumn("is_known", is_known)
-    return densify_series(totals, MONTHLY_LAYOUT, calendar, [*SERIES_KEY, "is_known"])
-
-
 def with_goal_flag(
     monthly: DataFrame, goals: DataFrame, rep_ids: DataFrame | None = None
 ) -> DataFrame:

@@ -1,11 +1,19 @@
 """What a stored fact records about how it was built, so that later jobs need not be told again."""
 
+import uuid
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from repcadence.schemas import TableSpec
+from repcadence.session import small_frame
 from repcadence.settings import Settings
 from repcadence.sources.tables import SourceTables, TablesAsOf
 from repcadence.sources.warehouse import Marks, StoredTable
 
+_BASIS = ("build", "entered_before", "folded_lines")
+
 
 def monthly_marks(settings: Settings, tiered: bool) -> Marks:
     """What a monthly fact was built with, and whether its tiers have been set."""
@@ -18,9 +26,27 @@ def weekly_marks(settings: Settings, daily: StoredTable) -> Marks:
     return {"settings": shape, "daily_version": daily.version().number}
 
 
-def cutoff_marks(cutoff: datetime | None) -> Marks:
-    """How far a fact has taken in booked lines; without a cutoff, it has all there were."""
-    return {"entered_before": cutoff.isoformat() if cutoff else None}
+def new_build() -> Marks:
+    """The mark for a fact that changes on its own, after which no other one is in step with it."""
+    return {"build": uuid.uuid4().hex}
+
+
+def source_marks(sources: SourceTables) -> Marks:
+    """What a fact that is built afresh rests on. Without a cutoff, it has all the booked lines."""
+    cutoff = sources.cutoff.isoformat() if sources.cutoff else None
+    return {**new_build(), "entered_before": cutoff, "sources": sources.edition()}
+
+
+def basis(fact: StoredTable) -> Marks:
+    """The marks that two facts share for as long as they count the same events."""
+    marks = fact.marks()
+    return {name: marks.get(name) for name in _BASIS}
+
+
+def is_up_to_date(daily: StoredTable, sources: SourceTables) -> bool:
+    """Whether the sources are known to hold nothing that the daily fact was not told of."""
+    edition = sources.edition()
+    return edition is not None and has_marks(daily, {"sources": edition})
 
 
 def is_built(fact: StoredTable) -> bool:
@@ -47,10 +73,24 @@ def published_cutoff(fact: StoredTable) -> datetime | None:
     return datetime.fromisoformat(cutoff) if cutoff else None
 
 
+def folded_lines_table(fact: StoredTable) -> StoredTable:
+    """The lines added to a fact after its cutoff, each with their number once its fold was done."""
+    columns = {"order_line_id": "bigint", "folded_lines": "bigint"}
+    return fact.warehouse.table(TableSpec("feed", f"folded_into_{fact.spec.name}", columns))
+
+
+def folded_lines(fact: StoredTable) -> DataFrame:
+    """The rows of that table which the fact has published; a fold that stopped leaves others."""
+    table, published = folded_lines_table(fact), fact.marks().get("folded_lines")
+    if not published:
+        return small_frame(fact.warehouse.spark, [], table.spec.ddl)
+    return table.read().where(F.col("folded_lines") <= published)
+
+
 def tables_behind(fact: StoredTable, sources: SourceTables) -> SourceTables:
     """The part of ``sources`` that a stored fact accounts for."""
     cutoff = published_cutoff(fact)
-    return TablesAsOf(sources, cutoff) if cutoff else sources
+    return TablesAsOf(sources, cutoff, folded_lines(fact)) if cutoff else sources
 
 
 def is_tiered(monthly: StoredTable) -> bool:

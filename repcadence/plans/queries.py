@@ -3,14 +3,16 @@
 Each run stores into a new warehouse in the shared folder, under the default settings.
 """
 
-from datetime import datetime
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import money_total
 from repcadence.functions.periods import ONE_DAY, DateRange
+from repcadence.operators.joins import union_all
 from repcadence.plans import corrections, incremental, loading, merges
+from repcadence.plans.month_end import close_month
 from repcadence.plans.refresh import (
     refresh,
     refresh_calendar,
@@ -21,17 +23,20 @@ from repcadence.plans.refresh import (
 )
 from repcadence.schemas import (
     BOOKED_LINES,
+    ENTERED_LINES,
+    GOALS,
     HOLIDAYS,
     MONTHLY_FACT,
     ORDER_FILE_LINES,
     QUOTE_CHANGES,
     QUOTES,
+    ROSTER,
     SOURCES_WITH_ENTRY_TIMES,
     TIER_COLUMNS,
     UNTIERED_MONTHLY_FACT,
 )
 from repcadence.settings import Settings
-from repcadence.sources.tables import ParquetFolder, TablesAsOf
+from repcadence.sources.tables import ParquetFolder, TablesAsOf, entered_before
 from repcadence.sources.warehouse import Warehouse
 
 
@@ -163,3 +168,22 @@ def month_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
     refresh_monthly(sources, warehouse, _a_month_ago(Settings()), from_daily=False)
     added = incremental.roll_forward(sources, warehouse, Settings().calendar.end)
     return added.select(*UNTIERED_MONTHLY_FACT.columns)
+
+
+def month_end_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """The three facts' totals once refreshed, rolled into the next month, and corrected."""
+    sources, warehouse = _open(spark, folder)
+    before, month = _a_month_ago(Settings()), Settings().latest_month
+    cutoff = datetime.combine(month.start, time.min)
+    tables = ROSTER, GOALS, QUOTES, BOOKED_LINES
+    loading.load_sources(TablesAsOf(sources, cutoff), warehouse, tables)
+    refresh(warehouse, warehouse, before)
+
+    new_lines = sources.delivered(ENTERED_LINES).where(~entered_before(cutoff))
+    feeds = sources.delivered(QUOTE_CHANGES), sources.delivered(ORDER_FILE_LINES)
+    phases = {
+        "refreshed": close_month(warehouse, before.calendar.end),
+        "rolled": close_month(warehouse, month.end, {BOOKED_LINES: new_lines}),
+        "corrected": close_month(warehouse, month.end, None, *feeds),
+    }
+    return union_all(rows.select(F.lit(name).alias("phase"), "*") for name, rows in phases.items())

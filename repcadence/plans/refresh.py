@@ -13,16 +13,21 @@ from pyspark.sql import DataFrame
 from repcadence.functions.periods import MONTH, DateRange
 from repcadence.plans.activity import build_daily_fact, events_within
 from repcadence.plans.calendar import build_calendar
-from repcadence.plans.dense import build_dense_fact, densify_series, period_totals, with_goal_flag
+from repcadence.plans.dense import build_dense_fact, period_totals, with_goal_flag
 from repcadence.plans.marks import (
-    cutoff_marks,
+    basis,
     has_marks,
     monthly_marks,
-    published_cutoff,
     published_settings,
+    source_marks,
     weekly_marks,
 )
-from repcadence.plans.tiering import with_rep_status, without_rep_status
+from repcadence.plans.tiering import (
+    finished_months,
+    rep_status,
+    with_rep_status,
+    without_rep_status,
+)
 from repcadence.schemas import (
     BOOKED_LINES,
     CALENDAR,
@@ -33,10 +38,10 @@ from repcadence.schemas import (
     QUOTES,
     ROSTER,
 )
-from repcadence.session import cached
+from repcadence.session import cached, staged
 from repcadence.settings import Settings, TierRules
 from repcadence.sources.tables import SourceTables
-from repcadence.sources.warehouse import StoredTable, Warehouse
+from repcadence.sources.warehouse import Marks, StoredTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +61,7 @@ def refresh_daily(sources: SourceTables, warehouse: Warehouse) -> DataFrame:
     """Step 1: rebuild the daily fact from the quotes and booked lines."""
     sources.check_schemas(QUOTES, BOOKED_LINES)
     table = warehouse.table(DAILY_FACT)
-    table.replace(build_daily_fact(sources), cutoff_marks(sources.cutoff))
+    table.replace(build_daily_fact(sources), source_marks(sources))
     return table.read()
 
 
@@ -72,15 +77,15 @@ def refresh_monthly(
     """
     if from_daily:
         stored = warehouse.table(DAILY_FACT)
-        daily, cutoff = stored.read(settings.calendar), published_cutoff(stored)
+        daily, marks = stored.read(settings.calendar), basis(stored)
         rep_ids = daily.select("rep_id")
     else:
-        daily, cutoff = events_within(sources, settings.calendar), sources.cutoff
+        daily, marks = events_within(sources, settings.calendar), source_marks(sources)
         rep_ids = sources.event_ids("rep_id")
     dense = build_dense_fact(daily, MONTHLY_LAYOUT, settings.calendar)
     monthly = without_rep_status(with_goal_flag(dense, sources.goals(), rep_ids))
     table = warehouse.table(MONTHLY_FACT)
-    table.replace(monthly, {**monthly_marks(settings, tiered=False), **cutoff_marks(cutoff)})
+    table.replace(monthly, {**monthly_marks(settings, tiered=False), **marks})
     return table.read()
 
 
@@ -122,24 +127,26 @@ def refresh(
         raise ValueError(f"stop_after must be one of {STAGES}: {stop_after!r}")
     sources.check_schemas(QUOTES, BOOKED_LINES, GOALS, ROSTER)
     run_id = run_id or uuid.uuid4().hex
-    run = {"run_id": run_id, "settings": settings.to_json(), **cutoff_marks(sources.cutoff)}
+    run, fresh = {"run_id": run_id, "settings": settings.to_json()}, source_marks(sources)
 
-    def is_due(table: StoredTable) -> bool:
-        done = has_marks(table, run)
+    def is_due(table: StoredTable, resting_on: Marks) -> bool:
+        done = has_marks(table, {**run, **resting_on})
         log.info("run %s: %s %s", run_id, "keeping" if done else "building", table.spec.name)
         return not done
 
     daily_table = warehouse.table(DAILY_FACT)
-    if is_due(daily_table):
-        daily_table.replace(build_daily_fact(sources), run)
+    if is_due(daily_table, {"entered_before": fresh["entered_before"]}):
+        daily_table.replace(build_daily_fact(sources), {**run, **fresh})
     if stop_after == "daily":
         return daily_table.read()
 
     monthly_table = warehouse.table(MONTHLY_FACT)
-    if is_due(monthly_table):
-        daily = daily_table.read(settings.calendar)
-        with cached(period_totals(daily, MONTH, settings.calendar)) as totals:
-            dense = densify_series(totals, MONTHLY_LAYOUT, settings.calendar)
-            finished = with_rep_status(dense, sources, settings.tiers, totals.select("rep_id"))
-            monthly_table.replace(finished, {**run, **monthly_marks(settings, tiered=True)})
+    if is_due(monthly_table, basis(daily_table)):
+        marks = {**run, **basis(daily_table), **monthly_marks(settings, tiered=True)}
+        calendar = settings.calendar
+        with (
+            cached(period_totals(daily_table.read(calendar), MONTH, calendar)) as totals,
+            staged(rep_status(totals, sources, settings)) as status,
+        ):
+            monthly_table.replace(finished_months(totals, status, calendar), marks)
     return monthly_table.read()

@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import money_sum
+from repcadence.functions.periods import MONTH, DateRange
 from repcadence.functions.roster import left_before
 from repcadence.functions.tiers import budget_tier, trailing_tier
-from repcadence.operators.joins import lookup_join
-from repcadence.schemas import REP_MONTH, SERIES_KEY, TIER_COLUMNS, TOTAL_AMOUNT
-from repcadence.settings import TierRules
+from repcadence.operators.joins import fits_broadcast, lookup_join, union_all
+from repcadence.operators.timeseries import densify
+from repcadence.plans.dense import densify_series
+from repcadence.schemas import MONTHLY_LAYOUT, REP_MONTH, SERIES_KEY, TIER_COLUMNS, TOTAL_AMOUNT
+from repcadence.settings import Settings, TierRules
 from repcadence.sources.tables import SourceTables
 
 # Each trailing tier, with the column that it judges and that column's length in months.
@@ -24,6 +27,7 @@ TRAILING_TIERS = {
 }
 TRAILING_BOOKED = tuple(figure for figure, _ in TRAILING_TIERS.values())
 STATUS_COLUMNS = ("termination_repress", *TIER_COLUMNS)
+_FLAGS = ["has_monthly_goal_flag", "termination_repress"]
 
 
 def trailing_rollup(figure: str, how: str) -> Column:
@@ -74,6 +78,44 @@ def tier_columns(rules: TierRules, trailing_prefix: str = "") -> dict[str, Colum
     return {"budget_tier": budget_tier("booked_sales_dollars", "goal_amount", rules), **trailing}
 
 
+def _judged(rep_months: DataFrame, sources: SourceTables, rules: TierRules) -> DataFrame:
+    tiers = (F.when(F.col("is_tiered"), t).alias(name) for name, t in tier_columns(rules).items())
+    return with_goal_and_tenure(rep_months, sources).select(*REP_MONTH, *_FLAGS, *tiers)
+
+
+def rep_status(totals: DataFrame, sources: SourceTables, settings: Settings) -> DataFrame:
+    """The two flags and three tiers per rep and month, from the reps' sparse monthly totals.
+
+    Only the bookings of rostered reps are spread over the calendar for this. Other reps have no
+    tiers, and are listed only in the months for which they have a goal.
+    """
+    calendar, rostered = settings.calendar, sources.roster().select("rep_id")
+    bookings = totals.select(*SERIES_KEY, MONTH.column, "booked_sales_dollars")
+    bookings = lookup_join(bookings, rostered, ["rep_id"], SERIES_KEY, "left_semi")
+    trailing = MONTHLY_LAYOUT.comparisons_in(TRAILING_BOOKED)
+    dense = densify(bookings, SERIES_KEY, MONTH, calendar, trailing)
+    books = rep_month_totals(dense, settings.tiers)
+    goals = sources.goals().where(MONTH.touches(calendar) & (F.dayofmonth(MONTH.column) == 1))
+    strangers = goals.join(rostered, "rep_id", "left_anti").select(*REP_MONTH)
+    return _judged(union_all([books, strangers]), sources, settings.tiers)
+
+
+def finished_months(totals: DataFrame, status: DataFrame, calendar: DateRange) -> DataFrame:
+    """The monthly fact's rows for sparse ``totals``, given their ``rep_status`` as a written table.
+
+    The wide, dense rows are built once and never shuffled. A status that is too large to broadcast
+    is joined to the sparse totals instead, as one map for each rep.
+    """
+    if fits_broadcast(status):
+        dense = densify_series(totals, MONTHLY_LAYOUT, calendar)
+        return dense.join(F.broadcast(status), list(REP_MONTH), "left").fillna(0, _FLAGS)
+    entry = F.struct(MONTH.number(MONTH.column), F.struct(*_FLAGS, *TIER_COLUMNS))
+    per_rep = status.groupBy("rep_id").agg(F.map_from_entries(F.collect_list(entry)).alias("own"))
+    sparse = lookup_join(totals, per_rep, ["rep_id"], SERIES_KEY)
+    dense = densify_series(sparse, MONTHLY_LAYOUT, calendar, per_period=["own"])
+    return dense.select("*", "own.*").drop("own").fillna(0, _FLAGS)
+
+
 def with_rep_status(
     monthly: DataFrame, sources: SourceTables, rules: TierRules, rep_ids: DataFrame | None = None
 ) -> DataFrame:
@@ -83,14 +125,10 @@ def with_rep_status(
     of unrostered reps keep their money and get null tiers. ``rep_ids`` may stand in for
     ``monthly`` when finding reps with very many series.
     """
-    status = with_goal_and_tenure(rep_month_totals(monthly, rules), sources).withColumns(
-        {name: F.when(F.col("is_tiered"), tier) for name, tier in tier_columns(rules).items()}
-    )
+    status = _judged(rep_month_totals(monthly, rules), sources, rules)
     rows = monthly.drop(*STATUS_COLUMNS)
-    flags = ["has_monthly_goal_flag", "termination_repress"]
-    added = [name for name in (*flags, *TIER_COLUMNS) if name not in rows.columns]
-    lookup = status.select(*REP_MONTH, *added)
-    return lookup_join(rows, lookup, REP_MONTH, SERIES_KEY, key_rows=rep_ids).fillna(0, flags)
+    lookup = status.select(*REP_MONTH, *status.drop(*rows.columns).columns)
+    return lookup_join(rows, lookup, REP_MONTH, SERIES_KEY, key_rows=rep_ids).fillna(0, _FLAGS)
 
 
 def without_rep_status(monthly: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Access to the source tables, wherever they are kept."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +34,10 @@ class SourceTables(ABC):
     def _found_schema(self, table: TableSpec) -> StructType:
         return self.delivered(table).schema
 
+    def edition(self) -> str | None:
+        """A name for the present quotes and lines, if these tables can tell when they change."""
+        return None
+
     def check_schemas(self, *tables: TableSpec) -> None:
         """Fail unless each table has its declared columns, in types that convert without loss."""
         for table in tables:
@@ -118,19 +122,29 @@ def entered_before(cutoff: datetime) -> Column:
 
 
 class TablesAsOf(SourceTables):
-    """Other tables, without the booked lines that were keyed in at or after a cutoff."""
+    """Other tables, without the booked lines that were keyed in at or after a cutoff.
+
+    ``admitted`` may list, each once, the ``order_line_id`` of later lines that count all the same.
+    """
 
-    def __init__(self, tables: SourceTables, cutoff: datetime):
+    def __init__(self, tables: SourceTables, cutoff: datetime, admitted: DataFrame | None = None):
         super().__init__(tables.spark)
         self._tables = tables
+        self._admitted = admitted
         self.cutoff = cutoff
 
     def delivered(self, table: TableSpec) -> DataFrame:
         if table.name != BOOKED_LINES.name:
             return self._tables.delivered(table)
         lines = self._tables.delivered(ENTERED_LINES).where(entered_before(self.cutoff))
+        if self._admitted is not None:
+            later = self._tables.once(ENTERED_LINES).where(~entered_before(self.cutoff))
+            lines = lines.unionByName(later.join(self._admitted, "order_line_id", "left_semi"))
         return lines.select(*table.columns)
 
+    def edition(self) -> str | None:
+        return self._tables.edition()
+
     def check_schemas(self, *tables: TableSpec) -> None:
         self._tables.check_schemas(*tables, ENTERED_LINES)
 
@@ -138,6 +152,24 @@ class TablesAsOf(SourceTables):
         return self._tables._without_copies(rows)
 
 
+class FilteredTables(SourceTables):
+    """Other tables, with only the rows that ``keep(table, rows)`` returns."""
+
+    def __init__(self, tables: SourceTables, keep: Callable[[TableSpec, DataFrame], DataFrame]):
+        super().__init__(tables.spark)
+        self._tables = tables
+        self._keep = keep
+
+    def delivered(self, table: TableSpec) -> DataFrame:
+        return self._keep(table, self._tables.delivered(table))
+
+    def check_schemas(self, *tables: TableSpec) -> None:
+        self._tables.check_schemas(*tables)
+
+    def _without_copies(self, rows: DataFrame) -> DataFrame:
+        return self._tables._without_copies(rows)
+
+
 class RevisedTables(SourceTables):
     """Other tables as they will stand once some changes are applied.
 

@@ -2,8 +2,9 @@
 
 Spark cannot overwrite a folder atomically, nor one that the same job reads. So every write goes to
 a new folder, and is then published by creating the table's next version file, which lists the
-month folders that make up the table. A job that stops early has changed nothing, and an update
-rewrites only the months that it touches.
+folders that make up the table. A job that stops early has changed nothing. A dated table is
+partitioned by month and a hash bucket of its key, and an update rewrites only the partitions that
+it touches.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
@@ -24,7 +26,7 @@ from pyspark.sql.types import StructType
 from repcadence.functions.periods import MONTH, DateRange
 from repcadence.operators.conform import conform
 from repcadence.operators.joins import lookup_join, null_safe_join, union_all
-from repcadence.schemas import TableSpec
+from repcadence.schemas import BOOKED_LINES, QUOTES, TableSpec
 from repcadence.session import scratch_path, small_frame
 from repcadence.sources.catalog import MONTH_FOLDER, register_table
 from repcadence.sources.folders import Folder
@@ -43,6 +45,16 @@ PLAUSIBLE_DATES = DateRange(date(2000, 1, 1), date(2049, 12, 31))
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 # The most changed rows whose keys are broadcast, which spares the stored rows a shuffle.
 SMALL_CHANGE_ROWS = 100_000
+# The session setting for the buckets per month of a table that is replaced from then on.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.repcadence.buckets", 4
+BUCKET_FOLDER = "stored_bucket"
+# Once a partition has more folders, all but its oldest are merged.
+MOST_FOLDERS = 8
+
+
+def _partition(folder: str) -> str:
+    """A data folder's path within the write that made it."""
+    return folder.partition("/")[2]
 
 
 @dataclass(frozen=True)
@@ -54,12 +66,22 @@ class Version:
     marks: Marks = field(default_factory=dict)
     columns: Mapping[str, str] = field(default_factory=dict)
     month_of: str | None = None
+    buckets: int = 1
+    key: Sequence[str] = ()
+
+    def where(self, wanted: Callable[[str], bool]) -> Version:
+        return replace(self, folders={f: month for f, month in self.folders.items() if wanted(f)})
+
+    def only(self, partitions: Collection[str]) -> Version:
+        return self.where(lambda folder: _partition(folder) in partitions)
+
+    def without(self, partitions: Collection[str]) -> Version:
+        return self.where(lambda folder: _partition(folder) not in partitions)
 
-    def only(self, months: Collection[str]) -> Version:
-        return replace(self, folders={f: m for f, m in self.folders.items() if m in months})
 
-    def without(self, months: Collection[str]) -> Version:
-        return self.only(set(self.folders.values()) - set(months))
+def new_edition() -> Marks:
+    """The mark for raw rows that are stored without the facts being told."""
+    return {"edition": uuid.uuid4().hex}
 
 
 def _version_file(number: int) -> str:
@@ -75,7 +97,7 @@ class StoredTable:
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.spec = spec
-        self._warehouse = warehouse
+        self.warehouse = warehouse
         self._spark = warehouse.spark
         self._home = f"{warehouse.root}/{spec.namespace}/{spec.name}"
         self._versions = Folder(self._spark, f"{self._home}/_versions")
@@ -108,21 +130,16 @@ class StoredTable:
 
         With ``months``, only the whole months that this range touches are read.
         """
-        version = self.version()
-        if not version.number:
-            raise FileNotFoundError(f"{self._home} has not been published")
-        if months is None:
-            return self._scan(version).select(*self.spec.columns)
-        months = months.whole_months
-        wanted = {m for m in version.folders.values() if str(months.start) <= m <= str(months.end)}
-        if months.overlap(PLAUSIBLE_DATES) != months:
-            wanted.add(NO_MONTH)
-        rows = self._scan(version.only(wanted)).select(*self.spec.columns)
-        return rows.where(months.holds(self.spec.month_of))
+        return self._read(self.version(), months)
 
     def matching(self, keys: DataFrame, months: DateRange | None = None) -> DataFrame:
         """The rows of ``read(months)`` that equal a row of ``keys``, which has no repeats."""
-        return self._join(self.read(months), keys, "left_semi")
+        version = self.version()
+        if version.buckets > 1 and version.folders and set(self._bucketed_by) <= set(keys.columns):
+            buckets = keys.select(self._bucket(version)).distinct().collect()
+            endings = tuple(f"={bucket}" for (bucket,) in buckets)
+            version = version.where(lambda folder: folder.endswith(endings))
+        return self._join(self._read(version, months), keys, "left_semi")
 
     def lacking(self, rows: DataFrame, may_repeat: bool = True) -> DataFrame:
         """Each of ``rows`` once, unless its id is stored, in whichever month.
@@ -142,17 +159,16 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Publish ``rows`` as the whole table, forgetting earlier rows and marks."""
-        self._publish(Version(self.version().number), rows, marks)
+        self._publish(self._emptied(), rows, marks)
 
     def clear(self, marks: Marks | None = None) -> None:
         """Publish the table without rows."""
-        number = self.version().number + 1
-        self._commit(Version(number, {}, marks or {}, self.spec.columns, self.spec.month_of))
+        empty = self._emptied()
+        self._commit(replace(empty, number=empty.number + 1, marks=marks or {}))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Add ``rows`` without rewriting any stored file, and return them as stored."""
-        added = self._publish(self.version(), rows, marks, gather=bool(self.spec.month_of))
-        return self._scan(added).select(*self.spec.columns)
+        """Add ``rows`` beside the stored ones, and return them as stored."""
+        return self._scan(self._publish(self.version(), rows, marks)).select(*self.spec.columns)
 
     def merge(self, keys: DataFrame, rewrite: Rewrite, marks: Marks | None = None) -> None:
         """Replace the stored rows ``matching(keys)`` with ``rewrite(those rows)``.
@@ -160,9 +176,9 @@ class StoredTable:
         ``keys`` is read more than once, so pass it staged or materialized.
         """
         base = self.version()
-        months = self._months_holding(keys, base)
-        stored = self._scan(base.only(months))
-        self._publish(base.without(months), self._rewritten(stored, keys, rewrite), marks)
+        partitions = self._partitions_holding(keys, base)
+        stored = self._scan(base.only(partitions))
+        self._publish(base.without(partitions), self._rewritten(stored, keys, rewrite), marks)
 
     def upsert(
         self, changes: DataFrame, deleted: Column | None = None, marks: Marks | None = None
@@ -174,14 +190,14 @@ class StoredTable:
     def accumulate(self, rows: DataFrame, total: Rewrite, marks: Marks | None = None) -> None:
         """Add ``rows`` into the table. ``total`` reduces stored and new rows to one per key.
 
-        A large change totals its months whole, which takes one shuffle and no join.
+        A large change totals its partitions whole, which takes one shuffle and no join.
         """
 
         def with_new_rows(stored: DataFrame) -> DataFrame:
             return total(union_all([stored, rows]))
 
         base = self.version()
-        counts = self._rows_per_month(rows) if base.folders else {}
+        counts = self._rows_per_partition(rows, base) if base.folders else {}
         stored = self._scan(base.only(counts))
         if 0 < sum(counts.values()) <= SMALL_CHANGE_ROWS:
             keys = F.broadcast(rows.select(*self.spec.key))
@@ -191,12 +207,10 @@ class StoredTable:
         self._publish(base.without(counts), totals, marks)
 
     def compact(self) -> None:
-        """Gather each month's rows into few large files.
-
-        Rewrites save themselves that shuffle, so every task of theirs leaves a file in each month.
-        """
+        """Rewrite the table with one folder for each partition, in the session's buckets."""
         base = self.version()
-        self._publish(replace(base, folders={}), self._scan(base), None, gather=True)
+        emptied = replace(base, folders={}, buckets=self._emptied().buckets)
+        self._publish(emptied, self._scan(base), None)
 
     def superseded_folders(self) -> list[str]:
         """Data folders outside the current version, for a retention job to remove.
@@ -211,6 +225,28 @@ class StoredTable:
     def _path(self, folder: str) -> str:
         return f"{self._home}/data/{folder}"
 
+    def _emptied(self) -> Version:
+        buckets = int(self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return Version(
+            self.version().number,
+            columns=self.spec.columns,
+            month_of=self.spec.month_of,
+            buckets=buckets if self.spec.month_of and self._bucketed_by else 1,
+            key=self.spec.key,
+        )
+
+    def _read(self, version: Version, months: DateRange | None) -> DataFrame:
+        if not version.number:
+            raise FileNotFoundError(f"{self._home} has not been published")
+        if months is None:
+            return self._scan(version).select(*self.spec.columns)
+        months = months.whole_months
+        wanted = {m for m in version.folders.values() if str(months.start) <= m <= str(months.end)}
+        if months.overlap(PLAUSIBLE_DATES) != months:
+            wanted.add(NO_MONTH)
+        rows = self._scan(version.where(lambda folder: version.folders[folder] in wanted))
+        return rows.select(*self.spec.columns).where(months.holds(self.spec.month_of))
+
     def _scan(self, version: Version) -> DataFrame:
         ddl = self.spec.extended(**version.columns).ddl
         if not version.folders:
@@ -228,57 +264,91 @@ class StoredTable:
         others = self._join(stored, keys, "left_anti")
         return union_all([others, conform(rewrite(matched), self.spec)])
 
-    def _month(self) -> Column:
-        """The month of a row's folder, or null for the folder of the rows without one."""
-        day = self.spec.month_of
-        return F.when(PLAUSIBLE_DATES.holds(day), MONTH.start(day)) if day else F.lit(None)
-
-    def _rows_per_month(self, rows: DataFrame) -> dict[str, int]:
-        """Collects one row per plausible month at most."""
-        counted = rows.groupBy(self._month()).count().collect()
-        return {str(month or NO_MONTH): count for month, count in counted}
-
-    def _months_holding(self, keys: DataFrame, base: Version) -> Collection[str]:
-        """The months in which rows that match ``keys`` may lie."""
+    @property
+    def _bucketed_by(self) -> list[str]:
+        """The key without its date, so that all periods of a series share a bucket."""
+        return [name for name in self.spec.key if name != self.spec.month_of]
+
+    def _bucket(self, version: Version) -> Column:
+        typed = (F.col(name).cast(self.spec.columns[name]) for name in self._bucketed_by)
+        return F.pmod(F.xxhash64(*typed), F.lit(version.buckets))
+
+    def _partitioning(self, version: Version) -> dict[str, Column]:
+        """The values that name a row's folder. Rows without a plausible date have a null month."""
+        if not (day := self.spec.month_of):
+            return {}
+        by_month = {MONTH_FOLDER: F.when(PLAUSIBLE_DATES.holds(day), MONTH.start(day))}
+        return by_month | ({BUCKET_FOLDER: self._bucket(version)} if version.buckets > 1 else {})
+
+    def _rows_per_partition(self, rows: DataFrame, version: Version) -> dict[str, int]:
+        """Collects one row per plausible month and bucket at most."""
+        levels = (
+            F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(NO_MONTH)))
+            for name, value in self._partitioning(version).items()
+        )
+        return dict(rows.groupBy(F.concat_ws("/", *levels)).count().collect())
+
+    def _partitions_holding(self, keys: DataFrame, base: Version) -> Collection[str]:
+        """The partitions in which rows that match ``keys`` may lie."""
         if not (self.spec.month_of and base.folders):
-            return set(base.folders.values())
-        dated = keys if self.spec.month_of in keys.columns else self.matching(keys)
-        return self._rows_per_month(dated)
+            return set(map(_partition, base.folders))
+        placed = {self.spec.month_of, *self._bucketed_by} <= set(keys.columns)
+        return self._rows_per_partition(keys if placed else self.matching(keys), base)
 
     def _folders_of(self, write: str) -> dict[str, str]:
+        def inside(folder: str, level: str) -> list[str]:
+            names = Folder(self._spark, self._path(folder)).names()
+            return [f"{folder}/{name}" for name in names if name.startswith(level)]
+
         if not self.spec.month_of:
             return {write: NO_MONTH}
-        prefix = f"{MONTH_FOLDER}="
-        names = Folder(self._spark, self._path(write)).names()
-        return {f"{write}/{n}": n.removeprefix(prefix) for n in names if n.startswith(prefix)}
-
-    def _publish(
-        self, kept: Version, rows: DataFrame, marks: Marks | None, gather: bool = False
-    ) -> Version:
-        """Publish ``rows`` and what is ``kept`` as the next version; return its new part."""
+        return {
+            folder: month.rpartition("=")[2]
+            for month in inside(write, MONTH_FOLDER)
+            for folder in inside(month, BUCKET_FOLDER) or [month]
+        }
+
+    def _publish(self, kept: Version, rows: DataFrame, marks: Marks | None) -> Version:
+        """Publish ``rows`` and what is ``kept`` as the next version; return its new part.
+
+        Rows are first gathered by partition, or every task would leave a file in each. Spark still
+        splits a large partition over several tasks.
+        """
         number, spec = kept.number + 1, self.spec.extended(**kept.columns)
         undeclared = [name for name in kept.columns if name not in self.spec.columns]
         blanks = {name: F.lit(None) for name in undeclared if name not in rows.columns}
         rows = conform(rows.withColumns(blanks), spec)
-
-        by_month = {MONTH_FOLDER: self._month()} if spec.month_of else {}
-        rows = rows.withColumns(by_month)
-        if gather:
-            rows = rows.hint("rebalance", *by_month)
+        if partitioning := self._partitioning(kept):
+            rows = rows.withColumns(partitioning).hint("rebalance", *partitioning)
         write = f"v{number}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._path(write), partitionBy=list(by_month))
+        rows.write.parquet(self._path(write), partitionBy=list(partitioning))
 
-        marks = {**kept.marks, **(marks or {})}
-        added = Version(number, self._folders_of(write), marks, spec.columns, spec.month_of)
-        self._commit(replace(added, folders={**kept.folders, **added.folders}))
+        marks, folders = {**kept.marks, **(marks or {})}, self._folders_of(write)
+        added = replace(kept, number=number, folders=folders, marks=marks, columns=spec.columns)
+        published = replace(added, folders={**kept.folders, **folders})
+        self._commit(published)
+        self._merge_crowded(published)
         return added
 
+    def _merge_crowded(self, version: Version) -> None:
+        """Keep the list of folders bounded, however long a stream appends."""
+        folders = Counter(map(_partition, version.folders))
+        oldest = {_partition(folder): folder for folder in reversed(version.folders)}
+
+        def is_merged(folder: str) -> bool:
+            partition = _partition(folder)
+            return folders[partition] > MOST_FOLDERS and folder != oldest[partition]
+
+        if (merged := version.where(is_merged)).folders:
+            kept = version.where(lambda folder: not is_merged(folder))
+            self._publish(kept, self._scan(merged), None)
+
     def _commit(self, version: Version) -> None:
         self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
         log.info("published version %d of %s", version.number, self.spec.full_name)
-        if prefix := self._warehouse.catalog_prefix:
+        if prefix := self.warehouse.catalog_prefix:
             folders = {self._path(folder): month for folder, month in version.folders.items()}
-            register_table(self._spark, prefix, self.spec, self._warehouse.root, folders)
+            register_table(self._spark, prefix, self.spec, self.warehouse.root, folders)
 
 
 class Warehouse(SourceTables):
@@ -304,6 +374,10 @@ class Warehouse(SourceTables):
     def delivered(self, table: TableSpec) -> DataFrame:
         return self.table(table).read()
 
+    def edition(self) -> str | None:
+        editions = [self.table(raw).marks().get("edition") for raw in (QUOTES, BOOKED_LINES)]
+        return "/".join(editions) if all(editions) else None
+
     def _without_copies(self, rows: DataFrame) -> DataFrame:
         """Loading has dropped the copies, so stored rows need no shuffle."""
         return rows
@@ -326,7 +400,8 @@ class Warehouse(SourceTables):
         version = self.table(TableSpec(namespace, name, {})).version()
         if not version.number:
             raise FileNotFoundError(f"{self.root} holds no table {namespace}.{name}")
-        return self.table(TableSpec(namespace, name, version.columns, month_of=version.month_of))
+        layout = version.columns, tuple(version.key), version.month_of
+        return self.table(TableSpec(namespace, name, *layout))
 
     def stored_tables(self) -> list[StoredTable]:
         return [

@@ -103,13 +103,16 @@ def _ledger_totals(entries: DataFrame) -> DataFrame:
 def load_order_files(
     file_lines: DataFrame, warehouse: Warehouse, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Append good lines, quarantine bad ones, and keep a ledger of what each file has brought."""
+    """Append good lines, quarantine bad ones, and keep a ledger of what each file has brought.
+
+    A file line that the batch job has stored is not stored again, but does enter the ledger.
+    """
     specs = LOADED_ORDER_LINES, REJECTED_ORDER_LINES, FILE_LEDGER
     loaded, rejected, ledger = (opened(warehouse, spec) for spec in specs)
 
     def apply(batch: Batch) -> None:
-        batch.append(loaded, loaded_lines(batch.rows))
-        batch.append(rejected, rejected_lines(batch.rows))
+        batch.append(loaded, loaded.lacking(loaded_lines(batch.rows), may_repeat=False))
+        batch.append(rejected, rejected.lacking(rejected_lines(batch.rows), may_repeat=False))
         batch.accumulate(ledger, _ledger_entries(batch.rows), _ledger_totals)
 
     return start("order_files", parse_order_lines(file_lines), warehouse, apply, trigger)

@@ -12,32 +12,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from repcadence.operators.joins import union_all
 from repcadence.plans.activity import all_events, daily_totals
-from repcadence.plans.incremental import add_to_monthly_fact
 from repcadence.plans.marks import (
-    cutoff_marks,
     has_marks,
     is_built,
     monthly_marks,
+    new_build,
     published_cutoff,
 )
 from repcadence.plans.merges import without_deleted
+from repcadence.plans.restating import DenseFact
 from repcadence.schemas import BOOKED_LINES, DAILY_FACT, MONTHLY_FACT, QUOTES, TableSpec
 from repcadence.settings import Settings
 from repcadence.sources.tables import SourceTables
-from repcadence.sources.warehouse import StoredTable, Warehouse
+from repcadence.sources.warehouse import Marks, StoredTable, Warehouse
 from repcadence.streaming.runtime import CATCH_UP, Batch, Trigger, first_seen, opened, start
 
 _FEEDS = (QUOTES, BOOKED_LINES)
 
 
-def _open_fact(warehouse: Warehouse, spec: TableSpec, settings: Settings | None) -> StoredTable:
+def _open_fact(
+    warehouse: Warehouse, spec: TableSpec, settings: Settings | None, build: Marks
+) -> StoredTable:
     """The stored fact, or a new and empty one. It must hold what the raw tables hold."""
     fact, raw = warehouse.table(spec), [warehouse.table(feed) for feed in _FEEDS]
     if not is_built(fact):
         if any(table.version().folders for table in raw):
             raise ValueError(f"{spec.name} lacks the rows loaded so far; run a refresh first")
         built_with = monthly_marks(settings or Settings(), True) if spec is MONTHLY_FACT else {}
-        fact.clear({**cutoff_marks(None), **built_with})
+        fact.clear({**build, **built_with})
     elif published_cutoff(fact):
         raise ValueError(f"{spec.name} stops at a cutoff; refresh it without one first")
     elif fact.version().folders and not all(table.exists() for table in raw):
@@ -61,7 +63,9 @@ def maintain_facts(
     ``sources`` gives the roster and goals. Without ``settings``, a stored monthly fact keeps its
     own. The raw tables are written last, so a repeated batch still knows which rows were new.
     """
-    tables = [_open_fact(warehouse, spec, settings) for spec in facts]
+    build = new_build()
+    tables = [_open_fact(warehouse, spec, settings, build) for spec in facts]
+    on_its_own = build if len(tables) == 1 else {}
     stored_quotes, stored_lines = (opened(warehouse, feed) for feed in _FEEDS)
 
     def apply(batch: Batch) -> None:
@@ -70,12 +74,12 @@ def maintain_facts(
             first_seen(batch.rows_of(BOOKED_LINES), stored_lines) as new_lines,
             first_seen(live_quotes, stored_quotes) as new_quotes,
         ):
-            events = all_events(new_quotes, new_lines)
+            events, marks = all_events(new_quotes, new_lines), {**batch.marks, **on_its_own}
             for fact in filter(batch.is_new_to, tables):
                 if fact.spec is DAILY_FACT:
-                    fact.accumulate(events, daily_totals, batch.marks)
+                    fact.accumulate(events, daily_totals, marks)
                 else:
-                    add_to_monthly_fact(events, fact, sources, batch.marks)
+                    DenseFact.monthly(warehouse, sources).add(events, marks)
 
     feeds = [quotes.select(*QUOTES.columns), booked_lines.select(*BOOKED_LINES.columns)]
     return start("facts", union_all(feeds), warehouse, apply, trigger)

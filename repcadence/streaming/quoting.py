@@ -15,7 +15,7 @@ from repcadence.schemas import QUOTES, REP_MONTH, TOTAL_AMOUNT, TableSpec
 from repcadence.session import staged
 from repcadence.settings import Settings
 from repcadence.sources.tables import RevisedTables, SourceTables
-from repcadence.sources.warehouse import Marks, StoredTable, Warehouse
+from repcadence.sources.warehouse import Marks, StoredTable, Warehouse, new_edition
 from repcadence.streaming.runtime import (
     CATCH_UP,
     Batch,
@@ -111,7 +111,7 @@ def follow_quote_changes(
         with staged(pending_quote_changes(batch.rows, warehouse)) as pending:
             if batch.is_new_to(table):
                 adjust_figures(pending, batch)
-            apply_quote_changes(pending, warehouse)
+            apply_quote_changes(pending, warehouse, new_edition())
 
     return start("quote_changes", change_log, warehouse, apply, trigger)
 

@@ -16,6 +16,7 @@ from tests import sample_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.repcadence.buckets": "2",
         "spark.driver.memory": "4g",
         # No test runs long enough to repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

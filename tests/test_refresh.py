@@ -20,6 +20,7 @@ from repcadence.schemas import (
 )
 from repcadence.settings import Settings
 from repcadence.sources.tables import FrameTables
+from repcadence.sources.warehouse import StoredTable
 from tests.comparing import assert_same_rows, tuples
 
 SPRING = Settings(DateRange.parse("2025-03-15..2025-05-10"))
@@ -48,7 +49,7 @@ def test_a_crashed_run_stays_invisible_and_resumes_after_its_daily_stage(
 
     first_result = tuples(jobs.refresh(worked_example, warehouse, SPRING))
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(jobs, "with_rep_status", crash)
+        patched.setattr(jobs, "finished_months", crash)
         jobs.refresh(worked_example, warehouse, run_id="tonight")
     assert tuples(warehouse.delivered(MONTHLY_FACT)) == first_result
 
@@ -115,3 +116,21 @@ def test_reconciliation_names_a_grain_that_lost_rows(awkward, rebuilt):
     assert reconcile_grains(awkward, daily, weekly, monthly, settings.calendar).count() == 5
     with pytest.raises(TotalsDisagree, match="^monthly issued_quote_count"):
         reconcile_grains(awkward, daily, weekly, monthly.dropna(subset="rep_id"), settings.calendar)
+
+
+@pytest.mark.parametrize("size", ["small", "large"])
+def test_the_dense_rows_are_built_once_and_not_shuffled_before_the_write(
+    request, size, worked_example, warehouse, monkeypatch
+):
+    plans, replace = {}, StoredTable.replace
+
+    def noting_the_plan(table, rows, marks):
+        plans[table.spec] = rows._jdf.queryExecution().executedPlan().toString()
+        replace(table, rows, marks)
+
+    if size == "large":
+        request.getfixturevalue("at_scale")
+    monkeypatch.setattr(StoredTable, "replace", noting_the_plan)
+    jobs.refresh(worked_example, warehouse)
+    after_filling_gaps, *fills = plans[MONTHLY_FACT].split("explode(sequence(_since")
+    assert len(fills) == 1 and "Exchange" not in after_filling_gaps

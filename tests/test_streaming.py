@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from repcadence.functions.periods import DateRange
 from repcadence.plans.corrections import apply_corrections
 from repcadence.plans.loading import load_sources
-from repcadence.plans.merges import TRACKED_QUOTES
+from repcadence.plans.merges import TRACKED_QUOTES, ingest_order_files
 from repcadence.plans.refresh import refresh, refresh_daily
 from repcadence.schemas import (
     DAILY_FACT,
@@ -225,6 +225,18 @@ def test_a_file_may_span_batches(landing, warehouse, crash_and_resume):
     assert tuples(warehouse.delivered(REJECTED_ORDER_LINES), "file_line_id") == [(3,), (4,)]
 
 
+def test_lines_that_the_batch_job_stored_are_not_stored_again(landing, warehouse, tables_of):
+    good = "9,1,1,1,1,1,2025-01-03,7,4,3"
+    lines = [(1, "a.csv", 2, good), (2, "a.csv", 3, "broken"), (3, "a.csv", 4, good)]
+    delivery = tables_of({ORDER_FILE_LINES: lines[:2]}).delivered(ORDER_FILE_LINES)
+    ingest_order_files(delivery, warehouse)
+    landing.land(ORDER_FILE_LINES, lines)
+    bookings.load_order_files(landing.stream(ORDER_FILE_LINES), warehouse).awaitTermination()
+    assert tuples(warehouse.delivered(LOADED_ORDER_LINES), "file_line_id") == [(1,), (3,)]
+    assert tuples(warehouse.delivered(REJECTED_ORDER_LINES), "file_line_id") == [(2,)]
+    assert tuples(warehouse.delivered(bookings.FILE_LEDGER)) == [("a.csv", 2, 1, 0, 14, 3)]
+
+
 def test_late_lines_move_the_day_a_goal_was_reached(
     landing, warehouse, tables_of, crash_and_resume
 ):

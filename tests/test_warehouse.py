@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from repcadence.functions.periods import DateRange
 from repcadence.schemas import TableSpec
 from repcadence.session import shared_folder, small_frame, staged
-from repcadence.sources.warehouse import Warehouse
+from repcadence.sources.warehouse import BUCKETS_SETTING, MOST_FOLDERS, Warehouse
 from tests.comparing import tuples
 
 NOTES = TableSpec(
@@ -21,7 +21,8 @@ ROWS = [(1, JANUARY, "a"), (2, FEBRUARY, "b"), (3, FEBRUARY, "c"), (4, None, "d"
 
 
 @pytest.fixture
-def notes(spark):
+def notes(spark, set_conf):
+    set_conf(BUCKETS_SETTING, "1")
     return lambda *rows: small_frame(spark, rows, NOTES.ddl)
 
 
@@ -111,6 +112,34 @@ def test_compaction_keeps_rows_and_marks(table, notes):
     assert table.marks() == {"loaded_by": "test"}
 
 
+def test_an_update_rewrites_one_bucket_and_compaction_changes_their_number(table, notes, set_conf):
+    set_conf(BUCKETS_SETTING, "4")
+    table.replace(notes(*((n, JANUARY, "old") for n in range(40))))
+    before = table.version().folders.keys()
+    set_conf(BUCKETS_SETTING, "3")
+    table.upsert(notes((7, JANUARY, "new")).withColumn("id", F.col("id").cast("int")))
+    assert len(before & table.version().folders.keys()) == 3
+    table.warehouse.stored_table("fact", "notes").compact()
+    table.upsert(notes((8, JANUARY, "new")))
+    assert len(table.version().folders) == 3
+    assert tuples(table.read().groupBy("text").count()) == [("new", 2), ("old", 38)]
+
+
+def test_files_do_not_grow_with_the_tasks_that_produce_the_rows(table, notes):
+    table.replace(notes(*((n, JANUARY if n % 2 else MARCH, "") for n in range(99))).repartition(20))
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_endless_appends_leave_a_bounded_list_of_folders(table, notes):
+    first = table.version().folders.keys()
+    added = [(10 + n, JANUARY, "more") for n in range(2 * MOST_FOLDERS + 1)]
+    for row in added:
+        assert tuples(table.append(notes(row), {"last": row[0]})) == [row]
+        assert len(table.version().folders) < len(first) + MOST_FOLDERS
+    assert tuples(table.read()) == ROWS + added and table.marks()["last"] == added[-1][0]
+    assert first <= table.version().folders.keys()
+
+
 def test_the_latest_of_many_versions_is_found(warehouse):
     table = warehouse.table(NOTES)
     for number in range(1, 20):
