@@ -85,6 +85,7 @@ REPORTS: dict[str, Callable[[SalesModel], DataFrame]] = {
         indicators.lead_correlations,
         late_entries.close_completeness,
         late_entries.tier_restatement,
+        margins.margin_leakage,
         margins.tract_mix_margin_bridge,
         organisation.cross_branch_bookings,
         organisation.hierarchy_rollup,

@@ -31,6 +31,13 @@ def _warehouse_options() -> ArgumentParser:
     return options
 
 
+def _feed_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--quote-changes", metavar="PATH", help="a Parquet change log")
+    options.add_argument("--order-lines", metavar="PATH", help="Parquet lines of order files")
+    return options
+
+
 def _condition(text: str) -> tuple[str, str]:
     attribute, equals, value = text.partition("=")
     if not equals:
@@ -41,7 +48,7 @@ def _condition(text: str) -> tuple[str, str]:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="repcadence", description="Sales analytics on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    output, warehouse = _output_options(), _warehouse_options()
+    output, warehouse, feeds = _output_options(), _warehouse_options(), _feed_options()
 
     def add(run: Callable[..., object], *shared: ArgumentParser) -> ArgumentParser:
         name, summary = run.__name__.replace("_", "-"), run.__doc__
@@ -76,17 +83,24 @@ def _parser() -> ArgumentParser:
     add(commands.retier, warehouse)
 
     fold = add(commands.fold_bookings, warehouse, output)
-    fold.add_argument("--entered-before", type=datetime.fromisoformat, help="the new cutoff")
+    fold.add_argument("--entered-before", type=datetime.fromisoformat, help="leave later lines")
 
     roll_forward = add(commands.roll_forward, warehouse, output)
     roll_forward.add_argument("end", type=date.fromisoformat, help="the new last day")
 
-    correct = add(commands.correct, warehouse)
-    correct.add_argument("--quote-changes", metavar="PATH", help="a Parquet change log")
-    correct.add_argument("--order-lines", metavar="PATH", help="Parquet lines of order files")
+    add(commands.correct, warehouse, feeds)
+
+    close = add(commands.close_month, warehouse, feeds, output)
+    close.add_argument("end", type=date.fromisoformat, help="the new last day")
+    close.add_argument("--new-quotes", metavar="PATH", help="Parquet quotes to take in")
+    close.add_argument("--new-lines", metavar="PATH", help="Parquet booked lines to take in")
 
     report = add(commands.report, warehouse, output)
     report.add_argument("name", choices=REPORTS)
+    report.add_argument("--login", help="keep only the branches granted to this login")
+
+    publish = add(commands.publish, warehouse)
+    publish.add_argument("--login", help="renew only this login's reports")
 
     measure = add(commands.measure, warehouse, output)
     measure.add_argument("names", nargs="+", choices=NAMED_MEASURES)

@@ -13,10 +13,11 @@ from repcadence.functions.periods import month_start
 from repcadence.learning import quote_acceptance, rep_models, scoring, segments
 from repcadence.measures.evaluation import evaluate
 from repcadence.model import StoredModel
-from repcadence.plans import corrections, end_to_end, incremental, loading
+from repcadence.plans import corrections, end_to_end, incremental, loading, month_end
 from repcadence.plans import refresh as refreshing
 from repcadence.quality.reconciliation import reconcile_warehouse
 from repcadence.reports.access import login_filter
+from repcadence.reports.entitlement import EntitledModel, publish_entitled_reports
 from repcadence.schemas import (
     BOOKED_LINES,
     ORDER_FILE_LINES,
@@ -69,6 +70,14 @@ class Options(argparse.Namespace):
     def settings(self) -> Settings:
         return self.given_settings or Settings()
 
+    def feed(self, path: str | None, table: TableSpec) -> DataFrame | None:
+        return self.spark.read.schema(table.ddl).parquet(path) if path else None
+
+    @property
+    def corrections(self) -> tuple[DataFrame | None, DataFrame | None]:
+        change_log = self.feed(self.quote_changes, QUOTE_CHANGES)
+        return change_log, self.feed(self.order_lines, ORDER_FILE_LINES)
+
 
 def queries(options: Options) -> None:
     """List the ready-made queries."""
@@ -126,31 +135,38 @@ def retier(options: Options) -> None:
 
 
 def fold_bookings(options: Options) -> DataFrame:
-    """Add the booked lines keyed in since the facts' cutoff."""
+    """Add the booked lines that were keyed in after the facts' cutoff and are not yet counted."""
     return incremental.fold_new_bookings(options.tables_as_of, options.store)
 
 
 def roll_forward(options: Options) -> DataFrame:
-    """Extend the monthly fact's calendar."""
+    """Catch up with what was loaded, and extend the facts' calendar."""
     return incremental.roll_forward(options.tables, options.store, options.end)
 
 
 def correct(options: Options) -> None:
     """Apply a quote change log, order files or both to the stored sources and facts."""
+    corrections.apply_corrections(options.store, *options.corrections)
 
-    def feed(path: str | None, table: TableSpec) -> DataFrame | None:
-        return options.spark.read.schema(table.ddl).parquet(path) if path else None
 
-    corrections.apply_corrections(
-        options.store,
-        change_log=feed(options.quote_changes, QUOTE_CHANGES),
-        file_lines=feed(options.order_lines, ORDER_FILE_LINES),
-    )
+def close_month(options: Options) -> DataFrame:
+    """Take in new rows, extend the calendar, apply corrections and reconcile all three facts."""
+    paths = {QUOTES: options.new_quotes, BOOKED_LINES: options.new_lines}
+    deliveries = {table: options.feed(path, table) for table, path in paths.items() if path}
+    return month_end.close_month(options.store, options.end, deliveries, *options.corrections)
 
 
 def report(options: Options) -> DataFrame:
     """Answer a report from the stored facts."""
-    return REPORTS[options.name](StoredModel(options.store, options.tables))
+    model, answer = StoredModel(options.store, options.tables), REPORTS[options.name]
+    if options.login is None:
+        return answer(model)
+    return EntitledModel(model, options.login).answer(answer)
+
+
+def publish(options: Options) -> None:
+    """Store the headline reports and the coaching list as each login may see them."""
+    publish_entitled_reports(StoredModel(options.store, options.tables), options.login)
 
 
 def measure(options: Options) -> DataFrame:
@@ -217,7 +233,7 @@ def status(options: Options) -> None:
 
 
 def compact(options: Options) -> None:
-    """Gather a stored table's small files, which streams and updates leave behind."""
+    """Rewrite a stored table in few files, and in as many buckets as the session asks for."""
     options.store.stored_table(*options.table.split(".", 1)).compact()
 
 

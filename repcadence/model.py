@@ -9,14 +9,14 @@ a report by branch never builds the grid of all series.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repcadence.functions.periods import MONTH, DateRange, Grain
-from repcadence.operators.joins import union_all
+from repcadence.operators.joins import lookup_join, union_all
 from repcadence.operators.timeseries import (
     densify,
     for_each_period,
@@ -64,6 +64,10 @@ _BUDGET_TIER_COLUMNS = (*REP_MONTH, "booked_sales_dollars", "goal_amount", "budg
 class SalesModel(ABC):
     """The facts within the reporting calendar; ``sources`` gives the other tables."""
 
+    # The columns that set apart several views which the model holds at once, such as one for each
+    # login. Every answer leads with them, and reports that support this keep them in their groups.
+    scope: tuple[str, ...] = ()
+
     def __init__(self, sources: SourceTables, settings: Settings = Settings()):
         self.sources = sources
         self.settings = settings
@@ -81,14 +85,16 @@ class SalesModel(ABC):
         A group has a row only where it has an event of a kind that feeds one of the metrics.
         Without metrics, an event of any kind counts.
         """
-        rows = self._dated_rows(by, metrics, dates, by_day=not grain.months)
-        return roll_up(rows, [*by, grain.start("activity_date").alias(grain.column)], metrics)
+        rows = self.dated_rows(by, metrics, dates, by_day=not grain.months)
+        period = grain.start("activity_date").alias(grain.column)
+        return roll_up(rows, [*self.scope, *by, period], metrics)
 
     def totals(
         self, by: Sequence[str], metrics: Sequence[str], dates: DateRange | None = None
     ) -> DataFrame:
         """Like ``activity``, with all of ``dates`` as one period."""
-        return roll_up(self._dated_rows(by, metrics, dates, by_day=False), by, metrics)
+        rows = self.dated_rows(by, metrics, dates, by_day=False)
+        return roll_up(rows, [*self.scope, *by], metrics)
 
     def monthly(
         self, by: Sequence[str], figures: Sequence[str], dates: DateRange | None = None
@@ -124,6 +130,22 @@ class SalesModel(ABC):
         """The rows of outside-sales reps; the house account and unknown reps drop out."""
         return rows.join(self.sources.outside_reps(), "rep_id", "left_semi")
 
+    def rostered_series(self, figures: Sequence[str], dates: DateRange | None = None) -> DataFrame:
+        """``monthly`` by series, possibly without the house account and unknown reps."""
+        return self.monthly(SERIES_KEY, figures, dates)
+
+    def whole_books(self) -> SalesModel:
+        """The model on which to judge this one's reps: all their events, at whichever branch."""
+        return self
+
+    def at_own_branches(self, reps: DataFrame) -> DataFrame:
+        """The rows whose ``home_branch_id`` this model shows, which here is any."""
+        return reps
+
+    def ranked_company_wide(self, ranking: Callable[[SalesModel], DataFrame]) -> DataFrame:
+        """The rows of a ranking of all the company's reps that this model shows."""
+        return ranking(self)
+
     @abstractmethod
     def dense(
         self,
@@ -146,7 +168,7 @@ class SalesModel(ABC):
         """A cheap frame of one series id, in which the ids that have many series are frequent."""
 
     @abstractmethod
-    def _dated_rows(
+    def dated_rows(
         self, by: Sequence[str], metrics: Sequence[str], dates: DateRange | None, by_day: bool
     ) -> DataFrame:
         """Rows that add up to the activity. Unless ``by_day``, they may be dated by month only."""
@@ -169,6 +191,23 @@ class LiveModel(SalesModel):
     ) -> DataFrame:
         if not set(by) <= set(SERIES_KEY):
             return self._monthly_by_status(by, figures, dates)
+        return self._dense(layout, by, figures, dates, lambda events: events)
+
+    def rostered_series(self, figures: Sequence[str], dates: DateRange | None = None) -> DataFrame:
+        def rostered(events: DataFrame) -> DataFrame:
+            reps, ids = self.sources.roster().select("rep_id"), self.key_rows("rep_id")
+            return lookup_join(events, reps, ["rep_id"], SERIES_KEY, "left_semi", key_rows=ids)
+
+        return self._dense(MONTHLY_LAYOUT, SERIES_KEY, figures, dates, rostered)
+
+    def _dense(
+        self,
+        layout: DenseLayout,
+        by: Sequence[str],
+        figures: Sequence[str],
+        dates: DateRange | None,
+        wanted: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
         grain, calendar = layout.grain, self.settings.calendar
         shown = grain.periods_of(dates or calendar).overlap(calendar)
         if shown is None:
@@ -177,7 +216,7 @@ class LiveModel(SalesModel):
         metrics, comparisons = layout.metrics_behind(figures), layout.comparisons_in(figures)
         history = max((comparison.periods for comparison in comparisons), default=0)
         summed = grain.periods_of(shown, earlier=history).overlap(calendar)
-        events = self._events_of_all_groups(by, metrics, summed)
+        events = wanted(self._events_of_all_groups(by, metrics, summed))
         if grain.is_one_period(shown):
             rows = period_snapshot(events, by, grain, shown.end, metrics, comparisons)
         else:
@@ -187,7 +226,7 @@ class LiveModel(SalesModel):
 
     def rep_tiers(self, dates: DateRange | None = None) -> DataFrame:
         rules = self.settings.tiers
-        totals = rep_month_totals(self.monthly(SERIES_KEY, _TIER_INPUTS, dates), rules)
+        totals = rep_month_totals(self.rostered_series(_TIER_INPUTS, dates), rules)
         judged = with_goal_and_tenure(totals, self.sources).where("is_tiered")
         return judged.withColumns(tier_columns(rules)).select(*_REP_TIER_COLUMNS)
 
@@ -200,7 +239,7 @@ class LiveModel(SalesModel):
     def key_rows(self, id_column: str) -> DataFrame:
         return self.sources.event_ids(id_column)
 
-    def _dated_rows(
+    def dated_rows(
         self, by: Sequence[str], metrics: Sequence[str], dates: DateRange | None, by_day: bool
     ) -> DataFrame:
         calendar, kinds = self.settings.calendar, kinds_feeding(metrics) or EVENT_KINDS
@@ -282,7 +321,7 @@ class StoredModel(SalesModel):
     def key_rows(self, id_column: str) -> DataFrame:
         return self._monthly.read().select(id_column)
 
-    def _dated_rows(
+    def dated_rows(
         self, by: Sequence[str], metrics: Sequence[str], dates: DateRange | None, by_day: bool
     ) -> DataFrame:
         calendar, kinds = self.settings.calendar, kinds_feeding(metrics) or EVENT_KINDS

@@ -1,10 +1,11 @@
-"""The as-of join: each row meets the latest earlier event of its key."""
+"""Joins in time: to the latest earlier event of a key, and to its total over the days ahead."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repcadence.functions.numbers import from_cents, to_cents
 from repcadence.operators.joins import lookup_join
 
 _BLOCK_DAYS = 64
@@ -50,3 +51,36 @@ def asof_join(
         key_rows=key_rows,
     )
     return matched.drop("_block", "_until")
+
+
+def totals_following(
+    moments: DataFrame, amounts: DataFrame, days: int, key_rows: DataFrame | None = None
+) -> DataFrame:
+    """For each moment, the total of each owner that has an amount in the ``days`` after it.
+
+    ``moments`` has a key and a date. ``amounts`` has that key, any further columns that name an
+    owner, a date and a sum of money. ``key_rows`` is as in ``lookup_join``.
+
+    An amount enters a running total ``days`` before its date and leaves it on that date. The total
+    holds from one such step to the next, so a moment meets each owner once and no amount is copied.
+    """
+    (key, moment), (*owner, dated, money) = moments.columns, amounts.columns
+    sign, in_order = F.col("_sign"), Window.partitionBy(*owner).orderBy("_since")
+    spans = (
+        amounts.withColumn("_sign", F.explode(F.lit([1, -1])))
+        .groupBy(*owner, F.date_sub(dated, F.when(sign > 0, days).otherwise(0)).alias("_since"))
+        .agg(F.sum(sign).alias("_count"), F.sum(sign * to_cents(money)).alias("_cents"))
+        .select(
+            *owner,
+            "_since",
+            F.date_sub(F.lead("_since").over(in_order), 1).alias("_until"),
+            F.sum("_count").over(in_order).alias("_count"),
+            from_cents(F.sum("_cents").over(in_order)).alias(money),
+        )
+        .where(F.col("_count") > 0)
+        .withColumn("_block", F.explode(F.sequence(_block("_since"), _block("_until"))))
+    )
+    blocked = moments.withColumn("_block", _block(moment))
+    holds = F.col(moment).between(F.col("_since"), F.col("_until"))
+    met = lookup_join(spans, blocked, [key, "_block"], owner, "inner", holds, key_rows)
+    return met.select(*owner, moment, money)

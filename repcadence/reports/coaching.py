@@ -21,6 +21,10 @@ def coaching_list(model: SalesModel) -> DataFrame:
 
     Most high-focus tiers come first, then the largest shortfall against the month's goal.
     """
+    return model.ranked_company_wide(_coaching_list)
+
+
+def _coaching_list(model: SalesModel) -> DataFrame:
     latest = model.settings.latest_month
     reps = model.sources.outside_reps().select("rep_id", "home_branch_id")
     months_before = DateRange.months_before(latest.start, 3)
@@ -62,6 +66,10 @@ def peer_ranking(model: SalesModel) -> DataFrame:
     Reps with the same figure are counted once per level before ranking, so neither a dominant
     region nor a crowd of reps at zero falls to one task.
     """
+    return model.ranked_company_wide(_peer_ranking)
+
+
+def _peer_ranking(model: SalesModel) -> DataFrame:
     booked, group = _TRAILING.name, ["month_start_date", "region"]
     regions = model.sources.delivered(BRANCHES).selectExpr("branch_id AS home_branch_id", "region")
     placed = lookup_join(_established_reps(model), regions, ["home_branch_id"], REP_MONTH)
@@ -92,7 +100,7 @@ def tier_cutoffs(model: SalesModel, accuracy: int = 10_000) -> DataFrame:
     rules, booked, months = model.settings.tiers, F.col(_TRAILING.name), _TRAILING.periods
     thirds = F.percentile_approx(booked, [1 / 3, 2 / 3], accuracy)
     return (
-        _established_reps(model)
+        _established_reps(model.whole_books())
         .groupBy("month_start_date")
         .agg(
             F.count("*").alias("rep_count"),

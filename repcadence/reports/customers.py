@@ -1,11 +1,12 @@
 """Customers: how many are reached, how much rests on a few, and which reps share them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import money_total, or_zero, ratio
 from repcadence.functions.periods import MONTH, ONE_DAY, QUARTER, DateRange, Grain
 from repcadence.model import SalesModel
+from repcadence.operators.asof import totals_following
 from repcadence.operators.graphs import connected_components
 from repcadence.operators.joins import lookup_join, union_all
 from repcadence.operators.ranking import top_per_group
@@ -74,13 +75,16 @@ def booking_bridge(model: SalesModel, grain: Grain = QUARTER) -> DataFrame:
     return model.outside_only(bridge)
 
 
-def _later_business(daily: DataFrame, handovers: DataFrame, after: Column) -> DataFrame:
+def _later_business(daily: DataFrame, handovers: DataFrame, days: int) -> DataFrame:
     """Per customer and leaving date: all reps' bookings afterwards, and the two largest reps."""
-    per_rep = (
-        lookup_join(daily, handovers, ["customer_id"], ["rep_id"], "inner", where=after)
-        .groupBy(*_HANDOVER, "rep_id")
-        .agg(money_total("dollars").alias("dollars"))
-    )
+    customers = materialized(handovers.select("customer_id").distinct())
+    daily = lookup_join(daily, customers, ["customer_id"], ["rep_id"], "left_semi")
+
+    def afterwards(*owner: str) -> DataFrame:
+        dated = daily.select("customer_id", *owner, "booked_date", "dollars")
+        return totals_following(handovers, dated, days, key_rows=daily.select("customer_id"))
+
+    per_rep = afterwards("rep_id")
     leaders = (
         top_per_group(per_rep, _HANDOVER, [F.desc("dollars"), "rep_id"], 2, "place")
         .groupBy(*_HANDOVER)
@@ -89,8 +93,7 @@ def _later_business(daily: DataFrame, handovers: DataFrame, after: Column) -> Da
             F.max(F.when(F.col("place") == 2, F.col("rep_id"))).alias("runner_up"),
         )
     )
-    totals = per_rep.groupBy(*_HANDOVER).agg(money_total("dollars").alias("all_after"))
-    return totals.join(leaders, _HANDOVER)
+    return afterwards().withColumnRenamed("dollars", "all_after").join(leaders, _HANDOVER)
 
 
 def departed_rep_accounts(model: SalesModel, days: int = 90) -> DataFrame:
@@ -121,7 +124,7 @@ def departed_rep_accounts(model: SalesModel, days: int = 90) -> DataFrame:
         )
         .where("was_customer")
     )
-    later = _later_business(daily, accounts.select(*_HANDOVER).distinct(), after)
+    later = _later_business(daily, materialized(accounts.select(*_HANDOVER).distinct()), days)
     successor = F.coalesce(F.nullif("leader", "rep_id"), "runner_up")
     return lookup_join(accounts, later, _HANDOVER, ["rep_id"]).select(
         *_ACCOUNT,

@@ -12,6 +12,7 @@ from repcadence.schemas import BOOKED_LINES, QUOTES, TOTAL_AMOUNT
 
 # A quote and a booked line are taken to concern the same deal when these ids agree.
 DEAL_KEY = ("rep_id", "customer_id", "project_type_id")
+_QUOTE_COLUMNS = ("quote_id", "quote_amount", "quote_direct_margin")
 
 
 def quote_booking_reconciliation(model: SalesModel) -> DataFrame:
@@ -49,18 +50,18 @@ def quote_booking_reconciliation(model: SalesModel) -> DataFrame:
     )
 
 
-def booking_attribution(model: SalesModel, within_days: int = 90) -> DataFrame:
-    """Each booked line with the deal's quote that was accepted last before it, if recent enough.
+def with_likely_quote(model: SalesModel, lines: DataFrame, within_days: int = 90) -> DataFrame:
+    """Add to booked lines the deal's quote that was accepted last before, if recent enough.
 
     Of quotes accepted on the same day, the greatest id wins.
     """
     acceptances = (
         model.sources.delivered(QUOTES)
         .groupBy(*DEAL_KEY, "accepted_date")
-        .agg(F.max("quote_id").alias("quote_id"))
+        .agg(*(F.max_by(name, "quote_id").alias(name) for name in _QUOTE_COLUMNS))
     )
-    attributed = asof_join(
-        model.sources.booked_lines(*DEAL_KEY, "booked_date", "revenue_amt"),
+    return asof_join(
+        lines,
         acceptances,
         DEAL_KEY,
         row_date="booked_date",
@@ -69,5 +70,11 @@ def booking_attribution(model: SalesModel, within_days: int = 90) -> DataFrame:
         spread_by=BOOKED_LINES.key,
         key_rows=model.sources.delivered(BOOKED_LINES).select(*DEAL_KEY),
     )
+
+
+def booking_attribution(model: SalesModel, within_days: int = 90) -> DataFrame:
+    """Each booked line with the quote that it most likely came from, and the days between them."""
+    lines = model.sources.booked_lines(*DEAL_KEY, "booked_date", "revenue_amt")
     lead_time = F.datediff("booked_date", "accepted_date").alias("days_since_acceptance")
+    attributed = with_likely_quote(model, lines, within_days)
     return attributed.select("order_line_id", "quote_id", lead_time, "revenue_amt")

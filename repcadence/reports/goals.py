@@ -57,11 +57,12 @@ def goal_pacing(model: SalesModel, as_of: date) -> DataFrame:
         raise ValueError(f"{as_of} lies outside the calendar {model.settings.calendar}")
     month = month_start(as_of)
     goals = model.sources.goals().where(F.col("month_start_date") == month).drop("month_start_date")
+    booked = model.whole_books().totals(["rep_id"], [_BOOKED], DateRange(month, as_of))
     reps = (
         model.sources.roster()
         .withColumns({"month_start_date": F.lit(month), "as_of_date": F.lit(as_of)})
         .where(~left_before("month_start_date"))
-        .join(model.totals(["rep_id"], [_BOOKED], DateRange(month, as_of)), "rep_id", "left")
+        .join(booked, "rep_id", "left")
         .join(goals, "rep_id", "left")
         .withColumn("booked_to_date", or_zero(_BOOKED))
     )
@@ -76,7 +77,7 @@ def _pacing_days(model: SalesModel) -> DataFrame:
     Running totals are taken over the days that have bookings. Each then fills the days up to the
     next, so the full grid of days is never shuffled.
     """
-    booking_days = model.activity(["rep_id"], [_BOOKED], DAY).select(
+    booking_days = model.whole_books().activity(["rep_id"], [_BOOKED], DAY).select(
         "rep_id",
         MONTH.start(DAY.column).alias("month_start_date"),
         F.dayofmonth(DAY.column).alias("booked_on"),
@@ -136,8 +137,8 @@ def pacing_reliability(model: SalesModel) -> DataFrame:
 def branch_goal_attainment(model: SalesModel) -> DataFrame:
     """Goal attainment per roster branch and month, counting reps with a goal and no activity."""
     return (
-        goals_of_active_reps(model)
-        .join(model.activity(["rep_id"], [_BOOKED]), list(REP_MONTH), "left")
+        model.at_own_branches(goals_of_active_reps(model))
+        .join(model.whole_books().activity(["rep_id"], [_BOOKED]), list(REP_MONTH), "left")
         .groupBy("home_branch_id", "month_start_date")
         .agg(
             F.count("*").alias("reps_with_goal"),

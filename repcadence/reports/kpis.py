@@ -1,7 +1,7 @@
 """The six headline reports.
 
 Company figures include the house account and every kind of rep. Figures on individual
-productivity cover outside-sales reps only.
+productivity cover outside-sales reps only. All of them keep a model's ``scope``.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from repcadence.functions.numbers import percent, ratio, rounded
 from repcadence.functions.roster import left_before
 from repcadence.model import SalesModel
+from repcadence.operators.joins import lookup_join
 from repcadence.operators.timeseries import roll_up
 from repcadence.plans.calendar import trailing_working_days
 from repcadence.schemas import BRANCHES, PROJECT_TYPES
@@ -21,7 +22,7 @@ def booked_trend(model: SalesModel) -> DataFrame:
     return (
         model.monthly([], [booked, prior])
         .withColumn("pct_change_vs_prior_month", percent(F.col(booked) - F.col(prior), prior))
-        .orderBy("month_start_date")
+        .orderBy(*model.scope, "month_start_date")
     )
 
 
@@ -30,9 +31,9 @@ def closed_rate_by_month(model: SalesModel) -> DataFrame:
     issued, accepted = "issued_quote_count", "accepted_quote_count"
     per_rep = model.outside_only(model.monthly(["rep_id"], [issued, accepted]))
     return (
-        roll_up(per_rep, ["month_start_date"], [issued, accepted])
+        roll_up(per_rep, [*model.scope, "month_start_date"], [issued, accepted])
         .withColumn("closed_rate_pct", percent(accepted, issued))
-        .orderBy("month_start_date")
+        .orderBy(*model.scope, "month_start_date")
     )
 
 
@@ -42,7 +43,7 @@ def margin_by_month(model: SalesModel) -> DataFrame:
     return (
         model.monthly([], [booked, margin])
         .withColumn("direct_margin_pct", percent(margin, booked))
-        .orderBy("month_start_date")
+        .orderBy(*model.scope, "month_start_date")
     )
 
 
@@ -56,15 +57,16 @@ def quote_velocity(model: SalesModel) -> DataFrame:
     recent = model.monthly(["rep_id", "home_branch_id"], [issued], model.settings.latest_month)
     reps = model.sources.outside_reps().select("rep_id", "rep_name", "termination_date")
     branches = model.sources.delivered(BRANCHES).withColumnRenamed("branch_id", "home_branch_id")
+    active = recent.join(reps, "rep_id").where(~left_before("month_start_date"))
+    working_days = trailing_working_days(model.calendar(), "is_business_day")
+    fastest_first = F.desc_nulls_last("quotes_per_working_day_last3mo")
     return (
-        recent.join(reps, "rep_id")
-        .where(~left_before("month_start_date"))
-        .join(branches, "home_branch_id")
-        .join(trailing_working_days(model.calendar(), "is_business_day"), "month_start_date")
-        .groupBy("rep_id", "branch_name", "rep_name")
+        lookup_join(active, branches, ["home_branch_id"], ["rep_id"], "inner")
+        .join(F.broadcast(working_days), "month_start_date")
+        .groupBy(*model.scope, "rep_id", "branch_name", "rep_name")
         .agg(F.sum(issued).alias(quotes), F.max(days).alias(days))
         .withColumn("quotes_per_working_day_last3mo", rounded(ratio(quotes, days), 2))
-        .orderBy(F.desc_nulls_last("quotes_per_working_day_last3mo"), "rep_id", "branch_name")
+        .orderBy(*model.scope, fastest_first, "rep_id", "branch_name")
     )
 
 
@@ -72,9 +74,9 @@ def tier_distribution(model: SalesModel) -> DataFrame:
     """How many active reps are in each budget tier in the latest month."""
     return (
         model.outside_only(model.budget_tiers(model.settings.latest_month))
-        .groupBy("budget_tier")
+        .groupBy(*model.scope, "budget_tier")
         .agg(F.count("*").alias("rep_count"))
-        .orderBy("budget_tier")
+        .orderBy(*model.scope, "budget_tier")
     )
 
 
@@ -82,8 +84,8 @@ def quote_mix(model: SalesModel) -> DataFrame:
     """Quoted dollars per month and building type, to show a shift toward tract work."""
     per_type = model.monthly(["project_type_id"], ["issued_quote_dollars"])
     labelled = per_type.join(model.sources.delivered(PROJECT_TYPES), "project_type_id")
-    mix = roll_up(labelled, ["month_start_date", "building_type"], ["issued_quote_dollars"])
-    return mix.orderBy("month_start_date", F.asc_nulls_last("building_type"))
+    cell = [*model.scope, "month_start_date", "building_type"]
+    return roll_up(labelled, cell, ["issued_quote_dollars"]).orderBy(*map(F.asc_nulls_last, cell))
 
 
 KPI_REPORTS = (

@@ -27,7 +27,7 @@ def tier_restatement(model: SalesModel) -> DataFrame:
     """Rep-months that have late lines, with the budget tier at the month's close and now."""
     rules, late = model.settings.tiers, F.col("days_late") > 0
     restated = (
-        _lines_with_delay(model, "rep_id")
+        _lines_with_delay(model.whole_books(), "rep_id")
         .groupBy(*REP_MONTH)
         .agg(
             F.count_if(late).alias("late_lines"),

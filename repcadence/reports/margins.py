@@ -1,11 +1,13 @@
-"""Why the margin rate moved."""
+"""Why the margin rate moved, and where less margin is realized than was quoted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repcadence.functions.numbers import money_total, ratio
+from repcadence.functions.numbers import from_cents, money_total, ratio, to_cents
+from repcadence.functions.periods import MONTH
 from repcadence.model import SalesModel
-from repcadence.schemas import PROJECT_TYPES, TRACT
+from repcadence.reports.follow_through import DEAL_KEY, with_likely_quote
+from repcadence.schemas import PROJECT_TYPES, TOTAL_AMOUNT, TRACT
 
 _RATES = ("tract_share", "tract_margin_rate", "other_margin_rate")
 
@@ -40,3 +42,36 @@ def tract_mix_margin_bridge(model: SalesModel) -> DataFrame:
     return rates.join(a_month_later, "month_start_date", "left").select(
         *rates.columns, mix_effect.alias("mix_effect"), rate_effect.alias("rate_effect")
     )
+
+
+def _at_quoted_rate() -> Column:
+    """A line's revenue times its quote's margin rate, exact to the cent with halves away from 0."""
+    product = to_cents("revenue_amt").cast("decimal(18,0)") * to_cents("quote_direct_margin")
+    quoted = to_cents("quote_amount")
+    cents = F.call_function("div", 2 * F.abs(product) + quoted, 2 * quoted)
+    return from_cents(F.when(product < 0, -cents).otherwise(cents))
+
+
+def margin_leakage(model: SalesModel) -> DataFrame:
+    """Per outside-sales rep and month, the margin that quotes promised less the margin booked.
+
+    Only *covered* lines are compared: those with both amounts, whose likely quote has a margin and
+    a positive amount. Credits count like any other line.
+    """
+    revenue, margin = "revenue_amt", "direct_margin_amt"
+    lines = model.sources.booked_lines(*DEAL_KEY, "booked_date", revenue, margin)
+    complete = (F.col("quote_direct_margin") + F.col(revenue) + F.col(margin)).isNotNull()
+    covered = complete & (F.col("quote_amount") > 0)
+    leakage = F.col("estimated_margin") - F.col("realized_margin")
+    return model.outside_only(
+        with_likely_quote(model, lines.where(model.settings.calendar.holds("booked_date")))
+        .groupBy("rep_id", MONTH.start("booked_date").alias(MONTH.column))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(covered).alias("covered_lines"),
+            money_total(revenue, covered).alias("covered_dollars"),
+            money_total(_at_quoted_rate(), covered).alias("estimated_margin"),
+            money_total(margin, covered).alias("realized_margin"),
+        )
+        .withColumn("leakage_dollars", leakage.cast(TOTAL_AMOUNT))
+    )

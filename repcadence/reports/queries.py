@@ -6,12 +6,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from repcadence.measures.scorecards import series_rows
-from repcadence.model import LiveModel
+from repcadence.model import LiveModel, StoredModel
+from repcadence.plans.refresh import refresh
 from repcadence.reports import (
     acceptance,
     access,
     coaching,
     customers,
+    entitlement,
     follow_through,
     goals,
     kpis,
@@ -24,6 +26,8 @@ from repcadence.reports import (
 )
 from repcadence.schemas import ACCESS_GRANTS
 from repcadence.settings import TierRules
+from repcadence.sources.tables import ParquetFolder
+from repcadence.sources.warehouse import Warehouse
 
 # Changes to the tier rules that sales leadership might weigh.
 TIER_SCENARIOS = {
@@ -236,6 +240,19 @@ def entitled_scorecards(spark: SparkSession, folder: str) -> DataFrame:
     return access.entitled_scorecards(LiveModel.from_folder(spark, folder))
 
 
+def entitled_reports(spark: SparkSession, folder: str, login: str | None = None) -> DataFrame:
+    """Publish the headline reports and the coaching list for each login, and list their figures."""
+    sources, warehouse = ParquetFolder(spark, folder), Warehouse.scratch(spark)
+    refresh(sources, warehouse)
+    entitlement.publish_entitled_reports(StoredModel(warehouse, sources), login)
+    return entitlement.published_figures(warehouse, login)
+
+
+def margin_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each outside-sales rep's booked margin against what the accepted quotes estimated."""
+    return margins.margin_leakage(LiveModel.from_folder(spark, folder))
+
+
 def tract_mix_margin_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's change in margin rate, split into mix and rate effects."""
     return margins.tract_mix_margin_bridge(LiveModel.from_folder(spark, folder))

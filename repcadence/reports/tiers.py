@@ -19,7 +19,7 @@ from repcadence.plans.tiering import (
     trailing_rollup,
     with_goal_and_tenure,
 )
-from repcadence.schemas import REP_MONTH, SERIES_KEY
+from repcadence.schemas import REP_MONTH
 from repcadence.session import small_frame
 from repcadence.settings import TRAILING_ROLLUPS, TierRules
 
@@ -44,7 +44,8 @@ def _under_both_rollups(model: SalesModel, dates: DateRange | None = None) -> Da
         for how in TRAILING_ROLLUPS
     ]
     totals = (
-        model.monthly(SERIES_KEY, ["booked_sales_dollars", *TRAILING_BOOKED], dates)
+        model.whole_books()
+        .rostered_series(["booked_sales_dollars", *TRAILING_BOOKED], dates)
         .groupBy(*REP_MONTH)
         .agg(money_total("booked_sales_dollars").alias("booked_sales_dollars"), *trailing)
     )

@@ -48,6 +48,11 @@ def test_from_loading_to_reporting(run, worked_example, tmp_path):
     answer = run(*question, "--dates", "2025-03-01..2025-03-31", output=True)
     assert tuples(answer) == [("2-High Focus", 20000)]
 
+    closed = run("close-month", "2025-04-30", output=True).where("layer = 'monthly'")
+    assert tuples(closed, "period_start", "booked_sales_dollars")[-1][-1] == 8000
+    stranger = "--login", "stranger", "--sources", worked_example.folder
+    assert run("report", "active_headcount", *stranger, output=True).isEmpty()
+
 
 def test_feeds_are_merged_into_the_stored_tables(run, warehouse, tables_of):
     tables = tables_of(

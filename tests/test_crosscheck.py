@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from repcadence.catalogue import QUERIES
 from repcadence.crosscheck import crosscheck_sql
@@ -27,21 +28,39 @@ SIZE_DEPENDENT = [
     "entitled_rows",
     "incremental_daily_fact",
     "open_quote_outlook",
+    "quote_velocity",
+    "quote_change_merge",
+    "rep_month_tiers",
+    "margin_leakage",
+    "entitled_reports",
 ]
 
 
+def assert_no_slow_step(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert slow_step not in plan
+
+
 def check(name, tables):
     query = QUERIES[name]
     result = query(tables.spark, tables.folder)
     assert_matches_sql(result, crosscheck_sql(query), tables.folder, ordered=name in SORTED)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert slow_step not in plan
+    assert_no_slow_step(result)
 
 
 @pytest.fixture(scope="module")
 def on_generated(request, generated):
-    return checked_at_once(request, partial(check, tables=generated))
+    """A result that was stored is only a scan, so the plan of every write is looked at as well."""
+    write = DataFrameWriter.parquet
+
+    def inspected(writer, *arguments, **options):
+        assert_no_slow_step(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", inspected)
+        return checked_at_once(request, partial(check, tables=generated))
 
 
 @pytest.fixture(scope="module")
