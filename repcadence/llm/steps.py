@@ -13,12 +13,14 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @contextmanager
 def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    if spark.conf.get(_DROP_SHUFFLE_FILES) == "true":
+        yield
+        return
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        spark.conf.set(_DROP_SHUFFLE_FILES, "false")
 
 
 def saved(rows: DataFrame) -> DataFrame:
