@@ -130,14 +130,24 @@ rep_tiers AS (
            best3::DECIMAL(18, 2) AS booked_sales_dollars_last3months,
            best12::DECIMAL(18, 2) AS booked_sales_dollars_last12months,
            goal_amount, days_since_hire::INT AS days_since_hire,
-           coalesce(fixed_tier, if(goal_amount IS NULL, '6-No Monthly Goal', earned[1 + len([
-               s FOR s IN goal_shares
-               IF goal_amount <> 0 AND (booked - s * goal_amount) * sign(goal_amount) >= 0
-           ])])) AS budget_tier,
-           coalesce(fixed_tier, earned[1 + len([a FOR a IN monthly_averages IF best3 >= 3 * a])])
-               AS three_month_booked_tier,
-           coalesce(fixed_tier, earned[1 + len([a FOR a IN monthly_averages IF best12 >= 12 * a])])
-               AS twelve_month_booked_tier
+           coalesce(fixed_tier, CASE
+               WHEN goal_amount IS NULL THEN '6-No Monthly Goal'
+               WHEN goal_amount = 0 OR booked * sign(goal_amount) < 0.5 * abs(goal_amount)
+                   THEN '2-High Focus'
+               WHEN booked * sign(goal_amount) < 0.75 * abs(goal_amount) THEN '3-Medium Focus'
+               WHEN booked * sign(goal_amount) < abs(goal_amount) THEN '4-Low Focus'
+               ELSE '5-Exceeding Goal'
+           END) AS budget_tier,
+           coalesce(fixed_tier, CASE
+               WHEN best3 < 3 * 15000 THEN '2-High Focus'
+               WHEN best3 < 3 * 30000 THEN '3-Medium Focus'
+               ELSE '4-Low Focus'
+           END) AS three_month_booked_tier,
+           coalesce(fixed_tier, CASE
+               WHEN best12 < 12 * 15000 THEN '2-High Focus'
+               WHEN best12 < 12 * 30000 THEN '3-Medium Focus'
+               ELSE '4-Low Focus'
+           END) AS twelve_month_booked_tier
     FROM (
         SELECT rep_id, month_start_date, sum(booked_sales_dollars) AS booked,
                max(booked_sales_dollars_last3months) AS best3,

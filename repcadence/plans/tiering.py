@@ -26,8 +26,8 @@ TRAILING_TIERS = {
     "twelve_month_booked_tier": ("booked_sales_dollars_last12months", 12),
 }
 TRAILING_BOOKED = tuple(figure for figure, _ in TRAILING_TIERS.values())
-STATUS_COLUMNS = ("termination_repress", *TIER_COLUMNS)
 _FLAGS = ["has_monthly_goal_flag", "termination_repress"]
+STATUS_COLUMNS = (*_FLAGS, *TIER_COLUMNS)
 
 
 def trailing_rollup(figure: str, how: str) -> Column:
@@ -109,26 +109,31 @@ def finished_months(totals: DataFrame, status: DataFrame, calendar: DateRange) -
     if fits_broadcast(status):
         dense = densify_series(totals, MONTHLY_LAYOUT, calendar)
         return dense.join(F.broadcast(status), list(REP_MONTH), "left").fillna(0, _FLAGS)
-    entry = F.struct(MONTH.number(MONTH.column), F.struct(*_FLAGS, *TIER_COLUMNS))
+    entry = F.struct(MONTH.number(MONTH.column), F.struct(*STATUS_COLUMNS))
     per_rep = status.groupBy("rep_id").agg(F.map_from_entries(F.collect_list(entry)).alias("own"))
     sparse = lookup_join(totals, per_rep, ["rep_id"], SERIES_KEY)
     dense = densify_series(sparse, MONTHLY_LAYOUT, calendar, per_period=["own"])
     return dense.select("*", "own.*").drop("own").fillna(0, _FLAGS)
 
 
+def stamped(rows: DataFrame, status: DataFrame, rep_ids: DataFrame | None = None) -> DataFrame:
+    """Copy each rep's ``status`` to monthly rows that have none.
+
+    ``rep_ids`` may stand in for the rows when finding reps with very many series.
+    """
+    return lookup_join(rows, status, REP_MONTH, SERIES_KEY, key_rows=rep_ids).fillna(0, _FLAGS)
+
+
 def with_rep_status(
     monthly: DataFrame, sources: SourceTables, rules: TierRules, rep_ids: DataFrame | None = None
 ) -> DataFrame:
-    """Set ``termination_repress`` and the tiers on monthly rows, and add a missing goal flag.
+    """Set both flags and the tiers on rows that are dense already.
 
     ``monthly`` must hold all series of each rep and month that it holds. Repressed rows and those
-    of unrostered reps keep their money and get null tiers. ``rep_ids`` may stand in for
-    ``monthly`` when finding reps with very many series.
+    of unrostered reps keep their money and get null tiers. ``rep_ids`` is as in ``stamped``.
     """
     status = _judged(rep_month_totals(monthly, rules), sources, rules)
-    rows = monthly.drop(*STATUS_COLUMNS)
-    lookup = status.select(*REP_MONTH, *status.drop(*rows.columns).columns)
-    return lookup_join(rows, lookup, REP_MONTH, SERIES_KEY, key_rows=rep_ids).fillna(0, _FLAGS)
+    return stamped(monthly.drop(*STATUS_COLUMNS), status, rep_ids)
 
 
 def without_rep_status(monthly: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ class SourceTables(ABC):
         return self.delivered(table).schema
 
     def edition(self) -> str | None:
-        """A name for the present quotes and lines, if these tables can tell when they change."""
+        """A name for the rows behind the facts, if these tables can tell when those change."""
         return None
 
     def check_schemas(self, *tables: TableSpec) -> None:

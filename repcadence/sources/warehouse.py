@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from repcadence.functions.periods import MONTH, DateRange
 from repcadence.operators.conform import conform
 from repcadence.operators.joins import lookup_join, null_safe_join, union_all
-from repcadence.schemas import BOOKED_LINES, QUOTES, TableSpec
+from repcadence.schemas import BOOKED_LINES, GOALS, QUOTES, ROSTER, TableSpec
 from repcadence.session import scratch_path, small_frame
 from repcadence.sources.catalog import MONTH_FOLDER, register_table
 from repcadence.sources.folders import Folder
@@ -375,7 +375,8 @@ class Warehouse(SourceTables):
         return self.table(table).read()
 
     def edition(self) -> str | None:
-        editions = [self.table(raw).marks().get("edition") for raw in (QUOTES, BOOKED_LINES)]
+        tables = map(self.table, (QUOTES, BOOKED_LINES, GOALS, ROSTER))
+        editions = [table.marks().get("edition") if table.exists() else "-" for table in tables]
         return "/".join(editions) if all(editions) else None
 
     def _without_copies(self, rows: DataFrame) -> DataFrame:
