@@ -95,6 +95,7 @@ def lookup_join(
     where: Column | None = None,
     key_rows: DataFrame | None = None,
     null_safe: bool = False,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join detail rows, of which one key may hold any share, to a lookup with few rows per key.
 
@@ -104,8 +105,13 @@ def lookup_join(
 
     Hot keys are counted on ``rows``. Where those are costly to compute twice, pass ``key_rows``: a
     cheap frame of some of the key columns, for whose values the lookup still has few rows.
+
+    Spark knows a file's size only as stored, so turn off ``may_broadcast`` for a lookup whose
+    arrays compress to almost nothing.
     """
-    if fits_broadcast(lookup):
+    if not may_broadcast:
+        lookup = lookup.hint("merge")
+    elif fits_broadcast(lookup):
         return _join_on(rows, F.broadcast(lookup), keys, how, null_safe, where)
 
     hot_keys = _hot_keys(rows.select(*keys) if key_rows is None else key_rows)
