@@ -30,7 +30,8 @@ from pyspark.sql.types import StructType
 
 from repcadence.llm import tallies
 from repcadence.llm.steps import keyed, saved, saved_briefly
-from repcadence.llm.words import combined, utf8, word_hashes
+from repcadence.llm.varints import bounds
+from repcadence.llm.words import combined, word_hashes
 from repcadence.operators.graphs import connected_components
 from repcadence.operators.joins import lookup_join
 
@@ -40,6 +41,11 @@ _PROFILE = """
 """
 
 
+def _sorted_set(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Documents link if they share at least ``percent`` of the union of their shingles.
@@ -56,14 +62,14 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("shingles need a word, and percent must be from 1 to 100")
 
-    def shingles(self, text: bytes) -> np.ndarray:
-        """The distinct shingles, sorted. A text with too few words is one shingle."""
-        words = word_hashes(text)
-        if not len(words):
-            return words
-        windows = sliding_window_view(words, min(self.shingle_words, len(words)))
-        hashes = np.sort(combined(windows.T))
-        return hashes[np.insert(hashes[1:] != hashes[:-1], 0, True)]
+    def shingles(self, texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+        """Each text's distinct shingles, sorted. A text with too few words is padded to one."""
+        words, sizes = word_hashes(texts)
+        padded = np.insert(words, np.repeat(np.cumsum(sizes), self.shingle_words), 0)
+        windows = combined(sliding_window_view(padded, self.shingle_words).T)
+        starts = bounds(sizes + self.shingle_words)[:-1]
+        ends = starts + np.maximum(sizes - self.shingle_words + 1, sizes > 0)
+        return [_sorted_set(windows[start:end]) for start, end in zip(starts, ends)]
 
     def least_overlap(self, size: int) -> int:
         """The fewest shingles that a set of that size shares with any set that it links to."""
@@ -116,7 +122,7 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     arrow_profile = to_arrow_schema(profile)
 
     def sets_of(rows: pa.Table) -> list[np.ndarray]:
-        return [similarity.shingles(text) for text in utf8(rows["text"])]
+        return similarity.shingles(rows["text"])
 
     def keys(sets: list[np.ndarray]) -> np.ndarray:
         return np.concatenate(sets)[:, None] >> unused_bits

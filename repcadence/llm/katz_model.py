@@ -18,12 +18,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from repcadence.llm import tallies, varints
 from repcadence.llm.steps import saved, saved_briefly
 from repcadence.llm.tallies import PARCELS, Tally
-from repcadence.llm.words import utf8, word_hashes
+from repcadence.llm.words import word_hashes
 from repcadence.sources.folders import Folder
 
 DISCOUNTED_UP_TO = 5
@@ -73,26 +73,28 @@ def good_turing_losses(counts_of_counts: Sequence[int]) -> list[int]:
     return [loss(count) for count in range(top)]
 
 
-def _long_codes(text: bytes) -> np.ndarray:
-    """Words are told apart by 56 bits of their hash."""
-    return word_hashes(text) >> 8
+def _long_codes(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The words, told apart by 56 bits of their hash, and how many each text has."""
+    hashes, sizes = word_hashes(rows["text"])
+    return hashes >> 8, sizes
 
 
 def _frequent_words(texts: DataFrame, shards: int) -> DataFrame:
-    """The most frequent words of each shard, ``MOST_SHORT_CODES`` in all at most."""
+    """The most frequent words among the leaders of each shard, ``MOST_SHORT_CODES`` at most."""
 
     def count(rows: pa.Table) -> pa.Table:
-        words = np.concatenate([_long_codes(text) for text in utf8(rows["text"])])
+        words, _ = _long_codes(rows)
         return tallies.counted(words[:, None], shards)
 
     def most_frequent(parcels: pa.Table) -> pa.Table:
         counts = pd.Series(tallies.amounts_of(parcels)[:, 0].astype(np.int64))
         totals = counts.groupby(tallies.keys_of(parcels)[:, 0].astype(np.int64)).sum()
-        top = totals.nlargest(MOST_SHORT_CODES // shards)
+        top = totals.nlargest(MOST_SHORT_CODES // shards + 1)
         return pa.table({"word": top.index.to_numpy(), "count": top.to_numpy()})
 
     parcels = tallies.map_blocks(texts, count, PARCELS)
-    return saved(parcels.groupBy("shard").applyInArrow(most_frequent, "word long, count long"))
+    leaders = parcels.groupBy("shard").applyInArrow(most_frequent, "word long, count long")
+    return saved(leaders.orderBy(F.desc("count"), "word").limit(MOST_SHORT_CODES))
 
 
 def _coded(docs: DataFrame, frequent_words: DataFrame) -> DataFrame:
@@ -101,8 +103,7 @@ def _coded(docs: DataFrame, frequent_words: DataFrame) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(pd.Index(ranked["word"], np.uint64))
 
     def code(rows: pa.Table) -> pa.Table:
-        texts = [_long_codes(text) for text in utf8(rows["text"])]
-        words, sizes = np.concatenate(texts), np.array([len(text) for text in texts])
+        words, sizes = _long_codes(rows)
         rank = (ranks.value.get_indexer(words) + 1).astype(np.uint64)
         codes = np.insert(np.where(rank > 0, rank, words), np.cumsum(sizes), _END)
         rows = rows.append_column("n_tokens", [sizes + 1]).drop_columns("text")
@@ -229,12 +230,13 @@ class KatzModel:
         contexts = [_with_backoff(counts[n - 1], counts[n], n + 1, corpus) for n in range(1, order)]
         return cls([*contexts, counts[-1]], frequent_words, corpus)
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, per_token: bool = False) -> DataFrame:
         """One row for each row of ``docs``, whatever its ``doc_id``; other columns are ignored.
 
         ``score`` is the log10 probability of the text's ``n_tokens`` tokens, of which ``n_known``
         occur in the training texts. ``unigram_score`` is the same under add-one word frequencies,
         a baseline that knows no context. A null or empty text has one token, the end mark.
+        ``per_token`` adds the terms of the score as ``token_scores``.
         """
         corpus, order = self.corpus, len(self.tables)
 
@@ -245,20 +247,24 @@ class KatzModel:
         def scores(rows: pa.Table, totals: Callable) -> pa.Table:
             starts = varints.bounds(rows["n_tokens"].to_numpy())[:-1]
             entries = [totals(number, keys) for number, keys in enumerate(ngrams(rows))]
-            probabilities, _ = _probabilities(entries, starts, corpus)
+            terms = np.log10(_probabilities(entries, starts, corpus)[0])
             counts = entries[0][:-1, 0]
             add_one = (counts + 1) / (corpus.tokens + corpus.vocabulary + 1)
             sums = {
                 "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
                 "unigram_score": np.add.reduceat(np.log10(add_one), starts),
-                "score": np.add.reduceat(np.log10(probabilities), starts),
+                "score": np.add.reduceat(terms, starts),
             }
+            if per_token:
+                sums["token_scores"] = np.split(terms, starts[1:])
             return pa.table({"doc_id": rows["doc_id"], "n_tokens": rows["n_tokens"], **sums})
 
         parts = tallies.parts_for(docs, tallies.text_bytes(docs))
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("block")
         blocks = _coded(docs.select(block, "doc_id", "text"), self.frequent_words)
         schema = StructType([blocks.schema["doc_id"], *StructType.fromDDL(_SCORES)])
+        if per_token:
+            schema.add("token_scores", ArrayType(DoubleType()))
         return tallies.look_up(blocks, self.tables, ngrams, scores, schema)
 
     def save(self, path: str) -> None:

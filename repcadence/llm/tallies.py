@@ -69,22 +69,34 @@ class _DistinctKeys:
     """The distinct rows of a key matrix by shard, in one order however the rows arrive."""
 
     def __init__(self, keys: np.ndarray, shards: int):
-        hashes, by_hash = np.unique(combined(keys.T), return_inverse=True)
-        example = np.empty(len(hashes), np.int64)
-        example[by_hash] = np.arange(len(keys))
-        shard = hashes % shards
-        order = np.argsort(shard << 36 | np.minimum(keys[example, 0], 2**36 - 1), kind="stable")
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        self.keys = keys.take(example[order], axis=0)
-        self.shard = shard[order].astype(np.int64)
-        self.place_of_row = place[by_hash]
+        hashes = combined(keys.T)
+        self._rows = np.argsort(hashes)
+        hashes = hashes[self._rows]
+        is_first = np.ones(len(keys), bool)
+        is_first[1:] = hashes[1:] != hashes[:-1]
+        self._firsts = np.flatnonzero(is_first)
+        examples = keys.take(self._rows[self._firsts], axis=0)
+
+        # Sorting plain integers is several times faster than an argsort, so the shard, the first
+        # column as far as it fits, and the index are packed into one.
+        index_bits, shard_at = len(examples).bit_length(), 64 - shards.bit_length()
+        leading = np.minimum(examples[:, 0], (1 << shard_at - index_bits) - 1)
+        index = np.arange(len(examples), dtype=np.uint64)
+        ordered = np.sort(hashes[self._firsts] % shards << shard_at | leading << index_bits | index)
+        self._order = (ordered & (1 << index_bits) - 1).view(np.int64)
+        self.keys = examples.take(self._order, axis=0)
+        self.shard = (ordered >> shard_at).view(np.int64)
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """Values that are given for the distinct keys, repeated for every row."""
+        place, of_row = np.empty_like(self._order), np.empty_like(self._rows)
+        place[self._order] = np.arange(len(place))
+        of_row[self._rows] = np.repeat(place, np.diff(self._firsts, append=len(of_row)))
+        return values.take(of_row, axis=0)
 
     def totals(self, amounts: np.ndarray) -> np.ndarray:
-        totals = np.zeros((amounts.shape[1], len(self.keys)), np.uint64)
-        for total, amount in zip(totals, amounts.T):
-            np.add.at(total, self.place_of_row, amount)
-        return totals.T
+        by_key = np.add.reduceat(amounts.take(self._rows, axis=0), self._firsts, axis=0)
+        return by_key.take(self._order, axis=0)
 
 
 def _cells(matrix: np.ndarray, entries: np.ndarray) -> pa.Array:
@@ -177,7 +189,7 @@ def look_up(
             if not len(keys):
                 return np.zeros((0, widths[number]), np.uint64)
             own = answered.filter(answered["tally"].to_numpy() == number).sort_by("shard")
-            return amounts_of(own).take(_DistinctKeys(keys, shards[number]).place_of_row, axis=0)
+            return _DistinctKeys(keys, shards[number]).spread(amounts_of(own))
 
         return finish(rows, totals)
 

@@ -13,6 +13,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # 2^64 divided by the golden ratio, the usual multiplier for spreading integers.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def word_count(text: Column | str) -> Column:
@@ -28,9 +29,25 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word in order, with A to Z in lower case."""
-    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, text.lower().split())), "<u8")
+def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word in order, with A to Z in lower case, and each text's word count.
+
+    A word of up to 16 bytes is read as two integers, so that nearly all are hashed by NumPy.
+    """
+    each = list(utf8(texts))
+    joined = b" ".join([b"", *each, b" " * 16]).lower()
+    data = np.frombuffer(joined, np.uint8)
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    lengths = ends - starts
+    eight_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+    halves = (eight_from[starts + at] & _FIRST_BYTES[np.clip(lengths - at, 0, 8)] for at in (0, 8))
+    hashes = combined([lengths.view(np.uint64), *halves])
+    long = np.flatnonzero(lengths > 16)
+    long_words = (joined[start:end] for start, end in zip(starts[long], ends[long]))
+    hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, long_words), np.uint64)
+    text_ends = np.cumsum([0, *(len(text) + 1 for text in each)])
+    return hashes, np.diff(np.searchsorted(starts, text_ends))
 
 
 def combined(columns: Iterable[np.ndarray]) -> np.ndarray:
