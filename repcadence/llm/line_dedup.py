@@ -114,8 +114,9 @@ def _cleaned(docs: DataFrame, enough: LongEnough) -> DataFrame:
     removed = F.flatten(F.transform("runs", lambda run: F.sequence(run.first_line, run.last_line)))
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     shortened = F.array_join(F.transform(left, lambda line: lines[line]), "\n")
+    # A hash join streams the texts past the runs, where the default join would sort them all.
     return (
-        documents.join(runs, "key", "left")
+        documents.join(runs.hint("shuffle_hash"), "key", "left")
         .withColumn("lines", F.when(F.col("runs").isNotNull(), F.split("row.text", "\n")))
         .select("row", "runs", F.coalesce(shortened, "row.text").alias("text"))
     )
