@@ -108,7 +108,9 @@ class BradleyTerry:
         described, joined = saved(described), pairs
         for side, other in (("better", "worse_id"), ("worse", "better_id")):
             ids, lookup = pairs.select(f"{side}_id"), described.toDF(f"{side}_id", side)
-            joined = lookup_join(joined, lookup, ids.columns, [other], "inner", key_rows=ids)
+            joined = lookup_join(
+                joined, lookup, ids.columns, [other], "inner", key_rows=ids, may_broadcast=False
+            )
 
         # The loss is the same either way round. Turning half of the pairs gives both outcomes.
         won = F.pmod(F.xxhash64("better_id", "worse_id"), F.lit(2))
