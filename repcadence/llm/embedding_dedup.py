@@ -3,7 +3,8 @@
 In each of several tables a vector's bucket is the signs of its projections on random directions.
 Vectors in one bucket are compared by their exact cosine, one tile of the bucket at a time. A tile
 returns link counts and a spanning forest, never its pairs, and a pair is counted only in the first
-table in which it meets. The forests are then joined into connected components.
+table in which it meets. The forests are then joined into connected components. The tables are
+searched a few at a time, so that a large input is never on disk once for every table.
 
 Large groups cost linear work. Equal vectors are merged beforehand. In crowded buckets, vectors
 within half the link angle of one pivot form a *ball*; by the triangle inequality they all link, so
@@ -12,7 +13,9 @@ they are counted without being compared.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +26,11 @@ from pyspark.sql import functions as F
 from repcadence.functions.numbers import or_zero
 from repcadence.llm.steps import saved, saved_briefly
 from repcadence.operators.graphs import connected_components
-from repcadence.operators.joins import lookup_join
+from repcadence.operators.joins import lookup_join, union_all
 
 _BUCKET = ["table", "bucket"]
 _MOST_BITS = 40
+_GRID = 2**16
 
 
 @dataclass(frozen=True)
@@ -35,7 +39,8 @@ class CosineSearch:
 
     More bits are used as the input grows, so that buckets hold about ``bucket_rows`` vectors, and
     as many tables as the miss rate then needs. A task compares about ``tile_rows`` vectors with as
-    many others at once.
+    many others at once. ``tables_at_once`` is the number of shuffled copies of the vectors that the
+    disks must hold; it does not change the result.
     """
 
     threshold: float = 0.95
@@ -43,10 +48,13 @@ class CosineSearch:
     bucket_rows: int = 256
     tile_rows: int = 768
     seed: int = 0
+    tables_at_once: int = 3
 
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.miss_rate < 1):
             raise ValueError("threshold and miss_rate must lie between 0 and 1")
+        if min(self.bucket_rows, self.tile_rows, self.tables_at_once) < 1:
+            raise ValueError("bucket_rows, tile_rows and tables_at_once must be at least 1")
 
     def bits_and_tables(self, vectors: int) -> tuple[int, int]:
         bits = min(max((vectors // self.bucket_rows).bit_length(), 4), _MOST_BITS)
@@ -54,31 +62,57 @@ class CosineSearch:
         return bits, math.ceil(math.log(self.miss_rate) / math.log1p(-meets))
 
 
-def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long vectors, scaled to length 1 in double precision."""
+def _scaled(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Equally long vectors in double precision, each divided by its largest magnitude."""
     values = pc.list_flatten(embeddings).to_numpy(zero_copy_only=False)
     vectors = values.astype(np.float64).reshape(len(embeddings), -1)
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.abs(vectors).max(axis=1, keepdims=True)
+
+
+def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    vectors = _scaled(embeddings)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _by_dimension(embeddings: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+def _by_dimension(embeddings: pa.Array) -> Iterator[np.ndarray]:
+    """The rows of each length of vector."""
     lengths = pc.list_value_length(embeddings).to_numpy()
-    return ((int(length), np.flatnonzero(lengths == length)) for length in np.unique(lengths))
+    return (np.flatnonzero(lengths == length) for length in np.unique(lengths))
+
+
+@dataclass
+class _Hyperplanes:
+    """The random directions of all tables, drawn on first use for each length of vector."""
+
+    bits: int
+    tables: int
+    seed: int
+    _normals: dict[int, np.ndarray] = field(default_factory=dict)
+
+    def buckets(self, vectors: pa.Array | pa.ChunkedArray, tables: int) -> Iterator[np.ndarray]:
+        """The buckets of equally long vectors in each of the first ``tables``.
 
+        Both sides of a projection are rounded to whole numbers. Their products add up exactly in
+        any order, so every task finds the same signs for a vector.
+        """
+        whole = np.rint(_scaled(vectors) * _GRID)
+        length = whole.shape[1]
+        if length not in self._normals:
+            drawn = np.random.RandomState(self.seed).randn(self.tables, length, self.bits)
+            self._normals[length] = np.rint(drawn * _GRID)
+        for normals in self._normals[length][:tables]:
+            yield (whole @ normals > 0) @ (1 << np.arange(self.bits)) + (length << _MOST_BITS)
 
-def _buckets(embedding: Column, bits: int, tables: int, seed: int) -> Column:
+
+def _buckets(embedding: Column, planes: _Hyperplanes) -> Column:
     """The vector's bucket in each table. Vectors of different lengths never share one."""
 
     @F.arrow_udf("array<long>")
     def sign_hashes(embeddings: pa.Array) -> pa.Array:
+        tables = planes.tables
         buckets = np.empty((len(embeddings), tables), np.int64)
-        for length, rows in _by_dimension(embeddings):
-            planes = np.random.RandomState(seed).standard_normal((tables, length, bits))
-            vectors = _unit_vectors(embeddings.take(rows))
-            for table, normals in enumerate(planes):
-                signs = vectors @ normals > 0
-                buckets[rows, table] = signs @ (1 << np.arange(bits)) + (length << _MOST_BITS)
+        for rows in _by_dimension(embeddings):
+            buckets[rows] = np.column_stack(list(planes.buckets(embeddings.take(rows), tables)))
         return pa.FixedSizeListArray.from_arrays(buckets.ravel(), tables).cast(pa.list_(pa.int64()))
 
     return sign_hashes(embedding)
@@ -88,7 +122,7 @@ def _cosine(one: Column, other: Column) -> Column:
     @F.arrow_udf("double")
     def cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
         found = np.empty(len(ones))
-        for _, rows in _by_dimension(ones):
+        for rows in _by_dimension(ones):
             found[rows] = (_unit_vectors(ones.take(rows)) * _unit_vectors(others.take(rows))).sum(1)
         return pa.array(found)
 
@@ -105,32 +139,50 @@ def _balls(vectors: DataFrame, search: CosineSearch) -> DataFrame:
     Pivots are drawn by a hash and a node takes the first by that hash, so that a group of near
     copies agrees on one even if it is spread over several buckets.
     """
-    entries = _in_buckets(vectors).select("node", "embedding", *_BUCKET)
-    crowded = (
+    entries = _in_buckets(vectors).select("node", *_BUCKET)
+    crowded = saved(
         entries.groupBy(*_BUCKET)
         .agg(F.count("*").alias("rows"), F.min_by("node", F.xxhash64("node")).alias("ball"))
         .where(F.col("rows") > search.tile_rows)
     )
+    offered = lookup_join(entries, crowded, _BUCKET, ["node"], "inner").select("node", "ball")
+    if crowded.isEmpty():
+        return offered
     centres = vectors.select(F.col("node").alias("ball"), F.col("embedding").alias("centre"))
-    pivots = saved(crowded.join(centres, "ball"))
+    pivots = saved(centres.join(crowded, "ball", "left_semi"))
+    candidates = offered.distinct().join(vectors.select("node", "embedding"), "node")
     half_angle = math.sqrt((1 + search.threshold) / 2) + 1e-12
     return saved(
-        lookup_join(entries, pivots, _BUCKET, ["node"], "inner")
+        lookup_join(candidates, pivots, ["ball"], ["node"], "inner", key_rows=offered[["ball"]])
         .where(_cosine(F.col("embedding"), F.col("centre")) >= half_angle)
         .groupBy("node")
         .agg(F.min_by("ball", F.xxhash64("ball")).alias("ball"))
     )
 
 
-def _tiles(vectors: DataFrame, search: CosineSearch) -> DataFrame:
-    """Each bucket's rows in ``chunk``s, once for every tile (``low``, ``high``) of two chunks.
+@contextmanager
+def _distinct_vectors(
+    rows: DataFrame, planes: _Hyperplanes, search: CosineSearch
+) -> Iterator[DataFrame]:
+    """One ``node`` for each ``digest``, with its ``copies``, ``buckets`` and ``ball``."""
+    distinct = rows.groupBy("digest").agg(
+        F.any_value("embedding").alias("embedding"),
+        F.count("*").alias("copies"),
+        F.min("vec_id").alias("first_id"),
+    )
+    hashed = distinct.withColumn("buckets", _buckets(F.col("embedding"), planes))
+    with ExitStack() as scratch:
+        with saved_briefly(hashed.withColumn("node", F.monotonically_increasing_id())) as nodes:
+            with_balls = nodes.join(_balls(nodes, search), "node", "left")
+            vectors = scratch.enter_context(saved_briefly(with_balls))
+        yield vectors
 
-    A bucket's largest ball has the last chunks to itself, and these form no tiles with each other.
-    """
-    entries = _in_buckets(vectors)
+
+def _crowded(entries: DataFrame, search: CosineSearch) -> DataFrame:
+    """Each overfull bucket's chunks: ``inner`` ones for its ``largest`` ball, and ``outer``."""
     in_ball = F.when(F.col("ball").isNotNull(), F.col("count"))
     inner = or_zero(F.max(in_ball))
-    crowded = (
+    return (
         entries.groupBy(*_BUCKET, "ball")
         .count()
         .groupBy(*_BUCKET)
@@ -142,12 +194,19 @@ def _tiles(vectors: DataFrame, search: CosineSearch) -> DataFrame:
         )
         .where(F.col("rows") > search.tile_rows)
     )
+
+
+def _tiles(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each bucket's rows in ``chunk``s, once for every tile (``low``, ``high``) of two chunks.
+
+    A bucket's largest ball has the last chunks to itself, and these form no tiles with each other.
+    """
     outer, inner, draw = F.coalesce("outer", F.lit(1)), or_zero(F.col("inner")), F.xxhash64("node")
     is_inner = F.col("ball") == F.col("largest")
     chunk = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.when(is_inner, outer).otherwise(outer + inner)
     return (
-        lookup_join(entries, saved(crowded), _BUCKET, ["node"])
+        lookup_join(entries, crowded, _BUCKET, ["node"])
         .where(outer > 0)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
@@ -158,7 +217,6 @@ def _tiles(vectors: DataFrame, search: CosineSearch) -> DataFrame:
             "node",
             "copies",
             F.coalesce("ball", -1 - F.col("node")).alias("ball"),
-            F.slice("buckets", 1, F.col("table")).alias("earlier"),
             "embedding",
         )
     )
@@ -175,7 +233,7 @@ def _roots(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     return root
 
 
-def _compared(tiles: DataFrame, threshold: float) -> DataFrame:
+def _compared(tiles: DataFrame, planes: _Hyperplanes, threshold: float) -> DataFrame:
     """For each tile and linked ``node``, the ``links`` that it gains and a connected ``root``."""
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -189,10 +247,12 @@ def _compared(tiles: DataFrame, threshold: float) -> DataFrame:
         close = vectors[left] @ vectors[right].T >= threshold
         ones, others = np.nonzero(np.triu(close, 1) if low == high else close)
         ones, others = left[ones], right[others]
-        earlier = pc.list_flatten(tile["earlier"]).to_numpy().reshape(len(tile), -1)
-        for counted_in in (ball, *earlier.T):
+        earlier = planes.buckets(tile["embedding"], tile["table"][0].as_py())
+        for counted_in in chain([ball], earlier):
             new = counted_in[ones] != counted_in[others]
             ones, others = ones[new], others[new]
+            if not len(ones):
+                break
         links = np.zeros(len(tile), np.int64)
         np.add.at(links, ones, copies[others])
         np.add.at(links, others, copies[ones])
@@ -203,17 +263,23 @@ def _compared(tiles: DataFrame, threshold: float) -> DataFrame:
     return tiled.applyInArrow(compare, "node long, links long, root long")
 
 
-def _links(vectors: DataFrame, search: CosineSearch) -> DataFrame:
+def _links(vectors: DataFrame, planes: _Hyperplanes, search: CosineSearch) -> DataFrame:
     """Rows whose ``links`` add up to all those of a ``node``, each with a connected ``root``."""
-    vectors = saved(vectors.join(_balls(vectors, search), "node", "left"))
     members = vectors.select("node", "copies", F.coalesce("ball", -1 - F.col("node")).alias("ball"))
     cliques = members.groupBy("ball").agg(
         (F.sum("copies") - 1).alias("links"), F.min("node").alias("root")
     )
     cliques = saved(cliques.where(F.col("links") > 0))
     counted = lookup_join(members, cliques, ["ball"], ["node"], "inner")
-    compared = _compared(_tiles(vectors, search), search.threshold)
-    return saved(compared.union(counted.select(*compared.columns)))
+    found = [counted.select("node", "links", "root")]
+
+    entries = _in_buckets(vectors)
+    crowded = saved(_crowded(entries, search))
+    for first in range(0, planes.tables, search.tables_at_once):
+        in_turn = F.col("table").between(first, first + search.tables_at_once - 1)
+        tiles = _tiles(entries.where(in_turn), crowded.where(in_turn))
+        found.append(saved(_compared(tiles, planes, search.threshold)))
+    return union_all(found)
 
 
 def near_duplicate_vectors(
@@ -234,15 +300,9 @@ def near_duplicate_vectors(
     rows = embeddings.select("vec_id", embedding, F.when(usable, digest).alias("digest"))
     comparable = rows.dropna(subset="digest")
 
-    distinct = comparable.groupBy("digest").agg(
-        F.any_value(embedding).alias("embedding"),
-        F.count("*").alias("copies"),
-        F.min("vec_id").alias("first_id"),
-    )
-    buckets = _buckets(embedding, *search.bits_and_tables(embeddings.count()), search.seed)
-    hashed = distinct.withColumn("buckets", buckets)
-    with saved_briefly(hashed.withColumn("node", F.monotonically_increasing_id())) as vectors:
-        links = _links(vectors.drop("digest", "first_id"), search)
+    planes = _Hyperplanes(*search.bits_and_tables(embeddings.count()), search.seed)
+    with _distinct_vectors(comparable, planes, search) as vectors:
+        links = _links(vectors, planes, search)
         linked = saved(
             links.groupBy("node")
             .agg(F.sum("links").alias("n_links"))

@@ -48,16 +48,29 @@ def test_recall_at_the_threshold_and_nothing_below_it(spark):
     assert linked[0] == linked[1] >= 0.99 * 1_500 and linked[2] == linked[3] == 0
 
 
-def test_a_large_group_of_near_copies_is_counted_without_comparisons(spark, monkeypatch):
-    tiled, compare = [], embedding_dedup._compared
+@pytest.fixture
+def shuffled_rows(monkeypatch):
+    """The number of vectors that each turn of a search sends to its tiles."""
+    counts, compare = [], embedding_dedup._compared
 
-    def counting(tiles, threshold):
-        tiled.append(tiles.count())
-        return compare(tiles, threshold)
+    def counting(tiles, *settings):
+        counts.append(tiles.count())
+        return compare(tiles, *settings)
 
     monkeypatch.setattr(embedding_dedup, "_compared", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_counted_without_comparisons(spark, shuffled_rows):
     rows = found(spark, enumerate(clusters((2_000, 0.01)).tolist()), CosineSearch(tile_rows=50))
-    assert {row[1:3] for row in rows} == {(1_999, 0)} and tiled[0] < 2_000
+    assert {row[1:3] for row in rows} == {(1_999, 0)} and sum(shuffled_rows) < 2_000
+
+
+def test_a_turn_shuffles_only_its_own_tables_and_counts_no_link_again(spark, shuffled_rows):
+    vectors = clusters((40, 0.12), (30, 0.2), (30, 9))
+    search = CosineSearch(miss_rate=1e-7, tables_at_once=6)
+    assert sorted(found(spark, enumerate(vectors.tolist()), search)) == brute_force(vectors)
+    assert search.bits_and_tables(100) == (4, 16) and shuffled_rows == [600, 600, 400]
 
 
 def test_odd_rows(spark):
