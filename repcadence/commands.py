@@ -233,7 +233,7 @@ def status(options: Options) -> None:
 
 
 def compact(options: Options) -> None:
-    """Rewrite a stored table in few files, and in as many buckets as the session asks for."""
+    """Rewrite a stored table in few files, and in as many buckets as its size now calls for."""
     options.store.stored_table(*options.table.split(".", 1)).compact()
 
 

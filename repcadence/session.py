@@ -27,6 +27,11 @@ SESSION_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An update is many short jobs with similar plans. They share their compiled code, also between
+    # the batches of a stream, and skip the long description of each replanned stage.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -108,6 +113,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of all that ``rows`` are computed from, if Spark knows it without running a job."""
+    leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    sizes = [int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size())]
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    return None if unknown in sizes else sum(sizes)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

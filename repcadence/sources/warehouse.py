@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import uuid
 from bisect import bisect_left
 from collections import Counter
@@ -27,7 +28,7 @@ from repcadence.functions.periods import MONTH, DateRange
 from repcadence.operators.conform import conform
 from repcadence.operators.joins import lookup_join, null_safe_join, union_all
 from repcadence.schemas import BOOKED_LINES, GOALS, QUOTES, ROSTER, TableSpec
-from repcadence.session import scratch_path, small_frame
+from repcadence.session import input_bytes, scratch_path, small_frame
 from repcadence.sources.catalog import MONTH_FOLDER, register_table
 from repcadence.sources.folders import Folder
 from repcadence.sources.tables import SourceTables
@@ -45,8 +46,11 @@ PLAUSIBLE_DATES = DateRange(date(2000, 1, 1), date(2049, 12, 31))
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 # The most changed rows whose keys are broadcast, which spares the stored rows a shuffle.
 SMALL_CHANGE_ROWS = 100_000
-# The session setting for the buckets per month of a table that is replaced from then on.
-BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.repcadence.buckets", 4
+# The session setting that fixes the buckets per month of a table that is replaced from then on.
+BUCKETS_SETTING = "spark.repcadence.buckets"
+# Without it they follow the table's size. Opening a bucket's folders costs about as much as
+# rewriting that many bytes, and a table that starts empty is expected to grow.
+BUCKET_OVERHEAD_BYTES, MOST_BUCKETS, BUCKETS_IF_UNSIZED = 1 << 20, 256, 4
 BUCKET_FOLDER = "stored_bucket"
 # Once a partition has more folders, all but its oldest are merged.
 MOST_FOLDERS = 8
@@ -84,6 +88,17 @@ def new_edition() -> Marks:
     return {"edition": uuid.uuid4().hex}
 
 
+def buckets_for(size: int | None) -> int:
+    """The buckets per month for a table that is made from ``size`` bytes.
+
+    Each bucket adds to the cost of a full read or write, and together they divide the cost of a
+    small update. The sum of both is least at the square root of the size.
+    """
+    if not size:
+        return BUCKETS_IF_UNSIZED
+    return min(max(round(math.sqrt(size / BUCKET_OVERHEAD_BYTES)), 1), MOST_BUCKETS)
+
+
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"
 
@@ -159,7 +174,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Publish ``rows`` as the whole table, forgetting earlier rows and marks."""
-        self._publish(self._emptied(), rows, marks)
+        self._publish(self._emptied(rows), rows, marks)
 
     def clear(self, marks: Marks | None = None) -> None:
         """Publish the table without rows."""
@@ -207,10 +222,10 @@ class StoredTable:
         self._publish(base.without(counts), totals, marks)
 
     def compact(self) -> None:
-        """Rewrite the table with one folder for each partition, in the session's buckets."""
+        """Rewrite the table with one folder for each partition, choosing its buckets anew."""
         base = self.version()
-        emptied = replace(base, folders={}, buckets=self._emptied().buckets)
-        self._publish(emptied, self._scan(base), None)
+        rows = self._scan(base)
+        self._publish(replace(base, folders={}, buckets=self._buckets(rows)), rows, None)
 
     def superseded_folders(self) -> list[str]:
         """Data folders outside the current version, for a retention job to remove.
@@ -225,13 +240,19 @@ class StoredTable:
     def _path(self, folder: str) -> str:
         return f"{self._home}/data/{folder}"
 
-    def _emptied(self) -> Version:
-        buckets = int(self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    def _buckets(self, rows: DataFrame | None) -> int:
+        if not (self.spec.month_of and self._bucketed_by):
+            return 1
+        if fixed := self._spark.conf.get(BUCKETS_SETTING, None):
+            return int(fixed)
+        return buckets_for(None if rows is None else input_bytes(rows))
+
+    def _emptied(self, for_rows: DataFrame | None = None) -> Version:
         return Version(
             self.version().number,
             columns=self.spec.columns,
             month_of=self.spec.month_of,
-            buckets=buckets if self.spec.month_of and self._bucketed_by else 1,
+            buckets=self._buckets(for_rows),
             key=self.spec.key,
         )
 

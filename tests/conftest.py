@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # No test runs long enough to repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",

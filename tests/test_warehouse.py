@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from repcadence.functions.periods import DateRange
 from repcadence.schemas import TableSpec
-from repcadence.session import shared_folder, small_frame, staged
-from repcadence.sources.warehouse import BUCKETS_SETTING, MOST_FOLDERS, Warehouse
+from repcadence.session import input_bytes, shared_folder, small_frame, staged
+from repcadence.sources.warehouse import BUCKETS_SETTING, MOST_FOLDERS, Warehouse, buckets_for
 from tests.comparing import tuples
 
 NOTES = TableSpec(
@@ -125,6 +125,29 @@ def test_an_update_rewrites_one_bucket_and_compaction_changes_their_number(table
     assert tuples(table.read().groupBy("text").count()) == [("new", 2), ("old", 38)]
 
 
+def test_buckets_grow_with_the_square_root_of_the_size():
+    sizes = None, 0, 1, 2**20, 2**24, 2**30, 2**47
+    assert [buckets_for(size) for size in sizes] == [4, 4, 1, 1, 4, 32, 256]
+
+
+def test_the_input_size_adds_up_the_sides_of_a_join_and_may_be_unknown(spark):
+    assert input_bytes(spark.range(100).join(spark.range(50), "id")) == 150 * 8
+    assert input_bytes(spark.range(100).union(spark.createDataFrame([(1,)], "id long"))) is None
+
+
+def test_without_a_setting_the_buckets_follow_the_size_until_compaction(spark, tmp_path):
+    unset = spark.newSession()
+    unset.conf.unset(BUCKETS_SETTING)
+    table = Warehouse(unset, str(tmp_path)).table(NOTES)
+    nine_megabytes = unset.range(9 * 2**17).withColumns({"day": F.lit(JANUARY), "text": F.lit("a")})
+    table.replace(nine_megabytes.where("id < 40"))
+    table.upsert(small_frame(unset, [(7, JANUARY, "b")], NOTES.ddl))
+    assert len(table.version().folders) == 3
+    table.compact()
+    assert len(table.version().folders) == 1
+    assert tuples(table.read().groupBy("text").count()) == [("a", 39), ("b", 1)]
+
+
 def test_files_do_not_grow_with_the_tasks_that_produce_the_rows(table, notes):
     table.replace(notes(*((n, JANUARY if n % 2 else MARCH, "") for n in range(99))).repartition(20))
     assert len(table.read().inputFiles()) == 2
