@@ -33,6 +33,11 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }
+# For ``extraJavaOptions``, where a deployment has not chosen its own. Batch jobs need throughput
+# rather than short pauses, and on Linux huge pages spare a growing heap most of its page faults.
+BATCH_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
 
 
 def build_session(

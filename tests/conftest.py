@@ -6,11 +6,14 @@ import pytest
 
 from repcadence.model import LiveModel
 from repcadence.plans.refresh import refresh, refresh_weekly
-from repcadence.session import build_session
+from repcadence.session import BATCH_JVM_OPTIONS, build_session
 from repcadence.sources.tables import ParquetFolder
 from repcadence.sources.warehouse import Warehouse
 from tests import sample_tables
 
+# No test runs long enough to repay the JVM's optimising compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.repcadence.buckets": "2",
         "spark.driver.memory": "4g",
-        # No test runs long enough to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"{BATCH_JVM_OPTIONS} {QUICK_COMPILER}",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
