@@ -31,6 +31,9 @@ _FURNITURE_HINTS = set(
 _DESCRIBING = {"has", "with", "without", "no", "tag", "category"}
 # Elements that announce the main content, the more precise one last.
 _LANDMARKS = {"main": 1, "article": 2}
+# Elements that some sites wrap around a whole page, and the words that show one to be such.
+_WRAPPERS = {"form", "div", "section", "article"}
+_WRAPPED_WORDS = 50
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -64,6 +67,7 @@ class _Element(NamedTuple):
     name: str
     landmark: int
     furniture: bool
+    position: int
 
 
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
@@ -79,10 +83,15 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
 
 
 class _OpenElements:
-    """The elements around the current position, innermost last."""
+    """The elements around the current position, innermost last.
+
+    The element at the position ``wrapper`` is never furniture. ``around_title`` is the outermost
+    furniture around the page's first ``h1`` or ``article``, or the page itself if there is none.
+    """
 
-    def __init__(self):
-        self.stack, self.names = [_Element("", 0, False)], Counter()
+    def __init__(self, wrapper: int | None = None):
+        self.stack, self.names = [_Element("", 0, False, -1)], Counter()
+        self.wrapper, self.around_title = wrapper, None
 
     def close(self, name: str) -> None:
         while self.names[name]:
@@ -91,23 +100,26 @@ class _OpenElements:
             if closed == name:
                 return
 
-    def open(self, name: str, attributes: str) -> None:
+    def open(self, name: str, attributes: str, position: int) -> None:
         if name in _BLOCKS:
             self.close("p")
         if name in ("a", "li") and self.stack[-1].name == name:
             self.close(name)
         if name in _VOID or attributes.endswith("/") and name not in _KNOWN:
             return
-        _, landmark, furniture = self.stack[-1]
-        furniture = name != "main" and (furniture or _is_furniture(name, attributes, landmark > 0))
-        self.stack.append(_Element(name, max(landmark, _LANDMARKS.get(name, 0)), furniture))
+        _, landmark, furniture, _ = self.stack[-1]
+        furniture = furniture or _is_furniture(name, attributes, landmark > 0)
+        furniture &= name != "main" and position != self.wrapper
+        landmark = max(landmark, _LANDMARKS.get(name, 0))
+        self.stack.append(_Element(name, landmark, furniture, position))
         self.names[name] += 1
+        if name in ("h1", "article") and not self.around_title:
+            self.around_title = next((each for each in self.stack if each.furniture), self.stack[0])
 
 
-def tokens_of(html: str | None) -> list[Token]:
-    """The tokens in page order. Furniture gives no text, and only its outermost tags count."""
-    found, elements, position, best_landmark = [], _OpenElements(), 0, 0
-    for markup in _MARKUP.finditer(html or ""):
+def _read(html: str, elements: _OpenElements) -> list[Token]:
+    found, position, best_landmark = [], 0, 0
+    for markup in _MARKUP.finditer(html):
         around = elements.stack[-1]
         if markup.start() > position:
             text = html[position : markup.start()]
@@ -125,7 +137,7 @@ def tokens_of(html: str | None) -> list[Token]:
         if markup["closing"]:
             elements.close(name)
         else:
-            elements.open(name, markup["attributes"])
+            elements.open(name, markup["attributes"], markup.start())
         inside = elements.stack[-1]
         if not (around.furniture and inside.furniture):
             at_edge = around.furniture or inside.furniture
@@ -134,3 +146,23 @@ def tokens_of(html: str | None) -> list[Token]:
             found.append((min(around.landmark, inside.landmark), kind, 1, gap, markup.start()))
     places = ("beside", "landmark") if best_landmark else ("unmarked", "unmarked")
     return [Token(places[landmark >= best_landmark], *rest) for landmark, *rest in found]
+
+
+def _plain_words(tokens: list[Token]) -> int:
+    return sum(token.count for token in tokens if token.kind == "words")
+
+
+def tokens_of(html: str | None) -> list[Token]:
+    """The tokens in page order. Furniture gives no text, and only its outermost tags count.
+
+    A form, or an element with a class such as "content-sidebar-wrap", may hold the whole page. So a
+    page that is all furniture and links is read again, trusting the element around its title.
+    """
+    elements = _OpenElements()
+    tokens = _read(html or "", elements)
+    around = elements.around_title
+    if around and around.name in _WRAPPERS and not _plain_words(tokens):
+        unwrapped = _read(html, _OpenElements(around.position))
+        if _plain_words(unwrapped) >= _WRAPPED_WORDS:
+            return unwrapped
+    return tokens

@@ -39,6 +39,12 @@ PAGES = {
     ),
     "<p>kept &#" + "9" * 5_000 + ";</p></div></b>" + "<a " * 30_000: "kept �",
     "<p>kept<![odd]><!-- never closed" + "<!-- x" * 30_000: "kept",
+    f"""<a href="#top">Skip</a><form id=page><header><h1>Site</h1>{MENU}</header>
+    <div><p>{ONE}</p></div><div class=sidebar>{NOISE}</div></form>""": ONE,
+    f"<div class=content-sidebar-wrap><article><p>{ONE}</article><aside>{NOISE}</aside></div>": ONE,
+    f'<article class="post comments-open"><p>{ONE}<div id=comments>{NOISE}</div></article>': ONE,
+    "<div class=header><h1>Site</h1></div><article></article>": "",
+    f"<article></article><section id=comments><article><p>{NOISE}</article></section>": "",
 }
 
 
