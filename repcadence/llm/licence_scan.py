@@ -26,7 +26,10 @@ from repcadence.llm.steps import keyed, saved_briefly, training_sample
 
 UNKNOWN = "unknown"
 
+# Every line break ends a paragraph, except after 40 to 100 characters that stop within a sentence.
+_PARAGRAPH_BREAK = r"(?md)\n(?<!^.{39,99}[^.!?\s][ \r]{0,2}\n)"
 _VARIANTS = 24
+_BLANKS = 240
 _LEFT_OUT_PERCENT = 8
 _TEMPERATURES = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0)
 _UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
@@ -50,9 +53,15 @@ def _ngrams(words: Column) -> Column:
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
-    """The ``words`` of every line of every text, with its ``key`` and ``line`` number."""
-    lines = F.posexplode(F.split("row.text", "\n")).alias("line", "paragraph")
-    return _with_words(keyed(docs).select("key", lines))
+    """The ``words`` of every paragraph of every text, with its ``key`` and first ``line``."""
+
+    def per_line(paragraph: Column) -> Column:
+        further_lines = F.regexp_count(paragraph, F.lit("\n"))
+        return F.array_prepend(F.array_repeat(F.lit(None).cast("string"), further_lines), paragraph)
+
+    lines = F.flatten(F.transform(F.split("row.text", _PARAGRAPH_BREAK), per_line))
+    numbered = keyed(docs).select("key", F.posexplode(lines).alias("line", "paragraph"))
+    return _with_words(numbered.dropna(subset="paragraph"))
 
 
 def _sentences(spark: SparkSession, by_family: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -76,7 +85,8 @@ def _containment(template: Column, ngrams: Column) -> Column:
 def _examples(docs: DataFrame, notices: Mapping[str, Sequence[str]], background: int) -> DataFrame:
     """Labelled ``ngrams``, a quarter of them ``held_out``.
 
-    Paragraphs of the corpus are examples of the unknown class, unless they resemble a notice.
+    Paragraphs of the corpus are examples of the unknown class, unless they resemble a notice. So
+    are some blank ones, or an English corpus would teach that a lack of common words is a licence.
     """
     sentences = _sentences(docs.sparkSession, {**notices, UNKNOWN: LOOKALIKES})
     ngrams = F.array_distinct(_ngrams(F.col("words"))).alias("ngrams")
@@ -102,7 +112,9 @@ def _examples(docs: DataFrame, notices: Mapping[str, Sequence[str]], background:
         .limit(background)
         .where(~resembles)
     )
-    return variants.union(ordinary).withColumn("held_out", F.pmod("draw", F.lit(4)) == 0)
+    blanks = docs.sparkSession.range(_BLANKS, numPartitions=1)
+    examples = variants.union(ordinary).union(blanks.select(F.lit(UNKNOWN), "id", F.array()))
+    return examples.withColumn("held_out", F.pmod("draw", F.lit(4)) == 0)
 
 
 @dataclass(frozen=True)
@@ -167,7 +179,7 @@ class LicenceClassifier:
         )
 
     def _findings(self, docs: DataFrame, least_probability: float) -> DataFrame:
-        """The likely family of each line that has one, and the closest of its notices."""
+        """The likely family of each paragraph that has one, and the closest of its notices."""
         classified = F.arrays_zip(
             F.lit([UNKNOWN, *self.notices]).alias("family"),
             _softmax(F.col("logits")).alias("probability"),
@@ -199,8 +211,9 @@ class LicenceClassifier:
         """Each row's ``doc_id``, its confirmed ``families``, the likeliest ``licence`` among them
         and its ``probability``, and all ``findings``.
 
-        Every line is a paragraph. A finding has its ``line`` from 0, ``family``, ``probability``,
-        the closest ``notice``, the share of that notice's n-grams in the line as ``similarity``,
+        A paragraph is a line, or the lines over which a sentence was wrapped, as in the header of a
+        source file. A finding has its first ``line`` from 0, ``family``, ``probability``, the
+        closest ``notice``, the share of that notice's n-grams in the paragraph as ``similarity``,
         and whether that ``confirmed`` it. Without a confirmed finding, as for a null or empty text,
         the licence is ``UNKNOWN`` and the probability null. A tie goes to the family last by name.
         Null and repeated ids and repeated rows pass through, and other columns are ignored.

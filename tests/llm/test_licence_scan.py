@@ -50,6 +50,22 @@ def test_findings_name_their_line_and_need_the_wording_of_a_notice(spark, classi
     ]
 
 
+@pytest.mark.parametrize("line_break", ["\n", " \r\n"])
+def test_a_notice_that_is_wrapped_over_lines_is_read_whole(spark, classifier, line_break):
+    header = [
+        " * Moonbeam tools, by Invented Press, are licensed under the GNU Lesser",
+        " * General Public License, version 3.",
+        " *",
+        " * Moonbeam icons, drawn by Invented Studio, are released under the",
+        " * MIT License.",
+    ]
+    row = classifier.scan(documents(spark, [line_break.join(header)])).first()
+    assert [(f.line, f.family, f.confirmed) for f in row.findings] == [
+        (0, "LGPL", True),
+        (3, "MIT", True),
+    ]
+
+
 def test_odd_rows_pass_through_without_python(spark, classifier):
     notices = [(doc_id, "All rights reserved.") for doc_id in (9, 9, None)]
     scanned = classifier.scan(documents(spark, [*ODD_TEXTS, *notices]))
