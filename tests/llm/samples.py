@@ -40,9 +40,14 @@ def prose(seed: int, words: int, vocabulary: int = 5_000, per_line: int = 12) ->
     return "\n".join(" ".join(every[at : at + per_line]) for at in range(0, words, per_line))
 
 
-def cluttered(rows):
+def is_finite(vector: list | None, largest: float) -> bool:
+    """Whether there is a vector, with no component that is null or beyond ``largest``."""
+    return vector is not None and all(x is not None and abs(x) <= largest for x in vector)
+
+
+def cluttered(rows, but=None):
     """The rows in several partitions, with extra columns whose names invite a clash."""
-    return rows.withColumns(dict.fromkeys(CLASHING, F.lit("extra"))).coalesce(3)
+    return rows.withColumns({name: F.lit("extra") for name in CLASHING if name != but}).coalesce(3)
 
 
 def documents(spark, rows):
