@@ -13,6 +13,10 @@ from repcadence.llm.mixing import cycled_weights, plan_mix
 from repcadence.llm.packing import pack_documents
 from repcadence.llm.quality_ranking import rank_by_quality
 from repcadence.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger
+from repcadence.llm.steps import saved
+from repcadence.llm.toxicity import ToxicityModel
+from repcadence.llm.vector_codes import compress_vectors
+from repcadence.operators.joins import lookup_join
 
 _PASS_MARK = 0.3
 
@@ -118,3 +122,27 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     ranked = rank_by_quality(_table(spark, folder, "documents"), labels, pass_mark=_PASS_MARK)
     predicted = F.col("kept").cast("int").alias("predicted")
     return ranked.select("doc_id", held_out.alias("held_out"), "score", predicted, "strength")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being toxic, learned from the labels of four fifths of them."""
+    docs, held_out = _table(spark, folder, "documents"), _in_fold(0, 5)
+    model = ToxicityModel.fit(docs, _table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = model.score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "pair_log_odds")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code of eight bytes, with its error and that of all vectors of its label."""
+    embeddings = _table(spark, folder, "embeddings")
+    codes, codebooks = compress_vectors(embeddings, keep=["vec_id", "label"])
+    by_label = saved(codes.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    return lookup_join(codes, by_label, ["label"], ["vec_id"], null_safe=True).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+        "distances_computed",
+    )

@@ -60,3 +60,15 @@ def training_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
     """About ``size`` rows, or all if there are fewer, drawn by a hash of the ``by`` columns."""
     draw = F.xxhash64(*by) / 2.0**64 + 0.5
     return rows.where(draw <= size / max(rows.count(), 1))
+
+
+def agreed_labels(labels: DataFrame, name: str) -> DataFrame:
+    """Each ``doc_id`` with its ``label`` of 0 or 1 from the column ``name``, unless it has both."""
+    given = labels.select("doc_id", F.col(name).cast("int").alias("label")).dropna()
+    return (
+        given.where(F.col("label").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.min("label").alias("least"), F.max("label").alias("label"))
+        .where(F.col("least") == F.col("label"))
+        .drop("least")
+    )

@@ -1,6 +1,7 @@
 """Words and their hashes. A word is a run of anything but ASCII white space."""
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,25 +30,39 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
 
 
+class Words(NamedTuple):
+    """All words in order, as 64-bit ``hashes``, their ``lengths`` and their first eight bytes."""
+
+    hashes: np.ndarray
+    lengths: np.ndarray
+    heads: np.ndarray
+    per_text: np.ndarray
+
+
 def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word in order, with A to Z in lower case, and each text's word count.
+    """A 64-bit hash of every word in order, and each text's word count."""
+    words = hashed_words(list(utf8(texts)))
+    return words.hashes, words.per_text
+
+
+def hashed_words(each: list[bytes]) -> Words:
+    """The words of some texts, with A to Z in lower case.
 
     A word of up to 16 bytes is read as two integers, so that nearly all are hashed by NumPy.
     """
-    each = list(utf8(texts))
     joined = b" ".join([b"", *each, b" " * 16]).lower()
     data = np.frombuffer(joined, np.uint8)
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
     lengths = ends - starts
     eight_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
-    halves = (eight_from[starts + at] & _FIRST_BYTES[np.clip(lengths - at, 0, 8)] for at in (0, 8))
+    halves = [eight_from[starts + at] & _FIRST_BYTES[np.clip(lengths - at, 0, 8)] for at in (0, 8)]
     hashes = combined([lengths.view(np.uint64), *halves])
     long = np.flatnonzero(lengths > 16)
     long_words = (joined[start:end] for start, end in zip(starts[long], ends[long]))
     hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, long_words), np.uint64)
     text_ends = np.cumsum([0, *(len(text) + 1 for text in each)])
-    return hashes, np.diff(np.searchsorted(starts, text_ends))
+    return Words(hashes, lengths, halves[0], np.diff(np.searchsorted(starts, text_ends)))
 
 
 def combined(columns: Iterable[np.ndarray]) -> np.ndarray:
