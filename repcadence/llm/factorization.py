@@ -7,8 +7,7 @@ The fit is L-BFGS on the whole logistic loss. Each step is one pass in which the
 loss and its gradient over their rows, so how the rows are partitioned changes only the rounding.
 """
 
-from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,9 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from repcadence.llm.logistic import minimise, probability
+
 # Bounds the gradients that a pass collects.
 _MOST_TASKS = 128
-_REMEMBERED_STEPS = 10
 
 
 class SparseRows(NamedTuple):
@@ -44,10 +44,6 @@ class SparseRows(NamedTuple):
         return np.bincount(self.row, of_entries, self.count)
 
 
-def probability(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
-
-
 @dataclass(frozen=True, eq=False)
 class FactorizationMachine:
     """A ``bias``, each feature's ``weights``, and its ``factors`` as a column of that matrix."""
@@ -118,41 +114,3 @@ class FactorizationMachine:
 
         by_task = examples.mapInArrow(total, "totals binary").collect()
         return sum(np.frombuffer(row.totals) for row in by_task)
-
-
-def minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, passes: int
-) -> np.ndarray:
-    """L-BFGS with step halving, for a function that gives its value and gradient.
-
-    It stops after that many evaluations, or once a step gains less than a ten-thousandth.
-    """
-    (value, slope), history, stride = objective(point), deque(maxlen=_REMEMBERED_STEPS), 1.0
-    for _ in range(passes - 1):
-        step = stride * _descent(slope, history)
-        new_value, new_slope = objective(point + step)
-        if new_value > value + 1e-4 * (slope @ step):
-            stride /= 2
-            continue
-        if step @ (new_slope - slope) > 0:
-            history.append((step, new_slope - slope))
-        gain = value - new_value
-        point, value, slope, stride = point + step, new_value, new_slope, 1.0
-        if gain <= 1e-4 * value and len(history) == history.maxlen:
-            break
-    return point
-
-
-def _descent(slope: np.ndarray, history: deque) -> np.ndarray:
-    """The Newton step under the curvature that earlier steps and their changes of slope suggest."""
-    if not history:
-        return -slope / max(np.linalg.norm(slope), 1)
-    step, shares = -slope, []
-    for moved, change in reversed(history):
-        shares.append(moved @ step / (moved @ change))
-        step = step - shares[-1] * change
-    moved, change = history[-1]
-    step = step * (moved @ change) / (change @ change)
-    for (moved, change), share in zip(history, reversed(shares)):
-        step = step + (share - change @ step / (moved @ change)) * moved
-    return step

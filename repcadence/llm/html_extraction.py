@@ -1,43 +1,45 @@
 """The main text of web pages as a maximum-scoring subsequence (Pasternack and Roth, WWW 2009).
 
 Words score above zero and tags below, so the best contiguous stretch of a page is where text is
-dense and markup is light. A token's score follows from the share of tokens like it that lie inside
-the content of labelled pages: a word scores that share, and a tag loses ``TAG_COST`` times the
-rest. Labels may be made by hand, or taken from the pages whose markup announces their content.
+dense and markup is light. A logistic model gives each token its chance of lying in the content. A
+word scores that chance, and a tag loses ``TAG_COST`` times the rest.
+
+The model learns from labelled pages. Labels may be made by hand, or taken from the pages whose
+markup announces their content. Each page is also learned from in disguise, with its landmarks and
+class names gone, so that the weights come to rest on context that the label does not give away.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repcadence.llm.html_tokens import TEXT_TAGS, Token, tokens_of
+from repcadence.llm.html_features import PRIOR_WEIGHTS, Features, Layout, described
+from repcadence.llm.html_tokens import FURNITURE, HINTED, LANDMARKS, read_page
+from repcadence.llm.logistic import minimise, probability
 from repcadence.llm.steps import training_sample
 
 TAG_COST = 3.25
-# A prior share counts like that many labelled tokens.
-_PRIOR_TOKENS = 20
-# Prior shares inside the content: by place where the markup announces it, or else by kind.
-_PRIOR_BY_PLACE = {"landmark": 0.999, "beside": 0.001}
-_PRIOR_BY_KIND = {"words": 0.95, "link words": 0.3, "furniture words": 0.001, "a": 0.6}
-_PRIOR_BY_KIND |= dict.fromkeys(TEXT_TAGS, 0.95)
-_PRIOR_OF_LAYOUT = 0.1
+_SECTIONS = LANDMARKS | {"section", "nav", "header", "footer", "aside", "form"}
+_DISGUISES = (_SECTIONS, _SECTIONS | {"p"})
+# How firmly weights keep to their prior: a little outright, and more for each labelled token, so
+# that many pages of one layout do not override all that is known about others.
+_RIDGE, _RIDGE_PER_TOKEN = 2.0, 0.001
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """For each place and kind of token, how many were seen ``(inside the content, in all)``."""
+    """The log odds of lying in the content that each feature of a token adds."""
 
-    seen: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
+    of_features: Mapping[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)
 
-    def score(self, token: Token) -> float:
-        prior = _PRIOR_BY_PLACE.get(token.place) or _PRIOR_BY_KIND.get(token.kind, _PRIOR_OF_LAYOUT)
-        inside, total = self.seen.get((token.place, token.kind), (0, 0))
-        share = (inside + _PRIOR_TOKENS * prior) / (total + _PRIOR_TOKENS)
-        return token.count * share if token.kind.endswith("words") else TAG_COST * (share - 1)
+    def chance(self, features: Features) -> float:
+        return float(probability(sum(self.of_features.get(name, 0.0) for name in features)))
 
 
 def best_stretch(scores: Iterable[float]) -> slice:
@@ -52,47 +54,90 @@ def best_stretch(scores: Iterable[float]) -> slice:
     return best
 
 
-def label_by_landmarks(pages: DataFrame, sample_pages: int = 10_000) -> DataFrame:
-    """Label those of about ``sample_pages`` pages that have text in an ``article`` or ``main``."""
+def _may_be_inserted(features: Features) -> bool:
+    """Whether words bear a sign of the adverts and boxes that sites put inside their articles."""
+    return FURNITURE in features or HINTED in features
+
+
+def main_text(html: str | None, chance: Callable[[Features], float]) -> str:
+    """The text of a page's best stretch, less the insertions that the model holds unlikely."""
+    tokens = described(read_page(html))
+    scores = (
+        TAG_COST * (chance(features) - 1) if token.tag else token.words * chance(features)
+        for token, features in tokens
+    )
+    content = (
+        token.text
+        for token, features in tokens[best_stretch(scores)]
+        if not _may_be_inserted(features) or chance(features) >= 0.5
+    )
+    return " ".join("".join(content).split())
+
+
+def label_by_landmarks(pages: DataFrame, sample_pages: int = 2_000) -> DataFrame:
+    """Label those of about ``sample_pages`` pages whose content is an ``article`` or ``main``."""
+
+    def span(html: str | None) -> tuple[int | None, int | None]:
+        page = read_page(html)
+        inside = Layout(page).in_landmark
+        positions = [token.position for token in page.tokens if inside[token.element]]
+        return (positions[0], positions[-1] + 1) if positions else (None, None)
 
     @F.arrow_udf("content_start long, content_end long")
-    def landmark_span(pages: pa.Array) -> pa.Array:
-        spans = []
-        for html in pages:
-            at = [token.position for token in tokens_of(html.as_py()) if token.place == "landmark"]
-            spans.append((at[0], at[-1] + 1) if at else (None, None))
-        return pa.array(spans, pa.struct({"content_start": pa.int64(), "content_end": pa.int64()}))
+    def landmark_spans(pages: pa.Array) -> pa.Array:
+        fields = pa.struct({"content_start": pa.int64(), "content_end": pa.int64()})
+        return pa.array([span(html.as_py()) for html in pages], fields)
 
     sample = training_sample(pages.select("html"), sample_pages, "html")
-    return sample.select("html", landmark_span("html").alias("span")).select("html", "span.*")
+    return sample.select("html", landmark_spans("html").alias("span")).select("html", "span.*")
+
+
+def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A label cannot show the holes in its span, so possible insertions there are not counted."""
+    inside, total = Counter(), Counter()
+    for html, start, end in (row.values() for batch in batches for row in batch.to_pylist()):
+        if None in (start, end):
+            continue
+        page = read_page(html)
+        for view in (page, *map(page.disguised, _DISGUISES)):
+            for token, features in described(view):
+                is_inside = start <= token.position < end
+                if features and not (is_inside and _may_be_inserted(features)):
+                    total[features] += 1
+                    inside[features] += is_inside
+    if rows := [(features, inside[features], count) for features, count in total.items()]:
+        yield pa.record_batch(list(zip(*rows)), ["features", "inside", "total"])
 
 
 def learn_weights(labelled: DataFrame) -> TokenWeights:
-    """Count the tokens of each ``html`` from ``content_start`` to before ``content_end``, and all.
+    """Fit the model to each ``html``'s content, from ``content_start`` to before ``content_end``.
 
-    Positions are in code points, and rows without them are skipped. Every page also counts as an
-    unmarked one, so that pages with landmarks teach the weights for pages without.
+    Positions are in code points, and rows without them are skipped. Spark counts the tokens of each
+    pattern of features. The features come from fixed lists, so however many pages there are, under
+    100,000 patterns can be collected. Without any, the weights are the prior ones.
     """
-
-    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inside, total = Counter(), Counter()
-        for page in (page for batch in batches for page in batch.to_pylist()):
-            html, start, end = page.values()
-            for token in tokens_of(html) if None not in (start, end) else ():
-                for place in {token.place, "unmarked"}:
-                    total[place, token.kind] += token.count
-                    inside[place, token.kind] += token.count * (start <= token.position < end)
-        if rows := [(*kind, inside[kind], count) for kind, count in total.items()]:
-            yield pa.record_batch(list(zip(*rows)), ["place", "kind", "inside", "total"])
-
     counts = (
         labelled.select("html", "content_start", "content_end")
-        .mapInArrow(count_tokens, "place string, kind string, inside long, total long")
-        .groupBy("place", "kind")
+        .mapInArrow(_count_patterns, "features array<string>, inside long, total long")
+        .groupBy("features")
         .sum("inside", "total")
     )
-    # Places and kinds come from fixed lists, so these are a few hundred rows at most.
-    return TokenWeights({(place, kind): tuple(seen) for place, kind, *seen in counts.collect()})
+    if not (rows := sorted(counts.collect())):
+        return TokenWeights()
+    patterns, inside, total = zip(*rows)
+    names = sorted(set(PRIOR_WEIGHTS).union(*patterns))
+    has = np.array([[name in pattern for name in names] for pattern in patterns], np.float32)
+    prior = np.array([PRIOR_WEIGHTS.get(name, 0.0) for name in names])
+    ridge = _RIDGE + _RIDGE_PER_TOKEN * sum(total)
+
+    def loss(shift: np.ndarray) -> tuple[float, np.ndarray]:
+        logits = has @ (prior + shift)
+        misfit = np.logaddexp(0, logits) @ total - logits @ inside
+        slope = (probability(logits) * total - inside) @ has
+        return misfit + ridge * shift @ shift / 2, slope + ridge * shift
+
+    weights = prior + minimise(loss, np.zeros(len(names)), passes=300)
+    return TokenWeights(dict(zip(names, weights.tolist())))
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights | None = None) -> DataFrame:
@@ -102,19 +147,16 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights | None = None) ->
     space. Menus, adverts, forms, scripts and comments inside the best stretch are left out. Without
     ``weights``, they are learned from the pages' own landmarks.
 
-    A null page, or one without content, gives an empty text. Unclosed elements end with their
-    parent or the page. Of two equally good stretches the first is taken. Rows are handled one by
-    one, so repeated rows and nulls in other columns pass through.
+    A page of any length is read whole, in linear time. A null page, or one without content, gives
+    an empty text. Unclosed elements end with their parent or the page. Of two equally good
+    stretches the first is taken. Rows are handled one by one, so repeated rows and nulls in other
+    columns pass through, and an empty table stays empty.
     """
     weights = weights or learn_weights(label_by_landmarks(pages))
 
-    def main_text(html: str | None) -> str:
-        tokens = tokens_of(html)
-        content = tokens[best_stretch(map(weights.score, tokens))]
-        return " ".join("".join(token.text for token in content).split())
-
     @F.arrow_udf("string")
     def main_texts(pages: pa.Array) -> pa.Array:
-        return pa.array((main_text(html.as_py()) for html in pages), pa.string())
+        chance = cache(weights.chance)
+        return pa.array((main_text(html.as_py(), chance) for html in pages), pa.string())
 
     return pages.withColumn("text", main_texts("html"))

@@ -1,4 +1,4 @@
-"""A page as a sequence of tags and runs of words, read in one pass that tolerates broken markup."""
+"""A page as a tree of elements and a sequence of tags and runs of words, even if it is broken."""
 
 import re
 from collections import Counter
@@ -6,34 +6,41 @@ from html import unescape
 from typing import NamedTuple
 
 # Element names by their part in a page.
-_TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd figcaption".split())
-_LAYOUT_BLOCKS = set(
-    "html body main article section div figure table caption tr td th details summary address"
-    " center fieldset".split()
-)
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+TEXT_BLOCKS = HEADINGS | set("p blockquote pre ul ol li dl dt dd figcaption".split())
+PHRASES = set("b i u s em strong span code sub sup small mark abbr cite q time".split())
+LANDMARKS = {"main", "article"}
 _FURNITURE_BLOCKS = set("nav header footer aside form menu dialog".split())
-_FURNITURE_INLINE = set("button select label svg template audio video canvas object".split())
-_PHRASES = set("b i u s em strong span code sub sup small mark abbr cite q time".split())
+_FURNITURE = _FURNITURE_BLOCKS | set(
+    "button select label svg template audio video canvas object".split()
+)
+CONTAINERS = (LANDMARKS | _FURNITURE_BLOCKS).union(
+    "html body section div figure table caption tr td th details summary address center"
+    " fieldset".split()
+)
+BLOCKS = TEXT_BLOCKS | CONTAINERS
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_BLOCKS = _TEXT_BLOCKS | _LAYOUT_BLOCKS | _FURNITURE_BLOCKS
-_FURNITURE = _FURNITURE_BLOCKS | _FURNITURE_INLINE
-TEXT_TAGS = _TEXT_BLOCKS | _PHRASES | {"br", "wbr"}
-_KNOWN = _BLOCKS | _PHRASES | _VOID | {"a"}
+_KNOWN = BLOCKS | PHRASES | _VOID | {"a"}
 
-# Words in a class, id or role that mark menus, adverts, notices and reader comments.
-_FURNITURE_HINTS = set(
+# What an element's name, class, id or role suggests, from the weakest sign to the strongest.
+HINTED, STORY, FURNITURE, COMMENTS = SIGNS = "hinted", "story", "furniture", "comments"
+
+# Words of class names: for reader comments, other furniture, stories, and mere shape or position.
+_COMMENT_WORDS = set("comment comments commentlist reply replies respond".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | set(
     "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu"
     " breadcrumb breadcrumbs pagination header masthead footer contentinfo sidebar complementary"
     " widget related share social cookie cookies consent notice alert popup modal newsletter"
-    " subscribe signup comment comments reply replies".split()
+    " subscribe signup".split()
+)
+_STORY_WORDS = set("article post entry story".split())
+_NEUTRAL_WORDS = set(
+    "area bar block body bottom box buttons col column container content form icons inline inner"
+    " item items left links list main outer panel posts articles stories primary right secondary"
+    " section slot text thread title top unit wrap wrapper".split()
 )
 # A class such as "has-sidebar" describes the page's layout or topic, not the element.
 _DESCRIBING = {"has", "with", "without", "no", "tag", "category"}
-# Elements that announce the main content, the more precise one last.
-_LANDMARKS = {"main": 1, "article": 2}
-# Elements that some sites wrap around a whole page, and the words that show one to be such.
-_WRAPPERS = {"form", "div", "section", "article"}
-_WRAPPED_WORDS = 50
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -45,124 +52,128 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Python refuses to read numbers of thousands of digits, and no character has such a number.
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
+class Element(NamedTuple):
+    """``parent`` is the number of the element around this one, and ``sign`` one of ``SIGNS``."""
+
+    name: str
+    parent: int
+    sign: str | None
+
+
 class Token(NamedTuple):
-    """A tag, or ``count`` words, at ``position`` in the markup, and the ``text`` that it gives.
+    """A ``tag``, or else a run of ``words``, at ``position`` in the markup, with its ``text``.
 
-    ``place`` is "landmark" or "beside" on a page whose markup announces its main content, and
-    "unmarked" on any other. Words are of the ``kind`` "words", "link words" or "furniture words".
+    ``element`` numbers the element around it. ``edge`` is the one that a tag opens or closes.
     """
 
-    place: str
-    kind: str
-    count: int
+    tag: str | None
+    words: int
     text: str
     position: int
+    element: int
+    edge: int
 
 
-class _Element(NamedTuple):
-    name: str
-    landmark: int
-    furniture: bool
-    position: int
+class Page(NamedTuple):
+    """The ``elements`` in the order in which they open, after one for the page, and ``tokens``."""
 
+    elements: list[Element]
+    tokens: list[Token]
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
-    """An article's own header holds its title, so it is not the page's header."""
-    signs = {name} & _FURNITURE
-    for attribute, value in _ATTRIBUTE.findall(attributes.lower()) if attributes else ():
-        if attribute == "hidden" or attribute == "style" and re.search(r"display:\s*none", value):
-            return True
-        if attribute in ("class", "id", "role") and name not in ("html", "body"):
-            labels = (set(re.findall("[a-z]+", label)) for label in value.split())
-            signs.update(*(words & _FURNITURE_HINTS for words in labels if not words & _DESCRIBING))
-    return bool(signs - {"header"} if in_article else signs)
+    def disguised(self, names: set[str]) -> "Page":
+        """The same page without any sign, and with these elements as plain ``div``s."""
+        plain = dict.fromkeys(names, "div")
+        return Page(
+            [Element(plain.get(name, name), parent, None) for name, parent, _ in self.elements],
+            [Token(plain.get(tag, tag), *rest) for tag, *rest in self.tokens],
+        )
 
 
-class _OpenElements:
-    """The elements around the current position, innermost last.
+def _sign_of_label(label: str, in_story: bool) -> str | None:
+    """A compound names the thing that it ends in: "related-posts" is furniture, "related-work" not.
 
-    The element at the position ``wrapper`` is never furniture. ``around_title`` is the outermost
-    furniture around the page's first ``h1`` or ``article``, or the page itself if there is none.
+    A story's own header holds its title, so it is not the page's header.
     """
-
-    def __init__(self, wrapper: int | None = None):
-        self.stack, self.names = [_Element("", 0, False, -1)], Counter()
-        self.wrapper, self.around_title = wrapper, None
-
-    def close(self, name: str) -> None:
-        while self.names[name]:
-            closed = self.stack.pop().name
-            self.names[closed] -= 1
-            if closed == name:
-                return
-
-    def open(self, name: str, attributes: str, position: int) -> None:
-        if name in _BLOCKS:
+    words = [word.lower() for word in _LABEL_WORD.findall(label)]
+    if in_story or _STORY_WORDS.intersection(words):
+        words = [word for word in words if word != "header"]
+    telling = [word for word in words if word not in _NEUTRAL_WORDS]
+    if not telling or _DESCRIBING.intersection(telling):
+        return None
+    if telling[-1] in _FURNITURE_WORDS:
+        return COMMENTS if telling[-1] in _COMMENT_WORDS else FURNITURE
+    if _FURNITURE_WORDS.intersection(telling):
+        return HINTED
+    return STORY if telling[-1] in _STORY_WORDS else None
+
+
+def _sign(name: str, attributes: str, in_story: bool) -> str | None:
+    signs = [FURNITURE] if name in _FURNITURE and not (in_story and name == "header") else []
+    for attribute, value in _ATTRIBUTE.findall(attributes) if name not in ("html", "body") else ():
+        match attribute.lower():
+            case "hidden":
+                signs.append(FURNITURE)
+            case "style" if re.search(r"display:\s*none", value, re.IGNORECASE):
+                signs.append(FURNITURE)
+            case "class" | "id" | "role" if name not in HEADINGS:
+                signs += (_sign_of_label(label, in_story) for label in value.split())
+    return max(filter(None, signs), key=SIGNS.index, default=None)
+
+
+class _Tree:
+    """The elements so far, and the ``stack`` of those that are open, innermost last."""
+
+    def __init__(self):
+        self.elements, self.stack = [Element("body", 0, None)], [0]
+        self._open_names, self._in_story = Counter(), [False]
+
+    def close(self, name: str) -> int:
+        """End the innermost such element along with all inside it, and return its number."""
+        while self._open_names[name]:
+            closed = self.stack.pop()
+            self._open_names[self.elements[closed].name] -= 1
+            if self.elements[closed].name == name:
+                return closed
+        return self.stack[-1]
+
+    def open(self, name: str, attributes: str) -> int:
+        """Add an element after ending those that it cannot lie in, and return its number."""
+        if name in BLOCKS:
             self.close("p")
-        if name in ("a", "li") and self.stack[-1].name == name:
+        if name in ("a", "li") and self.elements[self.stack[-1]].name == name:
             self.close(name)
-        if name in _VOID or attributes.endswith("/") and name not in _KNOWN:
-            return
-        _, landmark, furniture, _ = self.stack[-1]
-        furniture = furniture or _is_furniture(name, attributes, landmark > 0)
-        furniture &= name != "main" and position != self.wrapper
-        landmark = max(landmark, _LANDMARKS.get(name, 0))
-        self.stack.append(_Element(name, landmark, furniture, position))
-        self.names[name] += 1
-        if name in ("h1", "article") and not self.around_title:
-            self.around_title = next((each for each in self.stack if each.furniture), self.stack[0])
-
-
-def _read(html: str, elements: _OpenElements) -> list[Token]:
-    found, position, best_landmark = [], 0, 0
-    for markup in _MARKUP.finditer(html):
-        around = elements.stack[-1]
+        parent, number = self.stack[-1], len(self.elements)
+        sign = _sign(name, attributes, self._in_story[parent])
+        self.elements.append(Element(name, parent, sign))
+        self._in_story.append(self._in_story[parent] or name in LANDMARKS or sign == STORY)
+        if not (name in _VOID or attributes.endswith("/") and name not in _KNOWN):
+            self.stack.append(number)
+            self._open_names[name] += 1
+        return number
+
+
+def read_page(html: str | None) -> Page:
+    """Scripts, styles and comments give no token, and a null page has none at all."""
+    tree, tokens, position = _Tree(), [], 0
+    for markup in _MARKUP.finditer(html or ""):
         if markup.start() > position:
             text = html[position : markup.start()]
             text = unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text
-            words = len(text.split())
-            kind = "link words" if elements.names["a"] else "words"
-            if around.furniture:
-                kind, text = "furniture words", ""
-            elif words:
-                best_landmark = max(best_landmark, around.landmark)
-            found.append((around.landmark, kind, words, text, position))
+            around = tree.stack[-1]
+            tokens.append(Token(None, len(text.split()), text, position, around, around))
         position = markup.end()
         if not (name := (markup["name"] or "").lower()):
             continue
         if markup["closing"]:
-            elements.close(name)
+            edge, around = tree.close(name), tree.stack[-1]
         else:
-            elements.open(name, markup["attributes"], markup.start())
-        inside = elements.stack[-1]
-        if not (around.furniture and inside.furniture):
-            at_edge = around.furniture or inside.furniture
-            kind = "furniture" if at_edge else name if name in _KNOWN else "other"
-            gap = " " if name in _BLOCKS or name in ("br", "hr") else ""
-            found.append((min(around.landmark, inside.landmark), kind, 1, gap, markup.start()))
-    places = ("beside", "landmark") if best_landmark else ("unmarked", "unmarked")
-    return [Token(places[landmark >= best_landmark], *rest) for landmark, *rest in found]
-
-
-def _plain_words(tokens: list[Token]) -> int:
-    return sum(token.count for token in tokens if token.kind == "words")
-
-
-def tokens_of(html: str | None) -> list[Token]:
-    """The tokens in page order. Furniture gives no text, and only its outermost tags count.
-
-    A form, or an element with a class such as "content-sidebar-wrap", may hold the whole page. So a
-    page that is all furniture and links is read again, trusting the element around its title.
-    """
-    elements = _OpenElements()
-    tokens = _read(html or "", elements)
-    around = elements.around_title
-    if around and around.name in _WRAPPERS and not _plain_words(tokens):
-        unwrapped = _read(html, _OpenElements(around.position))
-        if _plain_words(unwrapped) >= _WRAPPED_WORDS:
-            return unwrapped
-    return tokens
+            edge = tree.open(name, markup["attributes"])
+            around = tree.elements[edge].parent
+        tag, gap = name if name in _KNOWN else "other", name in BLOCKS or name in ("br", "hr")
+        tokens.append(Token(tag, 0, " " * gap, markup.start(), around, edge))
+    return Page(tree.elements, tokens)

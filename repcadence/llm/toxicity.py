@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repcadence.llm import tallies
-from repcadence.llm.factorization import FactorizationMachine, SparseRows, probability
+from repcadence.llm.factorization import FactorizationMachine, SparseRows
+from repcadence.llm.logistic import probability
 from repcadence.llm.steps import agreed_labels, saved, saved_briefly, training_sample
 from repcadence.llm.terms import count_terms
 

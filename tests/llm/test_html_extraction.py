@@ -1,15 +1,21 @@
 """Main text from pages of several layouts. The pages, broken ones included, are made up."""
 
+import html
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from repcadence.llm import html_extraction
 from repcadence.llm.html_extraction import (
     TokenWeights,
     best_stretch,
     extract_main_text,
+    label_by_landmarks,
     learn_weights,
+    main_text,
 )
 from repcadence.session import small_frame
 from tests.comparing import tuples
@@ -46,6 +52,17 @@ PAGES = {
     "<div class=header><h1>Site</h1></div><article></article>": "",
     f"<article></article><section id=comments><article><p>{NOISE}</article></section>": "",
 }
+# Layouts that tempt a rule to drop the story, which stands in the place of the braces.
+LAYOUTS = (
+    "<form id=page><article>{}</article></form>",
+    "Loading<form id=page><nav>" + MENU + "</nav><article>{}</article></form>",
+    "<div>Loading</div><form><div class=content-sidebar-wrap><main>{}</main></div></form>",
+    "Loading<form id=page><div>" + MENU + "</div><div>{}</div></form>",
+    '<article><section id="related-work">{}</section></article><div class=relatedPosts>More</div>',
+    "<div>" + MENU + '</div><div class="post social-policy">{}</div><div>© Invented Press</div>',
+    '<div class="social-policy">{}</div><div class="comment-list"><article>' + NOISE,
+    "<table><tr><td>" + MENU + "</td><td>{}</td></tr></table><div class=cookie-law-info>We bake",
+)
 
 
 def pages(spark, markup):
@@ -82,5 +99,45 @@ def test_labelled_pages_change_what_is_extracted(spark):
     assert extract_main_text(page, weights).first().text == ONE + " cell" * 5
 
 
+@pytest.fixture(scope="module")
+def given_pages(spark, data_root):
+    return spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
+
+
+@pytest.fixture(scope="module")
+def learned(given_pages):
+    """The chances of tokens, as the even-numbered half of the generated pages teaches them."""
+    return learn_weights(label_by_landmarks(given_pages.where("page_id % 2 = 0"))).chance
+
+
+@pytest.mark.parametrize("words", [2, 8, 49, 50, 301])
+def test_stories_of_any_length_survive_layouts_that_were_never_seen(learned, words):
+    lines = prose(words, words, per_line=45).split("\n")
+    story, paragraphs = " ".join(lines), "".join(f"<p>{line}</p>" for line in lines)
+    teaser = "<main>{}</main><article><p>Next</p></article>"
+    for chance in (TokenWeights().chance, learned):
+        for layout in (*LAYOUTS, teaser):
+            for markup in (paragraphs, "<br><br>".join(lines)):
+                assert main_text(layout.format(markup), chance) == story, layout
+        section = f"<article><p>{NOISE}</p><section id=related-work>{paragraphs}</section></article>"
+        assert main_text(section, chance) == f"{NOISE} {story}"
+        assert {page: main_text(page, chance) for page in PAGES} == PAGES
+
+
+def test_the_scan_finds_the_articles_of_held_out_pages_of_plain_divs(
+    given_pages, learned, monkeypatch
+):
+    def is_right(markup):
+        article = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
+        expected = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+        plain = re.sub(r"<(/?)(article|main|nav|header|footer|aside|div)\b[^>]*>", r"<\1div>", markup)
+        return main_text(plain, learned) == expected
+
+    held_out = [row.html for row in given_pages.where("page_id % 2 = 1").collect()]
+    assert sum(map(is_right, held_out)) >= 0.98 * len(held_out) > 100
+    monkeypatch.setattr(html_extraction, "best_stretch", lambda _: slice(None))
+    assert not any(map(is_right, held_out))
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()

@@ -13,7 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from repcadence.llm import queries
-from repcadence.llm.factorization import FactorizationMachine, SparseRows, minimise
+from repcadence.llm.factorization import FactorizationMachine, SparseRows
+from repcadence.llm.logistic import minimise
 from repcadence.llm.terms import STEM_BYTES, count_terms
 from repcadence.llm.toxicity import ToxicityModel, Training
 from repcadence.session import side_by_side, small_frame
