@@ -131,14 +131,22 @@ def deduplicate_lines(docs: DataFrame, enough: LongEnough = LongEnough()) -> Dat
 
     A null text stays null, and a text that is all repeated becomes empty. Rows without an id come
     last, and a tie between different rows with one id is settled by a hash. A repeated row is one
-    document, returned as often as it came. Other columns are ignored.
+    document, returned as often as it came. A text of any length is read whole. Other columns are
+    ignored, and an empty table stays empty.
     """
     runs = F.coalesce("runs", F.array()).alias("removed_runs")
     return _cleaned(docs, enough).select("row.doc_id", "text", runs)
 
 
-def drop_repeated_lines(docs: DataFrame, enough: LongEnough = LongEnough()) -> DataFrame:
-    """The whole rows with the texts of ``deduplicate_lines``; those that lose every word go."""
-    stays = F.col("runs").isNull() | F.col("text").rlike(WORD)
+def drop_repeated_lines(
+    docs: DataFrame, enough: LongEnough = LongEnough(), least_words: int = 1, least_percent: int = 0
+) -> DataFrame:
+    """The whole rows with the texts of ``deduplicate_lines``, unless too little is left of them.
+
+    A shortened text must keep ``least_words``, and ``least_percent`` of its words. What is left of
+    a near copy is just the lines in which it differs.
+    """
+    needed = F.greatest(word_count("row.text") * least_percent / 100, F.lit(least_words))
+    stays = F.col("runs").isNull() | (word_count("text") >= needed)
     rewritten = F.col("row").withField("text", F.col("text")).alias("row")
     return _cleaned(docs, enough).where(stays).select(rewritten).select("row.*")

@@ -95,7 +95,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRules())
     A null source is a source like any other. One without a positive weight gives nothing, and one
     that is listed twice has the greater weight. A null or empty text has size 0 and is never taken.
     Every row is a document, even if its id is null or repeated. Sources that tie in time are served
-    by name, so reruns agree. Other columns are ignored.
+    by name, so reruns agree. A long text is taken whole or not at all. Other columns are ignored,
+    and an empty table has an empty plan.
     """
     sized, served = _schedule(docs, weights, rules)
     takings = served.groupBy("number").agg(
@@ -114,10 +115,21 @@ def plan_mix(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRules())
     )
 
 
-def mix_documents(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
-    """The whole rows, each as often as ``plan_mix`` takes it, in the order of the mix."""
+def mix_documents(
+    docs: DataFrame, weights: DataFrame, rules: MixRules = MixRules(), position: str | None = None
+) -> DataFrame:
+    """The whole rows, each as often as ``plan_mix`` takes it, in the order of the mix.
+
+    With ``position``, they are left unsorted, and a column of that name has the words that the mix
+    takes before each. Packing by that column then sorts the texts only once.
+    """
     _, served = _schedule(docs, weights, rules)
-    served = saved(served.drop("number"))
-    distinct = keyed(docs).dropDuplicates(["key"])
-    mixed = lookup_join(served, distinct, ["key"], ["position"], "inner")
-    return mixed.orderBy("position").select("row.*")
+    # With plain numbers for a key, dropping the repeats and the join share one shuffle.
+    names = {"id_hash": F.xxhash64("key.doc_id"), "digest": F.col("key.digest")}
+    served = saved(served.withColumns(names).select(*names, "position"))
+    distinct = keyed(docs).withColumns(names).drop("key").dropDuplicates(list(names))
+    mixed = lookup_join(served, distinct, list(names), ["position"], "inner", may_broadcast=False)
+    if position is None:
+        return mixed.orderBy("position").select("row.*")
+    placed = F.col("row").withField(position, F.col("position"))
+    return mixed.select(placed.alias("row")).select("row.*")

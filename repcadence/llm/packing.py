@@ -5,7 +5,7 @@ fill level that keeps the sum of the squared numbers of open windows per level s
 a few windows waiting at many levels, so later documents tend to close one exactly.
 
 Each partition is packed as a stream of its own, in the same pass that tokenizes it. Nothing is
-shuffled, and a task holds only its open windows.
+shuffled unless an order is asked for, and a task holds only its open windows.
 """
 
 from collections import defaultdict
@@ -16,11 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from repcadence.functions.numbers import column
 from repcadence.llm.tokenizing import default_tokenizer, encoder, read_vocabulary
 
 _PIECES = """
@@ -114,26 +115,42 @@ def _packed(documents: Iterable[Piece], windows: Windows) -> Iterator[list[Piece
     yield from _closed(waiting, windows)
 
 
+def _streams(docs: DataFrame, order: Column | str | None) -> DataFrame:
+    """The ``doc_id`` and ``text`` in the order of packing, with a rising ``doc_number``."""
+    draw = F.xxhash64("doc_id", "text")
+    if order is None:
+        rows = docs.select("doc_id", "text").sortWithinPartitions(draw)
+    else:
+        rows = docs.select("doc_id", "text", column(order).alias("place"))
+        rows = rows.repartitionByRange("place", draw).sortWithinPartitions("place", draw)
+    return rows.select("doc_id", "text", F.monotonically_increasing_id().alias("doc_number"))
+
+
 def pack_documents(
-    docs: DataFrame, tokenizer: str | None = None, windows: Windows = Windows()
+    docs: DataFrame,
+    tokenizer: str | None = None,
+    windows: Windows = Windows(),
+    order: Column | str | None = None,
+    special_names: bool = True,
 ) -> DataFrame:
     """A row per piece: ``length`` ids from ``start`` of a document, at ``offset`` of a window.
 
     ``token_ids`` holds them as little-endian unsigned 32-bit integers, and ``sequence_id`` names
     the window. ``tokenizer`` is the path of a byte-level BPE file, which only the submitting
-    machine needs. The names of special tokens in a text are ordinary text.
+    machine needs. A special token's name in a text gives that token, as in the ``tokenizers``
+    library, unless ``special_names`` is off.
 
-    A null or empty text is just the end id. Every row is a document of ``doc_tokens`` ids with its
-    own ``doc_number``, even if its ``doc_id`` is null or repeated. Other columns are ignored. Rows
-    are taken in the order of a hash, so a task that is run again places them alike.
+    With an ``order``, such as the position in a mix, the streams are ranges of it, and windows that
+    are read by ``sequence_id`` follow it. Rows that tie, or all without an order, are taken by a
+    hash, so a task that is run again places them alike. Of equally good levels the fullest is
+    chosen, and of its windows the last to arrive.
+
+    A null or empty text is just the end id, and a long one takes as many windows as it needs. Every
+    row is a document of ``doc_tokens`` ids with its own ``doc_number``, even if its ``doc_id`` is
+    null or repeated. Other columns are ignored, and an empty table has no piece.
     """
-    spark = docs.sparkSession
-    vocabulary = spark.sparkContext.broadcast(read_vocabulary(tokenizer or default_tokenizer()))
-    stream = (
-        docs.select("doc_id", "text")
-        .sortWithinPartitions(F.xxhash64("doc_id", "text"))
-        .withColumn("doc_number", F.monotonically_increasing_id())
-    )
+    tokens = read_vocabulary(tokenizer or default_tokenizer(), special_names)
+    vocabulary, stream = docs.sparkSession.sparkContext.broadcast(tokens), _streams(docs, order)
     schema = StructType([stream.schema["doc_id"], *StructType.fromDDL(_PIECES)])
     row_type = pa.struct(to_arrow_schema(schema))
 

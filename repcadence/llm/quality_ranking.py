@@ -174,7 +174,8 @@ def rank_by_quality(
 
     Equal texts score alike, and null and empty texts are scored like any other. Null and repeated
     ids pass through. Labels that are null, conflict or name no document are ignored. Without labels
-    of both kinds all rows tie, and are kept. Other columns are ignored.
+    of both kinds all rows tie, and are kept. A text of any length is read whole. Other columns are
+    ignored, and an empty table stays empty.
     """
     features = text_features(docs)
     strengths = BradleyTerry.fit(features, preferences_from_labels(labels)).strengths(features)

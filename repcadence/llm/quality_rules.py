@@ -82,7 +82,8 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     The ledger goes to a new Parquet folder at ``path``, or else to the application's scratch space.
     A null or empty text measures zero and is too short. Rows are judged one by one, so null and
-    repeated ids pass through. A value right at a rule's limit passes. Other columns are ignored.
+    repeated ids pass through. A value right at a rule's limit passes. A text of any length is read
+    whole. Other columns are ignored, and an empty table has an empty ledger.
     """
     rows = docs.select("doc_id", measured("text").alias("measured"))
     bits = _failure_bits(F.col("measured")).alias("failure_bits")

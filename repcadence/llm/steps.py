@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repcadence.session import materialized, staged
@@ -72,3 +72,10 @@ def agreed_labels(labels: DataFrame, name: str) -> DataFrame:
         .where(F.col("least") == F.col("label"))
         .drop("least")
     )
+
+
+def stored_order() -> Column:
+    """What sorts the rows of a table as they were written, however Spark reads its files."""
+    name = F.input_file_name()
+    parts = F.length(name), name, F.input_file_block_start(), F.monotonically_increasing_id()
+    return F.struct(*parts)

@@ -7,6 +7,7 @@ import json
 import os
 from collections.abc import Callable
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import tiktoken
@@ -20,30 +21,41 @@ _PIECES = (
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
+class Vocabulary(NamedTuple):
+    """The ids of the ``ordinary`` tokens, and of the ``special`` ones that a text names in full."""
+
+    ordinary: dict[bytes, int]
+    special: dict[str, int]
+
+
 def default_tokenizer() -> str:
     """The 50k byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def read_vocabulary(path: str) -> dict[bytes, int]:
-    """The id of every ordinary token. Special tokens are left out, so no text can spell one."""
+def read_vocabulary(path: str, special_names: bool = True) -> Vocabulary:
+    """Without ``special_names``, the name of a special token is ordinary text."""
     described = json.loads(Path(path).read_text(encoding="utf-8"))
     splitter, ids = described.get("pre_tokenizer") or {}, described["model"]["vocab"]
     merged = [ids.get("".join(pair).replace(" ", "")) for pair in described["model"]["merges"]]
     plain = splitter.get("type") == "ByteLevel" and not splitter["add_prefix_space"]
+    options = ("lstrip", "rstrip", "single_word")
+    plain &= not any(token[option] for token in described["added_tokens"] for option in options)
     if not plain or described.get("normalizer") or merged != sorted(merged):
         raise ValueError(f"{path} is not a plain byte-level BPE whose ids follow its merges")
     unprintable = sorted(set(range(256)) - set(_PRINTABLE))
     to_byte = dict(enumerate(unprintable, start=0x100))
-    special = {token["content"] for token in described["added_tokens"]}
-    return {
+    special = {token["content"]: token["id"] for token in described["added_tokens"]}
+    ordinary = {
         token.translate(to_byte).encode("latin-1"): number
         for token, number in ids.items()
         if token not in special
     }
+    return Vocabulary(ordinary, special if special_names else {})
 
 
-def encoder(vocabulary: dict[bytes, int]) -> Callable[[str], np.ndarray]:
+def encoder(vocabulary: Vocabulary) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids."""
-    bpe = tiktoken.Encoding("bpe", pat_str=_PIECES, mergeable_ranks=vocabulary, special_tokens={})
-    return lambda text: bpe.encode_to_numpy(text, disallowed_special=())
+    ranks, special = vocabulary
+    bpe = tiktoken.Encoding("bpe", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: bpe.encode_to_numpy(text, allowed_special="all")

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from repcadence.llm.mixing import MixRules, cycled_weights, mix_documents, plan_mix
 from repcadence.session import small_frame
@@ -51,11 +52,45 @@ def test_every_stretch_of_the_mix_is_fair_and_reruns_agree(spark, at_scale):
         served[row.source] += len(row.text.split())
         clocks = [served[source] / weight for source, weight in zip("abc", (1, 2, 3))]
         assert max(clocks) - min(clocks) <= 9
+    plan = mixed._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 2
     assert 0 <= sum(len(text.split()) for _, text, _ in rows) - served.total() < 9
     planned = plan_mix(docs, weights).where("copies > 0").select("doc_id", "copies")
     assert Counter(row.doc_id for row in order) == dict(planned.collect())
 
 
+def test_the_mix_equals_that_of_a_serial_fair_queue(spark):
+    draw, weight = random.Random(4), {"a": 1, "b": 2, "c": 3, "d": 1}
+    counts = {"a": 150, "b": 40, "c": 9, "d": 25}
+    rows = sized({source: [draw.randint(1, 60) for _ in range(n)] for source, n in counts.items()})
+    docs, size = documents(spark, rows), {doc_id: len(text.split()) for doc_id, text, _ in rows}
+    supply = {s: 3 * sum(size[at] for at, _, own in rows if own == s) for s in weight}
+    budget, capped = sum(size.values()), set()
+    for _ in weight:
+        open_weight = sum(weight[s] for s in weight.keys() - capped)
+        share = (budget - sum(supply[s] for s in capped)) / open_weight
+        capped = {s for s in weight if supply[s] <= weight[s] * share}
+    target = {s: min(supply[s], weight[s] * share) for s in weight}
+
+    draws = (F.xxhash64(F.lit(0), F.lit(epoch), "doc_id") for epoch in (1, 2, 3))
+    queued = docs.select(F.posexplode(F.array(*draws)), "doc_id", "source").collect()
+    sent, finishing, expected = Counter(), [], []
+    for _, _, doc_id, source in sorted(queued):
+        sent[source] += size[doc_id]
+        finishing.append((sent[source] / target[source], source, doc_id))
+    position = 0
+    for _, _, doc_id in sorted(finishing):
+        expected += [(position, doc_id)] * (position + size[doc_id] <= budget)
+        position += size[doc_id]
+
+    weights, copies = cycled_weights(docs), Counter(doc_id for _, doc_id in expected)
+    mixed = mix_documents(docs, weights, position="position")
+    assert tuples(mixed, "position", "doc_id") == expected and capped == {"c"}
+    assert tuples(plan_mix(docs, weights), "doc_id", "target", "taken") == [
+        (at, pytest.approx(target[source]), copies[at] * size[at]) for at, _, source in rows
+    ]
+
+
 def test_repeated_rows_long_texts_and_unweighted_sources(spark):
     rows = [*[(1, "a b", "kept")] * 2, (None, "c", "kept"), (2, "w " * 100_000, "unlisted")]
     weights = small_frame(spark, [("kept", 1.0), ("kept", None)], "source string, weight double")

@@ -18,7 +18,6 @@ from tests.llm.samples import ODD_TEXTS, documents, prose
 @pytest.fixture(scope="module")
 def expected_ids():
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -43,11 +42,18 @@ def test_ids_equal_those_of_the_tokenizers_library(encode, expected_ids, text):
     assert encode(text).tolist() == expected_ids(text)
 
 
-def test_special_names_and_huge_runs_are_ordinary_text(encode, expected_ids):
-    for text in ("a<|endoftext|>b", "a" + "\n" * 1_200_001 + "b", "a" + " " * 128 + "b"):
+def test_special_names_and_huge_runs_give_the_same_ids_too(encode, expected_ids):
+    special = "a<|endoftext|>b", "a  <|endoftext|><|endoftext|> 's<|endoftext|", "<|endoftext|>"
+    for text in (*special, "a" + "\n" * 1_200_001 + "b", "a" + " " * 128 + "b"):
         assert encode(text).tolist() == expected_ids(text)
 
 
+def test_special_names_can_be_read_as_ordinary_text(spark):
+    docs = documents(spark, ["a<|endoftext|>b"])
+    sizes = [pack_documents(docs, special_names=on).first().doc_tokens for on in (True, False)]
+    assert sizes == [4, 10]
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -85,6 +91,32 @@ def test_every_id_lies_in_one_piece(spark, expected_ids, windows, padding, needl
     assert len(pieces) - sum(-(-len(ids) // windows.size) for _, ids in whole) <= needless_cuts
 
 
+def test_the_placement_equals_that_of_a_serial_packer(spark, expected_ids):
+    draw, size = random.Random(2), 32
+    texts = [prose(n, draw.randint(0, 20)) for n in range(300)]
+
+    def squares(levels):
+        return sum(n * n for level, n in Counter(levels).items() if 0 < level < size)
+
+    windows, levels = [], []
+    for doc_id, text in enumerate(texts):
+        if rest := (len(expected_ids(text)) + 1) % size:
+            windows, levels = [*windows, ()], [*levels, 0]
+            _, _, back = min(
+                (squares([*levels[:at], level + rest, *levels[at + 1 :]]), -level, -at)
+                for at, level in enumerate(levels)
+                if level + rest <= size
+            )
+            windows.append((*windows.pop(-back), doc_id))
+            levels.append(levels.pop(-back) + rest)
+
+    placed, docs = defaultdict(tuple), documents(spark, texts)
+    pieces = pack_documents(docs, windows=Windows(size, 0, size), order="doc_id").collect()
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        placed[piece.sequence_id] += (piece.doc_id,) * (piece.length < size)
+    assert set(placed.values()) | {()} == set(windows) | {()}
+
+
 def test_windows_are_assembled_and_padded(spark):
     windows = Windows(size=16, end_id=258)
     pieces = pack_documents(documents(spark, [prose(n, n) for n in range(12)]), windows=windows)
