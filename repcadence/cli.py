@@ -81,6 +81,7 @@ def _parser() -> ArgumentParser:
 
     add(commands.reconcile, warehouse, output)
     add(commands.retier, warehouse)
+    add(commands.update_roster, warehouse, output)
 
     fold = add(commands.fold_bookings, warehouse, output)
     fold.add_argument("--entered-before", type=datetime.fromisoformat, help="leave later lines")
@@ -102,6 +103,10 @@ def _parser() -> ArgumentParser:
     publish = add(commands.publish, warehouse)
     publish.add_argument("--login", help="renew only this login's reports")
 
+    star = add(commands.publish_star, warehouse, output)
+    star.add_argument("destination", help="the root folder of the published star")
+    star.add_argument("--holidays", metavar="PATH", help="Parquet holidays for its calendar")
+
     measure = add(commands.measure, warehouse, output)
     measure.add_argument("names", nargs="+", choices=NAMED_MEASURES)
     measure.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")

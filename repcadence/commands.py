@@ -13,13 +13,23 @@ from repcadence.functions.periods import month_start
 from repcadence.learning import quote_acceptance, rep_models, scoring, segments
 from repcadence.measures.evaluation import evaluate
 from repcadence.model import StoredModel
-from repcadence.plans import corrections, end_to_end, incremental, loading, month_end
+from repcadence.plans import (
+    corrections,
+    end_to_end,
+    incremental,
+    loading,
+    month_end,
+    publishing,
+    staffing,
+)
 from repcadence.plans import refresh as refreshing
 from repcadence.quality.reconciliation import reconcile_warehouse
 from repcadence.reports.access import login_filter
 from repcadence.reports.entitlement import EntitledModel, publish_entitled_reports
 from repcadence.schemas import (
     BOOKED_LINES,
+    GOALS,
+    HOLIDAYS,
     ORDER_FILE_LINES,
     QUOTE_CHANGES,
     QUOTES,
@@ -134,6 +144,12 @@ def retier(options: Options) -> None:
     refreshing.refresh_tiers(options.tables, options.store, rules)
 
 
+def update_roster(options: Options) -> DataFrame:
+    """Take in the sources' roster and goals, and list whose flags or tiers that moves."""
+    roster, goals = options.tables.roster(), options.tables.delivered(GOALS)
+    return staffing.update_roster_and_goals(options.store, roster, goals)
+
+
 def fold_bookings(options: Options) -> DataFrame:
     """Add the booked lines that were keyed in after the facts' cutoff and are not yet counted."""
     return incremental.fold_new_bookings(options.tables_as_of, options.store)
@@ -169,6 +185,14 @@ def publish(options: Options) -> None:
     publish_entitled_reports(StoredModel(options.store, options.tables), options.login)
 
 
+def publish_star(options: Options) -> DataFrame:
+    """Publish the facts, calendar and completed dimensions for reporting tools."""
+    star = Warehouse(options.spark, options.destination, options.catalog)
+    holidays = options.feed(options.holidays, HOLIDAYS)
+    publishing.publish_star(options.store, star, options.tables, holidays)
+    return publishing.member_totals(star)
+
+
 def measure(options: Options) -> DataFrame:
     """Evaluate named measures over the stored facts."""
     where = defaultdict(list)

@@ -3,7 +3,7 @@
 Each run stores into a new warehouse in the shared folder, under the default settings.
 """
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from repcadence.functions.periods import ONE_DAY, DateRange
 from repcadence.operators.joins import union_all
 from repcadence.plans import corrections, incremental, loading, merges
 from repcadence.plans.month_end import close_month
+from repcadence.plans.publishing import member_totals, publish_star
 from repcadence.plans.refresh import (
     refresh,
     refresh_calendar,
@@ -21,6 +22,7 @@ from repcadence.plans.refresh import (
     refresh_tiers,
     refresh_weekly,
 )
+from repcadence.plans.staffing import update_roster_and_goals
 from repcadence.schemas import (
     BOOKED_LINES,
     ENTERED_LINES,
@@ -34,9 +36,10 @@ from repcadence.schemas import (
     SOURCES_WITH_ENTRY_TIMES,
     TIER_COLUMNS,
     UNTIERED_MONTHLY_FACT,
+    TableSpec,
 )
 from repcadence.settings import Settings
-from repcadence.sources.tables import ParquetFolder, TablesAsOf, entered_before
+from repcadence.sources.tables import FilteredTables, ParquetFolder, TablesAsOf, entered_before
 from repcadence.sources.warehouse import Warehouse
 
 
@@ -187,3 +190,30 @@ def month_end_cycle(spark: SparkSession, folder: str) -> DataFrame:
         "corrected": close_month(warehouse, month.end, None, *feeds),
     }
     return union_all(rows.select(F.lit(name).alias("phase"), "*") for name, rows in phases.items())
+
+
+def roster_goal_update(
+    spark: SparkSession, folder: str, cutoff: date = date(2026, 1, 1)
+) -> DataFrame:
+    """Whose flags or tiers move when the hires, departures and goals since ``cutoff`` come in."""
+    sources, warehouse = _open(spark, folder)
+
+    def as_known_then(table: TableSpec, rows: DataFrame) -> DataFrame:
+        if table is ROSTER:
+            hired, left = F.col("hire_date"), F.col("termination_date")
+            employed = rows.where(hired.isNull() | (hired < cutoff))
+            return employed.withColumn("termination_date", F.when(left < cutoff, left))
+        return rows.where(F.col("month_start_date") < cutoff) if table is GOALS else rows
+
+    earlier = FilteredTables(sources, as_known_then)
+    loading.load_sources(earlier, warehouse, [ROSTER, GOALS])
+    refresh(earlier, warehouse)
+    return update_roster_and_goals(warehouse, sources.roster(), sources.delivered(GOALS))
+
+
+def star_schema_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh, publish the star with completed dimensions, and total the facts by each member."""
+    (sources, warehouse), star = _open(spark, folder), Warehouse.scratch(spark)
+    refresh(sources, warehouse)
+    publish_star(warehouse, star, sources)
+    return member_totals(star)

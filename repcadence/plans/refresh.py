@@ -22,12 +22,8 @@ from repcadence.plans.marks import (
     source_marks,
     weekly_marks,
 )
-from repcadence.plans.tiering import (
-    finished_months,
-    rep_status,
-    with_rep_status,
-    without_rep_status,
-)
+from repcadence.plans.rep_months import RepMonths, new_pairing
+from repcadence.plans.tiering import finished_months, stamped, without_rep_status
 from repcadence.schemas import (
     BOOKED_LINES,
     CALENDAR,
@@ -38,7 +34,7 @@ from repcadence.schemas import (
     QUOTES,
     ROSTER,
 )
-from repcadence.session import cached, staged
+from repcadence.session import cached
 from repcadence.settings import Settings, TierRules
 from repcadence.sources.tables import SourceTables
 from repcadence.sources.warehouse import Marks, StoredTable, Warehouse
@@ -96,8 +92,10 @@ def refresh_tiers(
     table = warehouse.table(MONTHLY_FACT)
     settings = published_settings(table)
     settings = replace(settings, tiers=rules or settings.tiers)
-    tiered = with_rep_status(table.read(), sources, settings.tiers)
-    table.replace(tiered, {**table.marks(), **monthly_marks(settings, tiered=True)})
+    rows, pairing = table.read(), new_pairing()
+    status = RepMonths(warehouse, sources, settings).replace(rows, pairing)
+    marks = {**table.marks(), **monthly_marks(settings, tiered=True), **pairing}
+    table.replace(stamped(rows, status), marks)
     return table.read()
 
 
@@ -143,10 +141,9 @@ def refresh(
     monthly_table = warehouse.table(MONTHLY_FACT)
     if is_due(monthly_table, basis(daily_table)):
         marks = {**run, **basis(daily_table), **monthly_marks(settings, tiered=True)}
-        calendar = settings.calendar
-        with (
-            cached(period_totals(daily_table.read(calendar), MONTH, calendar)) as totals,
-            staged(rep_status(totals, sources, settings)) as status,
-        ):
-            monthly_table.replace(finished_months(totals, status, calendar), marks)
+        calendar, pairing = settings.calendar, new_pairing()
+        rep_months = RepMonths(warehouse, sources, settings)
+        with cached(period_totals(daily_table.read(calendar), MONTH, calendar)) as totals:
+            status = rep_months.replace(rep_months.bookings_of(totals), pairing)
+            monthly_table.replace(finished_months(totals, status, calendar), {**marks, **pairing})
     return monthly_table.read()

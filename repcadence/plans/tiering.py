@@ -78,34 +78,22 @@ def tier_columns(rules: TierRules, trailing_prefix: str = "") -> dict[str, Colum
     return {"budget_tier": budget_tier("booked_sales_dollars", "goal_amount", rules), **trailing}
 
 
-def _judged(rep_months: DataFrame, sources: SourceTables, rules: TierRules) -> DataFrame:
-    tiers = (F.when(F.col("is_tiered"), t).alias(name) for name, t in tier_columns(rules).items())
-    return with_goal_and_tenure(rep_months, sources).select(*REP_MONTH, *_FLAGS, *tiers)
-
-
-def rep_status(totals: DataFrame, sources: SourceTables, settings: Settings) -> DataFrame:
-    """The two flags and three tiers per rep and month, from the reps' sparse monthly totals.
-
-    Only the bookings of rostered reps are spread over the calendar for this. Other reps have no
-    tiers, and are listed only in the months for which they have a goal.
-    """
-    calendar, rostered = settings.calendar, sources.roster().select("rep_id")
-    bookings = totals.select(*SERIES_KEY, MONTH.column, "booked_sales_dollars")
-    bookings = lookup_join(bookings, rostered, ["rep_id"], SERIES_KEY, "left_semi")
-    trailing = MONTHLY_LAYOUT.comparisons_in(TRAILING_BOOKED)
-    dense = densify(bookings, SERIES_KEY, MONTH, calendar, trailing)
-    books = rep_month_totals(dense, settings.tiers)
-    goals = sources.goals().where(MONTH.touches(calendar) & (F.dayofmonth(MONTH.column) == 1))
-    strangers = goals.join(rostered, "rep_id", "left_anti").select(*REP_MONTH)
-    return _judged(union_all([books, strangers]), sources, settings.tiers)
+def with_status(
+    rep_months: DataFrame, sources: SourceTables, rules: TierRules, trailing_prefix: str = ""
+) -> DataFrame:
+    """Add both flags and the tiers to rep-month totals; the prefix is as in ``tier_columns``."""
+    tiers = tier_columns(rules, trailing_prefix)
+    if_tiered = {name: F.when(F.col("is_tiered"), tier) for name, tier in tiers.items()}
+    return with_goal_and_tenure(rep_months, sources).withColumns(if_tiered)
 
 
 def finished_months(totals: DataFrame, status: DataFrame, calendar: DateRange) -> DataFrame:
-    """The monthly fact's rows for sparse ``totals``, given their ``rep_status`` as a written table.
+    """The monthly fact's rows for sparse ``totals``, given their reps' stored ``status``.
 
     The wide, dense rows are built once and never shuffled. A status that is too large to broadcast
     is joined to the sparse totals instead, as one map for each rep.
     """
+    status = status.select(*REP_MONTH, *STATUS_COLUMNS)
     if fits_broadcast(status):
         dense = densify_series(totals, MONTHLY_LAYOUT, calendar)
         return dense.join(F.broadcast(status), list(REP_MONTH), "left").fillna(0, _FLAGS)
@@ -117,10 +105,11 @@ def finished_months(totals: DataFrame, status: DataFrame, calendar: DateRange) -
 
 
 def stamped(rows: DataFrame, status: DataFrame, rep_ids: DataFrame | None = None) -> DataFrame:
-    """Copy each rep's ``status`` to monthly rows that have none.
+    """Give monthly rows their rep's ``status``.
 
     ``rep_ids`` may stand in for the rows when finding reps with very many series.
     """
+    rows, status = rows.drop(*STATUS_COLUMNS), status.select(*REP_MONTH, *STATUS_COLUMNS)
     return lookup_join(rows, status, REP_MONTH, SERIES_KEY, key_rows=rep_ids).fillna(0, _FLAGS)
 
 
@@ -132,8 +121,8 @@ def with_rep_status(
     ``monthly`` must hold all series of each rep and month that it holds. Repressed rows and those
     of unrostered reps keep their money and get null tiers. ``rep_ids`` is as in ``stamped``.
     """
-    status = _judged(rep_month_totals(monthly, rules), sources, rules)
-    return stamped(monthly.drop(*STATUS_COLUMNS), status, rep_ids)
+    status = with_status(rep_month_totals(monthly, rules), sources, rules)
+    return stamped(monthly, status, rep_ids)
 
 
 def without_rep_status(monthly: DataFrame) -> DataFrame:

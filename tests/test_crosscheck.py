@@ -33,6 +33,7 @@ SIZE_DEPENDENT = [
     "rep_month_tiers",
     "margin_leakage",
     "entitled_reports",
+    "roster_goal_update",
 ]
 
 
