@@ -1,111 +1,147 @@
-"""The wording from which the licence classifier learns, and against which it checks itself."""
+"""The wording from which the licence classifier learns, and against which it checks itself.
 
-# Common notices and the best-known sentences of each family of licences.
-NOTICES: dict[str, tuple[str, ...]] = {
-    "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Distributed under the terms of the MIT License.",
-        "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
-        " software and associated documentation files, to deal in the Software without restriction",
-    ),
-    "Apache": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Released under the Apache 2.0 License.",
-        "Distributed under the terms of the Apache License.",
-        "SPDX-License-Identifier: Apache-2.0",
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ),
+Square brackets mark the words of a notice that identify its licence, and which a text must hold in
+full. A notice without brackets must be there whole.
+"""
+
+from collections.abc import Iterable
+
+# The ways in which a notice applies a named licence. An ellipsis stands for another name.
+FRAMES = (
+    "Licensed under the {}.",
+    "This work is licensed under a {}.",
+    "Released under the {}.",
+    "Available under the {}.",
+    "Published under the {}.",
+    "Distributed under the terms of the {}.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of"
+    " the {} as published by its authors.",
+    "This Source Code Form is subject to the terms of the {}.",
+    "This file is subject to the {}.",
+    "Use of this source code is governed by a {} that can be found in the LICENSE file.",
+    "This file is covered by the {}.",
+    "Licensed under … or the {}.",
+    "Dual licensed under … and the {}.",
+    "SPDX-License-Identifier: {}",
+    "SPDX-License-Identifier: … OR {}",
+    "SPDX-License-Identifier: … AND {}",
+    "License: {}",
+)
+
+# The usual names of the licences of each family.
+NAMES = {
+    "MIT": ("[MIT]", "[MIT] License", "[Expat] License"),
+    "Apache": ("[Apache]-2.0", "[Apache] License 2.0", "[Apache Software License], Version 1.1"),
     "BSD": (
-        "Licensed under the BSD 3-Clause License.",
-        "Released under the BSD License.",
-        "Use of this source code is governed by a BSD-style license.",
-        "SPDX-License-Identifier: BSD-2-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are"
-        " permitted provided that the following conditions are met",
+        "[BSD]",
+        "[BSD]-style license",
+        "[BSD] 3-Clause License",
+        "[2-Clause BSD] License",
+        "[New BSD] License",
+        "[Simplified BSD] License",
     ),
     "GPL": (
-        "Licensed under the GNU General Public License.",
-        "Distributed under the terms of the GNU General Public License, version 2.",
-        "Released under the GNU GPL, version 3.",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of"
-        " the GNU General Public License as published by the Free Software Foundation",
+        "[GPL]",
+        "[GPL]-3.0-or-later",
+        "[GPLv3]",
+        "[GNU GPL], version 3",
+        "[GNU GPLv3]",
+        "[GNU General Public License]",
     ),
     "LGPL": (
-        "Licensed under the GNU Lesser General Public License.",
-        "Distributed under the terms of the GNU Lesser General Public License, version 2.1.",
-        "Released under the GNU LGPL, version 3.",
-        "SPDX-License-Identifier: LGPL-3.0-or-later",
-        "This library is free software; you can redistribute it and/or modify it under the terms of"
-        " the GNU Lesser General Public License as published by the Free Software Foundation",
+        "[LGPL]",
+        "[LGPL]-3.0-or-later",
+        "[LGPLv3]",
+        "[GNU LGPL], version 3",
+        "[GNU Lesser General Public License]",
+        "[GNU Library General Public License]",
     ),
     "AGPL": (
-        "Licensed under the GNU Affero General Public License.",
-        "Distributed under the terms of the GNU Affero General Public License, version 3.",
-        "Released under the GNU AGPL, version 3.",
-        "SPDX-License-Identifier: AGPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of"
-        " the GNU Affero General Public License as published by the Free Software Foundation",
-    ),
-    "MPL": (
-        "Licensed under the Mozilla Public License, version 2.0.",
-        "Released under the MPL 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    ),
-    "CC-BY": (
-        "Licensed under CC BY 4.0.",
-        "Available under CC BY 3.0.",
-        "SPDX-License-Identifier: CC-BY-4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "[AGPL]",
+        "[AGPL]-3.0-or-later",
+        "[AGPLv3]",
+        "[GNU AGPL], version 3",
+        "[GNU Affero General Public License]",
     ),
+    "MPL": ("[MPL]-2.0", "[Mozilla Public License], version 2.0"),
+    "CC-BY": ("[CC BY] 4.0", "[Creative Commons Attribution] 4.0 International License"),
     "CC-BY-SA": (
-        "Licensed under CC BY-SA 4.0.",
-        "Available under CC BY-SA 3.0.",
-        "SPDX-License-Identifier: CC-BY-SA-4.0",
-        "Text is available under the Creative Commons Attribution-ShareAlike License.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International"
-        " License.",
+        "[CC BY-SA] 4.0",
+        "[Creative Commons Attribution-ShareAlike] 4.0 International License",
+        "[Creative Commons Attribution-Share Alike] 3.0 License",
     ),
     "CC-BY-ND": (
-        "Licensed under CC BY-ND 4.0.",
-        "Available under CC BY-ND 3.0.",
-        "SPDX-License-Identifier: CC-BY-ND-4.0",
-        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International"
-        " License.",
+        "[CC BY-ND] 4.0",
+        "[Creative Commons Attribution-NoDerivatives] 4.0 International License",
+        "[Creative Commons Attribution-NoDerivs] 3.0 License",
     ),
     "CC-BY-NC": (
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under CC BY-NC-SA 4.0.",
-        "Licensed under CC BY-NC-ND 4.0.",
-        "Available under CC BY-NC 3.0.",
-        "SPDX-License-Identifier: CC-BY-NC-4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International"
-        " License.",
+        "[CC BY-NC] 4.0",
+        "[CC BY-NC-SA] 4.0",
+        "[CC BY-NC-ND] 4.0",
+        "[Creative Commons Attribution-NonCommercial] 4.0 International License",
+        "[Creative Commons Attribution-NonCommercial-ShareAlike] License",
+        "[Creative Commons Attribution-NonCommercial-NoDerivatives] License",
+    ),
+    "public-domain": ("[CC0]", "[CC0] 1.0 Universal", "[Unlicense]"),
+    "proprietary": (),
+}
+# Names that are everyday words too, and so need more of a notice around them.
+EVERYDAY_NAMES = ("mit", "apache", "expat")
+# Words after which a name is that of another licence, or of none.
+QUALIFIERS = (
+    "nc, sa, nd, noncommercial, non commercial, sharealike, share alike, noderivatives, noderivs,"
+    " no derivatives, compatible, incompatible"
+).split(", ")
+
+# The best-known sentences of the licences' own texts.
+WORDINGS = {
+    "MIT": (
+        "Permission is hereby granted, free of charge, [to any person obtaining a copy of this"
+        " software] and associated documentation files, to deal in the Software",
+    ),
+    "Apache": ("You may obtain a copy of the License at http://www.[apache.org/licenses]/LICENSE",),
+    "BSD": (
+        "[Redistribution and use in source and binary forms], with or without modification, are"
+        " permitted provided that the following conditions are met",
     ),
     "public-domain": (
-        "This work is dedicated to the public domain.",
-        "Released under CC0 1.0 Universal.",
-        "SPDX-License-Identifier: CC0-1.0",
-        "This is free and unencumbered software released into the public domain.",
+        "This work is [dedicated to the public domain].",
+        "[Placed in the public domain].",
+        "[Released into the public domain].",
+        "This is [free and unencumbered software]",
     ),
     "proprietary": (
         "All rights reserved.",
         "Proprietary and confidential.",
-        "Unauthorized copying of this file is strictly prohibited.",
-        "No part of this publication may be reproduced without prior written permission.",
+        "[Unauthorized copying] of this file is strictly prohibited.",
+        "[No part of this publication may be reproduced] without permission.",
     ),
 }
 
-# Sentences that share words with the notices, but grant nothing or name a licence of no family.
-LOOKALIKES: tuple[str, ...] = (
-    "Licensed under the Example Community License, version 1.0.",
-    "Released under the Harbour Source License.",
-    "Distributed under the terms of the Riverside Public License, version 2.",
+# Licences of no listed family, real and invented, which teach that a frame alone proves nothing.
+OTHER_NAMES = (
+    "[ISC]",
+    "[Zlib] License",
+    "[Artistic] License 2.0",
+    "[Boost Software License], Version 1.0",
+    "[Academic Free License]",
+    "[Microsoft Public License]",
+    "[European Union Public License], version 1.2",
+    "[Common Development and Distribution License]",
+    "[Nethack General Public License]",
+    "[GNU All-Permissive License]",
+    "[Open Data Commons Attribution License]",
+    "[Creative Commons Sampling Plus] 1.0 License",
+    "[LicenseRef-Custom]-1.0-or-later",
+    "[Example Community] 4.0 International License",
+    "[Harbour Source]-style license",
+    "[Riverside] 3-Clause License",
+)
+
+# Sentences that share words with the notices, but grant nothing.
+LOOKALIKES = (
     "This work is licensed under a separate agreement.",
-    "SPDX-License-Identifier: LicenseRef-Custom",
     "Version 2.0 was released under a new name, and version 3.0 is available now.",
     "You need a driving license to rent a car, and the bar is licensed until midnight.",
     "They studied software at MIT and later worked for the foundation.",
@@ -117,3 +153,12 @@ LOOKALIKES: tuple[str, ...] = (
     "Copying is prohibited in the exam, and the results are confidential.",
     "The source code and documentation were published by Mozilla.",
 )
+
+
+def framed(names: Iterable[str], frames: Iterable[str] = FRAMES) -> tuple[str, ...]:
+    """A notice for each name in each frame."""
+    return tuple(frame.format(name) for frame in frames for name in names)
+
+
+NOTICES = {family: framed(names) + WORDINGS.get(family, ()) for family, names in NAMES.items()}
+NON_NOTICES = framed(OTHER_NAMES) + LOOKALIKES

@@ -1,11 +1,13 @@
 """Finding licence notices with a paragraph classifier whose findings are checked against templates.
 
-A multinomial logistic regression over the words and word pairs of known notices gives each
-paragraph a probability for every family of licences and for ``UNKNOWN``: no licence, or one of no
-listed family. It learns from notices with words left out at random, from lookalike sentences and
-from a sample of the corpus's own paragraphs. A temperature and the level of the unknown class are
-then calibrated on examples that the fit did not see. A prediction is confirmed if the paragraph
-holds enough of the wording of one of the family's notices.
+A paragraph is read in overlapping windows of its sentences, so it may hold several licences. A
+multinomial logistic regression over words and word pairs gives each window a probability for every
+family of licences and for ``UNKNOWN``: no licence, or one of no listed family. It learns from the
+windows of known notices, of notices of other licences, and of a sample of the corpus.
+
+A second fit leaves out whole wordings and whole licences. On those, a temperature and the level of
+the unknown class are calibrated. A prediction is confirmed if the words around the window name the
+family, do not deny it, and hold enough of the wording of one of its notices.
 
 The scan is built-in column functions alone, and only its findings are shuffled. The model's size
 depends on the notices, not on the corpus.
@@ -21,54 +23,27 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repcadence.llm.licence_notices import LOOKALIKES, NOTICES
-from repcadence.llm.steps import keyed, saved_briefly, training_sample
+from repcadence.llm import licence_text as text
+from repcadence.llm.licence_notices import NON_NOTICES, NOTICES
+from repcadence.llm.licence_text import WINDOW_WORDS
+from repcadence.llm.steps import keyed, saved, saved_briefly, training_sample
+from repcadence.session import side_by_side
 
 UNKNOWN = "unknown"
 
-# Every line break ends a paragraph, except after 40 to 100 characters that stop within a sentence.
-_PARAGRAPH_BREAK = r"(?md)\n(?<!^.{39,99}[^.!?\s][ \r]{0,2}\n)"
-_VARIANTS = 24
-_BLANKS = 240
-_LEFT_OUT_PERCENT = 8
-_TEMPERATURES = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0)
-_UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
+_BLANKS = 400
+_TEMPERATURES = (0.35, 0.5, 0.7, 1.0, 1.4, 2.0)
+_UNKNOWN_SHIFTS = (-2.0, -1.5, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
 
 def _constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def _with_words(rows: DataFrame) -> DataFrame:
-    """Replace each ``paragraph`` by its ``words``: runs of letters and digits, in lower case."""
-    spelled_alike = F.replace(F.lower("paragraph"), F.lit("licenc"), F.lit("licens"))
-    words = F.regexp_extract_all(spelled_alike, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return rows.withColumn("words", words).drop("paragraph")
-
-
-def _ngrams(words: Column) -> Column:
-    following = F.slice(words, 2, F.size(words))
-    pairs = F.transform(following, lambda word, at: F.concat(words[at], F.lit(" "), word))
-    return F.concat(words, pairs)
-
-
-def _paragraphs(docs: DataFrame) -> DataFrame:
-    """The ``words`` of every paragraph of every text, with its ``key`` and first ``line``."""
-
-    def per_line(paragraph: Column) -> Column:
-        further_lines = F.regexp_count(paragraph, F.lit("\n"))
-        return F.array_prepend(F.array_repeat(F.lit(None).cast("string"), further_lines), paragraph)
-
-    lines = F.flatten(F.transform(F.split("row.text", _PARAGRAPH_BREAK), per_line))
-    numbered = keyed(docs).select("key", F.posexplode(lines).alias("line", "paragraph"))
-    return _with_words(numbered.dropna(subset="paragraph"))
-
-
-def _sentences(spark: SparkSession, by_family: Mapping[str, Sequence[str]]) -> DataFrame:
+def _parsed(spark: SparkSession, by_family: Mapping[str, Sequence[str]]) -> DataFrame:
     listed = F.explode(_constant(by_family, "map<string, array<string>>")).alias("family", "texts")
     rows = spark.range(1, numPartitions=1).select(listed)
-    rows = rows.select("family", F.explode("texts").alias("notice"))
-    return _with_words(rows.withColumn("paragraph", F.col("notice")))
+    return saved(text.parsed(rows.select("family", F.explode("texts").alias("notice"))))
 
 
 def _softmax(logits: Column) -> Column:
@@ -78,48 +53,60 @@ def _softmax(logits: Column) -> Column:
     return F.transform(logits, lambda own: 1 / odds_against(own))
 
 
-def _containment(template: Column, ngrams: Column) -> Column:
-    return F.size(F.array_intersect(template, ngrams)) / F.size(template)
+def _one_in_four(*by: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*by), F.lit(4)) == 0
 
 
-def _examples(docs: DataFrame, notices: Mapping[str, Sequence[str]], background: int) -> DataFrame:
-    """Labelled ``ngrams``, a quarter of them ``held_out``.
+def _notice_windows(notices: DataFrame) -> DataFrame:
+    """A window has its notice's ``family`` if it shows the name in use, and none if it misses it.
 
-    Paragraphs of the corpus are examples of the unknown class, unless they resemble a notice. So
-    are some blank ones, or an English corpus would teach that a lack of common words is a licence.
+    A wording is ``held_out`` for all licences at once, and an unlisted licence in all wordings. A
+    name that has only one notice cannot be, since nothing else would teach it.
     """
-    sentences = _sentences(docs.sparkSession, {**notices, UNKNOWN: LOOKALIKES})
-    ngrams = F.array_distinct(_ngrams(F.col("words"))).alias("ngrams")
-
-    def stays(_: Column, at: Column) -> Column:
-        return F.pmod(F.xxhash64("draw", at), F.lit(100)) >= _LEFT_OUT_PERCENT
-
-    variants = (
-        sentences.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(_VARIANTS))))
-        .withColumn("draw", F.xxhash64("notice", "variant"))
-        .withColumn("words", F.filter("words", stays))
-        .select("family", "draw", ngrams)
+    start, name_at, name_words = F.col("start"), F.col("name_at"), F.size("name")
+    shown = F.least(start + WINDOW_WORDS, name_at + name_words) - F.greatest(start, name_at)
+    in_use = F.size("window") >= F.least(name_words + 1, F.size("words"), F.lit(WINDOW_WORDS))
+    family = (
+        F.when((shown <= 0) | (F.col("family") == UNKNOWN), UNKNOWN)
+        .when(in_use & (shown == F.least(name_words, F.lit(WINDOW_WORDS))), F.col("family"))
+        .alias("family")
     )
-    wordings = [row.ngrams for row in sentences.select(ngrams).collect()]
-    resembles = F.exists(
-        _constant(wordings, "array<array<string>>"),
-        lambda wording: _containment(wording, F.col("ngrams")) >= 0.4,
+    unseen = _one_in_four(F.slice("words", 1, name_at))
+    unseen |= (F.col("family") == UNKNOWN) & _one_in_four("name")
+    return (
+        notices.join(F.broadcast(notices.groupBy("name").count()), "name")
+        .withColumn("start", F.explode(F.sequence(F.lit(1 - WINDOW_WORDS), F.size("words") - 1)))
+        .withColumn("window", text.window_at("words", start))
+        .select(family, "window", (unseen & (F.col("count") > 1)).alias("held_out"))
+        .dropna()
+        .groupBy("family", "window")
+        .agg(F.bool_and("held_out").alias("held_out"))
     )
-    ordinary = (
-        _paragraphs(training_sample(docs.select("doc_id", "text"), background // 4, "text"))
-        .select(F.lit(UNKNOWN).alias("family"), F.xxhash64("key", "line").alias("draw"), ngrams)
-        .orderBy("draw")
-        .limit(background)
-        .where(~resembles)
+
+
+def _ordinary_windows(docs: DataFrame, notices: DataFrame, count: int) -> DataFrame:
+    """Windows of the unknown class: the starts of some of the corpus's sentences, and blank ones.
+
+    Without the blanks, an English corpus would teach that a lack of common words is a licence.
+    """
+    uses = notices.select(text.spaced(text.name_in_place())).distinct().collect()
+    sampled = (
+        text.sentences_of(training_sample(docs.select("doc_id", "text"), count // 4, "text"))
+        .orderBy(F.xxhash64("key", "line", "words"))
+        .limit(count)
+        .where(~text.spaced("words").rlike("|".join(use for (use,) in uses)))
+        .select(F.slice("words", 1, WINDOW_WORDS).alias("window"), _one_in_four("words"))
     )
-    blanks = docs.sparkSession.range(_BLANKS, numPartitions=1)
-    examples = variants.union(ordinary).union(blanks.select(F.lit(UNKNOWN), "id", F.array()))
-    return examples.withColumn("held_out", F.pmod("draw", F.lit(4)) == 0)
+    blanks = docs.sparkSession.range(_BLANKS, numPartitions=1).select(F.array(), _one_in_four("id"))
+    return sampled.union(blanks).select(F.lit(UNKNOWN), "*")
 
 
 @dataclass(frozen=True)
 class LicenceClassifier:
-    """``weights`` has one number per class for each n-gram: for ``UNKNOWN``, then each family."""
+    """``weights`` has one number per class for each n-gram: for ``UNKNOWN``, then each family.
+
+    Frequent n-grams come first, since Spark searches a map from its start.
+    """
 
     notices: Mapping[str, Sequence[str]]
     weights: Mapping[str, Sequence[float]]
@@ -130,47 +117,58 @@ class LicenceClassifier:
         cls,
         docs: DataFrame,
         notices: Mapping[str, Sequence[str]] = NOTICES,
-        background_paragraphs: int = 2_000,
+        background_sentences: int = 2_000,
     ) -> "LicenceClassifier":
-        """Learn the families of ``notices`` against at most that many paragraphs of ``docs``."""
-        label = F.array_position(F.lit([UNKNOWN, *notices]), F.col("family")) - 1
-        labelled = _examples(docs, notices, background_paragraphs).withColumn("label", label)
-        sentences = _sentences(docs.sparkSession, {**notices, UNKNOWN: LOOKALIKES})
-        known = sentences.select(F.explode(_ngrams(F.col("words"))).alias("ngram"))
-        with saved_briefly(labelled.repartition(1).sortWithinPartitions("draw")) as examples:
-            # Frequent n-grams come first, since Spark searches a map from its start.
-            uses = examples.select(F.explode("ngrams").alias("ngram")).union(known)
-            uses = uses.join(F.broadcast(known), "ngram", "left_semi").groupBy("ngram").count()
+        """Learn the families of ``notices`` against at most that many sentences of ``docs``.
+
+        An empty table is enough, since the notices bring their own counterexamples.
+        """
+        spark = docs.sparkSession
+        known = _parsed(spark, {**notices, UNKNOWN: NON_NOTICES})
+        listed = known.where(F.col("family") != UNKNOWN)
+        ordinary = _ordinary_windows(docs, listed, background_sentences)
+        label = (F.array_position(F.lit([UNKNOWN, *notices]), F.col("family")) - 1).alias("label")
+        ngrams = text.ngrams_of(F.col("window")).alias("ngrams")
+        labelled = _notice_windows(known).union(ordinary).select(label, ngrams, "held_out")
+        wanted = known.select(F.explode(text.ngrams_of(F.col("words"))).alias("ngram"))
+        with saved_briefly(labelled.repartition(1).sortWithinPartitions(labelled.columns)) as rows:
+            uses = rows.select(F.explode("ngrams").alias("ngram"))
+            uses = uses.join(F.broadcast(wanted), "ngram", "left_semi").groupBy("ngram").count()
             vocabulary = [ngram for _, ngram in sorted((-n, ngram) for ngram, n in uses.collect())]
             sparse = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features")
-            regression = LogisticRegression(
-                family="multinomial", regParam=3e-4, standardization=False, maxIter=40, tol=1e-4
-            ).fit(sparse.transform(examples.where(~F.col("held_out"))))
-            weights = dict(zip(vocabulary, regression.coefficientMatrix.toArray().T.tolist()))
-            fitted = cls(notices, weights, regression.interceptVector.toArray().tolist())
-            return fitted._calibrated(examples.where("held_out"))
 
-    def _known(self, ngrams: Column) -> Column:
-        return F.array_distinct(F.filter(ngrams, lambda ngram: ngram.isin(list(self.weights))))
+            def fitted(examples: DataFrame) -> "LicenceClassifier":
+                regression = LogisticRegression(
+                    family="multinomial", regParam=3e-5, standardization=False, maxIter=40, tol=1e-4
+                ).fit(sparse.transform(examples))
+                weights = dict(zip(vocabulary, regression.coefficientMatrix.toArray().T.tolist()))
+                return cls(notices, weights, regression.interceptVector.toArray().tolist())
+
+            whole, blinded = side_by_side(spark, fitted, [rows, rows.where(~F.col("held_out"))])
+            return whole._calibrated(*blinded._best_calibration(rows.where("held_out")))
 
-    def _logits(self, known: Column) -> Column:
+    def _logits(self, ngrams: Column) -> Column:
         weights = _constant(self.weights, "map<string, array<double>>")
         return F.aggregate(
-            known,
+            F.filter(ngrams, lambda ngram: ngram.isin(list(self.weights))),
             _constant(self.intercepts, "array<double>"),
             lambda total, ngram: F.zip_with(total, weights[ngram], lambda a, b: a + b),
         )
 
-    def _calibrated(self, held_out: DataFrame) -> "LicenceClassifier":
-        """Take the temperature and the shift of the unknown class with the least log loss."""
+    def _best_calibration(self, held_out: DataFrame) -> Sequence[float]:
+        """The temperature and the shift of the unknown class with the least log loss."""
         grid = _constant(list(product(_TEMPERATURES, _UNKNOWN_SHIFTS)), "array<array<double>>")
-        logits = self._logits(self._known(F.col("ngrams"))).alias("logits")
+        logits = self._logits(F.col("ngrams")).alias("logits")
         trials = held_out.select("label", logits).withColumn("setting", F.explode(grid))
         heat, shift = F.col("setting")[0], F.col("setting")[1]
-        adjusted = F.transform("logits", lambda x, at: (x + shift * (at == 0).cast("int")) / heat)
-        loss = -F.log(_softmax(F.col("adjusted"))[F.col("label").cast("int")] + 1e-12)
-        losses = trials.withColumn("adjusted", adjusted).groupBy("setting").agg(F.avg(loss))
-        _, (heat, shift) = min((loss, setting) for setting, loss in losses.collect())
+        shifted = F.transform("logits", lambda x, at: x + shift * (at == 0).cast("int"))
+        odds = F.transform(shifted, lambda logit: F.exp(logit / heat))
+        all_odds = F.aggregate("odds", F.lit(0.0), lambda total, each: total + each)
+        loss = F.log(all_odds / F.get("odds", F.col("label").cast("int")))
+        losses = trials.withColumn("odds", odds).groupBy("setting").agg(F.avg(loss))
+        return min((loss, setting) for setting, loss in losses.collect())[1]
+
+    def _calibrated(self, heat: float, shift: float) -> "LicenceClassifier":
         unknown, *families = self.intercepts
         return replace(
             self,
@@ -178,8 +176,23 @@ class LicenceClassifier:
             intercepts=[x / heat for x in (unknown + shift, *families)],
         )
 
-    def _findings(self, docs: DataFrame, least_probability: float) -> DataFrame:
-        """The likely family of each paragraph that has one, and the closest of its notices."""
+    def cue_words(self) -> list[str]:
+        """Words of which a window must hold one for any family to be likelier than ``UNKNOWN``.
+
+        A family's weakest n-grams cannot lift it that far even if they fill the window. Each of the
+        others is stood for by its rarer word.
+        """
+        rank, cues = {ngram: at for at, ngram in enumerate(self.weights)}, set()
+        for family in range(1, len(self.intercepts)):
+            gains = sorted((max(row[family] - row[0], 0), n) for n, row in self.weights.items())
+            for at, (_, ngram) in enumerate(gains):
+                fullest = gains[max(at - 2 * (WINDOW_WORDS - 1), 0) : at + 1]
+                if self.intercepts[family] + sum(gain for gain, _ in fullest) > self.intercepts[0]:
+                    cues.add(max(ngram.split(), key=rank.get))
+        return sorted(cues)
+
+    def predictions(self, docs: DataFrame, least_probability: float = 0.5) -> DataFrame:
+        """The likely ``family`` and its ``probability`` for each ``window`` that has one."""
         classified = F.arrays_zip(
             F.lit([UNKNOWN, *self.notices]).alias("family"),
             _softmax(F.col("logits")).alias("probability"),
@@ -189,55 +202,62 @@ class LicenceClassifier:
             return (each.family != UNKNOWN) & (each.probability >= least_probability)
 
         some_family_leads = F.array_max("logits") > F.col("logits")[0]
-        predicted = (
-            _paragraphs(docs)
-            .select("key", "line", self._known(_ngrams(F.col("words"))).alias("ngrams"))
-            .withColumn("logits", self._logits(F.col("ngrams")))
-            .select("*", F.inline(F.when(some_family_leads, F.filter(classified, likely))))
-        )
-        wording = F.array_distinct(_ngrams(F.col("words"))).alias("wording")
-        templates = _sentences(docs.sparkSession, self.notices).select("family", "notice", wording)
-        similarity = _containment(F.col("wording"), F.col("ngrams")).alias("similarity")
         return (
-            predicted.join(F.broadcast(templates), "family")
-            .groupBy("key", "line", "family", "probability")
-            .agg(F.max(F.struct(similarity, "notice")).alias("closest"))
-            .select("key", "line", "family", "probability", "closest.*")
+            text.sentences_of(docs)
+            .select("key", "line", F.inline(text.windows_with(F.col("words"), self.cue_words())))
+            .withColumn("logits", self._logits(text.ngrams_of(F.col("window"))))
+            .select("*", F.inline(F.when(some_family_leads, F.filter(classified, likely))))
         )
 
     def scan(
-        self, docs: DataFrame, least_probability: float = 0.5, least_similarity: float = 0.6
+        self, docs: DataFrame, least_probability: float = 0.5, least_similarity: float = 0.65
     ) -> DataFrame:
         """Each row's ``doc_id``, its confirmed ``families``, the likeliest ``licence`` among them
         and its ``probability``, and all ``findings``.
 
-        A paragraph is a line, or the lines over which a sentence was wrapped, as in the header of a
-        source file. A finding has its first ``line`` from 0, ``family``, ``probability``, the
-        closest ``notice``, the share of that notice's n-grams in the paragraph as ``similarity``,
-        and whether that ``confirmed`` it. Without a confirmed finding, as for a null or empty text,
-        the licence is ``UNKNOWN`` and the probability null. A tie goes to the family last by name.
-        Null and repeated ids and repeated rows pass through, and other columns are ignored.
+        A paragraph is a line, along with the following ones for as long as no sentence ends with
+        them. A finding has its paragraph's first ``line`` from 0, ``family``, ``probability``, the
+        closest ``notice``, the ``similarity`` to that, and whether it is ``confirmed``. Unconfirmed
+        ones are listed only for paragraphs that have no other.
+
+        A text of any length is read whole. Without a confirmed finding, as for a null or empty
+        text, the licence is ``UNKNOWN`` and the probability null. A tie goes to the family last by
+        name. Null and repeated ids and repeated rows pass through, other columns are ignored, and
+        an empty table stays empty.
         """
-        confirmed = F.col("similarity") >= least_similarity
+        templates = text.templates_of(_parsed(docs.sparkSession, self.notices))
+        compared = text.with_closest_template(self.predictions(docs, least_probability), templates)
+        similarity = F.col("closest.similarity")
         finding = F.struct(
-            "line", "family", "probability", "notice", "similarity", confirmed.alias("confirmed")
+            "line",
+            "family",
+            "probability",
+            F.when(similarity > 0, F.col("closest.notice")).alias("notice"),
+            similarity.alias("similarity"),
+            (similarity >= least_similarity).alias("confirmed"),
         )
+        strength = F.struct(finding["confirmed"], "probability", "closest")
+        confirmed = F.filter("findings", lambda each: each.confirmed)
+        listed = F.when(F.size(confirmed) > 0, confirmed).otherwise(F.col("findings"))
         found = (
-            self._findings(docs, least_probability)
+            compared.groupBy("key", "line", "family")
+            .agg(F.max_by(finding, strength).alias("finding"))
+            .groupBy("key", "line")
+            .agg(F.collect_list("finding").alias("findings"))
             .groupBy("key")
-            .agg(
-                F.max(F.when(confirmed, F.struct("probability", "family"))).alias("best"),
-                F.array_sort(F.collect_set(F.when(confirmed, F.col("family")))).alias("families"),
-                F.array_sort(F.collect_list(finding)).alias("findings"),
-            )
+            .agg(F.array_sort(F.flatten(F.collect_list(listed))).alias("findings"))
         )
+        likelihoods = (confirmed[name].alias(name) for name in ("probability", "family"))
+        best = F.array_max(F.arrays_zip(*likelihoods))
         return (
             keyed(docs)
             .join(found, "key", "left")
+            .withColumn("findings", F.coalesce("findings", F.array()))
             .select(
                 "key.doc_id",
-                F.coalesce("best.family", F.lit(UNKNOWN)).alias("licence"),
-                "best.probability",
-                *(F.coalesce(name, F.array()).alias(name) for name in ("families", "findings")),
+                F.coalesce(best.family, F.lit(UNKNOWN)).alias("licence"),
+                best.probability.alias("probability"),
+                F.array_sort(F.array_distinct(confirmed.family)).alias("families"),
+                "findings",
             )
         )

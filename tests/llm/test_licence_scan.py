@@ -1,8 +1,13 @@
 """The licence scan on wordings that it did not learn from. Owners and notices are made up."""
 
+import re
+import textwrap
+from collections import Counter
+
+import numpy as np
 import pytest
 
-from repcadence.llm.licence_notices import NOTICES
+from repcadence.llm.licence_notices import FRAMES, NAMES, NOTICES, framed
 from repcadence.llm.licence_scan import UNKNOWN, LicenceClassifier
 from tests.comparing import tuples
 from tests.llm.samples import ODD_TEXTS, documents, prose
@@ -21,6 +26,21 @@ UNSEEN = {
     "She renewed her fishing license under the new rules.": UNKNOWN,
     "The Apache helicopter was shown to the general public at MIT.": UNKNOWN,
     "All tables are reserved for the human rights conference.": UNKNOWN,
+    "SPDX-License-Identifier: GPL-2.0-only": "GPL",
+    "SPDX-License-Identifier: LGPL-2.1-only": "LGPL",
+    "License: MIT": "MIT",
+    "Our fonts are offered under the Apache licence.": "Apache",
+    "This is a story of the sea. It was told by a sailor. All rights reserved.": "proprietary",
+    "Do not remove this line: licensed under the MIT License": "MIT",
+    "Licensed under the Eclipse Public License, version 2.0.": UNKNOWN,
+    "Licensed under the GNU Free Documentation License.": UNKNOWN,
+    "Released under a GPL-compatible license.": UNKNOWN,
+    "This code is not licensed under the MIT License.": UNKNOWN,
+    "It isn't released under the terms of the MIT License or the GNU GPL.": UNKNOWN,
+    "The tool is no longer available under the Apache License.": UNKNOWN,
+    "None of these photos is licensed under CC BY 4.0.": UNKNOWN,
+    "He studied under MIT professors, and his fees were covered by MIT grants.": UNKNOWN,
+    "The fort came under Apache attack.": UNKNOWN,
 }
 
 
@@ -66,6 +86,56 @@ def test_a_notice_that_is_wrapped_over_lines_is_read_whole(spark, classifier, li
     ]
 
 
+def families_in(spark, classifier, texts):
+    scanned = classifier.scan(documents(spark, texts))
+    return [families for _, families in tuples(scanned, "doc_id", "families")]
+
+
+def test_a_notice_is_found_at_any_width(spark, classifier):
+    notice = f"{prose(1, 30)} is distributed under the GNU Lesser General Public License."
+    texts = [textwrap.fill(notice, width, break_long_words=False) for width in range(1, 200, 3)]
+    texts += [textwrap.indent(text, "// ").replace("\n", " " * 150 + "*\n") for text in texts]
+    assert families_in(spark, classifier, texts) == [["LGPL"]] * len(texts)
+
+
+def test_one_paragraph_may_hold_several_licences(spark, classifier):
+    texts = [
+        "Released under the MIT License. Licensed under the Apache License, Version 2.0.",
+        "Released under the MIT License Licensed under the Apache License, Version 2.0",
+        "SPDX-License-Identifier: MIT OR Apache-2.0",
+        "Licensed under the Apache License, Version 2.0, or the MIT License, at your option.",
+        "Not licensed under the GPL, but under the MIT License; art under the Apache License.",
+    ]
+    assert families_in(spark, classifier, texts) == [["Apache", "MIT"]] * len(texts)
+
+
+def test_wordings_and_whole_families_that_were_left_out(spark):
+    absent, unseen = ("LGPL", "MPL", "CC-BY-SA", "CC-BY-NC"), FRAMES[1:5]
+    frames = [frame for frame in FRAMES if frame not in unseen]
+    taught = {f: framed(names, frames) for f, names in NAMES.items() if names and f not in absent}
+    cases = {notice: [family] for family in taught for notice in framed(NAMES[family], unseen)}
+    cases |= {notice: [] for family in absent for notice in NOTICES[family]}
+    found = families_in(spark, LicenceClassifier.fit(documents(spark, []), taught), list(cases))
+    assert not [notice for notice, own in zip(cases, found) if own not in ([], cases[notice])]
+    assert sum(map(len, found)) >= 0.9 * sum(map(len, cases.values()))
+
+
+def test_probabilities_equal_those_of_scoring_every_window(spark, classifier):
+    texts = [*UNSEEN, *(f"{prose(1, 9)} {notices[-1]}" for notices in NOTICES.values())]
+    expected = Counter()
+    for doc_id, text in enumerate(texts):
+        for sentence in re.split(r"[.!?]\s", text.lower().replace("licenc", "licens")):
+            words = [w for w in re.findall("cc0|[a-z]+", sentence) if w not in ("the", "a", "an")]
+            for window in (words[max(start, 0) : start + 8] for start in range(-7, len(words))):
+                ngrams = {*window, *map(" ".join, zip(window, window[1:]))} & {*classifier.weights}
+                terms = [classifier.intercepts, *map(classifier.weights.get, ngrams)]
+                odds = np.exp(np.sum(terms, axis=0))
+                for family, chance in zip(NOTICES, odds[1:] / odds.sum()):
+                    expected[doc_id, family, round(chance, 6)] += chance >= 0.5
+    found = classifier.predictions(documents(spark, texts)).collect()
+    assert Counter((f.key.doc_id, f.family, round(f.probability, 6)) for f in found) == expected
+
+
 def test_odd_rows_pass_through_without_python(spark, classifier):
     notices = [(doc_id, "All rights reserved.") for doc_id in (9, 9, None)]
     scanned = classifier.scan(documents(spark, [*ODD_TEXTS, *notices]))
