@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from repcadence.llm import tallies, varints
-from repcadence.llm.steps import saved, saved_briefly
+from repcadence.llm.blocks import in_blocks
+from repcadence.llm.steps import keyed, saved, saved_briefly
 from repcadence.llm.tallies import PARCELS, Tally
 from repcadence.llm.words import word_hashes
 from repcadence.sources.folders import Folder
@@ -87,13 +88,13 @@ def _frequent_words(texts: DataFrame, shards: int) -> DataFrame:
         return tallies.counted(words[:, None], shards)
 
     def most_frequent(parcels: pa.Table) -> pa.Table:
-        counts = pd.Series(tallies.amounts_of(parcels)[:, 0].astype(np.int64))
-        totals = counts.groupby(tallies.keys_of(parcels)[:, 0].astype(np.int64)).sum()
-        top = totals.nlargest(MOST_SHORT_CODES // shards + 1)
+        words, counts = tallies.keys_of(parcels), tallies.amounts_of(parcels)
+        totals = pd.Series(counts[:, 0].astype(np.int64), words[:, 0].astype(np.int64))
+        top = totals.nlargest((MOST_SHORT_CODES // shards + 1) * len(parcels))
         return pa.table({"word": top.index.to_numpy(), "count": top.to_numpy()})
 
-    parcels = tallies.map_blocks(texts, count, PARCELS)
-    leaders = parcels.groupBy("shard").applyInArrow(most_frequent, "word long, count long")
+    totals = tallies.totalled(tallies.map_blocks(texts, count, PARCELS), shards)
+    leaders = tallies.map_blocks(totals, most_frequent, "word long, count long")
     return saved(leaders.orderBy(F.desc("count"), "word").limit(MOST_SHORT_CODES))
 
 
@@ -235,7 +236,8 @@ class KatzModel:
 
         ``score`` is the log10 probability of the text's ``n_tokens`` tokens, of which ``n_known``
         occur in the training texts. ``unigram_score`` is the same under add-one word frequencies,
-        a baseline that knows no context. A null or empty text has one token, the end mark.
+        a baseline that knows no context. A null or empty text has one token, the end mark, and a
+        long one is scored whole. Equal texts tie, and an empty table stays empty.
         ``per_token`` adds the terms of the score as ``token_scores``.
         """
         corpus, order = self.corpus, len(self.tables)
@@ -257,15 +259,18 @@ class KatzModel:
             }
             if per_token:
                 sums["token_scores"] = np.split(terms, starts[1:])
-            return pa.table({"doc_id": rows["doc_id"], "n_tokens": rows["n_tokens"], **sums})
-
-        parts = tallies.parts_for(docs, tallies.text_bytes(docs))
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("block")
-        blocks = _coded(docs.select(block, "doc_id", "text"), self.frequent_words)
-        schema = StructType([blocks.schema["doc_id"], *StructType.fromDDL(_SCORES)])
-        if per_token:
-            schema.add("token_scores", ArrayType(DoubleType()))
-        return tallies.look_up(blocks, self.tables, ngrams, scores, schema)
+            return pa.table({"key": rows["key"], "n_tokens": rows["n_tokens"], **sums})
+
+        def score_blocks(texts: DataFrame, _: int) -> DataFrame:
+            schema = StructType([texts.schema["key"], *StructType.fromDDL(_SCORES)])
+            if per_token:
+                schema.add("token_scores", ArrayType(DoubleType()))
+            blocks = _coded(texts, self.frequent_words)
+            return tallies.look_up(blocks, self.tables, ngrams, scores, schema)
+
+        texts = keyed(docs.select("doc_id", "text")).select("key", "row.text")
+        scored = in_blocks(texts, score_blocks)
+        return scored.select("key.doc_id", *scored.drop("key").columns)
 
     def save(self, path: str) -> None:
         """Store the model in a new folder. Its description is written last, when all is there."""

@@ -6,18 +6,22 @@ belong to one *shard* of the table as a single row, a *parcel*. Keys go to shard
 whole key and occur once per block, so a phrase that is in every document is no hotter than the
 number of blocks. Blocks and shards have a bounded size; their number grows with the corpus.
 
+With very many of both, a parcel from every block to every shard would be too many. Parcels then go
+through a square grid of *relays*, each of which totals for some blocks and some shards. No task
+sends or receives more parcels for one block than the side of that square.
+
 Keys and amounts are matrices of unsigned 64-bit integers with one row for each entry.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +30,13 @@ from repcadence.llm.words import combined
 
 # The text that a task holds at once. Its working arrays take about thirty times as much.
 BLOCK_BYTES = 6 << 20
+# With more shards than that, parcels go through relays. It changes the route, never a total.
+MOST_DIRECT_SHARDS = 1 << 14
 PARCELS = "shard long, entries long, keys binary, amounts binary"
+_QUESTIONS = "shard long, entries long, keys binary, tally long, block long"
+_ANSWERS = "shard long, entries long, tally long, block long, amounts binary"
+
+Totals = Callable[[int, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -38,14 +48,25 @@ class Tally:
     width: int = 1
 
 
+def row_bytes() -> Column:
+    """The size of a text, with a little for its row so that empty ones count too."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + 32
+
+
 def text_bytes(docs: DataFrame) -> int:
-    """The size of the texts, with a little for each row so that empty ones count too."""
-    return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 32)).first()[0] or 0
+    return docs.agg(F.sum(row_bytes())).first()[0] or 0
 
 
 def parts_for(docs: DataFrame, size: int) -> int:
     """The number of blocks or shards for ``size`` bytes of text; enough to use every core."""
-    return max(math.ceil(size / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+    parts = max(math.ceil(size / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+    return parts if parts <= MOST_DIRECT_SHARDS else (math.isqrt(parts - 1) + 1) ** 2
+
+
+def _first_hop(shards: int) -> int:
+    """The shards, or else the columns of relays, to which a block addresses its parcels."""
+    side = math.isqrt(shards)
+    return side if shards > MOST_DIRECT_SHARDS and side * side == shards else shards
 
 
 def map_blocks(
@@ -126,7 +147,7 @@ def amounts_of(parcels: pa.Table) -> np.ndarray:
     return _matrix(parcels, "amounts")
 
 
-def to_parcels(keys: np.ndarray, amounts: np.ndarray, shards: int, least: int = 0) -> pa.Table:
+def _parcels(keys: np.ndarray, amounts: np.ndarray, shards: int, least: int = 0) -> pa.Table:
     """Total the amounts by key, leaving out the keys whose first total is under ``least``."""
     distinct = _DistinctKeys(keys, shards)
     totals = distinct.totals(amounts)
@@ -136,6 +157,11 @@ def to_parcels(keys: np.ndarray, amounts: np.ndarray, shards: int, least: int =
     return parcels.append_column("amounts", cells)
 
 
+def to_parcels(keys: np.ndarray, amounts: np.ndarray, shards: int) -> pa.Table:
+    """A block's totals by key, ready to be ``totalled`` in a table of that many shards."""
+    return _parcels(keys, amounts, _first_hop(shards))
+
+
 def counted(keys: np.ndarray, shards: int, width: int = 1) -> pa.Table:
     """Parcels whose first amount is the number of times that a key occurs; others are zero."""
     one = np.eye(1, width, dtype=np.uint64)
@@ -145,35 +171,22 @@ def counted(keys: np.ndarray, shards: int, width: int = 1) -> pa.Table:
 def totalled(parcels: DataFrame, shards: int, least: int = 0) -> DataFrame:
     """Add up the parcels of each shard, leaving out keys whose first total is under ``least``."""
 
-    def total(shard: pa.Table) -> pa.Table:
-        return to_parcels(keys_of(shard), amounts_of(shard), shards, least)
+    def total(groups: GroupedData, least: int) -> DataFrame:
+        def of_group(group: pa.Table) -> pa.Table:
+            return _parcels(keys_of(group), amounts_of(group), shards, least)
 
-    return parcels.groupBy("shard").applyInArrow(total, PARCELS)
+        return groups.applyInArrow(of_group, PARCELS)
 
+    if (side := _first_hop(shards)) < shards:
+        row = F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(side))
+        relays = parcels.withColumn("relay", row * side + F.col("shard") % side)
+        parcels = total(relays.groupBy("relay"), 0)
+    return total(parcels.groupBy("shard"), least)
 
-def look_up(
-    blocks: DataFrame,
-    tallies: Sequence[Tally],
-    ask: Callable[[pa.Table], Sequence[np.ndarray]],
-    finish: Callable[[pa.Table, Callable[[int, np.ndarray], np.ndarray]], pa.Table],
-    schema: StructType | str,
-) -> DataFrame:
-    """Join totals to the rows of each ``block``, moving every distinct key once per block.
 
-    ``ask(rows)`` gives a key matrix for each tally. ``finish(rows, totals)`` makes the block's
-    result, where ``totals(number, keys)`` has a row of that tally's totals for each of the same
-    keys, in any order. A key that a tally lacks has totals of zero.
-    """
-    shards, widths = [tally.shards for tally in tallies], [tally.width for tally in tallies]
-
-    def questions(block: tuple, rows: pa.Table) -> pa.Table:
-        asked = []
-        for number, keys in enumerate(ask(rows)):
-            distinct = _DistinctKeys(keys, shards[number])
-            parcels = _key_parcels(distinct.keys, distinct.shard)
-            parcels = parcels.append_column("tally", [np.full(len(parcels), number)])
-            asked.append(parcels.append_column("block", [np.full(len(parcels), block[0].as_py())]))
-        return pa.concat_tables(asked)
+def _answered(tallies: Sequence[Tally], questions: DataFrame) -> DataFrame:
+    """Replace the keys of parcels for single shards by their totals."""
+    widths = [tally.width for tally in tallies]
 
     def answers(asked: pa.Table, stored: pa.Table) -> pa.Table:
         entries = asked["entries"].to_numpy()
@@ -184,25 +197,87 @@ def look_up(
             totals = amounts_of(stored).take(at, axis=0) * (at >= 0)[:, None]
         return asked.drop_columns("keys").append_column("amounts", _cells(totals, entries))
 
-    def finished(rows: pa.Table, answered: pa.Table) -> pa.Table:
-        def totals(number: int, keys: np.ndarray) -> np.ndarray:
-            if not len(keys):
-                return np.zeros((0, widths[number]), np.uint64)
-            own = answered.filter(answered["tally"].to_numpy() == number).sort_by("shard")
-            return _DistinctKeys(keys, shards[number]).spread(amounts_of(own))
-
-        return finish(rows, totals)
-
     numbered = (
         tally.parcels.withColumn("tally", F.lit(number).cast("long"))
         for number, tally in enumerate(tallies)
     )
-    stored = reduce(DataFrame.unionByName, numbered)
-    answered = (
-        blocks.groupBy("block")
-        .applyInArrow(questions, "shard long, entries long, keys binary, tally long, block long")
-        .groupBy("tally", "shard")
-        .cogroup(stored.groupBy("tally", "shard"))
-        .applyInArrow(answers, "shard long, entries long, tally long, block long, amounts binary")
-    )
-    return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(finished, schema)
+    stored = reduce(DataFrame.unionByName, numbered).groupBy("tally", "shard")
+    return questions.groupBy("tally", "shard").cogroup(stored).applyInArrow(answers, _ANSWERS)
+
+
+def _relayed(tallies: Sequence[Tally], questions: DataFrame) -> DataFrame:
+    """The same for parcels to relays, each of which looks up its blocks' keys as one block."""
+
+    def ask(parcels: pa.Table) -> list[tuple[int, np.ndarray]]:
+        return [(parcels["tally"][0].as_py(), keys_of(parcels))]
+
+    def finish(parcels: pa.Table, totals: Totals) -> pa.Table:
+        cells = _cells(totals(*ask(parcels)[0]), parcels["entries"].to_numpy())
+        addressed = parcels.select(["shard", "entries", "tally", "asker"])
+        return addressed.rename_columns({"asker": "block"}).append_column("amounts", cells)
+
+    side = max(_first_hop(tally.shards) for tally in tallies)
+    relay = (F.col("tally") * side + F.col("shard")) * side + F.col("block") % side
+    relays = questions.withColumns({"asker": F.col("block"), "block": relay})
+    route = _Route(tallies, [tally.shards for tally in tallies], _answered)
+    return route.exchange(relays, ask, finish, _ANSWERS)
+
+
+@dataclass(frozen=True)
+class _Route:
+    """A tally's keys go to one of its ``addresses``, where ``answer`` finds their totals."""
+
+    tallies: Sequence[Tally]
+    addresses: Sequence[int]
+    answer: Callable[[Sequence[Tally], DataFrame], DataFrame]
+
+    def exchange(
+        self,
+        blocks: DataFrame,
+        ask: Callable[[pa.Table], Iterable[tuple[int, np.ndarray]]],
+        finish: Callable[[pa.Table, Totals], pa.Table],
+        schema: StructType | str,
+    ) -> DataFrame:
+        shards, widths = self.addresses, [tally.width for tally in self.tallies]
+
+        def questions(block: tuple, rows: pa.Table) -> pa.Table:
+            asked = []
+            for number, keys in ask(rows):
+                distinct = _DistinctKeys(keys, shards[number])
+                parcels = _key_parcels(distinct.keys, distinct.shard)
+                for name, value in (("tally", number), ("block", block[0].as_py())):
+                    parcels = parcels.append_column(name, [np.full(len(parcels), value)])
+                asked.append(parcels)
+            return pa.concat_tables(asked)
+
+        def finished(rows: pa.Table, answered: pa.Table) -> pa.Table:
+            def totals(number: int, keys: np.ndarray) -> np.ndarray:
+                if not len(keys):
+                    return np.zeros((0, widths[number]), np.uint64)
+                own = answered.filter(answered["tally"].to_numpy() == number).sort_by("shard")
+                return _DistinctKeys(keys, shards[number]).spread(amounts_of(own))
+
+            return finish(rows, totals)
+
+        asked = blocks.groupBy("block").applyInArrow(questions, _QUESTIONS)
+        answers = self.answer(self.tallies, asked).groupBy("block")
+        return blocks.groupBy("block").cogroup(answers).applyInArrow(finished, schema)
+
+
+def look_up(
+    blocks: DataFrame,
+    tallies: Sequence[Tally],
+    ask: Callable[[pa.Table], Sequence[np.ndarray]],
+    finish: Callable[[pa.Table, Totals], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Join totals to the rows of each ``block``, moving every distinct key once per block.
+
+    ``ask(rows)`` gives a key matrix for each tally. ``finish(rows, totals)`` makes the block's
+    result, where ``totals(number, keys)`` has a row of that tally's totals for each of the same
+    keys, in any order. A key that a tally lacks has totals of zero.
+    """
+    hops = [_first_hop(tally.shards) for tally in tallies]
+    is_direct = hops == [tally.shards for tally in tallies]
+    route = _Route(tallies, hops, _answered if is_direct else _relayed)
+    return route.exchange(blocks, lambda rows: enumerate(ask(rows)), finish, schema)

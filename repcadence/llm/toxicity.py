@@ -70,7 +70,7 @@ def _features(texts: pa.Array | pa.ChunkedArray, terms: np.ndarray) -> SparseRow
     return SparseRows(row[known], place[known], value[known], count)
 
 
-def _in_blocks(texts: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
+def _piecewise(texts: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Apply ``function`` to consecutive texts of about ``_BLOCK_BYTES`` at a time."""
     block = np.cumsum(pc.binary_length(texts).fill_null(0)) // _BLOCK_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(texts)]
@@ -181,14 +181,14 @@ class ToxicityModel:
         of a text without known terms. Null and repeated ids and repeated rows pass through, and an
         empty table gives an empty result.
         """
-        names = ["score", "pair_log_odds"]
+        machine, terms, names = self.machine, self.terms, ["score", "pair_log_odds"]
 
         def score_block(texts: pa.Array) -> pa.Array:
-            single, pairs = self.machine.logits(_features(texts, self.terms))
+            single, pairs = machine.logits(_features(texts, terms))
             return pa.StructArray.from_arrays([probability(single + pairs), pairs], names)
 
         @F.arrow_udf("score double, pair_log_odds double")
         def scores(texts: pa.Array) -> pa.Array:
-            return _in_blocks(texts, score_block)
+            return _piecewise(texts, score_block)
 
         return docs.select("doc_id", scores("text").alias("scored")).select("doc_id", "scored.*")

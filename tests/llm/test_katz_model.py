@@ -93,6 +93,15 @@ def test_a_saved_model_scores_null_and_repeated_ids_alike(spark, bigrams, tmp_pa
     assert list(found.score) == pytest.approx([textbook(TRAINING, 2)("so it")] * 3, rel=1e-4)
 
 
+def test_relays_and_a_much_repeated_row_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr("repcadence.llm.tallies.MOST_DIRECT_SHARDS", 1)
+    monkeypatch.setattr("repcadence.llm.tallies.BLOCK_BYTES", 20_000)
+    rows = [*[(0, "so it")] * 500, (1, TRAINING[3])]
+    found = scores(spark, KatzModel.fit(documents(spark, TRAINING)), rows)
+    expected = map(textbook(TRAINING, 2), (text for _, text in rows))
+    assert list(found.score) == pytest.approx(list(expected), rel=1e-4)
+
+
 def test_empty_tables(spark, bigrams):
     assert bigrams.score(documents(spark, [])).isEmpty()
     untrained = scores(spark, KatzModel.fit(documents(spark, [])), ["any words"])

@@ -5,13 +5,16 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from repcadence.llm import tallies, varints
+from repcadence.llm.tallies import PARCELS
 from repcadence.llm.words import word_hashes
+from tests.comparing import tuples
 from tests.llm.samples import lower_words
 
 VALUES = st.integers(0, 2**64 - 1) | st.sampled_from([0, 1, 127, 128, 2**14, 2**63])
@@ -42,7 +45,10 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
 
 
-def test_every_row_learns_the_count_of_its_key(spark):
+@pytest.mark.parametrize("most_direct", [9, 2], ids=["directly", "through relays"])
+def test_every_row_learns_the_count_of_its_key(spark, monkeypatch, most_direct):
+    monkeypatch.setattr(tallies, "MOST_DIRECT_SHARDS", most_direct)
+
     def keys(rows):
         return rows["value"].to_numpy().astype(np.uint64)[:, None]
 
@@ -51,13 +57,50 @@ def test_every_row_learns_the_count_of_its_key(spark):
 
     values = F.floor(F.sqrt("id")).alias("value")
     rows = spark.range(0, 100, 1, 3).select((F.col("id") % 4).alias("block"), values)
-    parcels = tallies.map_blocks(rows, lambda r: tallies.counted(keys(r), 7), tallies.PARCELS, 64)
-    tally = tallies.Tally(tallies.totalled(parcels, 7, least=4), 7)
+    parcels = tallies.map_blocks(rows, lambda r: tallies.counted(keys(r), 9), tallies.PARCELS, 64)
+    tally = tallies.Tally(tallies.totalled(parcels, 9, least=4), 9)
     found = tallies.look_up(rows, [tally], lambda r: [keys(r)], finish, "value long, n long")
     expected = {(root, (2 * root + 1) * (root > 1)): 2 * root + 1 for root in range(10)}
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_relays_keep_a_key_of_every_block_from_gathering_in_one_task(spark, monkeypatch):
+    unpack = tallies.keys_of
+
+    def bounded(parcels):
+        assert len(parcels) <= 36
+        return unpack(parcels)
+
+    def keys(rows):
+        return np.zeros((len(rows), 1), np.uint64)
+
+    def finish(rows, totals):
+        return pa.table({"n": totals(0, keys(rows))[:, 0].view(np.int64)})
+
+    def counts():
+        parcels = tallies.map_blocks(rows, lambda r: tallies.counted(keys(r), 100), PARCELS, 1)
+        tally = tallies.Tally(tallies.totalled(parcels, 100), 100)
+        return tallies.look_up(rows, [tally], lambda r: [keys(r)], finish, "n long").collect()
+
+    rows = spark.range(0, 100, 1, 20).toDF("block")
+    monkeypatch.setattr(tallies, "keys_of", bounded)
+    with pytest.raises(Exception, match="AssertionError"):
+        counts()
+    monkeypatch.setattr(tallies, "MOST_DIRECT_SHARDS", 10)
+    assert counts() == [(100,)] * 100
+
+
+def test_a_row_that_is_a_third_of_the_input_is_worked_on_once(spark, monkeypatch):
+    def block_sizes(rows, _):
+        return rows.join(rows.groupBy("block").count(), "block").select("key", "count")
+
+    monkeypatch.setattr(tallies, "BLOCK_BYTES", 4_000)
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key")
+    texts = spark.range(3_000).select(key, F.lit("8 bytes.").alias("text"))
+    found = tallies.in_blocks(texts, block_sizes)
+    assert tuples(found, "key") == tuples(texts, "key") and max(tuples(found, "count")) < (150,)
+
+
 def test_task_code_loads_where_the_library_is_not_installed(tmp_path):
     class WithoutLibrary(pickle.Unpickler):
         def find_class(self, module, name):
