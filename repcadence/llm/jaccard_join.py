@@ -8,16 +8,18 @@ shingles and combinations are indexed as *signatures*, and sets that share one a
 
 The result is the connected groups, so no pair is compared that is already known to be connected.
 Equal sets are merged first. Then each signature's sets are compared with the most central of them,
-which joins a family of near copies in linear work. Last, every pair that still spans two groups is
-compared. Shingles are told apart by a 64-bit hash.
+which joins a family of near copies in linear work. Last, the sets of a signature that still spans two
+groups are compared in tiles, which write a few pairs for each set at most. Shingles are told apart
+by a 64-bit hash.
 """
 
 import operator
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +30,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from repcadence.llm import tallies
+from repcadence.llm import jaccard_tiles, tallies
+from repcadence.llm.blocks import in_blocks
 from repcadence.llm.steps import keyed, saved, saved_briefly
 from repcadence.llm.varints import bounds
 from repcadence.llm.words import combined, word_hashes
 from repcadence.operators.graphs import connected_components
 from repcadence.operators.joins import lookup_join
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 _PROFILE = """
     n_shingles long, set_digest binary, shingles array<long>,
     signatures array<struct<signature: long, room: long>>
@@ -75,7 +80,7 @@ class Similarity:
         """The fewest shingles that a set of that size shares with any set that it links to."""
         return -(-self.percent * size // 100)
 
-    def reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
+    def reached(self, overlap: Counts, size: Counts, other_size: Counts) -> Counts:
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
     def signatures(self, shingles: np.ndarray, documents: np.ndarray) -> dict[int, int]:
@@ -109,15 +114,13 @@ class Similarity:
         return found
 
 
-def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _profiles(blocks: DataFrame, parts: int, similarity: Similarity) -> DataFrame:
     """Each row's ``n_shingles``, and a ``set_digest`` if it shares enough of them for a link.
 
     The first row of a block with such a set also has its ``shingles`` and ``signatures``.
     """
-    size = tallies.text_bytes(texts)
-    parts = tallies.parts_for(texts, size)
     # Shingles are counted by the start of their hash. A collision only makes one seem less rare.
-    unused_bits = max(60 - size.bit_length(), 0)
+    unused_bits = max(60 - (parts * tallies.BLOCK_BYTES).bit_length(), 0)
     profile = StructType.fromDDL(_PROFILE)
     arrow_profile = to_arrow_schema(profile)
 
@@ -145,10 +148,9 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             described.append(row)
         return pa.Table.from_pylist(described, arrow_profile).append_column("key", rows["key"])
 
-    parcels = tallies.map_blocks(texts.select("text"), count, tallies.PARCELS)
+    parcels = tallies.map_blocks(blocks.select("text"), count, tallies.PARCELS)
     repeated = tallies.Tally(saved(tallies.totalled(parcels, parts, least=2)), parts)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(parts)))
-    schema = StructType([*profile, texts.schema["key"]])
+    schema = StructType([*profile, blocks.schema["key"]])
     return tallies.look_up(blocks, [repeated], lambda rows: [keys(sets_of(rows))], describe, schema)
 
 
@@ -160,7 +162,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     compared = pairs
     for end, other in ("ab", "ba"):
         shingles = sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}"))
-        compared = lookup_join(compared, shingles, [end], [other], key_rows=pairs.select(end))
+        compared = lookup_join(
+            compared, shingles, [end], [other], key_rows=pairs.select(end), may_broadcast=False
+        )
     overlap = F.size(F.array_intersect("of_a", "of_b")).cast("long")
     linked = similarity.reached(overlap, F.size("of_a"), F.size("of_b"))
     return saved(compared.where(linked).select("a", "b"))
@@ -198,48 +202,70 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup_join(members, hubs, ["signature"], ["member"], "inner", where=useful)
 
 
-def _pairs_across(postings: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """The candidates in different groups, found without pairing up a signature's largest group."""
-    crowded = postings.where(F.col("members") > 2).select("signature", "member", "member.node")
-    crowded = crowded.join(groups, "node", "left")
-    group = F.coalesce("component", "node").alias("group")
-    members = crowded.select("signature", "member.indexed", "member", group)
-    largest = saved(
-        members.groupBy("signature", "group")
-        .count()
-        .groupBy("signature")
-        .agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
+def _contested(members: DataFrame, groups: DataFrame) -> DataFrame | None:
+    """The members of the crowds that span several groups, with their ``group``, if there are any.
+
+    Crowds of the same sets, as the signatures of one passage give, become one.
+    """
+    group = F.coalesce("component", "node")
+    members = members.join(groups, "node", "left").withColumn("group", group)
+    crowds = saved(
+        members.groupBy("crowd", "group")
+        .agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("node")).alias("digest"))
+        .groupBy("crowd")
+        .agg(
+            F.max(F.struct("sets", "group"))["group"].alias("largest"),
+            F.bit_xor("digest").alias("digest"),
+            F.count("*").alias("groups"),
+        )
         .where(F.col("groups") > 1)
     )
-    members = saved(lookup_join(members, largest, ["signature"], ["member"], "inner"))
-    partner_kinds = F.array_distinct(F.array(F.lit(True), ~F.col("indexed")))
-    outsiders = members.where(F.col("group") != F.col("largest")).select(
-        "signature",
-        F.explode(partner_kinds).alias("indexed"),
-        F.col("member").alias("outsider"),
-        F.col("group").alias("own_group"),
+    if crowds.isEmpty():
+        return None
+    traits = "size", "room", "indexed", "group", "is_outsider"
+    return saved(
+        lookup_join(members, crowds, ["crowd"], ["node"], "inner")
+        .withColumn("is_outsider", F.col("group") != F.col("largest"))
+        .groupBy(F.col("digest").alias("crowd"), "node")
+        .agg(*(F.max(name).alias(name) for name in traits))
     )
-    spans_groups = F.col("group") != F.col("own_group")
-    wanted = spans_groups & _may_link(F.col("member"), F.col("outsider"), similarity)
-    pairs = lookup_join(members, outsiders, ["signature", "indexed"], ["member"], "inner", wanted)
-    ends = "member.node", "outsider.node"
-    return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
 
 
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that links to another one."""
+
+    def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+        return groups if links.isEmpty() else connected_components(groups.union(links))
+
     with saved_briefly(_postings(sets, similarity)) as postings:
         spokes = postings.where(_may_link(F.col("hub"), F.col("member"), similarity))
         links = _verified(spokes.select("hub.node", "member.node").toDF("a", "b"), sets, similarity)
         groups = connected_components(links)
-        bridges = _verified(_pairs_across(postings, groups, similarity), sets, similarity)
-    return groups if bridges.isEmpty() else connected_components(groups.union(bridges))
+        crowded = postings.where(F.col("members") > 2).withColumnRenamed("signature", "crowd")
+        if (members := _contested(crowded.select("crowd", "member.*"), groups)) is None:
+            return groups
+
+    pairs = saved(jaccard_tiles.screened_pairs(members, sets, similarity.reached))
+    ordered = pairs.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
+    groups = merged(groups, _verified(ordered, sets, similarity))
+    unfinished = saved(pairs.where("has_more").select("crowd").distinct())
+    if unfinished.isEmpty():
+        return groups
+    members = _contested(lookup_join(members, unfinished, ["crowd"], ["node"], "inner"), groups)
+    if members is None:
+        return groups
+    return merged(groups, saved(jaccard_tiles.spanning_links(members, sets, similarity.reached)))
 
 
 def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, and its group's ``leader``: the smallest key in it."""
-    texts = keyed(docs).select("key", F.col("row.text").alias("text"))
-    numbered = _profiles(texts, similarity).withColumn("node", F.monotonically_increasing_id())
+    texts = keyed(docs).select("key", "row.text")
+    return in_blocks(texts, partial(_leaders_of_blocks, similarity=similarity))
+
+
+def _leaders_of_blocks(blocks: DataFrame, parts: int, similarity: Similarity) -> DataFrame:
+    node = F.monotonically_increasing_id()
+    numbered = _profiles(blocks, parts, similarity).withColumn("node", node)
     with saved_briefly(numbered) as profiles:
         described = profiles.where(F.col("shingles").isNotNull()).drop("key")
         with saved_briefly(described.dropDuplicates(["set_digest"])) as sets:
@@ -260,7 +286,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     A null text, or one without words, has no shingles and links with nothing. Repeated rows are all
     returned. A row without an id links like any other, and names its group only if no member has
-    one. Columns other than ``doc_id`` and ``text`` are ignored.
+    one. A pair right at the threshold links, and a text of any length is read whole. Columns other
+    than ``doc_id`` and ``text`` are ignored, and an empty table stays empty.
     """
     component = F.col("leader.doc_id").alias("component_id")
     return _leaders(docs, similarity).select("key.doc_id", "n_shingles", component)

@@ -2,14 +2,16 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from repcadence.llm import jaccard_join
+from repcadence.llm import jaccard_join, jaccard_tiles, tallies
 from repcadence.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups
+from repcadence.llm.steps import saved
 from tests.llm.samples import ODD_TEXTS, documents, lower_words, prose, smallest_reachable
 
 
@@ -86,19 +88,60 @@ def test_odd_rows_boundaries_chains_and_families(spark):
     assert found(spark, rows) == brute_force(rows, Similarity())
 
 
-def test_other_settings_with_the_plans_for_huge_tables(spark, at_scale):
+def test_other_settings_with_the_plans_for_huge_tables(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(jaccard_tiles, "TILE_SETS", 4)
+    monkeypatch.setattr(tallies, "MOST_DIRECT_SHARDS", 1)
+    monkeypatch.setattr(tallies, "BLOCK_BYTES", 8_000)
     rows, similarity = drifting_families(120), Similarity(2, 90, class_bounds=(3, 6))
+    rows += [rows[0]] * 60
     assert found(spark, rows, similarity) == brute_force(rows, similarity)
 
 
-def test_large_families_and_templates_are_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, verify = [], jaccard_join._verified
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs that each pass writes out."""
+    counts, verify = [], jaccard_join._verified
 
     def counting(pairs, *others):
-        compared.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return verify(pairs, *others)
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
+    return counts
+
+
+def filled_templates(count):
+    """Pages of 200 words that differ only in 16 slots, each with one of four values."""
+    draw = random.Random(count)
+    words = (f"w{at}{draw.choice('abcd') * (at % 12 == 8)}" for at in [*range(200)] * count)
+    return [(number, " ".join(islice(words, 200))) for number in range(count)]
+
+
+def test_the_pairs_written_for_one_template_grow_with_its_pages(spark, compared):
+    few, many = filled_templates(300), filled_templates(1_200)
+    assert found(spark, few) == brute_force(few, Similarity())
+    for_few, groups = sum(compared), found(spark, many)
+    assert groups == brute_force(many, Similarity())
+    assert len({component for _, _, component in groups}) < 1_190
+    assert sum(compared) - for_few < 5 * for_few and compared[-1] < 100
+
+
+def test_bitmaps_that_rule_out_too_little_lose_no_link_and_write_no_more(spark, monkeypatch):
+    forests, span = [], jaccard_tiles.spanning_links
+
+    def noting(*arguments):
+        forests.append(saved(span(*arguments)))
+        return forests[-1]
+
+    monkeypatch.setattr(jaccard_tiles, "spanning_links", noting)
+    for limit, value in {"_MOST_BITS": 64, "_SLAB_SHINGLES": 99, "WRITTEN_PARTNERS": 1}.items():
+        monkeypatch.setattr(jaccard_tiles, limit, value)
+    rows, similarity = filled_templates(300), Similarity(percent=73)
+    assert found(spark, rows, similarity) == brute_force(rows, similarity)
+    assert 0 < forests[0].distinct().count() < len(rows)
+
+
+def test_large_families_and_templates_are_not_compared_pair_by_pair(spark, compared):
     near_copies = [f"{numbered(0, 100)} own{n}" for n in range(300)]
     own_parts = (numbered(1_000 + 18 * n, 1_018 + 18 * n) for n in range(300))
     templated = [f"{numbered(200, 290)} {own}" for own in own_parts]
