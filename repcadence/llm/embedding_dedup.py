@@ -6,16 +6,16 @@ returns link counts and a spanning forest, never its pairs, and a pair is counte
 table in which it meets. The forests are then joined into connected components. The tables are
 searched a few at a time, so that a large input is never on disk once for every table.
 
-Large groups cost linear work. Equal vectors are merged beforehand. In crowded buckets, vectors
-within half the link angle of one pivot form a *ball*; by the triangle inequality they all link, so
-they are counted without being compared.
+Equal vectors are merged beforehand. The vectors around one pivot of an overfull bucket form a
+*crowd*, which is compared with itself once and then in no table. Those within half the link angle
+of the crowd's mean form its *ball*; by the triangle inequality they all link, so they are counted
+without being compared. Only the rest of a crowd costs more than linear work.
 """
 
 import math
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import or_zero
+from repcadence.llm.forests import Forest
 from repcadence.llm.steps import saved, saved_briefly
 from repcadence.operators.graphs import connected_components
 from repcadence.operators.joins import lookup_join, union_all
@@ -31,6 +32,11 @@ from repcadence.operators.joins import lookup_join, union_all
 _BUCKET = ["table", "bucket"]
 _MOST_BITS = 40
 _GRID = 2**16
+# A crowd reaches that many link angles from its pivot.
+_CROWD_ANGLES = 1.5
+# A bucket is cut into that many chunks before they grow, so that several tasks share it.
+_SMALL_CHUNKS = 3
+_COSINES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -38,9 +44,10 @@ class CosineSearch:
     """Vectors link from a cosine of ``threshold``; a pair right there is missed at ``miss_rate``.
 
     More bits are used as the input grows, so that buckets hold about ``bucket_rows`` vectors, and
-    as many tables as the miss rate then needs. A task compares about ``tile_rows`` vectors with as
-    many others at once. ``tables_at_once`` is the number of shuffled copies of the vectors that the
-    disks must hold; it does not change the result.
+    as many tables as the miss rate then needs. A bucket of over ``tile_rows`` vectors is cut into
+    chunks of up to ``most_tile_rows``, and a task compares one chunk with another.
+    ``tables_at_once`` is the number of shuffled copies of the vectors that the disks must hold; it
+    does not change the result.
     """
 
     threshold: float = 0.95
@@ -49,12 +56,13 @@ class CosineSearch:
     tile_rows: int = 768
     seed: int = 0
     tables_at_once: int = 3
+    most_tile_rows: int = 8_192
 
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.miss_rate < 1):
             raise ValueError("threshold and miss_rate must lie between 0 and 1")
-        if min(self.bucket_rows, self.tile_rows, self.tables_at_once) < 1:
-            raise ValueError("bucket_rows, tile_rows and tables_at_once must be at least 1")
+        if min(self.bucket_rows, self.tile_rows, self.most_tile_rows, self.tables_at_once) < 1:
+            raise ValueError("the numbers of rows and tables_at_once must be at least 1")
 
     def bits_and_tables(self, vectors: int) -> tuple[int, int]:
         bits = min(max((vectors // self.bucket_rows).bit_length(), 4), _MOST_BITS)
@@ -133,38 +141,65 @@ def _in_buckets(vectors: DataFrame) -> DataFrame:
     return vectors.select("*", F.posexplode("buckets").alias(*_BUCKET))
 
 
-def _balls(vectors: DataFrame, search: CosineSearch) -> DataFrame:
-    """The ``ball`` of each ``node`` that is close enough to the pivot of a crowded bucket.
+def _within(members: DataFrame, centres: DataFrame, angle: float, key_rows: DataFrame) -> DataFrame:
+    """Each ``node`` and ``crowd``, and whether it ``is_near`` that crowd's ``centre``."""
+    joined = lookup_join(
+        members, centres, ["crowd"], ["node"], "inner", key_rows=key_rows, may_broadcast=False
+    )
+    is_near = _cosine(F.col("embedding"), F.col("centre")) >= math.cos(angle) + 1e-12
+    return joined.select("node", "crowd", is_near.alias("is_near"))
+
+
+def _means(members: DataFrame) -> DataFrame:
+    """The ``centre`` of each ``crowd``: the sum of its vectors, each scaled to a like size."""
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding")).alias("largest")
+    components = members.select("crowd", "embedding", largest).select(
+        "crowd", "largest", F.posexplode("embedding").alias("position", "component")
+    )
+    return (
+        components.groupBy("crowd", "position")
+        .agg(F.sum(F.col("component") / F.col("largest")).alias("total"))
+        .groupBy("crowd")
+        .agg(F.array_sort(F.collect_list(F.struct("position", "total")))["total"].alias("centre"))
+    )
+
+
+def _crowds(vectors: DataFrame, search: CosineSearch) -> DataFrame:
+    """The ``crowd`` of each ``node`` near the pivot of an overfull bucket, and its ``ball`` if any.
 
     Pivots are drawn by a hash and a node takes the first by that hash, so that a group of near
     copies agrees on one even if it is spread over several buckets.
     """
     entries = _in_buckets(vectors).select("node", *_BUCKET)
-    crowded = saved(
+    overfull = saved(
         entries.groupBy(*_BUCKET)
-        .agg(F.count("*").alias("rows"), F.min_by("node", F.xxhash64("node")).alias("ball"))
+        .agg(F.count("*").alias("rows"), F.min_by("node", F.xxhash64("node")).alias("crowd"))
         .where(F.col("rows") > search.tile_rows)
     )
-    offered = lookup_join(entries, crowded, _BUCKET, ["node"], "inner").select("node", "ball")
-    if crowded.isEmpty():
-        return offered
-    centres = vectors.select(F.col("node").alias("ball"), F.col("embedding").alias("centre"))
-    pivots = saved(centres.join(crowded, "ball", "left_semi"))
-    candidates = offered.distinct().join(vectors.select("node", "embedding"), "node")
-    half_angle = math.sqrt((1 + search.threshold) / 2) + 1e-12
-    return saved(
-        lookup_join(candidates, pivots, ["ball"], ["node"], "inner", key_rows=offered[["ball"]])
-        .where(_cosine(F.col("embedding"), F.col("centre")) >= half_angle)
+    offered = lookup_join(entries, overfull, _BUCKET, ["node"], "inner").select("node", "crowd")
+    if overfull.isEmpty():
+        return offered.withColumn("ball", F.col("crowd"))
+
+    embeddings, angle = vectors.select("node", "embedding"), math.acos(search.threshold)
+    pivots = saved(embeddings.toDF("crowd", "centre").join(overfull, "crowd", "left_semi"))
+    candidates = offered.distinct().join(embeddings.hint("merge"), "node")
+    chosen = saved(
+        _within(candidates, pivots, min(_CROWD_ANGLES * angle, math.pi / 3), offered[["crowd"]])
+        .where("is_near")
         .groupBy("node")
-        .agg(F.min_by("ball", F.xxhash64("ball")).alias("ball"))
+        .agg(F.min_by("crowd", F.xxhash64("crowd")).alias("crowd"))
     )
+    with saved_briefly(chosen.join(embeddings.hint("merge"), "node")) as members:
+        centred = _within(members, saved(_means(members)), angle / 2, chosen[["crowd"]])
+        ball = F.when(F.col("is_near"), F.col("crowd")).alias("ball")
+        return saved(centred.select("node", "crowd", ball))
 
 
 @contextmanager
 def _distinct_vectors(
     rows: DataFrame, planes: _Hyperplanes, search: CosineSearch
 ) -> Iterator[DataFrame]:
-    """One ``node`` for each ``digest``, with its ``copies``, ``buckets`` and ``ball``."""
+    """One ``node`` for each ``digest``, with its ``copies``, ``buckets``, crowd and ball."""
     distinct = rows.groupBy("digest").agg(
         F.any_value("embedding").alias("embedding"),
         F.count("*").alias("copies"),
@@ -173,13 +208,18 @@ def _distinct_vectors(
     hashed = distinct.withColumn("buckets", _buckets(F.col("embedding"), planes))
     with ExitStack() as scratch:
         with saved_briefly(hashed.withColumn("node", F.monotonically_increasing_id())) as nodes:
-            with_balls = nodes.join(_balls(nodes, search), "node", "left")
-            vectors = scratch.enter_context(saved_briefly(with_balls))
+            in_crowds = nodes.join(_crowds(nodes, search), "node", "left")
+            vectors = scratch.enter_context(saved_briefly(in_crowds))
         yield vectors
 
 
 def _crowded(entries: DataFrame, search: CosineSearch) -> DataFrame:
     """Each overfull bucket's chunks: ``inner`` ones for its ``largest`` ball, and ``outer``."""
+
+    def chunks(rows: Column) -> Column:
+        small = F.least(F.ceil(rows / search.tile_rows), F.lit(_SMALL_CHUNKS))
+        return F.greatest(small, F.ceil(rows / search.most_tile_rows))
+
     in_ball = F.when(F.col("ball").isNotNull(), F.col("count"))
     inner = or_zero(F.max(in_ball))
     return (
@@ -189,8 +229,8 @@ def _crowded(entries: DataFrame, search: CosineSearch) -> DataFrame:
         .agg(
             F.sum("count").alias("rows"),
             F.max_by("ball", in_ball).alias("largest"),
-            F.ceil(inner / search.tile_rows).alias("inner"),
-            F.ceil((F.sum("count") - inner) / search.tile_rows).alias("outer"),
+            chunks(inner).alias("inner"),
+            chunks(F.sum("count") - inner).alias("outer"),
         )
         .where(F.col("rows") > search.tile_rows)
     )
@@ -222,42 +262,41 @@ def _tiles(entries: DataFrame, crowded: DataFrame) -> DataFrame:
     )
 
 
-def _roots(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each of ``size`` rows, the first row that these links connect it to."""
-    root = np.arange(size)
-    while (apart := root[ones] != root[others]).any():
-        ones, others = root[ones[apart]], root[others[apart]]
-        np.minimum.at(root, np.maximum(ones, others), np.minimum(ones, others))
-        while (root != root[root]).any():
-            root = root[root]
-    return root
+def _close_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Strips of one chunk's rows, rows of the other, and which of them link across two balls."""
+    ball, chunk = tile["ball"].to_numpy(), tile["chunk"].to_numpy()
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    left, right = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high)
+    vectors, step = _unit_vectors(tile["embedding"]), _COSINES_AT_ONCE // len(tile) + 1
+    for ones in (left[start : start + step] for start in range(0, len(left), step)):
+        others = right[right > ones[0]] if low == high else right
+        if (ball[ones] == ball[ones[0]]).all():
+            others = others[ball[others] != ball[ones[0]]]
+        close = vectors[ones] @ vectors[others].T >= threshold
+        close &= ball[ones, None] != ball[others]
+        if low == high:
+            close &= ones[:, None] < others
+        if (linked := close.any(axis=1)).any():
+            partners = close.any(axis=0)
+            yield ones[linked], others[partners], close[linked].compress(partners, axis=1)
 
 
 def _compared(tiles: DataFrame, planes: _Hyperplanes, threshold: float) -> DataFrame:
     """For each tile and linked ``node``, the ``links`` that it gains and a connected ``root``."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        node, copies, ball, chunk = (
-            tile[name].to_numpy() for name in ("node", "copies", "ball", "chunk")
-        )
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-        left, right = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high)
-        vectors = _unit_vectors(tile["embedding"])
-        close = vectors[left] @ vectors[right].T >= threshold
-        ones, others = np.nonzero(np.triu(close, 1) if low == high else close)
-        ones, others = left[ones], right[others]
-        earlier = planes.buckets(tile["embedding"], tile["table"][0].as_py())
-        for counted_in in chain([ball], earlier):
-            new = counted_in[ones] != counted_in[others]
-            ones, others = ones[new], others[new]
-            if not len(ones):
-                break
-        links = np.zeros(len(tile), np.int64)
-        np.add.at(links, ones, copies[others])
-        np.add.at(links, others, copies[ones])
-        root = node[_roots(len(tile), ones, others)]
-        return pa.table({"node": node, "links": links, "root": root}).filter(links > 0)
+        tile = tile.sort_by([("ball", "ascending"), ("node", "ascending")])
+        node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        links, forest, earlier = np.zeros(len(tile), np.int64), Forest(len(tile)), None
+        for left, right, close in _close_pairs(tile, threshold):
+            if earlier is None:
+                earlier = list(planes.buckets(tile["embedding"], tile["table"][0].as_py()))
+            for bucket in earlier:
+                close &= bucket[left, None] != bucket[right]
+            links[left] += np.einsum("ij,j->i", close, copies[right])
+            links[right] += np.einsum("ij,i->j", close, copies[left])
+            forest.join_where(left, right, close)
+        return pa.table({"node": node, "links": links, "root": node[forest.root]}).filter(links > 0)
 
     tiled = tiles.groupBy(*_BUCKET, "low", "high")
     return tiled.applyInArrow(compare, "node long, links long, root long")
@@ -273,7 +312,14 @@ def _links(vectors: DataFrame, planes: _Hyperplanes, search: CosineSearch) -> Da
     counted = lookup_join(members, cliques, ["ball"], ["node"], "inner")
     found = [counted.select("node", "links", "root")]
 
-    entries = _in_buckets(vectors)
+    as_buckets = {"table": F.lit(0), "bucket": F.col("crowd")}
+    crowds = vectors.dropna(subset="crowd").withColumns(as_buckets)
+    if not crowds.isEmpty():
+        tiles = _tiles(crowds, saved(_crowded(crowds, search)))
+        found.append(saved(_compared(tiles, planes, search.threshold)))
+
+    # From here on, a whole crowd is as settled as its ball was.
+    entries = _in_buckets(vectors).withColumn("ball", F.col("crowd"))
     crowded = saved(_crowded(entries, search))
     for first in range(0, planes.tables, search.tables_at_once):
         in_turn = F.col("table").between(first, first + search.tables_at_once - 1)
@@ -290,8 +336,8 @@ def near_duplicate_vectors(
     The component is named by the smallest id that links reach, and the row with that id is kept.
     An ``embedding`` that is null, empty or zero, or has a null or non-finite component, links with
     nothing, and nor do vectors of different lengths. Every row is a vector, so repeated rows link
-    with each other. A null id names a component only if no member has one. Other columns are
-    ignored.
+    with each other. A null id names a component only if no member has one. A pair right at the
+    threshold links. Other columns are ignored, and an empty table stays empty.
     """
     embedding = F.col("embedding")
     usable = F.forall(embedding, lambda x: F.abs(x) < math.inf)

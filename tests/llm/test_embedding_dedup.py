@@ -35,7 +35,7 @@ def test_copies_tight_groups_and_loose_ones(spark, request, tile_rows):
     if tile_rows == 12:
         request.getfixturevalue("at_scale")
     vectors = clusters((30, 0), (60, 0.03), (50, 0.12), (40, 0.25), (60, 9))
-    search = CosineSearch(miss_rate=1e-7, tile_rows=tile_rows)
+    search = CosineSearch(miss_rate=1e-7, tile_rows=tile_rows, most_tile_rows=tile_rows)
     assert sorted(found(spark, enumerate(vectors.tolist()), search)) == brute_force(vectors)
 
 
@@ -66,6 +66,17 @@ def test_a_large_group_of_near_copies_is_counted_without_comparisons(spark, shuf
     assert {row[1:3] for row in rows} == {(1_999, 0)} and sum(shuffled_rows) < 2_000
 
 
+def test_a_wide_group_is_compared_once_for_all_tables(spark, shuffled_rows):
+    draw = np.random.default_rng(3)
+    vectors = np.eye(1, 64) * math.sqrt(0.975) + draw.normal(0, math.sqrt(0.025 / 64), (2_000, 64))
+    expected = brute_force(vectors)
+    assert len({links for _, links, _, _ in expected}) > 1
+    search = CosineSearch(tile_rows=100)
+    assert sorted(found(spark, enumerate(vectors.tolist()), search)) == expected
+    # The tables are left with the buckets of the few vectors that met no pivot.
+    assert shuffled_rows[0] <= 6 * 2_000 and sum(shuffled_rows[1:]) < 2_000
+
+
 def test_a_turn_shuffles_only_its_own_tables_and_counts_no_link_again(spark, shuffled_rows):
     vectors = clusters((40, 0.12), (30, 0.2), (30, 9))
     search = CosineSearch(miss_rate=1e-7, tables_at_once=6)
