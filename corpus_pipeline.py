@@ -1,9 +1,9 @@
 """From raw documents to packed training windows.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
-of the source tables. All but the last return the columns that they were given. Null and empty texts
-are rejected by the first stage; on their own, the others treat them as their operators describe.
-Every stage accepts an empty table, null or repeated ids, repeated rows and any extra columns.
+of the source tables. All but the last return the columns that they were given. Every stage reads
+texts of any length whole, and accepts an empty table, null or repeated ids, repeated rows and any
+extra columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,35 +14,55 @@ from repcadence.llm.line_dedup import drop_repeated_lines
 from repcadence.llm.mixing import cycled_weights, mix_documents
 from repcadence.llm.packing import pack_documents
 from repcadence.llm.quality_rules import keep_passing
-from repcadence.llm.steps import saved
+from repcadence.llm.steps import saved, stored_order
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the standard quality policy rejects."""
+    """Drop the documents that the standard quality policy rejects, null and empty ones included.
+
+    A value right at a rule's limit passes, and repeated rows are judged alike.
+    """
     return keep_passing(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred before, and documents of which no word is left."""
-    shortened = drop_repeated_lines(docs)
+    """Delete runs of lines that occurred before, and documents of which only scraps are left.
+
+    A shortened text must still be long enough for the quality rules, and keep a fifth of its words.
+    A run stays with the smallest id, and a tie of ids is settled by a hash. Null and empty texts
+    pass unchanged, and a repeated row stays as often as it came.
+    """
+    shortened = drop_repeated_lines(docs, least_words=20, least_percent=20)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A tie of ids is settled by a hash, and a repeated row stays once. Texts without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at weights of 1, 2 and 3. A document taken again keeps its id."""
+    """Interleave the sources at weights of 1, 2 and 3, and sort the rows into that order.
+
+    A document taken again keeps its id, and each repeated row is a document. Sources that tie are
+    served by name, and a null source is one more. Texts without words are never taken.
+    """
     return mix_documents(docs, cycled_weights(docs))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces, each with a checksum, in windows."""
-    return pack_documents(docs).withColumn("ids_crc32", F.crc32("token_ids"))
+    """Tokenize the documents and place their pieces, each with a checksum, in windows.
+
+    The windows follow the order in which the rows were stored, which is that of the mix. Every row
+    is packed, a null text as an empty one. Of equally good windows a fullest one is taken.
+    """
+    pieces = pack_documents(docs, order=stored_order())
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [

@@ -7,12 +7,14 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from repcadence.crosscheck import crosscheck_sql
 from repcadence.llm import queries
+from repcadence.llm.packing import pack_documents
 from repcadence.llm.steps import saved
 from repcadence.session import side_by_side
 from tests.comparing import assert_matches_sql
@@ -58,17 +60,33 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rewrapped = rows[1][1].replace("\n", " ") + " more"
     rows += [(50, "too short", "a"), (51, rows[1][1], "b"), (52, rewrapped, "b")]
     rows += [(53, f"{rows[3][1]}\nown words", "b"), (54, None, None)]
+    rows += [(n, f"{rows[3][1]}\n{prose(n, own)}", "b") for n, own in ((55, 60), (56, 40))]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     starts = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").collect()
 
     copies = Counter(row.doc_id for row in starts)
-    assert not copies.keys() & {50, 51, 52, 54}
-    assert {row.doc_tokens for row in starts if row.doc_id == 53} == {3}
+    assert not copies.keys() & {50, 51, 52, 53, 54, 56}
+    own_part = pack_documents(documents(spark, [prose(55, 60)])).first()
+    assert {row.doc_tokens for row in starts if row.doc_id == 55} == {own_part.doc_tokens}
     assert sum(copies[n] for n in range(10, 40, 2)) == pytest.approx(10, abs=1)
     assert sum(copies[n] for n in range(11, 40, 2)) == pytest.approx(20, abs=1)
     assert all(row.ids_crc32 == zlib.crc32(row.token_ids) for row in starts)
 
 
+def test_windows_that_are_read_by_their_id_follow_the_mix(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sources = "aaaabbc"
+    docs = documents(spark, [(n, prose(n, 300 + n % 300), sources[n % 7]) for n in range(420)])
+    mixing = corpus_pipeline.mix_sources(spark, docs, "")
+    pieces = corpus_pipeline.pack_windows(spark, saved(mixing), "").orderBy("sequence_id").collect()
+
+    packed = sorted({(piece.doc_number, piece.doc_id) for piece in pieces})
+    assert [doc_id for _, doc_id in packed] == [row.doc_id for row in mixing.collect()]
+    for stretch in np.array_split(np.array([(p.doc_id % 7, p.length) for p in pieces]), 12):
+        tokens = np.add.reduceat(np.bincount(*stretch.T), [0, 4, 6])
+        assert tokens / tokens.sum() == pytest.approx([4 / 21, 8 / 21, 9 / 21], abs=0.08)
+
+
 @pytest.mark.parametrize("is_empty", [False, True], ids=["odd rows", "no rows"])
 def test_every_stage_stands_on_its_own(spark, is_empty):
     rows = [*ODD_TEXTS, *[(8, prose(8, 30_000), None)] * 2, (None, prose(9, 90), None)]

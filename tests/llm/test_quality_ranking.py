@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from repcadence.llm.quality_ranking import (
@@ -38,6 +39,23 @@ def test_strengths_differ_by_the_log_odds_of_winning(spark):
     assert model.weights == pytest.approx([math.log(3)], abs=1e-3)
 
 
+def test_the_weights_equal_those_of_newtons_method(spark):
+    draw, ridge = np.random.default_rng(1), 0.01
+    traits, pairs = draw.random((100, 4)), draw.integers(0, 100, (500, 2))
+    upset = (traits[pairs[:, 0]] - traits[pairs[:, 1]]) @ [3, -2, 0, 1] < draw.logistic(size=500)
+    pairs[upset] = pairs[upset, ::-1]
+    leads, weights = traits[pairs[:, 0]] - traits[pairs[:, 1]], np.zeros(4)
+    for _ in range(20):
+        loses = 1 / (1 + np.exp(leads @ weights))
+        curvature = (leads.T * loses * (1 - loses)) @ leads / 500 + ridge * np.eye(4)
+        weights += np.linalg.solve(curvature, loses @ leads / 500 - ridge * weights)
+
+    features = small_frame(spark, enumerate(traits.tolist()), "doc_id long, features array<double>")
+    preferences = small_frame(spark, pairs.tolist(), "better_id long, worse_id long")
+    model = BradleyTerry.fit(features, preferences, ridge)
+    assert model.weights == pytest.approx(weights, abs=0.01)
+
+
 def test_the_threshold_is_an_exact_quantile_that_keeps_ties_together(spark):
     strengths = small_frame(spark, [(s,) for s in (1.0, 2.0, 2.0, 2.0, 5.0)], "strength double")
     thresholds = [threshold_at(strengths, share) for share in (0, 0.2, 0.7, 0.8, 1)]

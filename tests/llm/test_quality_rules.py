@@ -1,8 +1,11 @@
 """Measurements, failure bits, policies and ablations on texts that can be judged by eye."""
 
+import random
+
 import pytest
 
 from repcadence.llm import quality_rules as rules
+from repcadence.llm import queries
 from repcadence.llm.quality_rules import BASE_POLICY, STANDARD_POLICY, Policy
 from tests.comparing import tuples
 from tests.llm.samples import ODD_TEXTS, documents, prose, words_of
@@ -41,6 +44,28 @@ def test_measurements_worked_by_hand(spark):
     ]
 
 
+def test_the_counts_equal_those_of_plain_python(spark, tmp_path):
+    def brute_force(text):
+        words, lines = words_of(text), (text or "").split("\n")
+        windows = [words[at : at + 8] for at in range(len(words) - 7)]
+        twice = [at for at, window in enumerate(windows) if windows.count(window) > 1]
+        repeats = len({at + step for at in twice for step in range(8)})
+        return (
+            len(words),
+            sum(map(len, words)),
+            sum(character in "#*$%&|<>" for character in text or ""),
+            sum(bool(words_of(line)) and line in lines[:at] for at, line in enumerate(lines)),
+            repeats,
+            len(words) < 20 or 100 * repeats > 30 * len(words),
+        )
+
+    draw, parts = random.Random(1), [*"\n\n \t\r\v\xa0\x85#<é\U0001f600", " a", " a b c d e f "]
+    texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=size)) for size in range(300))]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(row[:7] for row in queries.quality_verdicts(spark, str(tmp_path)).collect())
+    assert found == [(at, *brute_force(text)) for at, text in enumerate(texts)]
+
+
 def test_each_rule_catches_its_kind(ledger):
     verdicts = tuples(rules.apply_policy(ledger), "doc_id", "reasons", "kept")
     assert verdicts == [(at, why, not why) for at, why in enumerate(SPOILED.values())]
