@@ -18,6 +18,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,16 @@ from repcadence.session import side_by_side
 UNKNOWN = "unknown"
 
 _BLANKS = 400
+# A name with fewer notices weighs as much as if it had that many.
+_NOTICES_PER_NAME = 16
+_FITTING = {
+    "family": "multinomial",
+    "weightCol": "weight",
+    "regParam": 3e-5,
+    "standardization": False,
+    "maxIter": 40,
+    "tol": 1e-4,
+}
 _TEMPERATURES = (0.35, 0.5, 0.7, 1.0, 1.4, 2.0)
 _UNKNOWN_SHIFTS = (-2.0, -1.5, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
@@ -61,7 +72,7 @@ def _notice_windows(notices: DataFrame) -> DataFrame:
     """A window has its notice's ``family`` if it shows the name in use, and none if it misses it.
 
     A wording is ``held_out`` for all licences at once, and an unlisted licence in all wordings. A
-    name that has only one notice cannot be, since nothing else would teach it.
+    name that has only one notice cannot be, since nothing else would teach it, and has more weight.
     """
     start, name_at, name_words = F.col("start"), F.col("name_at"), F.size("name")
     shown = F.least(start + WINDOW_WORDS, name_at + name_words) - F.greatest(start, name_at)
@@ -73,14 +84,16 @@ def _notice_windows(notices: DataFrame) -> DataFrame:
     )
     unseen = _one_in_four(F.slice("words", 1, name_at))
     unseen |= (F.col("family") == UNKNOWN) & _one_in_four("name")
+    weight = F.greatest(_NOTICES_PER_NAME / F.max("count"), F.lit(1))
     return (
         notices.join(F.broadcast(notices.groupBy("name").count()), "name")
         .withColumn("start", F.explode(F.sequence(F.lit(1 - WINDOW_WORDS), F.size("words") - 1)))
         .withColumn("window", text.window_at("words", start))
-        .select(family, "window", (unseen & (F.col("count") > 1)).alias("held_out"))
+        .select(family, "window", (unseen & (F.col("count") > 1)).alias("held_out"), "count")
         .dropna()
         .groupBy("family", "window")
-        .agg(F.bool_and("held_out").alias("held_out"))
+        .agg(F.bool_and("held_out").alias("held_out"), weight.alias("weight"))
+        .withColumn("is_ordinary", F.lit(False))
     )
 
 
@@ -98,7 +111,7 @@ def _ordinary_windows(docs: DataFrame, notices: DataFrame, count: int) -> DataFr
         .select(F.slice("words", 1, WINDOW_WORDS).alias("window"), _one_in_four("words"))
     )
     blanks = docs.sparkSession.range(_BLANKS, numPartitions=1).select(F.array(), _one_in_four("id"))
-    return sampled.union(blanks).select(F.lit(UNKNOWN), "*")
+    return sampled.union(blanks).select(F.lit(UNKNOWN), "*", F.lit(1.0), F.lit(True))
 
 
 @dataclass(frozen=True)
@@ -129,18 +142,18 @@ class LicenceClassifier:
         ordinary = _ordinary_windows(docs, listed, background_sentences)
         label = (F.array_position(F.lit([UNKNOWN, *notices]), F.col("family")) - 1).alias("label")
         ngrams = text.ngrams_of(F.col("window")).alias("ngrams")
-        labelled = _notice_windows(known).union(ordinary).select(label, ngrams, "held_out")
+        windows = _notice_windows(known).union(ordinary)
+        labelled = windows.select(label, ngrams, "held_out", "weight", "is_ordinary")
         wanted = known.select(F.explode(text.ngrams_of(F.col("words"))).alias("ngram"))
         with saved_briefly(labelled.repartition(1).sortWithinPartitions(labelled.columns)) as rows:
-            uses = rows.select(F.explode("ngrams").alias("ngram"))
-            uses = uses.join(F.broadcast(wanted), "ngram", "left_semi").groupBy("ngram").count()
+            uses = rows.select(F.explode("ngrams").alias("ngram"), "is_ordinary")
+            uses = uses.join(F.broadcast(wanted), "ngram", "left_semi")
+            uses = uses.groupBy("ngram").agg(F.count_if("is_ordinary"))
             vocabulary = [ngram for _, ngram in sorted((-n, ngram) for ngram, n in uses.collect())]
             sparse = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features")
 
             def fitted(examples: DataFrame) -> "LicenceClassifier":
-                regression = LogisticRegression(
-                    family="multinomial", regParam=3e-5, standardization=False, maxIter=40, tol=1e-4
-                ).fit(sparse.transform(examples))
+                regression = LogisticRegression(**_FITTING).fit(sparse.transform(examples))
                 weights = dict(zip(vocabulary, regression.coefficientMatrix.toArray().T.tolist()))
                 return cls(notices, weights, regression.interceptVector.toArray().tolist())
 
@@ -179,17 +192,22 @@ class LicenceClassifier:
     def cue_words(self) -> list[str]:
         """Words of which a window must hold one for any family to be likelier than ``UNKNOWN``.
 
-        A family's weakest n-grams cannot lift it that far even if they fill the window. Each of the
-        others is stood for by its rarer word.
+        The others are the frequent words that cannot lift a family that far, even if their most
+        telling n-grams fill a window.
         """
-        rank, cues = {ngram: at for at, ngram in enumerate(self.weights)}, set()
-        for family in range(1, len(self.intercepts)):
-            gains = sorted((max(row[family] - row[0], 0), n) for n, row in self.weights.items())
-            for at, (_, ngram) in enumerate(gains):
-                fullest = gains[max(at - 2 * (WINDOW_WORDS - 1), 0) : at + 1]
-                if self.intercepts[family] + sum(gain for gain, _ in fullest) > self.intercepts[0]:
-                    cues.add(max(ngram.split(), key=rank.get))
-        return sorted(cues)
+        words = [ngram for ngram in self.weights if " " not in ngram]
+        rank = {word: at for at, word in enumerate(words)}
+        ends = np.array([[rank[ngram.split()[end]] for end in (0, -1)] for ngram in self.weights])
+        is_pair = np.array([" " in ngram for ngram in self.weights])
+        logits = np.array([self.intercepts, *self.weights.values()])
+        start, gains = np.split(logits[:, 1:] - logits[:, :1], [1])
+        is_idle = np.zeros(len(words), bool)
+        for word in range(len(words)):
+            is_idle[word] = True
+            kinds = (gains[is_idle[ends].all(axis=1) & kind] for kind in (is_pair, ~is_pair))
+            most = sum(np.sort(each.clip(0), axis=0)[-WINDOW_WORDS:].sum(axis=0) for each in kinds)
+            is_idle[word] = (start + most <= 0).all()
+        return [word for word, idle in zip(words, is_idle) if not idle]
 
     def predictions(self, docs: DataFrame, least_probability: float = 0.5) -> DataFrame:
         """The likely ``family`` and its ``probability`` for each ``window`` that has one."""
