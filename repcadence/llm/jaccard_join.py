@@ -8,9 +8,9 @@ shingles and combinations are indexed as *signatures*, and sets that share one a
 
 The result is the connected groups, so no pair is compared that is already known to be connected.
 Equal sets are merged first. Then each signature's sets are compared with the most central of them,
-which joins a family of near copies in linear work. Last, the sets of a signature that still spans two
-groups are compared in tiles, which write a few pairs for each set at most. Shingles are told apart
-by a 64-bit hash.
+which joins a family of near copies in linear work. Last, the sets of a signature that still spans
+two groups are compared in tiles, which write a few pairs for each set at most. Shingles are told
+apart by a 64-bit hash.
 """
 
 import operator

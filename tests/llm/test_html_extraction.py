@@ -119,7 +119,7 @@ def test_stories_of_any_length_survive_layouts_that_were_never_seen(learned, wor
         for layout in (*LAYOUTS, teaser):
             for markup in (paragraphs, "<br><br>".join(lines)):
                 assert main_text(layout.format(markup), chance) == story, layout
-        section = f"<article><p>{NOISE}</p><section id=related-work>{paragraphs}</section></article>"
+        section = f"<article><p>{NOISE}<section id=related-work>{paragraphs}</section></article>"
         assert main_text(section, chance) == f"{NOISE} {story}"
         assert {page: main_text(page, chance) for page in PAGES} == PAGES
 
@@ -130,8 +130,8 @@ def test_the_scan_finds_the_articles_of_held_out_pages_of_plain_divs(
     def is_right(markup):
         article = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
         expected = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        plain = re.sub(r"<(/?)(article|main|nav|header|footer|aside|div)\b[^>]*>", r"<\1div>", markup)
-        return main_text(plain, learned) == expected
+        sections = r"<(/?)(article|main|nav|header|footer|aside|div)\b[^>]*>"
+        return main_text(re.sub(sections, r"<\1div>", markup), learned) == expected
 
     held_out = [row.html for row in given_pages.where("page_id % 2 = 1").collect()]
     assert sum(map(is_right, held_out)) >= 0.98 * len(held_out) > 100

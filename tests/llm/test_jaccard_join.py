@@ -7,7 +7,6 @@ from itertools import combinations, islice
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from repcadence.llm import jaccard_join, jaccard_tiles, tallies
 from repcadence.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups
