@@ -13,11 +13,10 @@ from repcadence.functions.numbers import money_sum
 from repcadence.functions.periods import MONTH, DateRange
 from repcadence.functions.roster import left_before
 from repcadence.functions.tiers import budget_tier, trailing_tier
-from repcadence.operators.joins import fits_broadcast, lookup_join, union_all
-from repcadence.operators.timeseries import densify
+from repcadence.operators.joins import fits_broadcast, lookup_join
 from repcadence.plans.dense import densify_series
 from repcadence.schemas import MONTHLY_LAYOUT, REP_MONTH, SERIES_KEY, TIER_COLUMNS, TOTAL_AMOUNT
-from repcadence.settings import Settings, TierRules
+from repcadence.settings import TierRules
 from repcadence.sources.tables import SourceTables
 
 # Each trailing tier, with the column that it judges and that column's length in months.
