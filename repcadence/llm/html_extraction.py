@@ -6,11 +6,12 @@ word scores that chance, and a tag loses ``TAG_COST`` times the rest.
 
 The model learns from labelled pages. Labels may be made by hand, or taken from the pages whose
 markup announces their content. Each page is also learned from in disguise, with its landmarks and
-class names gone, so that the weights come to rest on context that the label does not give away.
+class names gone and its paragraph tags moved, so that the weights come to rest on context that the
+label does not give away.
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cache
 
@@ -26,10 +27,11 @@ from repcadence.llm.steps import training_sample
 
 TAG_COST = 3.25
 _SECTIONS = LANDMARKS | {"section", "nav", "header", "footer", "aside", "form"}
-_DISGUISES = (_SECTIONS, _SECTIONS | {"p"})
 # How firmly weights keep to their prior: a little outright, and more for each labelled token, so
 # that many pages of one layout do not override all that is known about others.
-_RIDGE, _RIDGE_PER_TOKEN = 2.0, 0.001
+_RIDGE, _RIDGE_PER_TOKEN = 30.0, 0.0002
+# A run of words counts once for each, but a long one must not drown the rest of its page.
+_MOST_WEIGHT = 20
 
 
 @dataclass(frozen=True)
@@ -99,32 +101,22 @@ def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         if None in (start, end):
             continue
         page = read_page(html)
-        for view in (page, *map(page.disguised, _DISGUISES)):
+        plain = page.disguised(_SECTIONS)
+        for view in (page, plain, plain.disguised({"p"}), plain.in_paragraphs()):
             for token, features in described(view):
                 is_inside = start <= token.position < end
                 if features and not (is_inside and _may_be_inserted(features)):
-                    total[features] += 1
-                    inside[features] += is_inside
+                    weight = min(token.words, _MOST_WEIGHT) or 1
+                    total[features] += weight
+                    inside[features] += weight * is_inside
     if rows := [(features, inside[features], count) for features, count in total.items()]:
         yield pa.record_batch(list(zip(*rows)), ["features", "inside", "total"])
 
 
-def learn_weights(labelled: DataFrame) -> TokenWeights:
-    """Fit the model to each ``html``'s content, from ``content_start`` to before ``content_end``.
-
-    Positions are in code points, and rows without them are skipped. Spark counts the tokens of each
-    pattern of features. The features come from fixed lists, so however many pages there are, under
-    100,000 patterns can be collected. Without any, the weights are the prior ones.
-    """
-    counts = (
-        labelled.select("html", "content_start", "content_end")
-        .mapInArrow(_count_patterns, "features array<string>, inside long, total long")
-        .groupBy("features")
-        .sum("inside", "total")
-    )
-    if not (rows := sorted(counts.collect())):
-        return TokenWeights()
-    patterns, inside, total = zip(*rows)
+def _fitted(
+    patterns: Sequence[Features], inside: Sequence[int], total: Sequence[int]
+) -> TokenWeights:
+    """The likeliest weights, if that many tokens of each pattern lay inside the content."""
     names = sorted(set(PRIOR_WEIGHTS).union(*patterns))
     has = np.array([[name in pattern for name in names] for pattern in patterns], np.float32)
     prior = np.array([PRIOR_WEIGHTS.get(name, 0.0) for name in names])
@@ -140,6 +132,23 @@ def learn_weights(labelled: DataFrame) -> TokenWeights:
     return TokenWeights(dict(zip(names, weights.tolist())))
 
 
+def learn_weights(labelled: DataFrame) -> TokenWeights:
+    """Fit the model to each ``html``'s content, from ``content_start`` to before ``content_end``.
+
+    Positions are in code points, and rows without them are skipped. Spark counts the tokens of each
+    pattern of features. The features come from fixed lists, so however many pages there are, under
+    100,000 patterns can be collected. Without any, the weights are the prior ones.
+    """
+    counts = (
+        labelled.select("html", "content_start", "content_end")
+        .mapInArrow(_count_patterns, "features array<string>, inside long, total long")
+        .groupBy("features")
+        .sum("inside", "total")
+    )
+    rows = sorted(counts.collect())
+    return _fitted(*zip(*rows)) if rows else TokenWeights()
+
+
 def extract_main_text(pages: DataFrame, weights: TokenWeights | None = None) -> DataFrame:
     """Add the main ``text`` of each ``html``, replacing a column of that name.
 

@@ -7,6 +7,7 @@ and class names are features like the others: they move a score, and remove no t
 
 import re
 from bisect import bisect
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -101,6 +102,11 @@ class Layout:
         free = [0 if sign == FURNITURE else count for count, sign in zip(own, self.signs)]
         return self._totals(free, [True] * len(free))
 
+    def _around(self, element: int | None) -> Iterator[int]:
+        """The elements around one, from the inside out."""
+        while element:
+            yield (element := self._elements[element].parent)
+
     def _inside(self, outer: int | None) -> list[bool]:
         inside = [outer == 0]
         for number, element in enumerate(self._elements[1:], start=1):
@@ -140,27 +146,27 @@ class Layout:
         return signs
 
     def _title(self) -> tuple[int | None, list[bool]]:
-        """The first heading of the highest rank, and the least element around it that has prose."""
+        """The first heading of the highest rank, and the elements of the section that it heads.
+
+        That is the least element around it with a good part of the page's prose, which a mere
+        byline is not. If that would be the whole page, it is the least with any prose.
+        """
         headings = [
             (name, number)
             for number, (name, _, _) in enumerate(self._elements)
             if name in HEADINGS and self.words[number]
         ]
-        title = section = min(headings)[1] if headings else None
-        prose = self._free_totals(self._prose)
-        while section and not prose[section]:
-            section = self._elements[section].parent
-        return title, self._inside(section)
+        title, prose = min(headings)[1] if headings else None, self._free_totals(self._prose)
+        around = [element for element in self._around(title) if prose[element]]
+        sections = [element for element in around if prose[0] / 8 <= prose[element] < prose[0]]
+        return title, self._inside(next(iter(sections + around), None))
 
     def _landmark(self) -> tuple[int | None, list[bool]]:
         """The ``article`` or ``main`` that announces the content, unless all are mere teasers.
 
         It holds the title or else most of the free words, and of several such it is the innermost.
         """
-        around_title, element = set(), self.title
-        while element:
-            around_title.add(element := self._elements[element].parent)
-        claims = []
+        around_title, claims = set(self._around(self.title)), []
         for number, (name, _, _) in enumerate(self._elements):
             if name in LANDMARKS and self.words[number]:
                 is_titled = number in around_title and self._elements[self.title].name == "h1"
@@ -170,7 +176,7 @@ class Layout:
         return landmark, self._inside(landmark)
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Line:
     words: int = 0
     link_words: int = 0
@@ -216,33 +222,37 @@ def described(page: Page) -> list[tuple[Token, Features]]:
         for token, line in zip(tokens, lines)
     ]
     before, after = _nearest_kinds(free), reversed([*_nearest_kinds(reversed(free))])
-    held = [0] * len(signs)
+    held, lines_held = Counter(), defaultdict(set)
     for token, line in zip(tokens, free):
         if line and not layout.is_link[token.element]:
             held[layout.container[token.element]] += token.words
+            lines_held[layout.container[token.element]].add(line)
     title_at = next((token.position for token in tokens if token.edge == layout.title), -1)
     size = "" if layout.landmark and layout.holds_most(layout.landmark) else "small "
 
     def places(token: Token) -> Iterator[str]:
         if token.position < title_at:
             yield "before title"
+        elif layout.under_title[token.element]:
+            yield "under title"
         elif layout.title:
-            yield "under title" if layout.under_title[token.element] else "past title"
+            goes_on = len(lines_held[layout.container[token.element]]) > 1
+            yield "in further section" if goes_on else "past title"
         if layout.landmark:
             yield f"{'in' if layout.in_landmark[token.element] else 'beside'} {size}landmark"
 
     def of_words(token: Token, line: _Line) -> Iterator[str]:
         container, sign = layout.container[token.element], signs[token.element]
-        has_most = 2 * held[container] >= page_words
+        share = held[container] / max(page_words, 1)
         yield from ("words", f"in {line.kind}", _LENGTHS[bisect(_LENGTH_BOUNDS, line.words)])
         yield from places(token)
         traits = {
             "line of links": line.is_links,
             "container of links": layout.links[container] > layout.words[container],
             "small print": line.is_small_print,
-            "container has most words": has_most,
-            "container has few words": 8 * held[container] < page_words,
-            sign: sign and not (sign == HINTED and has_most),
+            "container has most words": share >= 1 / 2,
+            "container has few words": share < 1 / 8,
+            sign: sign and not (sign == HINTED and share > 1 / 2),
         }
         yield from (name for name, holds in traits.items() if holds)
 

@@ -93,6 +93,18 @@ class Page(NamedTuple):
             [Token(plain.get(tag, tag), *rest) for tag, *rest in self.tokens],
         )
 
+    def in_paragraphs(self) -> "Page":
+        """The same page with a ``p`` around each run of words that lies bare in a container."""
+        elements, tokens = list(self.elements), []
+        for token in self.tokens:
+            if token.words and elements[token.element].name in CONTAINERS:
+                tag = Token("p", 0, " ", token.position, token.element, len(elements))
+                tokens += [tag, token._replace(element=tag.edge, edge=tag.edge), tag]
+                elements.append(Element("p", token.element, None))
+            else:
+                tokens.append(token)
+        return Page(elements, tokens)
+
 
 def _sign_of_label(label: str, in_story: bool) -> str | None:
     """A compound names the thing that it ends in: "related-posts" is furniture, "related-work" not.
@@ -120,6 +132,10 @@ def _sign(name: str, attributes: str, in_story: bool) -> str | None:
                 signs.append(FURNITURE)
             case "style" if re.search(r"display:\s*none", value, re.IGNORECASE):
                 signs.append(FURNITURE)
+            case "id" if name == "section" and in_story:
+                # A section of a story is often named after its topic, such as "cookies".
+                sign = _sign_of_label(value, in_story)
+                signs.append(HINTED if sign == FURNITURE else sign)
             case "class" | "id" | "role" if name not in HEADINGS:
                 signs += (_sign_of_label(label, in_story) for label in value.split())
     return max(filter(None, signs), key=SIGNS.index, default=None)

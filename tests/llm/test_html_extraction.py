@@ -49,6 +49,8 @@ PAGES = {
     <div><p>{ONE}</p></div><div class=sidebar>{NOISE}</div></form>""": ONE,
     f"<div class=content-sidebar-wrap><article><p>{ONE}</article><aside>{NOISE}</aside></div>": ONE,
     f'<article class="post comments-open"><p>{ONE}<div id=comments>{NOISE}</div></article>': ONE,
+    f"""<div><h1>Hi</h1><p>{ONE}</p></div><div><h2>Next</h2><p>{TWO}</p></div>
+    <div><h2>Last</h2><p>{TWO}</p></div><div>Imprint</div>""": f"Hi {ONE} Next {TWO} Last {TWO}",
     "<div class=header><h1>Site</h1></div><article></article>": "",
     f"<article></article><section id=comments><article><p>{NOISE}</article></section>": "",
 }
@@ -59,6 +61,7 @@ LAYOUTS = (
     "<div>Loading</div><form><div class=content-sidebar-wrap><main>{}</main></div></form>",
     "Loading<form id=page><div>" + MENU + "</div><div>{}</div></form>",
     '<article><section id="related-work">{}</section></article><div class=relatedPosts>More</div>',
+    "<article><section id=cookies>{}</section></article>",
     "<div>" + MENU + '</div><div class="post social-policy">{}</div><div>© Invented Press</div>',
     '<div class="social-policy">{}</div><div class="comment-list"><article>' + NOISE,
     "<table><tr><td>" + MENU + "</td><td>{}</td></tr></table><div class=cookie-law-info>We bake",
@@ -124,6 +127,13 @@ def test_stories_of_any_length_survive_layouts_that_were_never_seen(learned, wor
         assert {page: main_text(page, chance) for page in PAGES} == PAGES
 
 
+def test_learning_leaves_out_unnamed_notices_and_comments_that_the_prior_takes(learned):
+    reply = f"<div><a href=/u>Reader</a><p>{prose(7, 12)}</p><a href=/r>Answer</a></div>"
+    story = f"<div><h1>Hi</h1><p>{ONE}</p><p>{TWO}</p></div>"
+    page = f"<div><p>{prose(8, 12)}</p></div>{story}<div><h3>Said of this</h3>{reply * 4}</div>"
+    assert main_text(page, learned) == f"Hi {ONE} {TWO}" != main_text(page, TokenWeights().chance)
+
+
 def test_the_scan_finds_the_articles_of_held_out_pages_of_plain_divs(
     given_pages, learned, monkeypatch
 ):
