@@ -7,18 +7,20 @@ likely to be a mislabelled positive.
 Anchors and rows are cut into blocks, and a task scores one block against another by matrix products
 in a residue number system. The first pass finds the positives, and the second the best rows in each
 positive's window of scores. A task returns only its few best rows, never its scores. Blocks are
-dealt by a hash of the row's number, so no label or group of copies can crowd one, and nothing is
-collected or broadcast. The work grows with the anchors times the rows.
+dealt by a hash of the row's number, so no label or group of copies can crowd one. The blocks of
+anchors take turns, so the disks hold about three copies of the rows however many anchors there are.
+The work grows with the anchors times the rows.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +28,7 @@ from pyspark.sql.types import StructType
 from repcadence.llm import residues
 from repcadence.llm.steps import saved, saved_briefly
 from repcadence.llm.vectors import fits_integers, integer_matrix
+from repcadence.operators.joins import union_all
 from repcadence.operators.ranking import top_per_group
 
 _SCORES_AT_ONCE = 1 << 19
@@ -123,6 +126,17 @@ def _negatives_in(tile: _Tile, mining: Mining) -> Iterator[Picks]:
                 yield strip[lines], columns, window + 1, found
 
 
+class _Pass(NamedTuple):
+    """What to ``pick`` from a tile, and the order in which that expects the rows."""
+
+    pick: Callable[[_Tile, Mining], Iterator[Picks]]
+    row_order: tuple[str, ...]
+
+
+_POSITIVES = _Pass(_positives_in, ("label", "vec_id"))
+_NEGATIVES = _Pass(_negatives_in, ("vec_id",))
+
+
 def _usable(vectors: DataFrame, mining: Mining) -> DataFrame:
     """The rows that take part, each with a ``number`` and the ``width`` of its vector."""
     exact = fits_integers("embedding", mining.scale, residues.MOST_PRODUCT)
@@ -131,50 +145,71 @@ def _usable(vectors: DataFrame, mining: Mining) -> DataFrame:
     return rows.withColumns({"width": F.size("embedding"), "number": number})
 
 
-def _grid(anchors: DataFrame, rows: DataFrame, mining: Mining) -> dict[str, int]:
-    """The number of blocks on each side: small enough for a task, and enough for every core."""
+def _blocks_for(vectors: DataFrame, mining: Mining) -> int:
+    components = vectors.agg(F.sum(F.col("width") + 1)).first()[0] or 1
+    return math.ceil(components / mining.block_components)
 
-    def blocks(side: DataFrame) -> int:
-        components = side.agg(F.sum(F.col("width") + 1)).first()[0] or 1
-        return math.ceil(components / mining.block_components)
 
-    of_anchors, cores = blocks(anchors), rows.sparkSession.sparkContext.defaultParallelism
-    return {"anchor_block": of_anchors, "row_block": max(blocks(rows), 4 * cores // of_anchors)}
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("number"), F.lit(blocks)).cast("int")
 
 
 def _search(
-    anchors: DataFrame,
-    rows: DataFrame,
-    grid: dict[str, int],
-    pick: Callable[[_Tile, Mining], Iterator[Picks]],
-    row_order: list[str],
-    count: int,
-    mining: Mining,
+    anchors: DataFrame, rows: DataFrame, blocks: int, search: _Pass, mining: Mining
 ) -> DataFrame:
-    """The best ``count`` of all tiles' picks for each ``anchor`` and ``window``, by ``rank``."""
+    """Every tile's picks, each with its ``anchor``, ``window``, ``score`` and ``vec_id``."""
     found = StructType.fromDDL("anchor long, window int, score long")
     schema = StructType([*found, rows.schema["vec_id"]])
     arrow_schema = to_arrow_schema(schema)
 
-    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
-        block = F.pmod(F.xxhash64("number"), F.lit(grid[own])).cast("int")
-        partners = F.explode(F.sequence(F.lit(0), F.lit(grid[other] - 1)))
-        return side.select("*", block.alias(own), partners.alias(other)).groupBy("width", *grid)
-
     def search_tile(own_anchors: pa.Table, own_rows: pa.Table) -> pa.Table:
-        picked = [arrow_schema.empty_table()]
-        if len(own_anchors) and len(own_rows):
-            in_order = own_rows.sort_by([(name, "ascending") for name in row_order])
-            tile = _Tile(own_anchors.sort_by("label"), in_order, mining.scale)
-            for anchor, row, window, score in pick(tile, mining):
-                numbers, ids = tile.anchors["number"].take(anchor), in_order["vec_id"].take(row)
-                windows = np.full(len(score), window, np.int32)
-                picked.append(pa.table([numbers, windows, score, ids], schema=arrow_schema))
-        return pa.concat_tables(picked).combine_chunks()
-
-    tiles = dealt(anchors, *grid).cogroup(dealt(rows, *reversed(grid)))
-    picks = tiles.applyInArrow(search_tile, schema)
-    return top_per_group(picks, ["anchor", "window"], [F.desc("score"), "vec_id"], count, "rank")
+        if not (len(own_anchors) and len(own_rows)):
+            return arrow_schema.empty_table()
+        in_order = own_rows.sort_by([(name, "ascending") for name in search.row_order])
+        tile = _Tile(own_anchors.sort_by("label"), in_order, mining.scale)
+        picks = (np.stack(np.broadcast_arrays(*each)) for each in search.pick(tile, mining))
+        anchor, row, window, score = np.hstack([np.zeros((4, 0), np.int64), *picks])
+        numbers, ids = tile.anchors["number"].take(anchor), in_order["vec_id"].take(row)
+        return pa.table([numbers, window, score, ids], schema=arrow_schema)
+
+    copied = anchors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    dealt = rows.withColumn("block", _block(blocks))
+    tiles = copied.groupBy("width", "block").cogroup(dealt.groupBy("width", "block"))
+    return tiles.applyInArrow(search_tile, schema)
+
+
+def _triples(anchors: DataFrame, rows: DataFrame, blocks: int, mining: Mining) -> DataFrame:
+    """Mine one block of anchors against that many ``blocks`` of rows."""
+
+    def best(asking: DataFrame, search: _Pass, count: int) -> DataFrame:
+        picks, order = _search(asking, rows, blocks, search, mining), [F.desc("score"), "vec_id"]
+        return top_per_group(picks, ["anchor", "window"], order, count, "rank")
+
+    names = anchors.select("number", "vec_id").toDF("anchor", "anchor_id")
+    positives = best(anchors, _POSITIVES, mining.positives).join(names, "anchor")
+    positives = saved(
+        positives.select(
+            "anchor",
+            F.col("rank").alias("window"),
+            "anchor_id",
+            F.col("vec_id").alias("positive_id"),
+            F.col("score").alias("positive_score"),
+        )
+    )
+    best_first = F.sort_array(F.collect_list("positive_score"), asc=False)
+    scores = positives.groupBy("anchor").agg(best_first).toDF("number", "positive_scores")
+    negatives = best(anchors.join(scores, "number"), _NEGATIVES, mining.negatives)
+    return saved(
+        negatives.join(positives, ["anchor", "window"]).select(
+            "anchor_id",
+            "positive_id",
+            "rank",
+            F.col("vec_id").alias("negative_id"),
+            "positive_score",
+            F.col("score").alias("negative_score"),
+            F.col("window").alias("positive_rank"),
+        )
+    )
 
 
 def mine_hard_negatives(
@@ -197,30 +232,7 @@ def mine_hard_negatives(
         saved_briefly(_usable(vectors, mining)) as rows,
         saved_briefly(_usable(anchors.withColumns(alike), mining)) as queries,
     ):
-        grid, by_label = _grid(queries, rows, mining), ["label", "vec_id"]
-        positives = _search(queries, rows, grid, _positives_in, by_label, mining.positives, mining)
-        names = queries.select("number", "vec_id").toDF("anchor", "anchor_id")
-        positives = saved(
-            positives.join(names.hint("merge"), "anchor").select(
-                "anchor",
-                F.col("rank").alias("window"),
-                "anchor_id",
-                F.col("vec_id").alias("positive_id"),
-                F.col("score").alias("positive_score"),
-            )
-        )
-        best_first = F.sort_array(F.collect_list("positive_score"), asc=False)
-        scores = positives.groupBy("anchor").agg(best_first).toDF("number", "positive_scores")
-        asked = queries.join(scores.hint("merge"), "number")
-        negatives = _search(asked, rows, grid, _negatives_in, ["vec_id"], mining.negatives, mining)
-        return saved(
-            negatives.join(positives.hint("merge"), ["anchor", "window"]).select(
-                "anchor_id",
-                "positive_id",
-                "rank",
-                F.col("vec_id").alias("negative_id"),
-                "positive_score",
-                F.col("score").alias("negative_score"),
-                F.col("window").alias("positive_rank"),
-            )
-        )
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        turns, blocks = _blocks_for(queries, mining), max(_blocks_for(rows, mining), 4 * cores)
+        in_turn = (queries.where(_block(turns) == turn) for turn in range(turns))
+        return union_all(_triples(some, rows, blocks, mining) for some in in_turn)
