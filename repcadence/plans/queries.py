@@ -22,6 +22,7 @@ from repcadence.plans.refresh import (
     refresh_tiers,
     refresh_weekly,
 )
+from repcadence.plans.rep_months import REP_MONTH_STATUS
 from repcadence.plans.staffing import update_roster_and_goals
 from repcadence.schemas import (
     BOOKED_LINES,
@@ -165,6 +166,16 @@ def incremental_monthly_fact(
     return incremental.fold_new_bookings(sources, warehouse)
 
 
+def rep_month_status(
+    spark: SparkSession, folder: str, cutoff: datetime = datetime(2026, 3, 16)
+) -> DataFrame:
+    """Refresh as of ``cutoff``, fold in later entries, and return the stored rep-month status."""
+    sources, warehouse = _open(spark, folder)
+    refresh(TablesAsOf(sources, cutoff), warehouse)
+    incremental.fold_new_bookings(sources, warehouse)
+    return warehouse.delivered(REP_MONTH_STATUS)
+
+
 def month_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly fact without the latest month, then add it and list the rows added."""
     sources, warehouse = _open(spark, folder)
