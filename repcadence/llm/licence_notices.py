@@ -26,6 +26,7 @@ FRAMES = (
     "SPDX-License-Identifier: … OR {}",
     "SPDX-License-Identifier: … AND {}",
     "License: {}",
+    "{}-licensed.",
 )
 
 # The usual names of the licences of each family.
@@ -54,6 +55,7 @@ NAMES = {
         "[LGPLv3]",
         "[GNU LGPL], version 3",
         "[GNU Lesser General Public License]",
+        "[Lesser General Public License]",
         "[GNU Library General Public License]",
     ),
     "AGPL": (
@@ -62,6 +64,7 @@ NAMES = {
         "[AGPLv3]",
         "[GNU AGPL], version 3",
         "[GNU Affero General Public License]",
+        "[Affero General Public License]",
     ),
     "MPL": ("[MPL]-2.0", "[Mozilla Public License], version 2.0"),
     "CC-BY": ("[CC BY] 4.0", "[Creative Commons Attribution] 4.0 International License"),

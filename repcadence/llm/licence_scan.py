@@ -102,12 +102,12 @@ def _ordinary_windows(docs: DataFrame, notices: DataFrame, count: int) -> DataFr
 
     Without the blanks, an English corpus would teach that a lack of common words is a licence.
     """
-    uses = notices.select(text.spaced(text.name_in_place())).distinct().collect()
+    uses = notices.select(text.in_place(F.col("name"))).distinct().collect()
     sampled = (
         text.sentences_of(training_sample(docs.select("doc_id", "text"), count // 4, "text"))
         .orderBy(F.xxhash64("key", "line", "words"))
         .limit(count)
-        .where(~text.spaced("words").rlike("|".join(use for (use,) in uses)))
+        .where(~text.spaced("words").rlike("|".join(f" {use} " for (use,) in uses)))
         .select(F.slice("words", 1, WINDOW_WORDS).alias("window"), _one_in_four("words"))
     )
     blanks = docs.sparkSession.range(_BLANKS, numPartitions=1).select(F.array(), _one_in_four("id"))

@@ -19,12 +19,12 @@ _NAME, _GAP = "#", "ellipsis"
 # A line goes on in the next one if no full stop follows its last letter or digit.
 _WRAPPED_LINE = r"(?<=[\p{L}\p{N}])([^\p{L}\p{N}.!?\n]*+)\n"
 _SENTENCE_END = r"[.!?]\s"
-_DENIAL = r"(?:not|t|never|nor|neither|cannot|no longer|formerly)(?: be| been| yet| \S+ly)*"
+_DENIAL = r"(?:not|\S+n t|never|nor|neither|cannot|no longer|formerly)(?: be| been| yet| \S+ly)*"
 _LEAD_IN = r"(?: \S+(?: or \S+)?)?(?: under| to| by| terms| and| conditions| of)+"
 _EARLIER_NAME = r"(?: \S+){1,5} n?or"
 _NO_SUBJECT = r"(?:none|nothing|no part)(?: \S+){0,8} under(?: terms of)?"
 _DENIED = f" (?:{_DENIAL}(?:{_LEAD_IN}(?:{_EARLIER_NAME})?)?|{_NO_SUBJECT}) {_NAME}"
-_OTHER_LICENCE = f" {_NAME}(?= (?:{'|'.join(QUALIFIERS)}) )"
+_LONGER_NAME = f" gnu {_NAME}| {_NAME}(?= (?:{'|'.join(QUALIFIERS)}) )"
 
 
 def words_of(text: Column | str) -> Column:
@@ -92,10 +92,11 @@ def parsed(notices: DataFrame) -> DataFrame:
     )
 
 
-def name_in_place() -> Column:
-    """A parsed notice's name, after the word that leads up to it."""
-    first = F.greatest(F.col("name_at"), F.lit(1))
-    return F.slice("words", first, F.col("name_at") + F.size("name") - first + 1)
+def in_place(name: Column) -> Column:
+    """A name with its neighbour in a parsed notice: the word before it, or else the one after."""
+    before = F.get("words", F.col("name_at") - 1)
+    after = F.get("words", F.col("name_at") + F.size("name"))
+    return F.concat_ws(" ", before, name, F.when(before.isNull(), after))
 
 
 def _name_replaced(words: str) -> Column:
@@ -108,7 +109,7 @@ def templates_of(notices: DataFrame) -> DataFrame:
     template = F.struct(
         F.translate("notice", "[]", "").alias("notice"),
         F.filter(ngrams, lambda ngram: ~ngram.contains(_GAP)).alias("wording"),
-        F.concat_ws(" ", F.get("words", F.col("name_at") - 1), F.lit(_NAME)).alias("required"),
+        in_place(F.lit(_NAME)).alias("required"),
     )
     return notices.groupBy("family", "name").agg(F.collect_list(template).alias("templates"))
 
@@ -118,10 +119,10 @@ def with_closest_template(predicted: DataFrame, templates: DataFrame) -> DataFra
 
     ``closest`` is the ``similarity`` and ``notice`` of the best template: the share of its n-grams
     that the context holds, where a name that is no everyday word counts three times. That is zero
-    unless the name is there in full, after the word that leads up to it in the template, and is
-    neither denied nor the start of a longer name.
+    unless the name is there in full, next to its neighbour in the template, and is neither denied
+    nor a part of a longer name.
     """
-    claimed = F.regexp_replace(_name_replaced("context"), f"{_DENIED}|{_OTHER_LICENCE}", " -")
+    claimed = F.regexp_replace(_name_replaced("context"), f"{_DENIED}|{_LONGER_NAME}", " -")
     is_everyday = F.array_join("name", " ").isin(*EVERYDAY_NAMES)
     held, credit = F.col("held"), F.when(is_everyday, 0).otherwise(2)
 

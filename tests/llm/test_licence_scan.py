@@ -29,6 +29,8 @@ UNSEEN = {
     "SPDX-License-Identifier: GPL-2.0-only": "GPL",
     "SPDX-License-Identifier: LGPL-2.1-only": "LGPL",
     "License: MIT": "MIT",
+    "This project is MIT licensed.": "MIT",
+    "This project is not GNU GPLv3-licensed.": UNKNOWN,
     "Our fonts are offered under the Apache licence.": "Apache",
     "This is a story of the sea. It was told by a sailor. All rights reserved.": "proprietary",
     "Do not remove this line: licensed under the MIT License": "MIT",
