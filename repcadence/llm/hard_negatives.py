@@ -146,7 +146,8 @@ def _usable(vectors: DataFrame, mining: Mining) -> DataFrame:
 
 
 def _blocks_for(vectors: DataFrame, mining: Mining) -> int:
-    components = vectors.agg(F.sum(F.col("width") + 1)).first()[0] or 1
+    """A short vector counts as one of 64 components, since its picks take room too."""
+    components = vectors.agg(F.sum(F.greatest("width", F.lit(64)))).first()[0] or 1
     return math.ceil(components / mining.block_components)
 
 

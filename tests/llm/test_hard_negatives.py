@@ -69,7 +69,7 @@ def mined(spark, anchors, rows, mining=Mining()):
 
 @pytest.mark.parametrize(
     "mining",
-    [Mining(), Mining(2, 4, 0, 100, scale=2, block_components=200), Mining(scale=2**25)],
+    [Mining(), Mining(2, 4, 0, 100, scale=2, block_components=1_000), Mining(scale=2**25)],
     ids=["usual", "many ties and blocks", "scores beyond double precision"],
 )
 def test_mining_equals_scoring_every_pair(spark, mining):
