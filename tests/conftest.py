@@ -23,6 +23,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{BATCH_JVM_OPTIONS} {QUICK_COMPILER}",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # Checksum and marker files would triple the files that each small write creates.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
