@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from repcadence.llm import tallies, varints
+from repcadence.llm.blocks import in_blocks
 from repcadence.llm.tallies import PARCELS
 from repcadence.llm.words import word_hashes
 from tests.comparing import tuples
@@ -97,7 +98,7 @@ def test_a_row_that_is_a_third_of_the_input_is_worked_on_once(spark, monkeypatch
     monkeypatch.setattr(tallies, "BLOCK_BYTES", 4_000)
     key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key")
     texts = spark.range(3_000).select(key, F.lit("8 bytes.").alias("text"))
-    found = tallies.in_blocks(texts, block_sizes)
+    found = in_blocks(texts, block_sizes)
     assert tuples(found, "key") == tuples(texts, "key") and max(tuples(found, "count")) < (150,)
 
 
