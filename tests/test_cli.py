@@ -54,6 +54,16 @@ def test_from_loading_to_reporting(run, worked_example, tmp_path):
     assert run("report", "active_headcount", *stranger, output=True).isEmpty()
 
 
+def test_a_new_roster_is_taken_in_and_published(run, worked_example, empty, tmp_path):
+    sources = "--sources", worked_example.folder
+    run("refresh", *sources)
+    assert run("update-roster", *sources, output=True).isEmpty()
+    dropped = run("update-roster", "--sources", empty.folder, output=True)
+    assert tuples(dropped[["rep_id", "budget_tier"]].distinct()) == [(n, None) for n in range(1, 6)]
+    members = run("publish-star", str(tmp_path / "star"), *sources, output=True)
+    assert tuples(members.where("member_kind = 'house'"), "booked_sales_dollars") == [(20000,)]
+
+
 def test_feeds_are_merged_into_the_stored_tables(run, warehouse, tables_of):
     tables = tables_of(
         {
