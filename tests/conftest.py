@@ -11,8 +11,8 @@ from repcadence.sources.tables import ParquetFolder
 from repcadence.sources.warehouse import Warehouse
 from tests import sample_tables
 
-# No test runs long enough to repay the JVM's optimising compiler.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# One session compiles the code of thousands of plans, which would fill the JVM's usual room for it.
+LARGE_CODE_CACHE = "-XX:ReservedCodeCacheSize=1g"
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.repcadence.buckets": "2",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"{BATCH_JVM_OPTIONS} {QUICK_COMPILER}",
+        "spark.driver.extraJavaOptions": f"{BATCH_JVM_OPTIONS} {LARGE_CODE_CACHE}",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Checksum and marker files would triple the files that each small write creates.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
