@@ -59,7 +59,8 @@ PRIOR_WEIGHTS = {
 class Layout:
     """How a page's words are spread over its elements. Lists have one value for each element.
 
-    Words are *free* unless they lie in a link or in furniture.
+    Words are *free* unless they lie in a link or in furniture. The story is expected to ``start``
+    at its title, or at the container of a lesser heading, which may have paragraphs before it.
     """
 
     def __init__(self, page: Page):
@@ -78,6 +79,7 @@ class Layout:
         self.words = self._free_totals([a + b for a, b in zip(self._titles, self._prose)])
         self.links = self._free_totals(self.links)
         self.title, self.under_title = self._title()
+        self.start = self.title if self._is_top(self.title) else self.container[self.title or 0]
         self.landmark, self.in_landmark = self._landmark()
 
     def kind(self, element: int) -> str:
@@ -86,21 +88,25 @@ class Layout:
     def holds_most(self, element: int) -> bool:
         return 2 * self.words[element] >= self.words[0]
 
+    def _is_top(self, heading: int | None) -> bool:
+        return self._elements[heading or 0].name == "h1"
+
     def _words_like(self, element: int) -> list[int]:
         if self.kind(element) == "heading":
             return self._titles
         return self.links if self.is_link[element] else self._prose
 
-    def _totals(self, own: list[int], passes_on: list[bool]) -> list[int]:
+    def _totals(self, own: list[int], passes_on: list[bool] | None = None) -> list[int]:
+        """Add each element's count to those around it, for as long as each passes it on."""
         totals = list(own)
         for number in range(len(totals) - 1, 0, -1):
-            if passes_on[number]:
+            if passes_on is None or passes_on[number]:
                 totals[self._elements[number].parent] += totals[number]
         return totals
 
     def _free_totals(self, own: list[int]) -> list[int]:
         free = [0 if sign == FURNITURE else count for count, sign in zip(own, self.signs)]
-        return self._totals(free, [True] * len(free))
+        return self._totals(free)
 
     def _around(self, element: int | None) -> Iterator[int]:
         """The elements around one, from the inside out."""
@@ -113,43 +119,49 @@ class Layout:
             inside.append(number == outer or inside[element.parent])
         return inside
 
-    def _inherited_signs(self) -> list[str | None]:
-        """Each element's own sign or that of one around it; all inside furniture is furniture.
+    def _wrappers(self) -> set[int]:
+        """The elements that only seem to be furniture, since they are wrapped around the story.
 
-        A form, or an element with a class such as "content-sidebar-wrap", may be wrapped around the
-        whole page. It counts as no furniture if no story lies outside it, and it has a title or
-        landmark and at least as much prose as the rest. For a form, either of these is enough.
+        One with a class such as "content-sidebar-wrap" must lead with a title or landmark, and
+        outweigh the prose outside it; by far, if that looks like a story too. A form needs only one
+        of the two, unless the rest of the page has the same to show.
         """
-        elements, everywhere = self._elements, [True] * len(self._elements)
+        elements = self._elements
         is_free = [sign not in (FURNITURE, COMMENTS) for _, _, sign in elements]
-        leads = self._totals([name in ("h1", *LANDMARKS) for name, _, _ in elements], everywhere)
         may_wrap = [name in _WRAPPERS and sign == FURNITURE for name, _, sign in elements]
+        leads = self._totals([name in ("h1", *LANDMARKS) for name, _, _ in elements])
         through = [free or wraps and lead for free, wraps, lead in zip(is_free, may_wrap, leads)]
         reach, free = self._totals(self._prose, through), self._totals(self._prose, is_free)
-        is_story = [
-            free[number] if name in LANDMARKS else name in HEADINGS and free[parent]
-            for number, (name, parent, _) in enumerate(elements)
-        ]
-        has_story = self._totals(is_story, is_free)[0] > 0
+        landmarks = [name in LANDMARKS and prose for (name, _, _), prose in zip(elements, free)]
+        headed = [name in HEADINGS and free[parent] for name, parent, _ in elements]
+        has_landmark = self._totals(landmarks, is_free)[0]
+        has_story = has_landmark or self._totals(headed, is_free)[0]
+
+        def wraps(number: int) -> bool:
+            outweighs = reach[number] >= free[0] * (4 if has_story else 1)
+            as_form = leads[number] and not has_story or outweighs and not has_landmark
+            return leads[number] and outweighs or elements[number].name == "form" and as_form
 
-        signs = [None]
-        for number, (name, parent, sign) in enumerate(elements[1:], start=1):
-            reasons = (leads[number] > 0) + (reach[number] >= free[0]) + (name == "form")
+        return {at for at, possible in enumerate(may_wrap) if possible and reach[at] and wraps(at)}
+
+    def _inherited_signs(self) -> list[str | None]:
+        """Each element's own sign or that of one around it; all inside furniture is furniture."""
+        signs, wrappers = [None], self._wrappers()
+        for number, (name, parent, sign) in enumerate(self._elements[1:], start=1):
             if name == "main":
                 signs.append(None)
             elif signs[parent] == FURNITURE or sign == COMMENTS:
                 signs.append(FURNITURE)
-            elif may_wrap[number] and reach[number] and reasons >= 2 and not has_story:
-                signs.append(None)
             else:
-                signs.append(sign or signs[parent])
+                signs.append(None if number in wrappers else sign or signs[parent])
         return signs
 
     def _title(self) -> tuple[int | None, list[bool]]:
         """The first heading of the highest rank, and the elements of the section that it heads.
 
         That is the least element around it with a good part of the page's prose, which a mere
-        byline is not. If that would be the whole page, it is the least with any prose.
+        byline is not. If that would be the whole page, it is the least with any prose. A lesser
+        heading over next to nothing is that of a box, and no title.
         """
         headings = [
             (name, number)
@@ -158,6 +170,8 @@ class Layout:
         ]
         title, prose = min(headings)[1] if headings else None, self._free_totals(self._prose)
         around = [element for element in self._around(title) if prose[element]]
+        if around and not self._is_top(title) and prose[around[0]] < prose[0] / 8:
+            return None, self._inside(None)
         sections = [element for element in around if prose[0] / 8 <= prose[element] < prose[0]]
         return title, self._inside(next(iter(sections + around), None))
 
@@ -169,7 +183,7 @@ class Layout:
         around_title, claims = set(self._around(self.title)), []
         for number, (name, _, _) in enumerate(self._elements):
             if name in LANDMARKS and self.words[number]:
-                is_titled = number in around_title and self._elements[self.title].name == "h1"
+                is_titled = number in around_title and self._is_top(self.title)
                 if is_titled or self.holds_most(number):
                     claims.append((name == "article", is_titled, -self.words[number], number))
         landmark = max(claims)[-1] if claims else None
@@ -227,7 +241,7 @@ def described(page: Page) -> list[tuple[Token, Features]]:
         if line and not layout.is_link[token.element]:
             held[layout.container[token.element]] += token.words
             lines_held[layout.container[token.element]].add(line)
-    title_at = next((token.position for token in tokens if token.edge == layout.title), -1)
+    title_at = next((token.position for token in tokens if 0 < token.edge == layout.start), -1)
     size = "" if layout.landmark and layout.holds_most(layout.landmark) else "small "
 
     def places(token: Token) -> Iterator[str]:

@@ -51,6 +51,9 @@ PAGES = {
     f'<article class="post comments-open"><p>{ONE}<div id=comments>{NOISE}</div></article>': ONE,
     f"""<div><h1>Hi</h1><p>{ONE}</p></div><div><h2>Next</h2><p>{TWO}</p></div>
     <div><h2>Last</h2><p>{TWO}</p></div><div>Imprint</div>""": f"Hi {ONE} Next {TWO} Last {TWO}",
+    f"<div><h1>Site</h1><p>Its motto</p></div><form><article><p>{ONE}</article></form>": ONE,
+    f"<article><p>Short story</article><form><p>{ONE}<input></form>": "Short story",
+    f"<div>{MENU}</div><div><p>Lead<p>{ONE}<h2>Next</h2><p>{TWO}</div>": f"Lead {ONE} Next {TWO}",
     "<div class=header><h1>Site</h1></div><article></article>": "",
     f"<article></article><section id=comments><article><p>{NOISE}</article></section>": "",
 }
