@@ -28,6 +28,7 @@ from repcadence.llm.forests import Forest
 from repcadence.llm.steps import saved, saved_briefly
 from repcadence.operators.graphs import connected_components
 from repcadence.operators.joins import lookup_join, union_all
+from repcadence.session import small_frame
 
 _BUCKET = ["table", "bucket"]
 _MOST_BITS = 40
@@ -168,7 +169,8 @@ def _crowds(vectors: DataFrame, search: CosineSearch) -> DataFrame:
     """The ``crowd`` of each ``node`` near the pivot of an overfull bucket, and its ``ball`` if any.
 
     Pivots are drawn by a hash and a node takes the first by that hash, so that a group of near
-    copies agrees on one even if it is spread over several buckets.
+    copies agrees on one even if it is spread over several buckets. A few never meet that pivot, so
+    every bucket then offers its largest crowd as well.
     """
     entries = _in_buckets(vectors).select("node", *_BUCKET)
     overfull = saved(
@@ -176,19 +178,26 @@ def _crowds(vectors: DataFrame, search: CosineSearch) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.min_by("node", F.xxhash64("node")).alias("crowd"))
         .where(F.col("rows") > search.tile_rows)
     )
-    offered = lookup_join(entries, overfull, _BUCKET, ["node"], "inner").select("node", "crowd")
     if overfull.isEmpty():
-        return offered.withColumn("ball", F.col("crowd"))
+        return small_frame(vectors.sparkSession, [], "node long, crowd long, ball long")
 
     embeddings, angle = vectors.select("node", "embedding"), math.acos(search.threshold)
     pivots = saved(embeddings.toDF("crowd", "centre").join(overfull, "crowd", "left_semi"))
-    candidates = offered.distinct().join(embeddings.hint("merge"), "node")
-    chosen = saved(
-        _within(candidates, pivots, min(_CROWD_ANGLES * angle, math.pi / 3), offered[["crowd"]])
-        .where("is_near")
-        .groupBy("node")
-        .agg(F.min_by("crowd", F.xxhash64("crowd")).alias("crowd"))
-    )
+
+    def accepted(offers: DataFrame) -> DataFrame:
+        offered = lookup_join(entries, offers, _BUCKET, ["node"], "inner").select("node", "crowd")
+        offered = saved(offered.distinct())
+        candidates = offered.join(embeddings.hint("merge"), "node")
+        return saved(
+            _within(candidates, pivots, min(_CROWD_ANGLES * angle, math.pi / 3), offered[["crowd"]])
+            .where("is_near")
+            .groupBy("node")
+            .agg(F.min_by("crowd", F.xxhash64("crowd")).alias("crowd"))
+        )
+
+    present = entries.join(accepted(overfull), "node").groupBy(*_BUCKET, "crowd").count()
+    largest = present.where(F.col("count") > 1).groupBy(*_BUCKET).agg(F.max_by("crowd", "count"))
+    chosen = accepted(saved(overfull.drop("rows").union(largest)))
     with saved_briefly(chosen.join(embeddings.hint("merge"), "node")) as members:
         centred = _within(members, saved(_means(members)), angle / 2, chosen[["crowd"]])
         ball = F.when(F.col("is_near"), F.col("crowd")).alias("ball")

@@ -71,9 +71,10 @@ def test_a_wide_group_is_compared_once_for_all_tables(spark, shuffled_rows):
     vectors = np.eye(1, 64) * math.sqrt(0.975) + draw.normal(0, math.sqrt(0.025 / 64), (2_000, 64))
     expected = brute_force(vectors)
     assert len({links for _, links, _, _ in expected}) > 1
-    search = CosineSearch(tile_rows=100)
+    # So few tables would miss many links, and leave some vectors in no bucket with the pivot.
+    search = CosineSearch(tile_rows=100, miss_rate=0.05)
     assert sorted(found(spark, enumerate(vectors.tolist()), search)) == expected
-    # The tables are left with the buckets of the few vectors that met no pivot.
+    # The tables still move the few members that lie in small buckets, but compare none of them.
     assert shuffled_rows[0] <= 6 * 2_000 and sum(shuffled_rows[1:]) < 2_000
 
 
