@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from repcadence.functions.periods import DateRange
 from repcadence.operators import slicing
+from repcadence.operators.joins import null_safe_join, sieved, sieved_join
 from repcadence.operators.slicing import SLICE, Slices, slice_count
+from repcadence.plans import corrections
 from repcadence.plans import refresh as jobs
 from repcadence.plans.loading import load_sources
+from repcadence.plans.rep_months import REP_MONTH_STATUS
 from repcadence.plans.restating import DenseFact
-from repcadence.schemas import DAILY_FACT, QUOTES
+from repcadence.schemas import DAILY_FACT, MONTHLY_FACT, ORDER_FILE_LINES, QUOTE_CHANGES, QUOTES
 from repcadence.settings import Settings
+from repcadence.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
 
 WEEKLY_FACT = Settings().weekly_layout.table
@@ -26,6 +30,8 @@ def large(at_scale, monkeypatch):
     """Makes every table count as large, and gives it one slice for each shuffle partition."""
     monkeypatch.setattr(slicing, "BYTES_PER_SLICE", 1)
     monkeypatch.setattr(slicing, "MOST_SLICES", 1)
+    monkeypatch.setattr("repcadence.plans.restating.FEW_SERIES", 0)
+    monkeypatch.setattr("repcadence.plans.restating.WIDE_SHARE", 0)
 
 
 def plan_of(rows):
@@ -36,6 +42,11 @@ def shuffles(plan):
     return plan.count("- Exchange ")
 
 
+def assert_filled_where_written(plan):
+    after_filling_gaps, _ = plan.split("explode(sequence(_since")
+    assert not shuffles(after_filling_gaps) and SLICE in after_filling_gaps
+
+
 @pytest.fixture
 def last_write(monkeypatch):
     """Gives the plan of the latest write to a table."""
@@ -83,3 +94,42 @@ def test_new_weeks_follow_from_the_weeks_that_they_trail(awkward, rebuilt, wareh
     jobs.refresh_weekly(warehouse, Settings(DateRange.parse(f"2025-01-01..{end}")))
     DenseFact.current_weekly(warehouse).extend(END_OF_MARCH, days)
     assert_same_rows(warehouse.delivered(WEEKLY_FACT), rebuilt.delivered(WEEKLY_FACT))
+
+
+@pytest.mark.parametrize("words", [1, 1000], ids=["full sieve", "roomy sieve"])
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_a_sieved_join_is_exact(spark, at_scale, monkeypatch, how, words):
+    monkeypatch.setattr("repcadence.operators.joins.MOST_SIEVE_WORDS", words)
+    rows = spark.range(5000).selectExpr("nullif(id % 2000, 7) AS a", "nullif(id % 2, 1) AS b", "id")
+    keys = spark.range(300).selectExpr("int(nullif(id, 7)) AS a", "nullif(id % 2, 1) AS b")
+    assert_same_rows(sieved_join(rows, keys, how), null_safe_join(rows, keys, ["a", "b"], how))
+
+
+def test_a_sieve_lets_few_other_rows_through(spark, at_scale):
+    assert 1000 <= sieved(spark.range(100_000), spark.range(1000)).count() < 10_000
+
+
+def test_few_series_are_a_wide_change_if_they_reach_most_partitions(awkward, rebuilt, monkeypatch):
+    monkeypatch.setattr("repcadence.plans.restating.FEW_SERIES", 0)
+    monkeypatch.setattr("repcadence.plans.restating.WIDE_SHARE", 2)
+    fact, daily = DenseFact.monthly(rebuilt, awkward), rebuilt.table(DAILY_FACT)
+    assert fact._slices_if_wide(daily.read())
+    assert not fact._slices_if_wide(daily.read(DateRange.month_of(END_OF_MARCH)))
+
+
+def test_wide_corrections_shuffle_no_dense_row(awkward, warehouse, request, last_write):
+    load_sources(awkward, warehouse)
+    jobs.refresh(warehouse, warehouse)
+    jobs.refresh_weekly(warehouse)
+    request.getfixturevalue("large")
+    feeds = awkward.delivered(QUOTE_CHANGES), awkward.delivered(ORDER_FILE_LINES)
+    corrections.apply_corrections(warehouse, *feeds)
+    for fact in (MONTHLY_FACT, WEEKLY_FACT):
+        assert_filled_where_written(last_write(fact))
+    assert DenseFact.current_weekly(warehouse)
+
+    expected = Warehouse.scratch(warehouse.spark)
+    jobs.refresh(warehouse, expected)
+    jobs.refresh_weekly(expected)
+    for fact in (DAILY_FACT, WEEKLY_FACT, MONTHLY_FACT, REP_MONTH_STATUS):
+        assert_same_rows(warehouse.delivered(fact), expected.delivered(fact))
