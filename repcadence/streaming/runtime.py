@@ -8,9 +8,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from repcadence.operators.slicing import SLICE, is_large
 from repcadence.plans.marks import has_marks
 from repcadence.schemas import TableSpec
-from repcadence.session import cached, staged
+from repcadence.session import cached, input_bytes, staged
 from repcadence.sources.warehouse import Marks, Rewrite, StoredTable, Warehouse
 
 # The arguments of ``DataStreamWriter.trigger``, such as ``{"processingTime": "10 minutes"}``.
@@ -78,8 +79,8 @@ def first_seen(rows: DataFrame, seen: StoredTable) -> Iterator[DataFrame]:
 
     They are added to ``seen`` only when the block succeeds, so a repeated batch finds them again.
     """
-    with cached(seen.lacking(rows)) as new_rows:
-        yield new_rows
+    with cached(seen.lacking(rows, sliced=is_large(input_bytes(rows)))) as new_rows:
+        yield new_rows.drop(SLICE)
         seen.append(new_rows)
 
 

@@ -15,9 +15,18 @@ from repcadence.plans import refresh as jobs
 from repcadence.plans.loading import load_sources
 from repcadence.plans.rep_months import REP_MONTH_STATUS
 from repcadence.plans.restating import DenseFact
-from repcadence.schemas import DAILY_FACT, MONTHLY_FACT, ORDER_FILE_LINES, QUOTE_CHANGES, QUOTES
+from repcadence.schemas import (
+    BOOKED_LINES,
+    DAILY_FACT,
+    MONTHLY_FACT,
+    ORDER_FILE_LINES,
+    QUOTE_CHANGES,
+    QUOTES,
+)
 from repcadence.settings import Settings
 from repcadence.sources.warehouse import Warehouse
+from repcadence.streaming.facts import maintain_facts
+from repcadence.streaming.runtime import landed_files
 from tests.comparing import assert_same_rows
 
 WEEKLY_FACT = Settings().weekly_layout.table
@@ -133,3 +142,24 @@ def test_wide_corrections_shuffle_no_dense_row(awkward, warehouse, request, last
     jobs.refresh_weekly(expected)
     for fact in (DAILY_FACT, WEEKLY_FACT, MONTHLY_FACT, REP_MONTH_STATUS):
         assert_same_rows(warehouse.delivered(fact), expected.delivered(fact))
+
+
+def stream_in_overlapping_batches(sources, warehouse, landing, fact):
+    for step in (2, 1):
+        streams = []
+        for feed in (QUOTES, BOOKED_LINES):
+            rows = sources.delivered(feed).where(F.col(feed.key[0]) % step == 0)
+            rows.write.parquet(f"{landing}/{feed.name}", mode="append")
+            streams.append(landed_files(sources.spark, f"{landing}/{feed.name}", feed))
+        maintain_facts(*streams, sources, warehouse, facts=[fact]).awaitTermination()
+
+
+def test_wide_batches_shuffle_no_dense_row(
+    awkward, rebuilt, warehouse, tmp_path, large, last_write
+):
+    stream_in_overlapping_batches(awkward, warehouse, tmp_path, MONTHLY_FACT)
+    assert_filled_where_written(last_write(MONTHLY_FACT))
+    assert "REBALANCE" not in last_write(QUOTES)
+    assert_same_rows(warehouse.quotes(), awkward.quotes())
+    for fact in (MONTHLY_FACT, REP_MONTH_STATUS):
+        assert_same_rows(warehouse.delivered(fact), rebuilt.delivered(fact))
