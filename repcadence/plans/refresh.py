@@ -10,10 +10,16 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from repcadence.functions.periods import MONTH, DateRange
+from repcadence.functions.periods import MONTH, DateRange, Grain
 from repcadence.plans.activity import daily_totals, event_bytes, events_within, sliced_events
 from repcadence.plans.calendar import build_calendar
-from repcadence.plans.dense import build_dense_fact, period_totals, with_goal_flag
+from repcadence.plans.dense import (
+    build_dense_fact,
+    dense_growth,
+    in_periods,
+    sliced_totals,
+    with_goal_flag,
+)
 from repcadence.plans.marks import (
     basis,
     has_marks,
@@ -34,7 +40,7 @@ from repcadence.schemas import (
     QUOTES,
     ROSTER,
 )
-from repcadence.session import cached
+from repcadence.session import cached, input_bytes
 from repcadence.settings import Settings, TierRules
 from repcadence.sources.tables import SourceTables
 from repcadence.sources.warehouse import Marks, StoredTable, Warehouse
@@ -58,6 +64,15 @@ def _daily_rows(sources: SourceTables, table: StoredTable) -> DataFrame:
     return daily_totals(sliced_events(sources, table.slices(event_bytes(sources))))
 
 
+def _totals_of_days(
+    daily: StoredTable, table: StoredTable, grain: Grain, calendar: DateRange
+) -> DataFrame:
+    """The daily fact's sparse totals, in the slices of the dense ``table`` that they make."""
+    days = daily.read(calendar)
+    slices = table.slices(input_bytes(days), dense_growth(grain, calendar))
+    return sliced_totals(slices.of(in_periods(days, grain, calendar)), grain, slices)
+
+
 def refresh_daily(sources: SourceTables, warehouse: Warehouse) -> DataFrame:
     """Step 1: rebuild the daily fact from the quotes and booked lines."""
     sources.check_schemas(QUOTES, BOOKED_LINES)
@@ -148,7 +163,8 @@ def refresh(
         marks = {**run, **basis(daily_table), **monthly_marks(settings, tiered=True)}
         calendar, pairing = settings.calendar, new_pairing()
         rep_months = RepMonths(warehouse, sources, settings)
-        with cached(period_totals(daily_table.read(calendar), MONTH, calendar)) as totals:
+        totals = _totals_of_days(daily_table, monthly_table, MONTH, calendar)
+        with cached(totals, eager=True):
             status = rep_months.replace(rep_months.bookings_of(totals), pairing)
             monthly_table.replace(finished_months(totals, status, calendar), {**marks, **pairing})
     return monthly_table.read()

@@ -163,3 +163,12 @@ def test_wide_batches_shuffle_no_dense_row(
     assert_same_rows(warehouse.quotes(), awkward.quotes())
     for fact in (MONTHLY_FACT, REP_MONTH_STATUS):
         assert_same_rows(warehouse.delivered(fact), rebuilt.delivered(fact))
+
+
+def test_a_restarted_refresh_writes_its_months_where_it_fills_them(
+    awkward, rebuilt, warehouse, large, last_write
+):
+    jobs.refresh(awkward, warehouse, run_id="tonight", stop_after="daily")
+    monthly = jobs.refresh(awkward, warehouse, run_id="tonight")
+    assert_filled_where_written(last_write(MONTHLY_FACT))
+    assert_same_rows(monthly, rebuilt.delivered(MONTHLY_FACT))
