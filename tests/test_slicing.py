@@ -1,6 +1,6 @@
 """Large jobs shuffle their rows once, into tasks of a fixed size, and store the same facts."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,7 +10,7 @@ from repcadence.functions.periods import DateRange
 from repcadence.operators import slicing
 from repcadence.operators.joins import null_safe_join, sieved, sieved_join
 from repcadence.operators.slicing import SLICE, Slices, slice_count
-from repcadence.plans import corrections
+from repcadence.plans import corrections, incremental
 from repcadence.plans import refresh as jobs
 from repcadence.plans.loading import load_sources
 from repcadence.plans.rep_months import REP_MONTH_STATUS
@@ -24,6 +24,7 @@ from repcadence.schemas import (
     QUOTES,
 )
 from repcadence.settings import Settings
+from repcadence.sources.tables import TablesAsOf
 from repcadence.sources.warehouse import Warehouse
 from repcadence.streaming.facts import maintain_facts
 from repcadence.streaming.runtime import landed_files
@@ -172,3 +173,13 @@ def test_a_restarted_refresh_writes_its_months_where_it_fills_them(
     monthly = jobs.refresh(awkward, warehouse, run_id="tonight")
     assert_filled_where_written(last_write(MONTHLY_FACT))
     assert_same_rows(monthly, rebuilt.delivered(MONTHLY_FACT))
+
+
+def test_a_wide_fold_shuffles_the_days_once(awkward, rebuilt, warehouse, request, last_write):
+    jobs.refresh(TablesAsOf(awkward, datetime(2025, 9, 1)), warehouse)
+    request.getfixturevalue("large")
+    incremental.fold_new_bookings(awkward, warehouse)
+    assert shuffles(last_write(DAILY_FACT)) == 1
+    assert_filled_where_written(last_write(MONTHLY_FACT))
+    for fact in (DAILY_FACT, MONTHLY_FACT, REP_MONTH_STATUS):
+        assert_same_rows(warehouse.delivered(fact), rebuilt.delivered(fact))
