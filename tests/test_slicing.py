@@ -183,3 +183,19 @@ def test_a_wide_fold_shuffles_the_days_once(awkward, rebuilt, warehouse, request
     assert_filled_where_written(last_write(MONTHLY_FACT))
     for fact in (DAILY_FACT, MONTHLY_FACT, REP_MONTH_STATUS):
         assert_same_rows(warehouse.delivered(fact), rebuilt.delivered(fact))
+
+
+def test_a_large_change_log_does_not_total_every_day_again(
+    awkward, warehouse, request, monkeypatch
+):
+    def changes_in(warehouse):
+        jobs.refresh_daily(awkward, warehouse)
+        log = awkward.delivered(QUOTE_CHANGES)
+        return corrections.apply_quote_changes_to_daily(log, awkward, warehouse)
+
+    small = Warehouse.scratch(warehouse.spark)
+    expected = changes_in(small)
+    request.getfixturevalue("large")
+    monkeypatch.delattr(corrections, "build_daily_fact")
+    assert_same_rows(changes_in(warehouse), expected)
+    assert_same_rows(warehouse.delivered(DAILY_FACT), small.delivered(DAILY_FACT))
