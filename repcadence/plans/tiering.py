@@ -13,10 +13,11 @@ from repcadence.functions.numbers import money_sum
 from repcadence.functions.periods import MONTH, DateRange
 from repcadence.functions.roster import left_before
 from repcadence.functions.tiers import budget_tier, trailing_tier
-from repcadence.operators.joins import fits_broadcast, lookup_join
+from repcadence.operators.joins import fits_broadcast, lookup_join, null_safe_join
 from repcadence.operators.slicing import Slices
 from repcadence.plans.dense import densify_series
 from repcadence.schemas import MONTHLY_LAYOUT, REP_MONTH, SERIES_KEY, TIER_COLUMNS, TOTAL_AMOUNT
+from repcadence.session import materialized, small_frame
 from repcadence.settings import TierRules
 from repcadence.sources.tables import SourceTables
 
@@ -87,23 +88,36 @@ def with_status(
     return with_goal_and_tenure(rep_months, sources).withColumns(if_tiered)
 
 
+def _numbered_outcomes(status: DataFrame) -> DataFrame:
+    """The combinations of flags and tiers that occur, each with a number in ``outcome``.
+
+    There are only a few tiers of each kind, so the list is short however many reps there are.
+    """
+    outcomes = status.select(*STATUS_COLUMNS).distinct()
+    numbered = [(number, *outcome) for number, outcome in enumerate(outcomes.collect())]
+    return small_frame(status.sparkSession, numbered, f"outcome short, {outcomes.schema.toDDL()}")
+
+
 def finished_months(totals: DataFrame, status: DataFrame, calendar: DateRange) -> DataFrame:
     """The monthly fact's rows for sparse ``totals``, given their reps' stored ``status``.
 
     The wide, dense rows are built once and never shuffled. A status that is too large to broadcast
-    is joined to the sparse totals instead, as one map for each rep.
+    is joined to the sparse totals instead, as one map for each rep. Every sparse row carries that
+    map, so it holds the numbers of the outcomes rather than their labels.
     """
     status = status.select(*REP_MONTH, *STATUS_COLUMNS)
     if fits_broadcast(status):
         dense = densify_series(totals, MONTHLY_LAYOUT, calendar)
         return dense.join(F.broadcast(status), list(REP_MONTH), "left").fillna(0, _FLAGS)
-    entry = F.struct(MONTH.number(MONTH.column), F.struct(*STATUS_COLUMNS))
-    per_rep = status.groupBy("rep_id").agg(F.map_from_entries(F.collect_list(entry)).alias("own"))
+    outcomes = F.broadcast(_numbered_outcomes(status))
+    by_month = F.map_from_entries(F.collect_list(F.struct(MONTH.number(MONTH.column), "outcome")))
+    numbered = null_safe_join(status, outcomes, STATUS_COLUMNS, "inner")
+    per_rep = materialized(numbered.groupBy("rep_id").agg(by_month.alias("outcome")))
     sparse = lookup_join(totals, per_rep, ["rep_id"], SERIES_KEY)
     if (slices := Slices.behind(totals)) and not fits_broadcast(per_rep):
         sparse = slices.of(sparse)
-    dense = densify_series(sparse, MONTHLY_LAYOUT, calendar, per_period=["own"])
-    return dense.select("*", "own.*").drop("own").fillna(0, _FLAGS)
+    dense = densify_series(sparse, MONTHLY_LAYOUT, calendar, per_period=["outcome"])
+    return dense.join(outcomes, "outcome", "left").drop("outcome").fillna(0, _FLAGS)
 
 
 def stamped(rows: DataFrame, status: DataFrame, rep_ids: DataFrame | None = None) -> DataFrame:

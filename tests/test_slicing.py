@@ -6,15 +6,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from repcadence.functions.periods import DateRange
+from repcadence.functions.periods import MONTH, DateRange
 from repcadence.operators import slicing
 from repcadence.operators.joins import null_safe_join, sieved, sieved_join
 from repcadence.operators.slicing import SLICE, Slices, slice_count
 from repcadence.plans import corrections, incremental
 from repcadence.plans import refresh as jobs
+from repcadence.plans.dense import period_totals
 from repcadence.plans.loading import load_sources
 from repcadence.plans.rep_months import REP_MONTH_STATUS
 from repcadence.plans.restating import DenseFact
+from repcadence.plans.tiering import finished_months
 from repcadence.schemas import (
     BOOKED_LINES,
     DAILY_FACT,
@@ -199,3 +201,12 @@ def test_a_large_change_log_does_not_total_every_day_again(
     monkeypatch.delattr(corrections, "build_daily_fact")
     assert_same_rows(changes_in(warehouse), expected)
     assert_same_rows(warehouse.delivered(DAILY_FACT), small.delivered(DAILY_FACT))
+
+
+def test_tier_labels_join_the_rows_only_once_those_are_sorted(rebuilt, at_scale):
+    calendar = Settings().calendar
+    totals = period_totals(rebuilt.delivered(DAILY_FACT), MONTH, calendar)
+    rows = finished_months(totals, rebuilt.delivered(REP_MONTH_STATUS), calendar)
+    _, sorted_rows = plan_of(rows).split("Sort ", maxsplit=1)
+    assert "budget_tier" not in sorted_rows.split("LocalTableScan [outcome")[0]
+    assert_same_rows(rows.select(*MONTHLY_FACT.columns), rebuilt.delivered(MONTHLY_FACT))
