@@ -28,9 +28,9 @@ from repcadence.schemas import (
     ROSTER,
     TableSpec,
 )
-from repcadence.session import side_by_side, staged
+from repcadence.session import input_bytes, side_by_side, staged
 from repcadence.sources.tables import SourceTables
-from repcadence.sources.warehouse import Warehouse
+from repcadence.sources.warehouse import Marks, StoredTable, Warehouse
 
 LISTED, HOUSE, INFERRED, BLANK = "listed", "house", "inferred", "blank"
 # The dimension that each id of a fact refers to, and the column that names its members.
@@ -100,6 +100,10 @@ def _check(tables: dict[str, DataFrame], usage: DataFrame) -> None:
         raise BrokenStar("; ".join(row.fault for row in found))
 
 
+def _store(rows: DataFrame, table: StoredTable, marks: Marks) -> None:
+    table.replace(table.slices(input_bytes(rows)).of(rows) if table.is_bucketed else rows, marks)
+
+
 def publish_star(
     warehouse: Warehouse,
     output: Warehouse,
@@ -132,7 +136,7 @@ def publish_star(
             listed = (sources or warehouse).once(dimension)
             tables[dimension.name] = _members(listed, dimension, usage)
         _check(tables, usage)
-        side_by_side(output.spark, lambda t: output.table(t).replace(tables[t.name], marks), STAR)
+        side_by_side(output.spark, lambda t: _store(tables[t.name], output.table(t), marks), STAR)
 
 
 def member_totals(star: Warehouse) -> DataFrame:

@@ -14,6 +14,7 @@ from repcadence.plans import corrections, incremental
 from repcadence.plans import refresh as jobs
 from repcadence.plans.dense import period_totals
 from repcadence.plans.loading import load_sources
+from repcadence.plans.publishing import publish_star
 from repcadence.plans.rep_months import REP_MONTH_STATUS
 from repcadence.plans.restating import DenseFact
 from repcadence.plans.tiering import finished_months
@@ -210,3 +211,10 @@ def test_tier_labels_join_the_rows_only_once_those_are_sorted(rebuilt, at_scale)
     _, sorted_rows = plan_of(rows).split("Sort ", maxsplit=1)
     assert "budget_tier" not in sorted_rows.split("LocalTableScan [outcome")[0]
     assert_same_rows(rows.select(*MONTHLY_FACT.columns), rebuilt.delivered(MONTHLY_FACT))
+
+
+def test_the_star_copies_its_facts_in_slices(awkward, rebuilt, warehouse, last_write):
+    publish_star(rebuilt, warehouse, awkward)
+    for fact in (DAILY_FACT, MONTHLY_FACT):
+        assert shuffles(last_write(fact)) == 1 and SLICE in last_write(fact)
+    assert_same_rows(warehouse.delivered(MONTHLY_FACT), rebuilt.delivered(MONTHLY_FACT))
