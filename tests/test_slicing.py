@@ -218,3 +218,10 @@ def test_the_star_copies_its_facts_in_slices(awkward, rebuilt, warehouse, last_w
     for fact in (DAILY_FACT, MONTHLY_FACT):
         assert shuffles(last_write(fact)) == 1 and SLICE in last_write(fact)
     assert_same_rows(warehouse.delivered(MONTHLY_FACT), rebuilt.delivered(MONTHLY_FACT))
+
+
+def test_rows_whose_status_stays_are_sieved_out_before_the_join(awkward, rebuilt, at_scale):
+    moved = rebuilt.delivered(REP_MONTH_STATUS).where("has_monthly_goal_flag = 1")
+    rows = DenseFact.monthly(rebuilt, awkward)._restamped(moved).select(*MONTHLY_FACT.columns)
+    assert "bit_or" in plan_of(rows)
+    assert_same_rows(rows, rebuilt.delivered(MONTHLY_FACT).where("has_monthly_goal_flag = 1"))
