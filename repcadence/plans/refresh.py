@@ -16,6 +16,7 @@ from repcadence.plans.calendar import build_calendar
 from repcadence.plans.dense import (
     build_dense_fact,
     dense_growth,
+    densify_series,
     in_periods,
     sliced_totals,
     with_goal_flag,
@@ -124,7 +125,8 @@ def refresh_weekly(warehouse: Warehouse, settings: Settings = Settings()) -> Dat
     layout = settings.weekly_layout
     daily, table = warehouse.table(DAILY_FACT), warehouse.table(layout.table)
     marks = weekly_marks(settings, daily)
-    table.replace(build_dense_fact(daily.read(settings.calendar), layout, settings.calendar), marks)
+    totals = _totals_of_days(daily, table, layout.grain, settings.calendar)
+    table.replace(densify_series(totals, layout, settings.calendar), marks)
     return table.read()
 
 

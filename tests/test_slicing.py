@@ -225,3 +225,10 @@ def test_rows_whose_status_stays_are_sieved_out_before_the_join(awkward, rebuilt
     rows = DenseFact.monthly(rebuilt, awkward)._restamped(moved).select(*MONTHLY_FACT.columns)
     assert "bit_or" in plan_of(rows)
     assert_same_rows(rows, rebuilt.delivered(MONTHLY_FACT).where("has_monthly_goal_flag = 1"))
+
+
+def test_the_weekly_fact_shuffles_only_the_days(awkward, rebuilt, warehouse, large, last_write):
+    jobs.refresh_daily(awkward, warehouse)
+    assert_same_rows(jobs.refresh_weekly(warehouse), rebuilt.delivered(WEEKLY_FACT))
+    assert shuffles(last_write(WEEKLY_FACT)) == 1
+    assert_filled_where_written(last_write(WEEKLY_FACT))
