@@ -77,7 +77,7 @@ def maintain_facts(
             events, marks = all_events(new_quotes, new_lines), {**batch.marks, **on_its_own}
             for fact in filter(batch.is_new_to, tables):
                 if fact.spec is DAILY_FACT:
-                    fact.accumulate(events, daily_totals, marks)
+                    fact.accumulate(events, daily_totals, marks, sliced=True)
                 else:
                     DenseFact.monthly(warehouse, sources).add(events, marks)
 

@@ -232,3 +232,11 @@ def test_the_weekly_fact_shuffles_only_the_days(awkward, rebuilt, warehouse, lar
     assert_same_rows(jobs.refresh_weekly(warehouse), rebuilt.delivered(WEEKLY_FACT))
     assert shuffles(last_write(WEEKLY_FACT)) == 1
     assert_filled_where_written(last_write(WEEKLY_FACT))
+
+
+def test_a_large_batch_shuffles_the_days_once(
+    awkward, rebuilt, warehouse, tmp_path, large, last_write
+):
+    stream_in_overlapping_batches(awkward, warehouse, tmp_path, DAILY_FACT)
+    assert "REBALANCE" not in last_write(DAILY_FACT)
+    assert_same_rows(warehouse.delivered(DAILY_FACT), rebuilt.delivered(DAILY_FACT))
