@@ -25,6 +25,7 @@ from repcadence.schemas import (
     ORDER_FILE_LINES,
     QUOTE_CHANGES,
     QUOTES,
+    UNTIERED_MONTHLY_FACT,
 )
 from repcadence.settings import Settings
 from repcadence.sources.tables import TablesAsOf
@@ -240,3 +241,15 @@ def test_a_large_batch_shuffles_the_days_once(
     stream_in_overlapping_batches(awkward, warehouse, tmp_path, DAILY_FACT)
     assert "REBALANCE" not in last_write(DAILY_FACT)
     assert_same_rows(warehouse.delivered(DAILY_FACT), rebuilt.delivered(DAILY_FACT))
+
+
+def test_rolling_forward_sizes_its_tasks_by_the_fact(
+    awkward, rebuilt, warehouse, large, last_write
+):
+    stored = jobs.refresh_monthly(awkward, warehouse, TO_FEBRUARY, from_daily=False)
+    series = DenseFact.monthly(warehouse, awkward)._series(stored, stored, stored)
+    assert "REPARTITION_BY_NUM" in plan_of(series)
+    incremental.roll_forward(awkward, warehouse, END_OF_MARCH)
+    assert_filled_where_written(last_write(MONTHLY_FACT))
+    fact = UNTIERED_MONTHLY_FACT
+    assert_same_rows(warehouse.delivered(fact), rebuilt.delivered(fact))
