@@ -12,6 +12,7 @@ from repcadence.operators.joins import null_safe_join, sieved, sieved_join
 from repcadence.operators.slicing import SLICE, Slices, slice_count
 from repcadence.plans import corrections, incremental
 from repcadence.plans import refresh as jobs
+from repcadence.plans.activity import BOOKING, events_of
 from repcadence.plans.dense import period_totals
 from repcadence.plans.loading import load_sources
 from repcadence.plans.publishing import publish_star
@@ -253,3 +254,9 @@ def test_rolling_forward_sizes_its_tasks_by_the_fact(
     assert_filled_where_written(last_write(MONTHLY_FACT))
     fact = UNTIERED_MONTHLY_FACT
     assert_same_rows(warehouse.delivered(fact), rebuilt.delivered(fact))
+
+
+def test_late_lines_are_spread_over_the_calendar_in_slices(awkward, rebuilt):
+    bookings = events_of(awkward.booked_lines(), [BOOKING])
+    changes = incremental._booking_changes(bookings, rebuilt.table(MONTHLY_FACT), awkward.goals())
+    assert SLICE in plan_of(changes).split("explode(sequence(_since")[1]
