@@ -11,16 +11,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from repcadence.functions.periods import MONTH, DateRange, Grain
-from repcadence.plans.activity import daily_totals, event_bytes, events_within, sliced_events
+from repcadence.plans.activity import daily_totals, event_bytes, sliced_events
 from repcadence.plans.calendar import build_calendar
-from repcadence.plans.dense import (
-    build_dense_fact,
-    dense_growth,
-    densify_series,
-    in_periods,
-    sliced_totals,
-    with_goal_flag,
-)
+from repcadence.plans.dense import dense_growth, densify_series, in_periods, sliced_totals
 from repcadence.plans.marks import (
     basis,
     has_marks,
@@ -30,7 +23,7 @@ from repcadence.plans.marks import (
     weekly_marks,
 )
 from repcadence.plans.rep_months import RepMonths, new_pairing
-from repcadence.plans.tiering import finished_months, stamped, without_rep_status
+from repcadence.plans.tiering import finished_months, stamped, untiered_status
 from repcadence.schemas import (
     BOOKED_LINES,
     CALENDAR,
@@ -92,16 +85,15 @@ def refresh_monthly(
 
     A warehouse that keeps no daily fact can build it straight from the raw tables instead.
     """
+    table, calendar = warehouse.table(MONTHLY_FACT), settings.calendar
     if from_daily:
-        stored = warehouse.table(DAILY_FACT)
-        daily, marks = stored.read(settings.calendar), basis(stored)
-        rep_ids = daily.select("rep_id")
+        daily = warehouse.table(DAILY_FACT)
+        totals, marks = _totals_of_days(daily, table, MONTH, calendar), basis(daily)
     else:
-        daily, marks = events_within(sources, settings.calendar), source_marks(sources)
-        rep_ids = sources.event_ids("rep_id")
-    dense = build_dense_fact(daily, MONTHLY_LAYOUT, settings.calendar)
-    monthly = without_rep_status(with_goal_flag(dense, sources.goals(), rep_ids))
-    table = warehouse.table(MONTHLY_FACT)
+        slices = table.slices(event_bytes(sources), dense_growth(MONTH, calendar))
+        events = in_periods(sliced_events(sources, slices), MONTH, calendar)
+        totals, marks = sliced_totals(events, MONTH, slices), source_marks(sources)
+    monthly = finished_months(totals, untiered_status(sources.goals(), calendar), calendar)
     table.replace(monthly, {**monthly_marks(settings, tiered=False), **marks})
     return table.read()
 

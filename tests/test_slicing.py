@@ -260,3 +260,15 @@ def test_late_lines_are_spread_over_the_calendar_in_slices(awkward, rebuilt):
     bookings = events_of(awkward.booked_lines(), [BOOKING])
     changes = incremental._booking_changes(bookings, rebuilt.table(MONTHLY_FACT), awkward.goals())
     assert SLICE in plan_of(changes).split("explode(sequence(_since")[1]
+
+
+@pytest.mark.parametrize("from_daily", [False, True])
+def test_goals_are_flagged_without_shuffling_dense_rows(
+    awkward, rebuilt, warehouse, large, last_write, from_daily
+):
+    if from_daily:
+        jobs.refresh_daily(awkward, warehouse)
+    jobs.refresh_monthly(awkward, warehouse, from_daily=from_daily)
+    assert_filled_where_written(last_write(MONTHLY_FACT))
+    fact = UNTIERED_MONTHLY_FACT
+    assert_same_rows(warehouse.delivered(fact), rebuilt.delivered(fact))
