@@ -11,9 +11,11 @@ from repcadence.functions.roster import employed_throughout, is_outside_sales
 from repcadence.measures.star import labelled
 from repcadence.model import SalesModel
 from repcadence.operators.joins import union_all
+from repcadence.operators.slicing import slice_count
 from repcadence.operators.timeseries import roll_up, sums
 from repcadence.reports.goals import goals_of_active_reps
 from repcadence.schemas import METRICS, REP_MONTH, TRACT
+from repcadence.session import input_bytes
 
 # The spans in which behaviour is observed, in days from the first of the month being foretold.
 SPANS = {
@@ -88,7 +90,7 @@ def _span_totals(model: SalesModel) -> DataFrame:
     foretold = F.add_months(MONTH.start(DAY.column), (F.col("first") < 0).cast("int"))
     in_span = F.datediff(DAY.column, MONTH.column).between(F.col("first"), F.col("last"))
     in_spans = (
-        rows.repartition("rep_id")
+        rows.repartition(slice_count(model.spark, input_bytes(rows)), "rep_id")
         .select("*", _each_span())
         .withColumn(MONTH.column, F.coalesce(MONTH.column, foretold))
         .where(F.isnull(DAY.column) | in_span)

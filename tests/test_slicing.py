@@ -7,6 +7,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from repcadence.functions.periods import MONTH, DateRange
+from repcadence.learning import discovery
+from repcadence.model import LiveModel
 from repcadence.operators import slicing
 from repcadence.operators.joins import null_safe_join, sieved, sieved_join
 from repcadence.operators.slicing import SLICE, Slices, slice_count
@@ -272,3 +274,8 @@ def test_goals_are_flagged_without_shuffling_dense_rows(
     assert_filled_where_written(last_write(MONTHLY_FACT))
     fact = UNTIERED_MONTHLY_FACT
     assert_same_rows(warehouse.delivered(fact), rebuilt.delivered(fact))
+
+
+def test_the_spans_of_reps_are_totalled_in_more_tasks_as_they_grow(awkward, large, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert discovery._span_totals(LiveModel(awkward)).rdd.getNumPartitions() == 8
