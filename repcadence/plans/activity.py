@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from repcadence.functions.periods import DateRange
 from repcadence.operators.conform import narrowed
 from repcadence.operators.joins import any_of, union_all
-from repcadence.operators.slicing import Slices, within_slices
+from repcadence.operators.slicing import Slices, is_large, slice_count, within_slices
 from repcadence.operators.timeseries import sums
 from repcadence.schemas import (
     AMOUNT,
@@ -26,7 +26,7 @@ from repcadence.schemas import (
     TableSpec,
 )
 from repcadence.session import input_bytes
-from repcadence.sources.tables import SourceTables
+from repcadence.sources.tables import Gather, SourceTables
 
 
 @dataclass(frozen=True, eq=False)
@@ -128,6 +128,13 @@ def _dated_within(kinds: Sequence[EventKind], dates: DateRange) -> Column:
     return any_of(dates.holds(kind.date) for kind in kinds)
 
 
+def _by_id(sources: SourceTables, table: TableSpec) -> Gather | None:
+    """Slices in which to drop a large table's copies, since each row stays in memory meanwhile."""
+    if not (sources.has_copies and is_large(size := input_bytes(sources.delivered(table)))):
+        return None
+    return Slices(f"xxhash64({', '.join(table.key)})", slice_count(sources.spark, size)).if_even
+
+
 def events_within(
     sources: SourceTables,
     dates: DateRange,
@@ -145,7 +152,10 @@ def events_within(
         own = [kind for kind in KINDS_OF_TABLE[table] if kind in kinds]
         amounts = [kind.amounts[m] for kind in own for m in metrics if m in kind.amounts]
         columns = [*keys, *(kind.date for kind in own), *amounts]
-        rows = sources.once(table, *columns) if metrics else sources.delivered(table)
+        if metrics:
+            rows = sources.once(table, *columns, gather=_by_id(sources, table))
+        else:
+            rows = sources.delivered(table)
         return events_of(rows.where(_dated_within(own, dates)), own, keys, metrics)
 
     tables = dict.fromkeys(kind.table for kind in kinds)

@@ -26,6 +26,8 @@ class SourceTables(ABC):
 
     # Where set, booked lines keyed in from this moment on are left out.
     cutoff: datetime | None = None
+    # Whether ``delivered`` may repeat a row.
+    has_copies = True
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -67,7 +69,7 @@ class SourceTables(ABC):
         return self.delivered(table).select(*names)
 
     def _without_copies(self, rows: DataFrame) -> DataFrame:
-        return rows.distinct()
+        return rows.distinct() if self.has_copies else rows
 
     def quotes(self, *columns: str) -> DataFrame:
         return self.once(QUOTES, *columns)
@@ -144,7 +146,7 @@ class TablesAsOf(SourceTables):
 
     def __init__(self, tables: SourceTables, cutoff: datetime, admitted: DataFrame | None = None):
         super().__init__(tables.spark)
-        self._tables = tables
+        self._tables, self.has_copies = tables, tables.has_copies
         self._admitted = admitted
         self.cutoff = cutoff
 
@@ -163,16 +165,13 @@ class TablesAsOf(SourceTables):
     def check_schemas(self, *tables: TableSpec) -> None:
         self._tables.check_schemas(*tables, ENTERED_LINES)
 
-    def _without_copies(self, rows: DataFrame) -> DataFrame:
-        return self._tables._without_copies(rows)
-
 
 class FilteredTables(SourceTables):
     """Other tables, with only the rows that ``keep(table, rows)`` returns."""
 
     def __init__(self, tables: SourceTables, keep: Callable[[TableSpec, DataFrame], DataFrame]):
         super().__init__(tables.spark)
-        self._tables = tables
+        self._tables, self.has_copies = tables, tables.has_copies
         self._keep = keep
 
     def delivered(self, table: TableSpec) -> DataFrame:
@@ -181,9 +180,6 @@ class FilteredTables(SourceTables):
     def check_schemas(self, *tables: TableSpec) -> None:
         self._tables.check_schemas(*tables)
 
-    def _without_copies(self, rows: DataFrame) -> DataFrame:
-        return self._tables._without_copies(rows)
-
 
 class RevisedTables(SourceTables):
     """Other tables as they will stand once some changes are applied.
@@ -193,7 +189,7 @@ class RevisedTables(SourceTables):
 
     def __init__(self, tables: SourceTables, changes: Mapping[TableSpec, DataFrame]):
         super().__init__(tables.spark)
-        self._tables = tables
+        self._tables, self.has_copies = tables, tables.has_copies
         self._changes = changes
 
     @property
@@ -213,9 +209,6 @@ class RevisedTables(SourceTables):
             return self._tables.delivered(table)
         return self._joined_to_changes(table, "left_anti").unionByName(self.replacements(table))
 
-    def _without_copies(self, rows: DataFrame) -> DataFrame:
-        return self._tables._without_copies(rows)
-
     def _joined_to_changes(self, table: TableSpec, how: str) -> DataFrame:
         """A join that shuffles would send all copies of a row to one task, so those go first."""
         keys = self._changes[table].select(*table.key).dropna()

@@ -471,6 +471,9 @@ class Warehouse(SourceTables):
     users, in the namespaces ``sales_dim``, ``sales_fact`` and so on.
     """
 
+    # Loading has dropped the copies, so stored rows need no shuffle.
+    has_copies = False
+
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str | None = None):
         super().__init__(spark)
         self.root = Folder(spark, str(root)).path
@@ -492,10 +495,6 @@ class Warehouse(SourceTables):
         editions = [table.marks().get("edition") if table.exists() else "-" for table in tables]
         return "/".join(editions) if all(editions) else None
 
-    def _without_copies(self, rows: DataFrame) -> DataFrame:
-        """Loading has dropped the copies, so stored rows need no shuffle."""
-        return rows
-
     def _found_schema(self, table: TableSpec) -> StructType:
         stored = self.table(table)
         written = stored.version().columns

@@ -14,7 +14,7 @@ from repcadence.operators.joins import null_safe_join, sieved, sieved_join
 from repcadence.operators.slicing import SLICE, Slices, slice_count
 from repcadence.plans import corrections, incremental
 from repcadence.plans import refresh as jobs
-from repcadence.plans.activity import BOOKING, events_of
+from repcadence.plans.activity import BOOKING, events_of, events_within
 from repcadence.plans.dense import period_totals
 from repcadence.plans.loading import load_sources
 from repcadence.plans.publishing import publish_star
@@ -279,3 +279,12 @@ def test_goals_are_flagged_without_shuffling_dense_rows(
 def test_the_spans_of_reps_are_totalled_in_more_tasks_as_they_grow(awkward, large, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert discovery._span_totals(LiveModel(awkward)).rdd.getNumPartitions() == 8
+
+
+def test_reports_drop_copies_in_more_tasks_as_the_sources_grow(awkward, request, set_conf):
+    expected = events_within(awkward, Settings().calendar, [BOOKING])
+    request.getfixturevalue("large")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    events = events_within(awkward, Settings().calendar, [BOOKING])
+    assert events.rdd.getNumPartitions() == 8
+    assert_same_rows(events, expected)
