@@ -9,7 +9,7 @@ nothing. A slice lies within one bucket of a stored table, so writing it shuffle
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,3 +84,14 @@ class Slices:
     @property
     def _number(self) -> Column:
         return F.expr(f"CAST(pmod({self.hashed}, {self.count}) AS int)")
+
+
+def left_join_in_slices(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that leaves sliced rows where they are. Their slice must follow from ``keys``.
+
+    The lookup is sliced too. A broadcast would give every task all of it, and a file of a few
+    megabytes can hold millions of narrow rows.
+    """
+    if slices := Slices.behind(rows):
+        return rows.join(slices.of(lookup).hint("merge"), [SLICE, *keys], "left")
+    return rows.join(lookup, list(keys), "left")

@@ -15,6 +15,8 @@ from repcadence.schemas import METRICS, REP_MONTH, SERIES_KEY, DenseLayout
 
 # A series' dense rows over that many periods take about as much memory as its events.
 _USUAL_PERIODS = 16
+# The ``growth`` for slices that hold totals over series, which are fewer and narrower than those.
+TOTALS_GROWTH = 1 / 4
 
 
 def dense_growth(grain: Grain, calendar: DateRange) -> float:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from repcadence.functions.periods import MONTH
 from repcadence.operators.joins import among, union_all
-from repcadence.operators.slicing import within_slices
+from repcadence.operators.slicing import SLICE, within_slices
 from repcadence.operators.timeseries import densify, roll_up, sums
+from repcadence.plans.dense import TOTALS_GROWTH
 from repcadence.plans.marks import has_marks
 from repcadence.plans.tiering import (
     STATUS_COLUMNS,
@@ -32,6 +33,7 @@ from repcadence.schemas import (
     TOTAL_AMOUNT,
     TableSpec,
 )
+from repcadence.session import input_bytes
 from repcadence.settings import Settings
 from repcadence.sources.tables import FilteredTables, SourceTables
 from repcadence.sources.warehouse import Marks, StoredTable, Warehouse
@@ -91,8 +93,15 @@ class RepMonths:
         return densify(bookings, series, MONTH, self.settings.calendar, trailing)
 
     def replace(self, monthly: DataFrame, pairing: Marks) -> DataFrame:
-        """Judge all ``monthly`` rows of a fact that is about to be published, and store that."""
-        books = roll_up(self._shares(monthly), REP_MONTH, list(_BOOK))
+        """Judge all ``monthly`` rows of a fact that is about to be published, and store that.
+
+        The books are totalled, judged and written in slices of reps. Shares are first added up
+        where they lie, so a rep with very many series crowds no slice.
+        """
+        size = input_bytes(monthly, self.sources.goals(), self.sources.roster())
+        slices = self.table.slices(size, TOTALS_GROWTH)
+        shares = roll_up(self._shares(monthly), within_slices(monthly, REP_MONTH), list(_BOOK))
+        books = roll_up(slices.of(shares), [*REP_MONTH, SLICE], list(_BOOK))
         self.table.replace(self._judged(books, self.sources), pairing)
         return self.table.read()
 

@@ -14,7 +14,7 @@ from repcadence.functions.periods import MONTH, DateRange
 from repcadence.functions.roster import left_before
 from repcadence.functions.tiers import budget_tier, trailing_tier
 from repcadence.operators.joins import fits_broadcast, lookup_join, null_safe_join
-from repcadence.operators.slicing import Slices
+from repcadence.operators.slicing import Slices, left_join_in_slices
 from repcadence.plans.dense import densify_series
 from repcadence.schemas import MONTHLY_LAYOUT, REP_MONTH, SERIES_KEY, TIER_COLUMNS, TOTAL_AMOUNT
 from repcadence.session import materialized, small_frame
@@ -56,7 +56,8 @@ def with_goal_and_tenure(rep_months: DataFrame, sources: SourceTables) -> DataFr
         "rep_id", "hire_date", "termination_date", F.lit(True).alias("rostered")
     )
     goals = sources.goals().withColumn("has_goal", F.lit(True))
-    joined = rep_months.join(goals, list(REP_MONTH), "left").join(roster, "rep_id", "left")
+    with_goals = left_join_in_slices(rep_months, goals, REP_MONTH)
+    joined = left_join_in_slices(with_goals, roster, ["rep_id"])
     return joined.withColumns(
         {
             "has_monthly_goal_flag": F.col("has_goal").isNotNull().cast("int"),

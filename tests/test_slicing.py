@@ -288,3 +288,14 @@ def test_reports_drop_copies_in_more_tasks_as_the_sources_grow(awkward, request,
     events = events_within(awkward, Settings().calendar, [BOOKING])
     assert events.rdd.getNumPartitions() == 8
     assert_same_rows(events, expected)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_reps_are_judged_and_written_in_slices(
+    awkward, rebuilt, warehouse, large, set_conf, last_write, broadcast_limit
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    jobs.refresh(awkward, warehouse)
+    after_totalling, _ = last_write(REP_MONTH_STATUS).split("HashAggregate", maxsplit=1)
+    assert after_totalling.count("SortMergeJoin") == 2 and not shuffles(after_totalling)
+    assert_same_rows(warehouse.delivered(REP_MONTH_STATUS), rebuilt.delivered(REP_MONTH_STATUS))
