@@ -7,12 +7,24 @@ from pyspark.sql import functions as F
 
 from repcadence.functions.numbers import or_zero
 from repcadence.operators.joins import union_all
+from repcadence.operators.slicing import SLICE, Slices, is_large, slice_count, within_slices
+from repcadence.session import input_bytes
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key values that two or more rows hold, with their ``row_count``."""
-    counted = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
-    return counted.where(F.col("row_count") > 1)
+    """The key values that two or more rows hold, with their ``row_count``.
+
+    Keys shuffle in a few bytes each but all stay in memory, so a large table is counted in slices.
+    """
+
+    def counted(keys: DataFrame) -> DataFrame:
+        groups = keys.groupBy(*within_slices(keys, key))
+        return groups.agg(or_zero(F.sum("row_count")).alias("row_count")).drop(SLICE)
+
+    keys = rows.select(*key, F.lit(1).alias("row_count"))
+    if is_large(size := input_bytes(rows)):
+        keys = Slices.by(key, slice_count(rows.sparkSession, size)).thinned(keys, counted)
+    return counted(keys).where(F.col("row_count") > 1)
 
 
 def orphan_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

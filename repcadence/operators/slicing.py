@@ -9,7 +9,7 @@ nothing. A slice lies within one bucket of a stored table, so writing it shuffle
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,6 +58,11 @@ class Slices:
     count: int
     buckets: int = 1
 
+    @classmethod
+    def by(cls, columns: Iterable[str], count: int) -> Slices:
+        """Slices in which rows meet that are equal in ``columns``."""
+        return cls(f"xxhash64({', '.join(f'`{name}`' for name in columns)})", count)
+
     @classmethod
     def behind(cls, rows: DataFrame) -> Slices | None:
         """The slices in which these rows lie. Drop ``SLICE`` from rows that leave theirs."""
@@ -74,13 +79,27 @@ class Slices:
 
         Such rows come back as they are, to be aggregated in each task before they are shuffled.
         """
-        if is_large(input_bytes(rows)):
-            sizes = rows.select(self._number.alias(SLICE)).sample(SAMPLED, 0).groupBy(SLICE).count()
-            fullest, total = sizes.select(F.max("count"), F.sum("count")).first()
-            if total and fullest > MOST_UNEVEN * max(total / self.count, ROWS_PER_TASK * SAMPLED):
-                return rows
+        return rows if self._crowded(rows) else self.of(rows)
+
+    def thinned(self, rows: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Slice rows that are cheap to read again, even if some keys are hot.
+
+        The rows of crowded slices first pass through ``thin``, which leaves one for each key.
+        """
+        if crowded := self._crowded(rows):
+            is_crowded = self._number.isin(crowded)
+            rows = rows.where(~is_crowded).unionByName(thin(rows.where(is_crowded)))
         return self.of(rows)
 
+    def _crowded(self, rows: DataFrame) -> list[int]:
+        """The slices that would hold far more than their share, going by a sample."""
+        if not is_large(input_bytes(rows)):
+            return []
+        sample = rows.select(self._number.alias(SLICE)).sample(SAMPLED, 0)
+        sizes = dict(sample.groupBy(SLICE).count().collect())
+        most = MOST_UNEVEN * max(sum(sizes.values()) / self.count, ROWS_PER_TASK * SAMPLED)
+        return [number for number, size in sizes.items() if size > most]
+
     @property
     def _number(self) -> Column:
         return F.expr(f"CAST(pmod({self.hashed}, {self.count}) AS int)")

@@ -10,6 +10,7 @@ from repcadence.functions.periods import MONTH, DateRange
 from repcadence.learning import discovery
 from repcadence.model import LiveModel
 from repcadence.operators import slicing
+from repcadence.operators.constraints import duplicate_keys
 from repcadence.operators.joins import null_safe_join, sieved, sieved_join
 from repcadence.operators.slicing import SLICE, Slices, slice_count
 from repcadence.plans import corrections, incremental
@@ -299,3 +300,21 @@ def test_reps_are_judged_and_written_in_slices(
     after_totalling, _ = last_write(REP_MONTH_STATUS).split("HashAggregate", maxsplit=1)
     assert after_totalling.count("SortMergeJoin") == 2 and not shuffles(after_totalling)
     assert_same_rows(warehouse.delivered(REP_MONTH_STATUS), rebuilt.delivered(REP_MONTH_STATUS))
+
+
+@pytest.mark.parametrize("copies", [2, 500_000], ids=["even", "hot key"])
+def test_repeated_keys_are_counted_in_more_tasks_as_they_grow(spark, large, set_conf, copies):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    nulls = spark.range(copies).selectExpr("CAST(NULL AS bigint) AS id")
+    repeated = duplicate_keys(spark.range(10_000).union(spark.range(50)).union(nulls), ["id"])
+    assert repeated.rdd.getNumPartitions() == 8
+    assert repeated.count() == 51
+    assert dict(repeated.collect()) == {None: copies, **dict.fromkeys(range(50), 2)}
+
+
+def test_only_the_rows_of_crowded_slices_are_thinned(spark, large):
+    rows = spark.range(600_000).selectExpr("if(id < 2000, id % 1000, -1) AS id")
+    thinned = Slices.by(["id"], 8).thinned(rows, lambda crowded: crowded.distinct())
+    left = dict(thinned.groupBy("id").count().collect())
+    assert set(left) == set(range(-1, 1000))
+    assert left[-1] == 1 and sum(left.values()) > 1800
