@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from repcadence.functions.periods import DateRange
 from repcadence.model import SalesModel, StoredModel
 from repcadence.operators.joins import lookup_join, union_all
+from repcadence.operators.slicing import SLICE, Slices, slice_count, within_slices
 from repcadence.operators.timeseries import roll_up
+from repcadence.plans.dense import TOTALS_GROWTH
 from repcadence.reports import coaching, kpis
 from repcadence.reports.access import granted_branches
 from repcadence.schemas import (
@@ -26,7 +28,7 @@ from repcadence.schemas import (
     DenseLayout,
     TableSpec,
 )
-from repcadence.session import materialized, side_by_side, small_frame
+from repcadence.session import input_bytes, materialized, side_by_side, small_frame
 from repcadence.sources.tables import FilteredTables
 from repcadence.sources.warehouse import Warehouse
 
@@ -43,12 +45,19 @@ PUBLISHED: dict[Report, tuple[str, str | None]] = {
     coaching.coaching_list: ("priority", "budget_tier"),
 }
 _NAMESPACE = "entitled"
+# The series ids of which a larger company has ever more.
+_MANY_VALUED = {"rep_id", "customer_id"}
+# Pairs of a view and an id compress to almost nothing, so their number decides on a broadcast.
+MOST_BROADCAST_PAIRS = 500_000
 
 
 def _shown(rows: DataFrame, allowed: DataFrame, key_rows: DataFrame | None = None) -> DataFrame:
     """The rows whose id is in the last column of ``allowed``, once for each of its views."""
     *scope, id_column = allowed.columns
-    joined = lookup_join(rows, allowed, [id_column], rows.columns, "inner", key_rows=key_rows)
+    are_few = not scope or allowed.count() <= MOST_BROADCAST_PAIRS
+    joined = lookup_join(
+        rows, allowed, [id_column], rows.columns, "inner", key_rows=key_rows, may_broadcast=are_few
+    )
     return joined.select(*scope, *rows.columns)
 
 
@@ -67,8 +76,14 @@ class _PartialModel(SalesModel):
         figures: Sequence[str],
         dates: DateRange | None = None,
     ) -> DataFrame:
+        """Each row is repeated for its views after the shuffle, so the slices allow for that."""
         rows = self._company.dense(layout, self._with_id(by), figures, dates)
-        return roll_up(self._visible(rows), [*self.scope, *by, layout.grain.column], figures)
+        group = [*by, layout.grain.column]
+        if _MANY_VALUED.intersection(by):
+            count = slice_count(self.spark, input_bytes(rows), TOTALS_GROWTH * self._most_views)
+            rows = Slices.by(group, count).of(rows)
+        totals = roll_up(self._visible(rows), within_slices(rows, [*self.scope, *group]), figures)
+        return totals.drop(SLICE)
 
     def dated_rows(
         self, by: Sequence[str], metrics: Sequence[str], dates: DateRange | None, by_day: bool
@@ -84,6 +99,13 @@ class _PartialModel(SalesModel):
     def key_rows(self, id_column: str) -> DataFrame:
         return self._company.key_rows(id_column)
 
+    @cached_property
+    def _most_views(self) -> int:
+        """The most views that show any one row."""
+        if not self.scope:
+            return 1
+        return self._allowed.groupBy(self._id).count().select(F.max("count")).first()[0] or 1
+
     @cached_property
     def _active_reps(self) -> DataFrame:
         """The reps with a visible event; any one month of the gap-free fact lists them all."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from repcadence.functions.periods import MONTH, DateRange
 from repcadence.learning import discovery
-from repcadence.model import LiveModel
+from repcadence.model import LiveModel, StoredModel
 from repcadence.operators import slicing
 from repcadence.operators.constraints import duplicate_keys
 from repcadence.operators.joins import null_safe_join, sieved, sieved_join
@@ -22,6 +22,7 @@ from repcadence.plans.publishing import publish_star
 from repcadence.plans.rep_months import REP_MONTH_STATUS
 from repcadence.plans.restating import DenseFact
 from repcadence.plans.tiering import finished_months
+from repcadence.reports import entitlement
 from repcadence.schemas import (
     BOOKED_LINES,
     DAILY_FACT,
@@ -318,3 +319,28 @@ def test_only_the_rows_of_crowded_slices_are_thinned(spark, large):
     left = dict(thinned.groupBy("id").count().collect())
     assert set(left) == set(range(-1, 1000))
     assert left[-1] == 1 and sum(left.values()) > 1800
+
+
+def test_the_views_of_logins_are_totalled_in_more_tasks_as_they_grow(
+    awkward, rebuilt, monkeypatch
+):
+    def quotes_per_rep():
+        entitled = entitlement.EntitledModel(StoredModel(rebuilt, awkward))
+        return entitled.monthly(["rep_id"], ["issued_quote_count"])
+
+    expected = quotes_per_rep()
+    monkeypatch.setattr(slicing, "BYTES_PER_SLICE", 1)
+    monkeypatch.setattr(slicing, "MOST_SLICES", 40)
+    rows = quotes_per_rep()
+    assert rows.rdd.getNumPartitions() == 40
+    assert rows.columns == ["login_name", "rep_id", "month_start_date", "issued_quote_count"]
+    assert_same_rows(rows, expected)
+
+
+def test_the_reps_of_many_logins_are_not_broadcast(awkward, rebuilt, monkeypatch):
+    entitled = entitlement.EntitledModel(StoredModel(rebuilt, awkward))
+    expected = entitled.budget_tiers()
+    monkeypatch.setattr(entitlement, "MOST_BROADCAST_PAIRS", 0)
+    tiers = entitled.budget_tiers()
+    assert "SortMergeJoin" in plan_of(tiers) and "SortMergeJoin" not in plan_of(expected)
+    assert_same_rows(tiers, expected)
