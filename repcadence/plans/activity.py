@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from repcadence.functions.periods import DateRange
 from repcadence.operators.conform import narrowed
 from repcadence.operators.joins import any_of, union_all
-from repcadence.operators.slicing import Slices, is_large, slice_count, within_slices
+from repcadence.operators.slicing import SLICE, Slices, is_large, slice_count, within_slices
 from repcadence.operators.timeseries import sums
 from repcadence.schemas import (
     AMOUNT,
@@ -113,15 +113,27 @@ def event_bytes(sources: SourceTables) -> int | None:
 
 
 def sliced_events(sources: SourceTables, slices: Slices) -> DataFrame:
-    """Every event of the sources once, in ``slices`` unless a series is too hot for that."""
+    """Rows in ``slices`` that add up to every event of the sources once.
+
+    They are the events themselves, unless a hot series would crowd its slice. Then the source rows
+    are first dealt out evenly, to drop the copies and total the days in tasks of the same size.
+    """
+
+    def gather(rows: DataFrame) -> DataFrame:
+        if SLICE in (by_series := slices.if_even(rows)).columns:
+            return by_series
+        by_row = Slices.by(rows.columns, slices.count)
+        return by_row.thinned(rows, DataFrame.distinct) if sources.has_copies else by_row.of(rows)
+
     records = (
         kind.record(METRICS, f"source = {number}")
         for number, table in enumerate(_COUNTED_COLUMNS)
         for kind in KINDS_OF_TABLE[table]
     )
-    rows = sources.stacked(_COUNTED_COLUMNS, slices.if_even)
+    rows = sources.stacked(_COUNTED_COLUMNS, gather)
     events = rows.select(*within_slices(rows, SERIES_KEY), F.inline(F.array(*records)))
-    return events.where("happened").drop("happened")
+    events = events.where("happened").drop("happened")
+    return events if Slices.behind(events) == slices else slices.of(_by_day(events))
 
 
 def _dated_within(kinds: Sequence[EventKind], dates: DateRange) -> Column:
@@ -181,13 +193,17 @@ def otherwise_active(
             yield rows.select(*keys)
 
 
+def _by_day(events: DataFrame) -> DataFrame:
+    days = events.groupBy(*within_slices(events, DAILY_FACT.key))
+    return days.agg(*sums(events, METRICS, keep_nulls=True))
+
+
 def daily_totals(events: DataFrame) -> DataFrame:
     """One daily-fact row per series and date that has an event.
 
     A money column is null only where all the row's events are of its kind and lack the amount.
     """
-    days = events.groupBy(*within_slices(events, DAILY_FACT.key))
-    return narrowed(days.agg(*sums(events, METRICS, keep_nulls=True)), DAILY_FACT)
+    return narrowed(_by_day(events), DAILY_FACT)
 
 
 def build_daily_fact(sources: SourceTables) -> DataFrame:

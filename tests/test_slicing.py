@@ -15,7 +15,7 @@ from repcadence.operators.joins import null_safe_join, sieved, sieved_join
 from repcadence.operators.slicing import SLICE, Slices, slice_count
 from repcadence.plans import corrections, incremental
 from repcadence.plans import refresh as jobs
-from repcadence.plans.activity import BOOKING, events_of, events_within
+from repcadence.plans.activity import BOOKING, build_daily_fact, events_of, events_within
 from repcadence.plans.dense import period_totals
 from repcadence.plans.loading import load_sources
 from repcadence.plans.publishing import publish_star
@@ -33,7 +33,7 @@ from repcadence.schemas import (
     UNTIERED_MONTHLY_FACT,
 )
 from repcadence.settings import Settings
-from repcadence.sources.tables import TablesAsOf
+from repcadence.sources.tables import FrameTables, TablesAsOf
 from repcadence.sources.warehouse import Warehouse
 from repcadence.streaming.facts import maintain_facts
 from repcadence.streaming.runtime import landed_files
@@ -344,3 +344,18 @@ def test_the_reps_of_many_logins_are_not_broadcast(awkward, rebuilt, monkeypatch
     tiers = entitled.budget_tiers()
     assert "SortMergeJoin" in plan_of(tiers) and "SortMergeJoin" not in plan_of(expected)
     assert_same_rows(tiers, expected)
+
+
+@pytest.mark.parametrize("line_id", ["-1 - id", "-1"], ids=["hot series", "copies of one line"])
+def test_the_days_stay_in_slices_when_one_series_has_most_rows(
+    spark, awkward, warehouse, large, last_write, line_id
+):
+    lines = awkward.delivered(BOOKED_LINES)
+    line = F.broadcast(lines.orderBy(*lines.columns).limit(1).drop("order_line_id"))
+    crowd = spark.range(500_000).selectExpr(f"{line_id} AS order_line_id").crossJoin(line)
+    frames = {QUOTES.name: awkward.delivered(QUOTES), BOOKED_LINES.name: lines.unionByName(crowd)}
+    sources = FrameTables(spark, frames)
+    days = jobs.refresh_daily(sources, warehouse)
+    assert "REBALANCE" not in last_write(DAILY_FACT)
+    assert last_write(DAILY_FACT).count("REPARTITION_BY_NUM") == 2
+    assert_same_rows(days, build_daily_fact(sources).select(*days.columns))
